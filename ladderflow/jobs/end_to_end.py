@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ladderflow.functions.measures import VOLUME, count_status
+from ladderflow.functions.measures import VOLUME
 from ladderflow.functions.numbers import ratio, score_sum
 from ladderflow.jobs.publish import publish_observations
 from ladderflow.jobs.serve import apply_schema
@@ -12,8 +12,9 @@ from ladderflow.jobs.train import TrainingOutputs, train_model
 from ladderflow.models.base import Model
 from ladderflow.models.registry import ModelRegistry
 from ladderflow.operators.frames import named, side_by_side
+from ladderflow.reports.audits import load_completeness
 from ladderflow.reports.views import kpi_summary
-from ladderflow.schema import FACTS, RAW, SCORES, VALID
+from ladderflow.schema import FACTS, RAW, SCORES
 from ladderflow.session import scratch_folder
 from ladderflow.sources.database import Database
 from ladderflow.sources.topics import FolderTopic
@@ -40,15 +41,11 @@ def populate_dashboard(
     tables = warehouse.tables()
     mirror.replace_tables(tables)
 
-    events = tables[RAW].selectExpr("count(*) AS raw_events", f"count(*) - {count_status(VALID)} AS rejected_events")
+    completeness = load_completeness(tables[RAW], tables[FACTS], published)
     kpis = kpi_summary(tables[FACTS])
     mirrored = mirror.table(FACTS).selectExpr("count(*) AS mirrored_predictions")
-    return side_by_side(events, kpis, mirrored).selectExpr(
-        f"{published}L AS published_events",
-        *events.columns,
-        *kpis.columns,
-        f"total_predictions >= {published} AS is_complete",
-        *mirrored.columns,
+    return side_by_side(completeness, kpis, mirrored).selectExpr(
+        "published_events", "raw_events", "rejected_events", *kpis.columns, "is_complete", "mirrored_predictions"
     )
 
 

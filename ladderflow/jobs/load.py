@@ -38,33 +38,19 @@ def land_messages(warehouse: Warehouse, messages: DataFrame, clock: Clock = wall
     base = warehouse.create_if_absent()
     marks, ranges = base.state["marks"], offset_ranges(messages)
     unseen = unseen_messages(messages, ranges, marks, partial(warehouse.table, RAW, base))
+    last_id, delivered = base.state["last_ids"][RAW], sum(span.rows for span in ranges)
     with caching() as cache:
-        numbered, count = number_rows(
-            unseen,
-            POSITION,
-            "raw_event_id",
-            after=base.state["last_ids"][RAW],
-            expected_rows=sum(span.rows for span in ranges),
-            hold=cache,
-        )
-        if not count:
-            return base
-        raw_columns = {
-            "event_payload_text": decode_leniently("message_value"),
-            "event_payload": "if(is_json, json_text, NULL)",
-            "processing_status": f"'{RECEIVED}'",
-            "error_message": "NULL",
-            "received_at": clock("kafka_timestamp"),
-            "processed_at": "NULL",
-        }
-        landed = warehouse.write_rows(RAW, derive(parse_documents(numbered, MESSAGE_TEXT, field_kinds()), raw_columns))
+        numbered = number_rows(unseen, POSITION, "raw_event_id", after=last_id, max_rows=delivered, hold=cache)
+        landed = warehouse.write_rows(RAW, _as_raw_rows(numbered, clock))
+    if not landed:
+        return base
     state = {"marks": high_water_marks(marks, ranges), **ids_after(base, {RAW: landed})}
     return warehouse.commit(base, append={LANDED: landed}, state=state)
 
 
 def finish_landed(warehouse: Warehouse, model: Model, clock: Clock = wall_clock) -> Snapshot:
     """Give the landed events their final status, and the valid ones their fact."""
-    base = warehouse.snapshot()
+    base = warehouse.existing()
     if not base.row_count(LANDED):
         return base
     with caching() as cache:
@@ -72,7 +58,7 @@ def finish_landed(warehouse: Warehouse, model: Model, clock: Clock = wall_clock)
         judged = cache(judge_raw_rows(landed, "event_payload", model, clock))
         finished = warehouse.write_rows(RAW, judged)
         added = write_predictions(warehouse, base, judged, base.row_count(LANDED))
-    return warehouse.commit(base, append={RAW: finished, **added}, replace={LANDED: {}}, state=ids_after(base, added))
+    return warehouse.commit(base, replace={LANDED: {}}, append={RAW: finished, **added}, state=ids_after(base, added))
 
 
 def merge_dimension(
@@ -81,7 +67,7 @@ def merge_dimension(
     """Add just one dimension's new members among the accepted messages. Stored members stay."""
     base = warehouse.create_if_absent()
     accepted = accepted_messages(messages, model)
-    added = {dimension.table: _write_members(warehouse, base, dimension, accepted, POSITION, clock("kafka_timestamp"))}
+    added = {dimension.table: _write_members(warehouse, base, accepted, POSITION, clock("kafka_timestamp"), dimension)}
     return warehouse.commit(base, append=added, state=ids_after(base, added))
 
 
@@ -91,18 +77,17 @@ def judge_raw_rows(raw: DataFrame, text: str, model: Model, clock: Clock) -> Dat
     return derive(scored, {"processed_at": clock("received_at")})
 
 
-def write_predictions(warehouse: Warehouse, base: Snapshot, judged: DataFrame, expected_rows: int) -> dict[str, Folders]:
+def write_predictions(warehouse: Warehouse, base: Snapshot, judged: DataFrame, max_rows: int) -> dict[str, Folders]:
     """Write the facts and new dimension members of the VALID rows, for the caller to commit."""
-    accepted = judged.where(has_status(VALID)).selectExpr(
-        "raw_event_id", "country", *PREDICTION_LAYOUT, "processed_at AS prediction_timestamp"
-    )
-    order = ["raw_event_id"]
+    order, time = ["raw_event_id"], "prediction_timestamp"
+    values = judged.where(has_status(VALID)).withColumnRenamed("processed_at", time)
+    accepted = values.selectExpr(*order, "country", *PREDICTION_LAYOUT, time)
+    last_id = base.state["last_ids"][FACTS]
     with caching() as cache:
-        last_id = base.state["last_ids"][FACTS]
-        (facts, _), *members = run_together(
+        facts, *members = run_together(
             warehouse.spark,
-            partial(number_rows, accepted, order, "prediction_id", after=last_id, expected_rows=expected_rows, hold=cache),
-            *(partial(_write_members, warehouse, base, each, accepted, order, "prediction_timestamp") for each in DIMENSIONS),
+            partial(number_rows, accepted, order, "prediction_id", after=last_id, max_rows=max_rows, hold=cache),
+            *(partial(_write_members, warehouse, base, accepted, order, time, each) for each in DIMENSIONS),
         )
         added = {dimension.table: folders for dimension, folders in zip(DIMENSIONS, members)}
         for dimension in DIMENSIONS:
@@ -117,8 +102,21 @@ def ids_after(base: Snapshot, added: Mapping[str, Folders]) -> dict[str, dict[st
     return {"last_ids": {table: last + sum(added.get(table, {}).values()) for table, last in last_ids.items()}}
 
 
+def _as_raw_rows(messages: DataFrame, clock: Clock) -> DataFrame:
+    """Valid JSON is its own payload text, since writing it out again could change its numbers."""
+    columns = {
+        "event_payload_text": decode_leniently("message_value"),
+        "event_payload": "if(is_json, json_text, NULL)",
+        "processing_status": f"'{RECEIVED}'",
+        "error_message": "NULL",
+        "received_at": clock("kafka_timestamp"),
+        "processed_at": "NULL",
+    }
+    return derive(parse_documents(messages, MESSAGE_TEXT, field_kinds()), columns)
+
+
 def _write_members(
-    warehouse: Warehouse, base: Snapshot, dimension: Dimension, events: DataFrame, order: Sequence[str], time: str
+    warehouse: Warehouse, base: Snapshot, events: DataFrame, order: Sequence[str], time: str, dimension: Dimension
 ) -> Folders:
     """Write the members that the dimension lacks, numbered in the order of their first event."""
     table = dimension.table
@@ -128,5 +126,5 @@ def _write_members(
         if not count:
             return {}
         last_id = base.state["last_ids"][table]
-        members, _ = number_rows(unseen, order, TABLE_IDS[table], after=last_id, expected_rows=count, hold=cache)
+        members = number_rows(unseen, order, TABLE_IDS[table], after=last_id, max_rows=count, hold=cache)
         return warehouse.write_rows(table, members)

@@ -30,7 +30,7 @@ def finish_received(warehouse: Warehouse, model: Model, clock: Clock = wall_cloc
     An event that already has a fact becomes VALID and gets no second one. Any other is judged by
     its stored text like a new message.
     """
-    base = warehouse.create_if_absent()
+    base = warehouse.existing()
     stuck = warehouse.table(RAW, base).where(has_status(RECEIVED))
     stored = {f"stored_{name}": f"min_by({name}, prediction_id)" for name in ("predicted_score", "prediction_error")}
     their_facts = warehouse.table(FACTS, base).join(stuck, "raw_event_id", "left_semi")
@@ -68,7 +68,7 @@ def remove_replays(warehouse: Warehouse) -> DataFrame:
 
     Each position keeps its earliest event that has a fact, or its earliest if none has one.
     """
-    base = warehouse.create_if_absent()
+    base = warehouse.existing()
     tables = warehouse.tables(base)
     landings = tables[RAW].dropna(subset=POSITION).select("raw_event_id", "processing_status", *POSITION)
     repeated, count = materialize_counted(landings.groupBy(*POSITION).count().where("count > 1").drop("count"))
@@ -91,7 +91,7 @@ def remove_replays(warehouse: Warehouse) -> DataFrame:
 
 def rescore_history(warehouse: Warehouse, model: Model) -> DataFrame:
     """Update every fact with the model's prediction; return the old and new values side by side."""
-    base = warehouse.create_if_absent()
+    base = warehouse.existing()
     kept_old = {"old_predicted_score": "predicted_score", "old_prediction_error": "prediction_error"}
     rescored = rescore_facts(derive(warehouse.table(FACTS, base), kept_old), model)
     updated = warehouse.commit(base, replace={FACTS: warehouse.write_rows(FACTS, rescored)})
@@ -107,7 +107,7 @@ def compact(warehouse: Warehouse, small_rows: int = MAX_ROWS_PER_TASK) -> DataFr
 
     The merged rows are sorted by id, so that Parquet statistics keep finding recent ones.
     """
-    base = warehouse.create_if_absent()
+    base = warehouse.existing()
 
     def merge(table: str) -> Folders:
         folders = base.folders(table)

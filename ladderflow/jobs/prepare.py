@@ -16,8 +16,8 @@ from ladderflow.sources.csv_files import read_csv, read_lines, write_csv
 # The widest file that Spark's CSV reader takes by default.
 MAX_CSV_COLUMNS = 20_480
 
-_SCORE = "happiness_score"
-_CORE_COLUMNS = (_SCORE, "gdp", "family", "freedom")
+_CORE_COLUMNS = {"happiness_score": TARGET, "gdp": "gdp", "family": "family", "freedom": "freedom"}
+_UNIFIED_IN_UNION = {"country": "country", "gdp": "gdp", TARGET: "happiness_score"}
 
 
 def unify_files(spark: SparkSession, source: str, output: str, header_map: HeaderMap = HEADER_MAP) -> DataFrame:
@@ -31,8 +31,7 @@ def export_core_columns(spark: SparkSession, source: str, output: str) -> DataFr
 
     Cells stay text and no file is refused. Each row carries its year and its source line.
     """
-    files = CsvFiles.yearly(read_lines(spark, source), _exploration_names(*_CORE_COLUMNS))
-    rows = files.select({name: name for name in _CORE_COLUMNS})
+    rows = CsvFiles.yearly(read_lines(spark, source)).select(_CORE_COLUMNS)
     extract = rows.selectExpr("file_path", "line_no", *_CORE_COLUMNS, "string(year) AS year")
     write_csv(extract, output)
     return read_csv(spark, output, dict(extract.dtypes))
@@ -43,7 +42,8 @@ def export_wide_union(spark: SparkSession, source: str, output: str) -> DataFram
 
     Only the country, gdp and score headers are unified, so the drift of the others stays visible.
     """
-    files = CsvFiles.yearly(read_lines(spark, source), _exploration_names("country", "gdp", _SCORE))
+    renames = {header: _UNIFIED_IN_UNION[name] for header, name in HEADER_MAP.items() if name in _UNIFIED_IN_UNION}
+    files = CsvFiles.yearly(read_lines(spark, source), renames)
     found = files.headers.selectExpr("explode(names) AS name").where("name != 'year'").distinct()
     names = sorted(row.name for row in found.take(MAX_CSV_COLUMNS))
     if len(names) == MAX_CSV_COLUMNS:
@@ -61,9 +61,3 @@ def export_wide_union(spark: SparkSession, source: str, output: str) -> DataFram
         .selectExpr("year", "total_rows", "posexplode(filled) AS (number, filled_cells)")
         .selectExpr("year", f"{constant(names, 'array<string>')}[number] AS column_name", "total_rows", "filled_cells")
     )
-
-
-def _exploration_names(*columns: str) -> HeaderMap:
-    """The header map for just these columns, with the short name that exploration gives the score."""
-    renamed = {header: _SCORE if name == TARGET else name for header, name in HEADER_MAP.items()}
-    return {header: name for header, name in renamed.items() if name in columns}

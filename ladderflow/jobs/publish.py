@@ -25,8 +25,8 @@ def load_observations(spark: SparkSession, curated: Sequence[str], yearly_files:
     for path in curated:
         if SharedPath(spark, path).exists():
             return clean_curated(spark.read.parquet(path) if is_parquet(path) else read_csv(spark, path), path)
-    if yearly_files is None or not SharedPath(spark, yearly_files).exists():
-        raise FileNotFoundError(f"neither a curated file among {list(curated)} nor yearly files at {yearly_files}")
+    if yearly_files is None:
+        raise FileNotFoundError(f"none of the curated files {list(curated)} exists, and no yearly files are given")
     return complete_rows(harmonize(read_lines(spark, yearly_files))).selectExpr(*OBSERVATION)
 
 

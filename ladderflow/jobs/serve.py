@@ -1,4 +1,4 @@
-"""Making the warehouse available: SQL views, dashboard extracts and a mirror."""
+"""Making the warehouse available: SQL views, dashboard extracts, a mirror and a feed of new rows."""
 
 from functools import partial
 
@@ -8,9 +8,12 @@ from ladderflow.functions.numbers import AVERAGE_TYPE
 from ladderflow.operators.frames import stack
 from ladderflow.reports.audits import compare_copies
 from ladderflow.reports.views import country_summary, dashboard_views, register_views
+from ladderflow.schema import FACTS, LAYOUTS, RAW
 from ladderflow.session import run_together
 from ladderflow.sources.database import Database
+from ladderflow.sources.files import SharedPath
 from ladderflow.sources.store import Snapshot, TableStore
+from ladderflow.sources.tables import deliver, table_path
 from ladderflow.sources.warehouse import LANDED, Warehouse
 
 _DETAIL = "pbi_predictions_detail"
@@ -62,6 +65,22 @@ def refresh_mirror(source: Warehouse | Database, mirror: Warehouse | Database) -
     return compare_copies(tables, mirror.tables())
 
 
+def export_feed(warehouse: Warehouse, feed_dir: str) -> None:
+    """Copy the raw events and facts of each load, once, into a folder of tables that streams can read.
+
+    The warehouse's own folders won't do for that, as they also hold uncommitted and rewritten rows.
+    """
+    spark, progress = warehouse.spark, TableStore(warehouse.spark, f"{feed_dir}/_exported")
+    exported, newest = progress.snapshot(), warehouse.latest_version()
+    for version in range(exported.state.get("version", 0) + 1, newest + 1):
+        appended, name = warehouse.snapshot(version).appended, f"commit-{version:010d}"
+        for table in (RAW, FACTS):
+            folder = table_path(feed_dir, table)
+            if appended.get(table) and not SharedPath(spark, f"{folder}/{name}").exists():
+                deliver(warehouse.read(appended[table], LAYOUTS[table]), folder, name)
+    progress.commit(exported, state={"version": newest})
+
+
 def _summarize(name: str, extract: DataFrame) -> DataFrame:
     """One row: the extract's size, the facts or events that it covers, and its largest error."""
 

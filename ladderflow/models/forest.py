@@ -9,11 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderflow.schema import FEATURES, OBSERVATION, TARGET
-from ladderflow.session import caching, tasks_for
+from ladderflow.session import tasks_for
 
 TREES = 120
 SEED = 42
-DEFAULT_DEPTH = 8
+DEFAULT_DEPTH = 7
+
+# Smaller leaves fit noise, and training time and model size grow with the number of nodes.
+_MIN_LEAF_ROWS = 10
+_MIN_LEAF_SHARE = 0.002
+
+# Every row visits every tree at every level, so few rows are already worth a task.
+_MIN_ROWS_PER_TASK = 400
 
 
 @dataclass(frozen=True)
@@ -51,9 +58,14 @@ def fit_forest(observations: DataFrame, row_count: int, depth: int = DEFAULT_DEP
     if not row_count:
         return None
     forest = RandomForestRegressor(
-        labelCol=TARGET, numTrees=TREES, maxDepth=depth, featureSubsetStrategy="all", seed=SEED
+        labelCol=TARGET,
+        numTrees=TREES,
+        seed=SEED,
+        maxDepth=depth,
+        featureSubsetStrategy="all",
+        minInstancesPerNode=_MIN_LEAF_ROWS,
+        minWeightFractionPerNode=_MIN_LEAF_SHARE,
     )
-    placed = observations.repartition(tasks_for(observations.sparkSession, row_count), *OBSERVATION)
-    with caching() as cache:
-        examples = cache(assemble_features(placed.sortWithinPartitions(*OBSERVATION)).select("features", TARGET))
-        return MllibModel(PipelineModel([forest.fit(examples)]))
+    tasks = tasks_for(observations.sparkSession, row_count, _MIN_ROWS_PER_TASK)
+    placed = observations.repartition(tasks, *OBSERVATION).sortWithinPartitions(*OBSERVATION)
+    return MllibModel(PipelineModel([forest.fit(assemble_features(placed))]))

@@ -53,4 +53,5 @@ def split_in_source_order(
     if not 0 <= fraction <= 1:
         raise ValueError(f"the training fraction must be between 0 and 1, not {fraction}")
     observations = first_occurrences(harmonize(lines, header_map))
-    return OrderedSplit(*number_rows(observations, ["year", "file_path", "line_no"], "ordinal"), fraction)
+    numbered = number_rows(observations, ["year", "file_path", "line_no"], "ordinal")
+    return OrderedSplit(numbered, numbered.count(), fraction)

@@ -20,25 +20,24 @@ def number_rows(
     name: str,
     *,
     after: int = 0,
-    expected_rows: int | None = None,
+    max_rows: int | None = None,
     hold: Hold = materialize,
-) -> tuple[DataFrame, int]:
-    """Add column ``name``, counting from ``after + 1`` without gaps; also return the row count.
+) -> DataFrame:
+    """Add column ``name``, counting from ``after + 1`` without gaps. ``order`` must be unique.
 
-    ``order`` must be unique per row. The rows are sorted into ranges of about equal size, however
-    lopsided their leading columns are, and each range continues where the earlier ones end. Only
-    one count per range is collected. ``hold`` pins the ranges between the counting and the later
-    use, and ``expected_rows``, if known, sizes them.
+    The rows are sorted into ranges of about equal size, however lopsided their leading columns
+    are, and each range continues where the earlier ones end. Only one count per range is collected,
+    and ``hold`` pins the ranges between that counting and their use. ``max_rows``, if known, decides
+    how many ranges there are; a batch so small that it makes one range needs no counting.
     """
-    if expected_rows is None:
-        ranges = rows.repartitionByRange(*order)
-    else:
-        ranges = rows.repartitionByRange(tasks_for(rows.sparkSession, expected_rows), *order)
-    ranges = ranges.sortWithinPartitions(*order)
-    slotted = hold(ranges.withColumn("_slot", F.monotonically_increasing_id()))
-
-    sizes = dict(slotted.groupBy(F.expr(_RANGE_NO)).count().collect())
+    range_count = None if max_rows is None else tasks_for(rows.sparkSession, max_rows)
+    ranges = rows.repartitionByRange(range_count, *order) if range_count else rows.repartitionByRange(*order)
+    slotted = ranges.sortWithinPartitions(*order).withColumn("_slot", F.monotonically_increasing_id())
+
+    sizes = {}
+    if range_count != 1:
+        slotted = hold(slotted)
+        sizes = dict(slotted.groupBy(F.expr(_RANGE_NO)).count().collect())
     earlier_sizes = (sizes.get(range_no, 0) for range_no in range(max(sizes, default=0)))
     starts = constant(list(accumulate(earlier_sizes, initial=after + 1)), "array<bigint>")
-    number = F.expr(f"{starts}[{_RANGE_NO}] + {_INDEX_IN_RANGE}")
-    return slotted.withColumn(name, number).drop("_slot"), sum(sizes.values())
+    return slotted.withColumn(name, F.expr(f"{starts}[{_RANGE_NO}] + {_INDEX_IN_RANGE}")).drop("_slot")

@@ -2,5 +2,7 @@
 
 A plan is a function of ``(spark, data_dir)`` that returns a DataFrame. It never changes
 ``data_dir``: a job that writes gets a fresh place in the session's shared scratch folder.
+Reports on the star schema also take the location of a warehouse as ``data_dir``.
+
 Beside each module, ``*_sql.py`` states the same results in DuckDB SQL for the tests to compare.
 """

@@ -3,62 +3,66 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ladderflow.operators.spelling import spelling_groups
+from ladderflow.plans.inputs import raw_events, stored_tables
 from ladderflow.reports import audits, monitoring, traffic
 from ladderflow.schema import COUNTRIES, FACTS, MESSAGES, RAW
 from ladderflow.sources.tables import read_for_parsing, read_table
-from ladderflow.sources.warehouse import read_star_schema
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row count of each warehouse table."""
-    return audits.row_counts(read_star_schema(spark, data_dir))
+    return audits.row_counts(stored_tables(spark, data_dir))
 
 
 def valid_without_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of VALID events that have no prediction."""
-    return audits.valid_without_prediction(read_table(spark, data_dir, RAW), read_table(spark, data_dir, FACTS))
+    stored = stored_tables(spark, data_dir, [RAW, FACTS])
+    return audits.valid_without_prediction(stored[RAW], stored[FACTS])
 
 
 def invalid_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event that isn't VALID, with its error and original text, newest first."""
-    return audits.invalid_events(read_table(spark, data_dir, RAW))
+    return audits.invalid_events(raw_events(spark, data_dir))
 
 
 def prediction_traceability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty latest predictions with the exact text of their message."""
-    return audits.traceability(read_table(spark, data_dir, FACTS), read_table(spark, data_dir, RAW))
+    stored = stored_tables(spark, data_dir, [RAW, FACTS])
+    return audits.traceability(stored[FACTS], stored[RAW])
 
 
 def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of each unique key, foreign key and row constraint."""
-    return audits.integrity_audit(read_star_schema(spark, data_dir))
+    return audits.integrity_audit(stored_tables(spark, data_dir))
 
 
 def fact_payload_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored values that disagree with their fact's original event."""
-    return audits.payload_disagreements(read_table(spark, data_dir, FACTS), read_for_parsing(spark, data_dir, RAW))
+    stored = stored_tables(spark, data_dir, [RAW, FACTS], read_for_parsing)
+    return audits.payload_disagreements(stored[FACTS], stored[RAW])
 
 
 def offset_continuity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition: how many messages the raw log landed twice or never."""
-    return traffic.offset_continuity(read_table(spark, data_dir, RAW))
+    return traffic.offset_continuity(raw_events(spark, data_dir))
 
 
 def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition: the published messages that are finished, unfinished or not yet landed."""
-    return traffic.consumer_backlog(read_table(spark, data_dir, MESSAGES), read_table(spark, data_dir, RAW))
+    return traffic.consumer_backlog(read_table(spark, data_dir, MESSAGES), raw_events(spark, data_dir))
 
 
 def event_quality_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Processing outcomes per country named in the payload, rejected events included."""
-    return traffic.quality_by_country(read_for_parsing(spark, data_dir, RAW))
+    return traffic.quality_by_country(stored_tables(spark, data_dir, [RAW], read_for_parsing)[RAW])
 
 
 def country_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country members grouped by near-equal names, which split one country's KPIs."""
-    return spelling_groups(read_table(spark, data_dir, COUNTRIES), read_table(spark, data_dir, FACTS))
+    stored = stored_tables(spark, data_dir, [COUNTRIES, FACTS])
+    return spelling_groups(stored[COUNTRIES], stored[FACTS])
 
 
 def approx_processing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail of the time from landing to final status, per hour and status."""
-    return monitoring.processing_delay(read_table(spark, data_dir, RAW))
+    return monitoring.processing_delay(raw_events(spark, data_dir))

@@ -1,6 +1,6 @@
 """The inputs that several plans start from."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,10 +9,10 @@ from ladderflow.models.registry import load_model
 from ladderflow.models.splitting import OrderedSplit, split_in_source_order
 from ladderflow.operators.harmonize import harmonize
 from ladderflow.reports.views import predictions_detail
-from ladderflow.schema import LINEAR_MODELS, LINES, TABLE_IDS
+from ladderflow.schema import FACTS, LINEAR_MODELS, LINES, RAW, TABLE_IDS
 from ladderflow.session import scratch_folder
 from ladderflow.sources.tables import read_table, table_path
-from ladderflow.sources.warehouse import Warehouse, read_star_schema
+from ladderflow.sources.warehouse import StarSchema, Warehouse
 
 
 def harmonized_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +30,32 @@ def current_model(spark: SparkSession, data_dir: str) -> Model:
     return load_model(spark, table_path(data_dir, LINEAR_MODELS))
 
 
+def stored_tables(
+    spark: SparkSession,
+    data_dir: str,
+    tables: Iterable[str] = TABLE_IDS,
+    read: Callable[[SparkSession, str, str], DataFrame] = read_table,
+) -> StarSchema:
+    """Warehouse tables from one commit of a warehouse, or else from a plain folder of tables."""
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.latest_version():
+        return warehouse.tables()
+    return {table: read(spark, data_dir, table) for table in tables}
+
+
+def facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored facts."""
+    return stored_tables(spark, data_dir, [FACTS])[FACTS]
+
+
+def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored raw events."""
+    return stored_tables(spark, data_dir, [RAW])[RAW]
+
+
 def detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored predictions with their dimensions and error band."""
-    return predictions_detail(read_star_schema(spark, data_dir))
+    return predictions_detail(stored_tables(spark, data_dir))
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:

@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ladderflow.functions.measures import HIGH_BAND, MEDIUM_BAND
-from ladderflow.plans.inputs import detail
+from ladderflow.plans.inputs import detail, facts, raw_events, stored_tables
 from ladderflow.reports import kpis, measures, monitoring, views
-from ladderflow.schema import FACTS, RAW, VALID
-from ladderflow.sources.tables import read_table
-from ladderflow.sources.warehouse import read_star_schema
+from ladderflow.schema import VALID
 
 
 def kpi_average_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean prediction error over the whole warehouse."""
-    return kpis.average_error(read_table(spark, data_dir, FACTS))
+    return kpis.average_error(facts(spark, data_dir))
 
 
 def kpi_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,17 +25,17 @@ def kpi_predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_prediction_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, mean scores and mean error minute by minute."""
-    return views.prediction_trend(read_table(spark, data_dir, FACTS)).orderBy("prediction_minute")
+    return views.prediction_trend(facts(spark, data_dir)).orderBy("prediction_minute")
 
 
 def kpi_processing_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw events per processing status, with their share of all events."""
-    return kpis.processing_status(read_table(spark, data_dir, RAW))
+    return kpis.processing_status(raw_events(spark, data_dir))
 
 
 def kpi_error_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean, smallest and largest error per source year."""
-    return kpis.error_by_year(read_table(spark, data_dir, FACTS))
+    return kpis.error_by_year(facts(spark, data_dir))
 
 
 def kpi_top_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,17 +45,17 @@ def kpi_top_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The executive cards: volume, mean scores, and the mean, smallest and largest error."""
-    return views.kpi_summary(read_table(spark, data_dir, FACTS))
+    return views.kpi_summary(facts(spark, data_dir))
 
 
 def raw_event_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw event with its outcome, position, times and payload."""
-    return views.raw_event_view(read_table(spark, data_dir, RAW))
+    return views.raw_event_view(raw_events(spark, data_dir))
 
 
 def prediction_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact with its country, date, raw status and payload."""
-    return views.joined_predictions(read_star_schema(spark, data_dir))
+    return views.joined_predictions(stored_tables(spark, data_dir))
 
 
 def predictions_detail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,12 +70,12 @@ def country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, mean scores and mean error year by year."""
-    return views.year_summary(read_table(spark, data_dir, FACTS)).orderBy("source_year")
+    return views.year_summary(facts(spark, data_dir)).orderBy("source_year")
 
 
 def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """All eleven measures of model quality and event quality, unfiltered."""
-    return measures.dashboard_measures(read_star_schema(spark, data_dir))
+    return measures.dashboard_measures(stored_tables(spark, data_dir))
 
 
 def sliced_measures(spark: SparkSession, data_dir: str) -> DataFrame:

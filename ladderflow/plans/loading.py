@@ -7,19 +7,18 @@ from ladderflow.jobs import end_to_end, load, maintain, serve
 from ladderflow.jobs.train import TrainingOutputs
 from ladderflow.operators.dimensions import COUNTRY_DIMENSION, DATE_DIMENSION, Dimension
 from ladderflow.operators.frames import stack
-from ladderflow.plans.inputs import current_model, empty_warehouse, warehouse_copy
+from ladderflow.plans.inputs import current_model, empty_warehouse, stored_tables, warehouse_copy
 from ladderflow.reports.views import joined_predictions
 from ladderflow.schema import CURATED, FACTS, LINES, MESSAGES, POSITION, RAW, TABLE_IDS
 from ladderflow.session import scratch_folder
 from ladderflow.sources.tables import read_for_parsing, read_table, table_path
-from ladderflow.sources.warehouse import read_star_schema
 
 
 def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each table and view after applying the schema, loading rows and applying it again."""
     warehouse = empty_warehouse(spark)
     serve.apply_schema(warehouse)
-    warehouse.replace_tables(read_star_schema(spark, data_dir))
+    warehouse.replace_tables(stored_tables(spark, data_dir))
     kinds = dict.fromkeys(TABLE_IDS, "table") | dict.fromkeys(serve.apply_schema(warehouse), "view")
     return stack(
         spark.sql(f"SELECT '{name}' AS object_name, '{kind}' AS object_kind, count(*) AS row_count FROM {name}")

@@ -6,9 +6,9 @@ from ladderflow.jobs import train
 from ladderflow.models import evaluation
 from ladderflow.models.registry import ModelRegistry
 from ladderflow.operators.cleaning import clean_curated, distinct_observations
-from ladderflow.plans.inputs import harmonized_lines, ordered_split
+from ladderflow.plans.inputs import facts, harmonized_lines, ordered_split
 from ladderflow.reports import monitoring
-from ladderflow.schema import CURATED, FACTS, LINEAR_MODELS, LINES
+from ladderflow.schema import CURATED, LINEAR_MODELS, LINES
 from ladderflow.session import scratch_folder
 from ladderflow.sources.tables import read_table, table_path
 
@@ -70,14 +70,14 @@ def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def robust_refit_on_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A linear model refitted to all facts so that wrong scores pull it less."""
-    return train.refit_robustly(read_table(spark, data_dir, FACTS), scratch_folder(spark, "model"))
+    return train.refit_robustly(facts(spark, data_dir), scratch_folder(spark, "model"))
 
 
 def served_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training metrics applied to the stored predictions, per year and overall."""
-    return monitoring.served_metrics(read_table(spark, data_dir, FACTS))
+    return monitoring.served_metrics(facts(spark, data_dir))
 
 
 def feature_drift_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each hour's scored features lie from those that the model is trained on."""
-    return monitoring.feature_drift(read_table(spark, data_dir, FACTS), ordered_split(spark, data_dir).train)
+    return monitoring.feature_drift(facts(spark, data_dir), ordered_split(spark, data_dir).train)

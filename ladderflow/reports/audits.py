@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ladderflow.functions.literals import sql_string, sql_strings
 from ladderflow.functions.measures import has_status
-from ladderflow.operators.frames import named, stack
+from ladderflow.operators.frames import named, side_by_side, stack
 from ladderflow.operators.payloads import read_fields
 from ladderflow.operators.validation import field_kinds
 from ladderflow.schema import (
@@ -56,6 +56,14 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def load_completeness(raw: DataFrame, facts: DataFrame, expected_events: int) -> DataFrame:
+    """One row: the raw events, those not VALID, the facts, and whether the facts reach the expected number."""
+    events = raw.selectExpr("count(*) AS raw_events", f"count_if(NOT {has_status(VALID)}) AS rejected_events")
+    return side_by_side(events, facts.selectExpr("count(*) AS total_predictions")).selectExpr(
+        f"{expected_events}L AS published_events", "*", f"total_predictions >= {expected_events} AS is_complete"
+    )
+
+
 def valid_without_prediction(raw: DataFrame, facts: DataFrame) -> DataFrame:
     """One row: the number of VALID events that have no fact. A sound warehouse has none."""
     unserved = raw.where(has_status(VALID)).join(facts.select("raw_event_id").distinct(), "raw_event_id", "left_anti")

@@ -84,9 +84,9 @@ def caching() -> Iterator[Hold]:
         yield cache
 
 
-def tasks_for(spark: SparkSession, row_count: int) -> int:
+def tasks_for(spark: SparkSession, row_count: int, min_rows_per_task: int = MIN_ROWS_PER_TASK) -> int:
     """A partition count that uses the cluster without making tasks and files tiny or huge."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, row_count // MIN_ROWS_PER_TASK)
+    worthwhile = min(spark.sparkContext.defaultParallelism, row_count // min_rows_per_task)
     return max(1, worthwhile, math.ceil(row_count / MAX_ROWS_PER_TASK))
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ladderflow.operators.frames import stack
-from ladderflow.schema import LAYOUTS, LINES, Layout, ddl
-from ladderflow.session import materialize, small_table
+from ladderflow.schema import LINES, Layout, ddl
+from ladderflow.session import materialize
 from ladderflow.sources.files import SharedPath
 from ladderflow.sources.store import TableStore
 from ladderflow.sources.tables import is_parquet, read_parquet, stream_folder
@@ -35,7 +35,7 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """The lines of CSV files as ``file_path``, ``line_no`` and ``line_text``.
 
     A path is a CSV file, a folder searched for them at any depth, or a Parquet table that already
-    holds such lines. A path that doesn't exist is reported and skipped.
+    holds such lines. A path that doesn't exist is reported and skipped, as long as one does.
     """
     found = []
     for path in paths:
@@ -43,11 +43,13 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
             found.append(path)
         else:
             log.warning("skipped %s, which doesn't exist", path)
+    if not found:
+        raise FileNotFoundError(f"there are no files at {', '.join(paths)}")
     sources = [read_parquet(spark, path, LINES) for path in found if is_parquet(path)]
     if text_paths := [path for path in found if not is_parquet(path)]:
         splits = spark.read.options(**_TEXT_FILES).text(text_paths).selectExpr(*_SPLIT_LINES)
         sources.append(number_lines(splits))
-    return stack(sources) if sources else small_table(spark, [], LAYOUTS[LINES])
+    return stack(sources)
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,8 +11,8 @@ from ladderflow.operators.positions import high_water_marks, offset_ranges
 from ladderflow.schema import FACTS, LAYOUTS, RAW, TABLE_IDS
 from ladderflow.session import run_together
 from ladderflow.sources.files import SharedPath
-from ladderflow.sources.store import Snapshot, TableStore
-from ladderflow.sources.tables import read_parquet, read_table, table_path
+from ladderflow.sources.store import Folders, Snapshot, TableStore
+from ladderflow.sources.tables import read_parquet, table_path
 
 # The four tables by name. Reports take this, whether it comes from a warehouse or elsewhere.
 StarSchema = Mapping[str, DataFrame]
@@ -21,11 +21,6 @@ StarSchema = Mapping[str, DataFrame]
 LANDED = "landed"
 
 
-def read_star_schema(spark: SparkSession, data_dir: str, tables: Iterable[str] = TABLE_IDS) -> StarSchema:
-    """The warehouse tables in a folder of Parquet tables."""
-    return {table: read_table(spark, data_dir, table) for table in tables}
-
-
 class Warehouse(TableStore):
     """The four tables at one location.
 
@@ -35,8 +30,14 @@ class Warehouse(TableStore):
 
     def create_if_absent(self) -> Snapshot:
         """Create the empty tables unless they exist, and return the current state."""
+        return self.existing() if self.latest_version() else self.reset()
+
+    def existing(self) -> Snapshot:
+        """The current state. A mistyped location must fail rather than pass for an empty warehouse."""
         snapshot = self.snapshot()
-        return snapshot if snapshot.version else self.reset()
+        if "last_ids" not in snapshot.state:
+            raise FileNotFoundError(f"there is no warehouse at {self.location}")
+        return snapshot
 
     def reset(self) -> Snapshot:
         """Empty all tables, restart their ids at 1 and forget every consumer's progress."""
@@ -53,22 +54,22 @@ class Warehouse(TableStore):
     def replace_tables(self, tables: StarSchema) -> Snapshot:
         """Start over with the given rows, keeping their ids. All tables switch at once."""
         writes = [partial(self.write_rows, table, rows) for table, rows in tables.items()]
-        written = run_together(self.spark, *writes)
-        return self._start_over({table: next(iter(folder)) for table, folder in zip(tables, written)})
+        written = zip(tables, run_together(self.spark, *writes))
+        return self._start_over({table: path for table, folders in written for path in folders})
 
-    def write_rows(self, table: str, rows: DataFrame) -> dict[str, int]:
-        """Write rows in the table's layout to a new folder, for a later commit."""
+    def write_rows(self, table: str, rows: DataFrame) -> Folders:
+        """Write rows in the table's layout to a new folder for a later commit; no rows give no folder."""
         columns = [f"cast({name} AS {kind}) AS {name}" for name, kind in LAYOUTS[table].items()]
-        return self.write(table, rows.selectExpr(*columns))
+        return {path: count for path, count in self.write(table, rows.selectExpr(*columns)).items() if count}
 
     def table(self, table: str, snapshot: Snapshot | None = None) -> DataFrame:
         """One table, now or as of a snapshot. Raw rows that have only just landed are included."""
         parts = (RAW, LANDED) if table == RAW else (table,)
-        return self.read((snapshot or self.snapshot()).folders(*parts), LAYOUTS[table])
+        return self.read((snapshot or self.existing()).folders(*parts), LAYOUTS[table])
 
     def tables(self, snapshot: Snapshot | None = None) -> StarSchema:
         """All tables from one commit, without the batch that a consumer is still loading."""
-        snapshot = snapshot or self.snapshot()
+        snapshot = snapshot or self.existing()
         return {table: self.read(snapshot.folders(table), LAYOUTS[table]) for table in TABLE_IDS}
 
     def added_from_now_on(self, table: str) -> str:

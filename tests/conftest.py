@@ -3,6 +3,8 @@ import os
 import pytest
 
 from ladderflow.session import build_session
+from tests.awkward import write_awkward_tables
+from tests.building import saved_model, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -25,3 +27,18 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), linear_models=[saved_model(1)])

@@ -1,33 +1,48 @@
 """Every plan whose result SQL can state gives what DuckDB computes from the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
-from ladderflow.plans import loading, loading_sql, messages, messages_sql
+from ladderflow.plans import loading_sql, messages_sql
+from ladderflow.plans.catalog import all_plans
 from tests.comparing import assert_matches_sql
 
-AREAS = ("kpis", "audits", "files", "messages", "modeling", "loading", "consuming", "live")
-
-FULLY_STATED = [
-    pytest.param(plan, sql, (), id=name)
-    for area in AREAS
-    for name, plan in vars(import_module(f"ladderflow.plans.{area}")).items()
-    if getattr(plan, "__module__", None) == f"ladderflow.plans.{area}"
-    and (sql := getattr(import_module(f"ladderflow.plans.{area}_sql"), name.upper(), None))
-]
-PARTLY_STATED = [
-    pytest.param(plan, sql, free_columns, id=plan.__name__)
-    for plan, sql, free_columns in [
-        (messages.publish_curated_events, messages_sql.PUBLISHED_CURATED_VALUES, ["message_text"]),
-        (messages.publish_yearly_events, messages_sql.PUBLISHED_YEARLY_VALUES, ["message_text"]),
-        (messages.validate_events, messages_sql.EVENT_VERDICTS, ["error_message"]),
-        (loading.land_raw_events, loading_sql.LANDED_POSITIONS, ["event_payload_text", "event_payload"]),
-    ]
-]
-
-
-@pytest.mark.parametrize(("plan", "sql", "free_columns"), FULLY_STATED + PARTLY_STATED)
-def test_sample_tables(spark, data_root, plan, sql, free_columns):
-    data_dir = f"{data_root}/sf0.01"
-    assert_matches_sql(plan(spark, data_dir).drop(*free_columns), data_dir, sql)
+PLANS = all_plans()
+
+# Statements that leave out columns whose wording or layout is free.
+PARTIAL_STATEMENTS = {
+    "publish_curated_events": (messages_sql.PUBLISHED_CURATED_VALUES, ["message_text"]),
+    "publish_yearly_events": (messages_sql.PUBLISHED_YEARLY_VALUES, ["message_text"]),
+    "validate_events": (messages_sql.EVENT_VERDICTS, ["error_message"]),
+    "land_raw_events": (loading_sql.LANDED_POSITIONS, ["event_payload_text", "event_payload"]),
+}
+STATEMENTS = PARTIAL_STATEMENTS | {
+    name: (sql, [])
+    for name, plan in PLANS.items()
+    if (sql := getattr(import_module(f"{plan.__module__}_sql"), name.upper(), None))
+}
+
+
+def compare(spark, name, data_dir):
+    sql, free_columns = STATEMENTS[name]
+    assert_matches_sql(PLANS[name](spark.newSession(), data_dir).drop(*free_columns), data_dir, sql)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run a few at a time, since a plan on tiny tables leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(compare, spark, case["name"], request.getfixturevalue(case["tables"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_plan_agrees_with_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
