@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from ladderflow.functions import json_text
-from ladderflow.functions.literals import sql_name, sql_strings
+from ladderflow.functions.literals import sql_name, sql_string, sql_strings
 from ladderflow.operators.frames import derive
 from ladderflow.schema import ddl
 
@@ -57,7 +57,7 @@ def read_fields(rows: DataFrame, text: str, kinds: Mapping[str, str]) -> DataFra
         values.append(f"if({fits}, try_cast({member} AS {layout[key]}), NULL) AS {sql_name(key)}")
         present.append(f"{member} IS NOT NULL AS {sql_name(key)}")
     structs = {
-        "payload": f"if(is_regular, from_json(json_text, '{ddl(layout)}'), struct({', '.join(values)}))",
+        "payload": f"if(is_regular, from_json(json_text, {sql_string(ddl(layout))}), struct({', '.join(values)}))",
         "present": f"struct({', '.join(present)})",
     }
     return derive(parse_documents(rows, text, kinds), structs).drop("json_text", "is_regular", "document")

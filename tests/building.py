@@ -18,12 +18,13 @@ START = datetime(2024, 3, 10, 1, 58)
 
 MODEL = LinearModel(2.0, dict(zip(FEATURES, (1.0, 0.5, 1.0, 1.5, 0.5, 0.0))))
 
+# A valid event, for which the model predicts 5.25.
 EVENT = {
     "country": "Arvel",
     "year": 2017,
     "gdp": 1.0,
     "family": 1.0,
-    "health": 0.5,
+    "health": 0.75,
     "freedom": 0.5,
     "generosity": 0.5,
     "corruption": 0.25,
