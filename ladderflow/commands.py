@@ -24,6 +24,7 @@ from ladderflow.operators.cleaning import cleaning_report
 from ladderflow.operators.harmonize import HEADER_MAP, CsvFiles
 from ladderflow.plans.catalog import all_plans
 from ladderflow.reports.audits import row_counts
+from ladderflow.reports.monitoring import served_by_model
 from ladderflow.reports.views import register_views
 from ladderflow.schema import COUNTRIES, FACTS, RAW
 from ladderflow.sources.csv_files import read_lines
@@ -190,6 +191,16 @@ def finish_received(spark: SparkSession, model: str, warehouse: str) -> DataFram
     return maintain.finish_received(Warehouse(spark, warehouse), load_model(spark, model))
 
 
+def retry_errors(spark: SparkSession, model: str, warehouse: str) -> DataFrame:
+    """Score again the events whose prediction failed."""
+    return maintain.retry_prediction_errors(Warehouse(spark, warehouse), load_model(spark, model))
+
+
+def models(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Compare the model versions that have scored the stored facts."""
+    return served_by_model(Warehouse(spark, warehouse))
+
+
 def remove_replays(spark: SparkSession, warehouse: str) -> DataFrame:
     """Delete raw events whose position landed more than once, with their facts."""
     return maintain.remove_replays(Warehouse(spark, warehouse))

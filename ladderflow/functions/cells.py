@@ -10,6 +10,7 @@ from ladderflow.functions.literals import sql_strings
 MISSING_MARKERS = ("", "N/A", "NaN")
 
 _CELL_AND_COMMA = r'\G("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+_UNQUOTED_CELL = """if(cell LIKE '"%"', replace(substring(cell, 2, length(cell) - 2), '""', '"'), cell)"""
 _YEARLY_FILE = r"(?:\A|/)([0-9]{4})\.csv\z"
 
 
@@ -19,28 +20,16 @@ def strip_carriage_return(line: str) -> str:
 
 
 def split_cells(line: str) -> str:
-    """The line's cells as written, quotes included. Commas inside quotes don't separate."""
-    with_quotes = f"regexp_extract_all({line} || ',', r'{_CELL_AND_COMMA}')"
-    return f"""if(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
-
-
-def unquote(cell: str) -> str:
-    """The cell without its enclosing quotes and with doubled quotes made single."""
-    inner = f"""replace(substring({cell}, 2, length({cell}) - 2), '""', '"')"""
-    return f"""if(startswith({cell}, '"') AND endswith({cell}, '"'), {inner}, {cell})"""
+    """The line's cells as unquoted, untrimmed text. Commas inside quotes don't separate."""
+    written = f"regexp_extract_all({line} || ',', r'{_CELL_AND_COMMA}')"
+    return f"""if(contains({line}, '"'), transform({written}, cell -> {_UNQUOTED_CELL}), split({line}, ','))"""
 
 
 def null_if_missing(text: str) -> str:
-    """Unquoted text, or null if it is one of the markers of a missing value."""
+    """The text, or null if it is one of the markers of a missing value."""
     return f"if({text} IN ({sql_strings(MISSING_MARKERS)}), NULL, {text})"
 
 
-def cell_text(cell: str) -> str:
-    """A written cell as unquoted, untrimmed text; null if it is missing, quoted or not."""
-    markers = [*MISSING_MARKERS, *(f'"{marker}"' for marker in MISSING_MARKERS)]
-    return f"if({cell} IN ({sql_strings(markers)}), NULL, {unquote(cell)})"
-
-
 def year_of_file(path: str) -> str:
     """The year of a file named like ``2017.csv`` in any folder; null for other names."""
     return f"int(nullif(regexp_extract(right({path}, 9), r'{_YEARLY_FILE}'), ''))"

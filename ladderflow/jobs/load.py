@@ -58,7 +58,8 @@ def finish_landed(warehouse: Warehouse, model: Model, clock: Clock = wall_clock)
         judged = cache(judge_raw_rows(landed, "event_payload", model, clock))
         finished = warehouse.write_rows(RAW, judged)
         added = write_predictions(warehouse, base, judged, base.row_count(LANDED))
-    return warehouse.commit(base, replace={LANDED: {}}, append={RAW: finished, **added}, state=ids_after(base, added))
+    state = ids_after(base, added) | scored_by(base, model)
+    return warehouse.commit(base, replace={LANDED: {}}, append={RAW: finished, **added}, state=state)
 
 
 def merge_dimension(
@@ -102,6 +103,14 @@ def ids_after(base: Snapshot, added: Mapping[str, Folders]) -> dict[str, dict[st
     return {"last_ids": {table: last + sum(added.get(table, {}).values()) for table, last in last_ids.items()}}
 
 
+def scored_by(base: Snapshot, model: Model) -> dict[str, list]:
+    """The state to commit with new facts: a change of model version notes the last id before it."""
+    changes = base.state["model_changes"]
+    if changes and changes[-1]["version"] == model.version:
+        return {}
+    return {"model_changes": [*changes, {"version": model.version, "after_id": base.state["last_ids"][FACTS]}]}
+
+
 def _as_raw_rows(messages: DataFrame, clock: Clock) -> DataFrame:
     """Valid JSON is its own payload text, since writing it out again could change its numbers."""
     columns = {

@@ -4,6 +4,7 @@ Each rewrites only the folders that it must and switches to them in one commit,
 warehouse before or after the job but never in between. Stop the consumer while they run.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,56 +12,27 @@ from pyspark.sql import functions as F
 
 from ladderflow.functions.measures import has_status
 from ladderflow.functions.times import Clock, wall_clock
-from ladderflow.jobs.load import ids_after, judge_raw_rows, write_predictions
+from ladderflow.jobs.load import ids_after, judge_raw_rows, scored_by, write_predictions
 from ladderflow.models.base import Model
 from ladderflow.operators.frames import derive, named
 from ladderflow.operators.lookup import join_lookup
 from ladderflow.operators.scoring import rescore_facts
-from ladderflow.schema import FACTS, LAYOUTS, POSITION, RAW, RECEIVED, TABLE_IDS, VALID
+from ladderflow.schema import FACTS, LAYOUTS, POSITION, PREDICTION_ERROR, RAW, RECEIVED, TABLE_IDS, VALID
 from ladderflow.session import MAX_ROWS_PER_TASK, materialize_counted, run_together, small_table
-from ladderflow.sources.store import Folders
+from ladderflow.sources.store import Folders, Snapshot
 from ladderflow.sources.warehouse import LANDED, Warehouse
 
 _COMPACTION = {"table_name": "string", "row_count": "bigint", "folders_before": "int", "folders_after": "int"}
 
 
 def finish_received(warehouse: Warehouse, model: Model, clock: Clock = wall_clock) -> DataFrame:
-    """Move every raw event that a crash left in RECEIVED to its final status; return the outcomes.
+    """Move every raw event that a crash left in RECEIVED to its final status; return the outcomes."""
+    return _judge_again(warehouse, RECEIVED, model, clock)
 
-    An event that already has a fact becomes VALID and gets no second one. Any other is judged by
-    its stored text like a new message.
-    """
-    base = warehouse.existing()
-    stuck = warehouse.table(RAW, base).where(has_status(RECEIVED))
-    stored = {f"stored_{name}": f"min_by({name}, prediction_id)" for name in ("predicted_score", "prediction_error")}
-    their_facts = warehouse.table(FACTS, base).join(stuck, "raw_event_id", "left_semi")
-    stuck = stuck.join(their_facts.groupBy("raw_event_id").agg(*named(stored)), "raw_event_id", "left")
-    judged = derive(
-        judge_raw_rows(stuck, "event_payload_text", model, clock),
-        {"had_fact": "stored_predicted_score IS NOT NULL"},
-        {
-            "processing_status": f"if(had_fact, '{VALID}', processing_status)",
-            "error_code": "if(had_fact, NULL, error_code)",
-            "error_message": "if(had_fact, NULL, error_message)",
-            "fact_added": f"NOT had_fact AND {has_status(VALID)}",
-            "predicted_score": "coalesce(stored_predicted_score, predicted_score)",
-            "prediction_error": "coalesce(stored_prediction_error, prediction_error)",
-        },
-    )
-    outcomes, count = materialize_counted(judged)
-    if count:
-        added, finished, others = run_together(
-            warehouse.spark,
-            partial(write_predictions, warehouse, base, outcomes.where("fact_added"), count),
-            partial(warehouse.write_rows, RAW, outcomes),
-            partial(_without_events, warehouse, RAW, base.folders(RAW), outcomes),
-        )
-        warehouse.commit(
-            base, replace={RAW: others, LANDED: {}}, append={RAW: finished, **added}, state=ids_after(base, added)
-        )
-    return outcomes.select(
-        "raw_event_id", "processing_status", "error_code", "fact_added", "predicted_score", "prediction_error"
-    )
+
+def retry_prediction_errors(warehouse: Warehouse, model: Model, clock: Clock = wall_clock) -> DataFrame:
+    """Give the events whose prediction failed another chance, say with a new model; return the outcomes."""
+    return _judge_again(warehouse, PREDICTION_ERROR, model, clock)
 
 
 def remove_replays(warehouse: Warehouse) -> DataFrame:
@@ -84,8 +56,7 @@ def remove_replays(warehouse: Warehouse) -> DataFrame:
         .selectExpr("raw_event_id", "processing_status", "kept_raw_event_id", "prediction_id AS deleted_prediction_id")
     )
     if count:
-        deletions = {table: partial(_without_events, warehouse, table, base.folders(table), replays) for table in (FACTS, RAW)}
-        warehouse.commit(base, replace=dict(zip(deletions, run_together(warehouse.spark, *deletions.values()))))
+        warehouse.commit(base, replace=_without_events(warehouse, base, [FACTS, RAW], replays))
     return replays
 
 
@@ -94,7 +65,9 @@ def rescore_history(warehouse: Warehouse, model: Model) -> DataFrame:
     base = warehouse.existing()
     kept_old = {"old_predicted_score": "predicted_score", "old_prediction_error": "prediction_error"}
     rescored = rescore_facts(derive(warehouse.table(FACTS, base), kept_old), model)
-    updated = warehouse.commit(base, replace={FACTS: warehouse.write_rows(FACTS, rescored)})
+    rewritten = warehouse.write_rows(FACTS, rescored)
+    # A fact's id no longer tells which model made its prediction.
+    updated = warehouse.commit(base, replace={FACTS: rewritten}, state={"model_changes": []})
     return (
         rescored.select("prediction_id", *kept_old, "is_rescored")
         .join(warehouse.table(FACTS, updated), "prediction_id")
@@ -120,18 +93,62 @@ def compact(warehouse: Warehouse, small_rows: int = MAX_ROWS_PER_TASK) -> DataFr
 
     merges = run_together(warehouse.spark, *(partial(merge, table) for table in TABLE_IDS))
     after = warehouse.commit(base, replace=dict(zip(TABLE_IDS, merges)))
-    report = [(table, after.row_count(table), len(base.folders(table)), len(after.folders(table))) for table in TABLE_IDS]
-    return small_table(warehouse.spark, report, _COMPACTION)
+    sizes = [(name, after.row_count(name), len(base.folders(name)), len(after.folders(name))) for name in TABLE_IDS]
+    return small_table(warehouse.spark, sizes, _COMPACTION)
+
 
+def _judge_again(warehouse: Warehouse, status: str, model: Model, clock: Clock) -> DataFrame:
+    """Judge the events of one status by their stored text, as if they were new messages.
 
-def _without_events(warehouse: Warehouse, table: str, folders: Folders, events: DataFrame) -> Folders:
-    """The table's folders after rewriting those that hold rows of the given raw events."""
+    An event that already has a fact just becomes VALID and gets no second one.
+    """
+    base = warehouse.existing()
+    events = warehouse.table(RAW, base).where(has_status(status))
+    stored = {f"stored_{name}": f"min_by({name}, prediction_id)" for name in ("predicted_score", "prediction_error")}
+    their_facts = warehouse.table(FACTS, base).join(events, "raw_event_id", "left_semi")
+    events = events.join(their_facts.groupBy("raw_event_id").agg(*named(stored)), "raw_event_id", "left")
+    judged = derive(
+        judge_raw_rows(events, "event_payload_text", model, clock),
+        {"had_fact": "stored_predicted_score IS NOT NULL"},
+        {
+            "processing_status": f"if(had_fact, '{VALID}', processing_status)",
+            "error_code": "if(had_fact, NULL, error_code)",
+            "error_message": "if(had_fact, NULL, error_message)",
+            "fact_added": f"NOT had_fact AND {has_status(VALID)}",
+            "predicted_score": "coalesce(stored_predicted_score, predicted_score)",
+            "prediction_error": "coalesce(stored_prediction_error, prediction_error)",
+        },
+    )
+    outcomes, count = materialize_counted(judged)
+    if count:
+        added, updated, others = run_together(
+            warehouse.spark,
+            partial(write_predictions, warehouse, base, outcomes.where("fact_added"), count),
+            partial(warehouse.write_rows, RAW, outcomes),
+            partial(_without_events, warehouse, base, [RAW, LANDED], outcomes),
+        )
+        state = ids_after(base, added) | scored_by(base, model)
+        warehouse.commit(base, replace=others, append={RAW: updated, **added}, state=state)
+    return outcomes.select(
+        "raw_event_id", "processing_status", "error_code", "fact_added", "predicted_score", "prediction_error"
+    )
+
+
+def _without_events(
+    warehouse: Warehouse, base: Snapshot, tables: Sequence[str], events: DataFrame
+) -> dict[str, Folders]:
+    """Each table's folders after rewriting those that hold rows of the given raw events."""
     ids = events.select("raw_event_id")
-    touched = warehouse.folders_holding(folders, LAYOUTS[table], ids)
-    if not touched:
-        return folders
-    remaining = warehouse.read(touched, LAYOUTS[table]).join(ids, "raw_event_id", "left_anti")
-    return _excluding(folders, touched) | warehouse.write_rows(table, remaining)
+
+    def rewrite(table: str) -> Folders:
+        kind = RAW if table == LANDED else table
+        touched = warehouse.folders_holding(base.folders(table), LAYOUTS[kind], ids)
+        if not touched:
+            return base.folders(table)
+        remaining = warehouse.read(touched, LAYOUTS[kind]).join(ids, "raw_event_id", "left_anti")
+        return _excluding(base.folders(table), touched) | warehouse.write_rows(kind, remaining)
+
+    return dict(zip(tables, run_together(warehouse.spark, *(partial(rewrite, table) for table in tables))))
 
 
 def _excluding(folders: Folders, unwanted: Folders) -> Folders:

@@ -96,7 +96,9 @@ def train_model(
     return read_csv(spark, outputs.metrics, _METRICS)
 
 
-def select_model(spark: SparkSession, source: str, model_location: str, depths: Sequence[int] = (4, 8, 12)) -> DataFrame:
+def select_model(
+    spark: SparkSession, source: str, model_location: str, depths: Sequence[int] = (4, 8, 12)
+) -> DataFrame:
     """Save the best of the linear model and forests of several depths; return how each one did.
 
     The choice is made on the last part of the training rows, so the test rows stay untouched. The
@@ -116,9 +118,9 @@ def select_model(spark: SparkSession, source: str, model_location: str, depths:
 
     winner = trainers[chosen](split)
     ModelRegistry(spark, model_location).save(winner, split.train_count)
-    test_rmse = evaluate(winner, split.test).rmse
+    test_errors = {chosen: evaluate(winner, split.test).rmse}
     sizes = (trial.train_count, trial.row_count - trial.train_count)
-    rows = [(name, *sizes, rmse, name == chosen, test_rmse if name == chosen else None) for name, rmse in errors.items()]
+    rows = [(name, *sizes, rmse, name == chosen, test_errors.get(name)) for name, rmse in errors.items()]
     return small_table(spark, rows, _SELECTION)
 
 

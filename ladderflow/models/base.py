@@ -10,5 +10,9 @@ PREDICTION = "prediction"
 class Model(Protocol):
     """Anything that predicts a score from the feature columns."""
 
+    @property
+    def version(self) -> int | None:
+        """The number under which the model is saved, if it is."""
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the double column ``prediction``. A null feature must not raise."""

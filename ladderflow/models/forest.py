@@ -28,6 +28,7 @@ class MllibModel:
     """A fitted MLlib pipeline from the vector column ``features`` to ``prediction``."""
 
     pipeline: PipelineModel
+    version: int | None = None
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the column ``prediction``."""

@@ -4,7 +4,7 @@ One Spark aggregation reduces any number of rows to an 8 x 8 matrix. Such matric
 one pass serves all the years of a backtest and a stream can keep its fit current.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -27,6 +27,7 @@ class LinearModel:
 
     intercept: float
     coefficients: dict[str, float]
+    version: int | None = field(default=None, compare=False)
 
     @classmethod
     def from_weights(cls, weights: np.ndarray) -> "LinearModel":

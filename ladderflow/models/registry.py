@@ -1,7 +1,6 @@
 """Saving models as numbered versions, and loading them for scoring."""
 
 from collections.abc import Iterator
-from dataclasses import asdict
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -25,7 +24,7 @@ class ModelRegistry(TableStore):
         """Make the model the current one and return its version."""
         base = self.snapshot()
         if isinstance(model, LinearModel):
-            weights, folders = asdict(model), {}
+            weights, folders = {"intercept": model.intercept, "coefficients": model.coefficients}, {}
         else:
             path = self.new_folder("pipeline")
             model.pipeline.save(path)
@@ -39,9 +38,9 @@ class ModelRegistry(TableStore):
         if not saved.version:
             raise NoModelError(f"no model has been saved at {self.location}")
         if saved.state["linear"]:
-            return LinearModel(**saved.state["linear"])
+            return LinearModel(**saved.state["linear"], version=saved.version)
         (path,) = saved.folders("pipeline")
-        return MllibModel(PipelineModel.load(path))
+        return MllibModel(PipelineModel.load(path), saved.version)
 
     def train_rows(self, version: int | None = None) -> int:
         """How many rows a version was trained on; 0 if there is none."""
@@ -80,4 +79,4 @@ def linear_models_in(table: DataFrame) -> Iterator[tuple[int, LinearModel]]:
 
 
 def _from_row(row: Row) -> LinearModel:
-    return LinearModel(row.intercept, {feature: row[f"coef_{feature}"] for feature in FEATURES})
+    return LinearModel(row.intercept, {feature: row[f"coef_{feature}"] for feature in FEATURES}, row.model_id)

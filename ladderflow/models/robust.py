@@ -14,7 +14,6 @@ from ladderflow.functions.measures import MEDIUM_LIMIT
 from ladderflow.models.linear import LinearModel, fit_linear, product_matrix, product_sums, solve_normal_equations
 from ladderflow.operators.frames import derive
 from ladderflow.schema import FEATURES
-from ladderflow.session import caching
 
 
 @dataclass(frozen=True)
@@ -60,23 +59,21 @@ def fit_huber(
     Starting from least squares, each pass is one aggregation that yields a damped Newton step. The
     fit ends once the next step promises to lower the mean loss by less than ``tolerance``.
     """
-    with caching() as cache:
-        values = cache(rows.selectExpr(*(f"double({name}) AS {name}" for name in (*FEATURES, target))))
-        start = fit_linear(values, target)
-        if start is None:
-            return None
-        best = _measure(values, target, np.array(list(start.weights.values())), threshold)
-        damping = 0.01
-        for passes in range(2, max_passes + 1):
-            step = best.step(damping)
-            if step @ best.descent <= tolerance * best.row_count:
-                model = LinearModel.from_weights(best.weights)
-                return RobustFit(model, best.loss / best.row_count, best.row_count, passes)
-            trial = _measure(values, target, best.weights + step, threshold)
-            if trial.loss < best.loss or damping == 1:
-                best, damping = trial, damping / 4
-            else:
-                damping = min(1, damping * 10)
+    values = rows.selectExpr(*(f"double({name}) AS {name}" for name in (*FEATURES, target)))
+    start = fit_linear(values, target)
+    if start is None:
+        return None
+    best = _measure(values, target, np.array(list(start.weights.values())), threshold)
+    damping = 0.01
+    for passes in range(2, max_passes + 1):
+        step = best.step(damping)
+        if step @ best.descent <= tolerance * best.row_count:
+            return RobustFit(LinearModel.from_weights(best.weights), best.loss / best.row_count, best.row_count, passes)
+        trial = _measure(values, target, best.weights + step, threshold)
+        if trial.loss < best.loss or damping == 1:
+            best, damping = trial, damping / 4
+        else:
+            damping = min(1, damping * 10)
     raise ArithmeticError(f"the robust fit did not converge in {max_passes} passes")
 
 

@@ -65,7 +65,7 @@ class CsvFiles:
         headers = derive(
             first_lines,
             {"text": cells.strip_carriage_return("text"), "year": cells.year_of_file("file_path")},
-            {"header": f"transform({cells.split_cells('text')}, cell -> {cells.unquote('cell')})"},
+            {"header": cells.split_cells("text")},
             {"names": f"transform(header, name -> coalesce({renames}[name], name))"},
         )
         self.headers, self.file_count = materialize_counted(headers.drop("text"))
@@ -79,7 +79,7 @@ class CsvFiles:
         return cls(lines.where(f"substring_index(file_path, '/', -1) IN ({names})"), header_map)
 
     def classified_lines(self, per_file: Mapping[str, str] | None = None, files: str = "true") -> DataFrame:
-        """Every line with its written ``cells``, its header's ``width`` and its ``kind``.
+        """Every line with its unquoted ``cells``, its header's ``width`` and its ``kind``.
 
         The kind is ``header``, ``blank``, ``malformed`` (more cells than the header) or ``data``.
         ``per_file`` adds columns computed from the header, and ``files`` is a condition on it.
@@ -107,9 +107,9 @@ class CsvFiles:
         """
         places = f"transform(array({sql_strings(columns.values())}), name -> int(array_position(names, name)) - 1)"
         data = self.classified_lines({"places": places}, files).where("kind = 'data'")
-        written = {name: f"get(cells, places[{index}])" for index, name in enumerate(columns)}
-        texts = {name: cells.cell_text(sql_name(name)) for name in columns}
-        return derive(data.select("file_path", "line_no", "year", *named(written)), texts)
+        chosen = (f"get(cells, get(places, {index}))" for index in range(len(columns)))
+        texts = (f"{cells.null_if_missing(cell)} AS {sql_name(name)}" for cell, name in zip(chosen, columns))
+        return data.selectExpr("file_path", "line_no", "year", *texts)
 
     def missing_columns(self) -> DataFrame:
         """Each file with the required columns that it lacks, joined by commas; null if none."""

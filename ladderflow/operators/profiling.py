@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from ladderflow.functions.cells import cell_text
+from ladderflow.functions.cells import null_if_missing
 from ladderflow.functions.literals import sql_strings
 from ladderflow.functions.numbers import is_integer_text, parse_number, varies
 from ladderflow.operators.cleaning import coerce_numbers
@@ -21,7 +21,7 @@ def file_schemas(files: CsvFiles) -> DataFrame:
         f" WHEN {parse_number('cell')} IS NOT NULL THEN 2 ELSE 3 END"
     )
     cells = files.classified_lines().where("kind = 'data'").selectExpr("file_path", "posexplode(cells) AS (pos, cell)")
-    types = derive(cells, {"cell": cell_text("cell")}, {"type_no": type_no})
+    types = derive(cells, {"cell": null_if_missing("cell")}, {"type_no": type_no})
     widest = types.groupBy("file_path", "pos").agg(*named({"type_no": "max(type_no)"}))
     columns = files.headers.selectExpr("file_path", "posexplode(arrays_zip(header, names)) AS (pos, column)")
     return columns.join(widest, ["file_path", "pos"], "left").selectExpr(
@@ -35,7 +35,7 @@ def file_schemas(files: CsvFiles) -> DataFrame:
 
 def file_quality(files: CsvFiles) -> DataFrame:
     """Per file: its rows, blank and malformed lines, missing cells and repeated rows."""
-    padded = f"transform(sequence(0, width - 1), i -> {cell_text('get(cells, i)')})"
+    padded = f"transform(sequence(0, width - 1), i -> {null_if_missing('get(cells, i)')})"
     distinct_lines = (
         derive(files.classified_lines(), {"cells": f"if(kind = 'data', {padded}, array())"})
         .groupBy("file_path", "width", "kind", "cells")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ladderflow.operators.spelling import spelling_groups
-from ladderflow.plans.inputs import raw_events, stored_tables
+from ladderflow.plans.inputs import current_model, raw_events, stored_tables
 from ladderflow.reports import audits, monitoring, traffic
 from ladderflow.schema import COUNTRIES, FACTS, MESSAGES, RAW
 from ladderflow.sources.tables import read_for_parsing, read_table
@@ -27,8 +27,7 @@ def invalid_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_traceability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty latest predictions with the exact text of their message."""
-    stored = stored_tables(spark, data_dir, [RAW, FACTS])
-    return audits.traceability(stored[FACTS], stored[RAW])
+    return audits.traceability(stored_tables(spark, data_dir, [RAW, FACTS]))
 
 
 def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +41,12 @@ def fact_payload_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return audits.payload_disagreements(stored[FACTS], stored[RAW])
 
 
+def revalidate_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored statuses against today's verdicts on the same text: what a replay would change."""
+    raw = stored_tables(spark, data_dir, [RAW], read_for_parsing)[RAW]
+    return audits.status_changes(raw, current_model(spark, data_dir))
+
+
 def offset_continuity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition: how many messages the raw log landed twice or never."""
     return traffic.offset_continuity(raw_events(spark, data_dir))

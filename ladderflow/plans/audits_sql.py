@@ -1,6 +1,6 @@
 """The results of :mod:`ladderflow.plans.audits`, stated in DuckDB SQL."""
 
-from ladderflow.plans.inputs_sql import FEATURES, JSON_MEMBERS, POSITION, SCORES, for_each
+from ladderflow.plans.inputs_sql import FEATURES, JSON_MEMBERS, POSITION, SCORED, SCORES, STORED_AS_MESSAGES, for_each
 
 _TABLES = "raw_happiness_events, dim_country, dim_date, fact_predictions"
 
@@ -57,6 +57,11 @@ SELECT prediction_id, key AS field_name, row_id AS raw_event_id, stored_value::D
 FROM stored LEFT JOIN member_values USING (row_id, key)
 WHERE number IS NULL OR number < (stored_value - slack)::DOUBLE OR number > (stored_value + slack)::DOUBLE"""
 
+REVALIDATE_RAW_EVENTS = f"""WITH topic_messages AS ({STORED_AS_MESSAGES}), {SCORED}
+SELECT stored.processing_status AS stored_status, scored.processing_status AS current_status, error_code,
+    count(*) AS total_events
+FROM raw_happiness_events AS stored JOIN scored ON raw_event_id = scored.kafka_offset GROUP BY ALL"""
+
 OFFSET_CONTINUITY_AUDIT = f"""
 SELECT kafka_topic, kafka_partition, count(*) AS landed_rows,
     count(*) - count(DISTINCT kafka_offset) AS replayed_rows,

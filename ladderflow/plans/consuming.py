@@ -1,31 +1,44 @@
 """The consumer at work: from empty, across a restart, after a reset, and while things change."""
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from ladderflow.functions.measures import AVERAGE_ERROR, VOLUME, count_status, has_status
 from ladderflow.functions.numbers import score_sum
 from ladderflow.functions.times import message_clock
 from ladderflow.jobs.train import train_forest
-from ladderflow.models.base import Model
 from ladderflow.models.registry import LatestModel, ModelRegistry
 from ladderflow.operators.frames import named, side_by_side, stack
 from ladderflow.operators.validation import error_code_of
 from ladderflow.plans.inputs import current_model, empty_warehouse, ordered_split, warehouse_copy
+from ladderflow.reports.monitoring import served_by_model
 from ladderflow.reports.views import event_outcomes, predictions_detail
-from ladderflow.schema import FACTS, LINES, MESSAGES, POSITION, PREDICTION_ERROR, RAW, RECEIVED, SCORES, TABLE_IDS, VALID
+from ladderflow.schema import (
+    FACTS,
+    LINES,
+    MESSAGES,
+    POSITION,
+    PREDICTION_ERROR,
+    RAW,
+    RECEIVED,
+    SCORES,
+    TABLE_IDS,
+    VALID,
+)
 from ladderflow.session import materialize, scratch_folder
 from ladderflow.sources.store import Snapshot
-from ladderflow.sources.tables import cut_into_batches, deliver, in_deliveries, read_table, table_path
+from ladderflow.sources.tables import cut_into_batches, deliver, in_two_deliveries, read_table, table_path
 from ladderflow.sources.topics import FolderTopic
 from ladderflow.sources.warehouse import LANDED, Warehouse
 from ladderflow.streaming.consumer import consume_topic, follow_commits
 from ladderflow.streaming.queries import run_to_end, running
 from ladderflow.streaming.yearly_files import GrowingDataset, retrain_on_new_files
 
+# Plans consume from the beginning with each message's own time as the clock, so that runs agree.
+_consume = partial(consume_topic, start="earliest", clock=message_clock)
+
 
 class _Interruption(Exception):
     """Ends the consumer at the worst moment: a batch is written, but its progress isn't recorded."""
@@ -108,28 +121,11 @@ def live_dashboard_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     ``events_in_flight`` have landed but are still hidden. ``half_loaded_events`` counts visible new
     events that are unfinished or VALID without a complete prediction, and must always be 0.
     """
-    warehouse = warehouse_copy(spark, data_dir)
+    warehouse, topic = warehouse_copy(spark, data_dir), _backlog_in_two_batches(spark, data_dir)
     first_version, is_new = warehouse.latest_version(), warehouse.added_from_now_on(RAW)
-
-    def cards(snapshot: Snapshot) -> DataFrame:
-        tables = warehouse.tables(snapshot)
-        events = {
-            "total_events": "count(*)",
-            "valid_events": count_status(VALID),
-            "due": f"count_if({is_new} AND processing_status IN ('{VALID}', '{RECEIVED}'))",
-        }
-        predictions = VOLUME | AVERAGE_ERROR | {"served": f"count_if({is_new} AND {has_status(VALID)})"}
-        both = side_by_side(tables[RAW].agg(*named(events)), predictions_detail(tables).agg(*named(predictions)))
-        return both.selectExpr(
-            f"{snapshot.version} AS commit_no",
-            f"{snapshot.row_count(LANDED)}L AS events_in_flight",
-            "* EXCEPT (due, served)",
-            "due - served AS half_loaded_events",
-        )
-
-    topic = _backlog_in_two_batches(spark, data_dir)
     with running(_consume(topic, current_model(spark, data_dir), warehouse)) as consumer:
-        return stack([materialize(cards(snapshot)) for snapshot in follow_commits(warehouse, consumer, first_version)])
+        states = follow_commits(warehouse, consumer, first_version)
+        return stack([materialize(_dashboard_cards(warehouse, snapshot, is_new)) for snapshot in states])
 
 
 def retrain_and_swap_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,31 +137,23 @@ def retrain_and_swap_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox, topic = table_path(folder, LINES), FolderTopic(f"{folder}/topic")
     dataset, registry = GrowingDataset(spark, f"{folder}/dataset"), ModelRegistry(spark, f"{folder}/model")
     warehouse = empty_warehouse(spark)
-    early_files, late_files = in_deliveries(read_table(spark, data_dir, LINES), ["file_path"], 2)
-    early_messages, late_messages = in_deliveries(read_table(spark, data_dir, MESSAGES), POSITION, 2)
+    file_deliveries = list(in_two_deliveries(read_table(spark, data_dir, LINES), ["file_path"]))
+    early_messages, late_messages = in_two_deliveries(read_table(spark, data_dir, MESSAGES), POSITION)
 
-    def retrain_with(files: DataFrame) -> None:
-        deliver(files, inbox)
+    def retrain_on_next_delivery() -> None:
+        deliver(file_deliveries.pop(0), inbox)
         run_to_end(retrain_on_new_files(inbox, dataset, registry))
 
-    def serve(messages: DataFrame) -> DataFrame:
-        is_new = warehouse.added_from_now_on(RAW)
-        deliver(messages, topic.path)
+    while file_deliveries and not registry.latest_version():
+        retrain_on_next_delivery()
+    with running(_consume(topic, LatestModel(registry), warehouse, every="200 milliseconds")) as consumer:
+        deliver(early_messages, topic.path)
         consumer.processAllAvailable()
-        events = warehouse.table(RAW).where(is_new).selectExpr("count(*) AS raw_events")
-        predictions = warehouse.table(FACTS).where(is_new).agg(*named(VOLUME | AVERAGE_ERROR))
-        return side_by_side(events, predictions).selectExpr(
-            f"{model.version} AS model_version", f"{registry.train_rows(model.version)}L AS train_rows", "*"
-        )
-
-    retrain_with(early_files)
-    if not registry.latest_version():
-        retrain_with(late_files)
-    model = LatestModel(registry)
-    with running(_consume(topic, model, warehouse, every="200 milliseconds")) as consumer:
-        before_swap = serve(early_messages)
-        retrain_with(late_files)
-        return before_swap.union(serve(late_messages))
+        if file_deliveries:
+            retrain_on_next_delivery()
+        deliver(late_messages, topic.path)
+        consumer.processAllAvailable()
+    return served_by_model(warehouse)
 
 
 def _backlog(data_dir: str) -> FolderTopic:
@@ -177,12 +165,18 @@ def _backlog_in_two_batches(spark: SparkSession, data_dir: str) -> FolderTopic:
     return FolderTopic(path, files_per_batch=files_per_batch)
 
 
-def _consume(
-    topic: FolderTopic,
-    model: Model,
-    warehouse: Warehouse,
-    every: str | None = None,
-    after_batch: Callable[[Snapshot], None] | None = None,
-) -> StreamingQuery:
-    """Consume from the beginning with each message's own time as the clock, so that runs agree."""
-    return consume_topic(topic, model, warehouse, start="earliest", clock=message_clock, every=every, after_batch=after_batch)
+def _dashboard_cards(warehouse: Warehouse, snapshot: Snapshot, is_new: str) -> DataFrame:
+    tables = warehouse.tables(snapshot)
+    events = {
+        "total_events": "count(*)",
+        "valid_events": count_status(VALID),
+        "due": f"count_if({is_new} AND processing_status IN ('{VALID}', '{RECEIVED}'))",
+    }
+    predictions = VOLUME | AVERAGE_ERROR | {"served": f"count_if({is_new} AND {has_status(VALID)})"}
+    both = side_by_side(tables[RAW].agg(*named(events)), predictions_detail(tables).agg(*named(predictions)))
+    return both.selectExpr(
+        f"{snapshot.version} AS commit_no",
+        f"{snapshot.row_count(LANDED)}L AS events_in_flight",
+        "* EXCEPT (due, served)",
+        "due - served AS half_loaded_events",
+    )

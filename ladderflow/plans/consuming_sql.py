@@ -11,7 +11,8 @@ FROM scored_once"""
 CONSUME_AFTER_RESTART = f"""WITH {SCORED},
 known_countries AS (SELECT country_name AS country, min(country_id) AS country_id FROM dim_country GROUP BY ALL),
 outcomes AS (
-    SELECT kafka_topic, kafka_partition, processing_status, raw_event_id, 'id ' || country_id AS member, prediction_error
+    SELECT kafka_topic, kafka_partition, processing_status, raw_event_id, 'id ' || country_id AS member,
+        prediction_error
     FROM raw_happiness_events LEFT JOIN fact_predictions USING (raw_event_id)
     UNION ALL
     SELECT kafka_topic, kafka_partition, processing_status, NULL, coalesce('id ' || country_id, 'new ' || country),

@@ -106,7 +106,9 @@ member_values AS (
 )"""
 
 VALIDATED = f"""
-texts AS MATERIALIZED (SELECT *, row_number() OVER () AS row_id, try(decode(message_value)) AS text FROM topic_messages),
+texts AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS row_id, try(decode(message_value)) AS text FROM topic_messages
+),
 {JSON_MEMBERS},
 expected AS (
     SELECT row_id, unnest([{for_each(OBSERVATION, "'@'")}]) AS key, unnest(range(9)) AS field_no
@@ -143,6 +145,12 @@ validated AS (
     FROM documents LEFT JOIN first_faults USING (row_id)
 )"""
 
+# Lets other rows pass for the topic, so that the statements about messages apply to them.
+ENVELOPE = "'' AS kafka_topic, 0 AS kafka_partition, NULL::TIMESTAMP AS kafka_timestamp"
+STORED_AS_MESSAGES = f"""
+SELECT {ENVELOPE}, raw_event_id AS kafka_offset, encode(event_payload_text) AS message_value
+FROM raw_happiness_events"""
+
 CURRENT_PREDICTION = "(SELECT arg_max(intercept, model_id) FROM linear_models) + " + for_each(
     FEATURES, "(SELECT arg_max(coef_@, model_id) FROM linear_models) * @::DOUBLE", " + "
 )

@@ -40,7 +40,7 @@ def kpi_error_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_top_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten predictions with the largest errors."""
-    return kpis.top_errors(detail(spark, data_dir))
+    return kpis.top_errors(stored_tables(spark, data_dir))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def top_errors_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen predictions loaded last, with their raw event's id and status."""
-    return kpis.latest_predictions(detail(spark, data_dir))
+    return kpis.latest_predictions(stored_tables(spark, data_dir))
 
 
 def score_extent(spark: SparkSession, data_dir: str) -> DataFrame:

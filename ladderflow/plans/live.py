@@ -81,7 +81,7 @@ def stream_new_yearly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations and mean score per year and country, after the files arrive in two deliveries."""
     folder = scratch_folder(spark, "arrivals")
     inbox, dataset = tables.table_path(folder, LINES), GrowingDataset(spark, f"{folder}/dataset")
-    for whole_files in tables.in_deliveries(tables.read_table(spark, data_dir, LINES), ["file_path"], 2):
+    for whole_files in tables.in_two_deliveries(tables.read_table(spark, data_dir, LINES), ["file_path"]):
         tables.deliver(whole_files, inbox)
         run_to_end(track_yearly_files(inbox, dataset))
     summary = {"observations": "count(*)", "avg_actual_score": f"avg({TARGET})"}

@@ -60,6 +60,11 @@ def finish_received_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintain.finish_received(warehouse_copy(spark, data_dir), current_model(spark, data_dir))
 
 
+def retry_prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of scoring again, with the current model, each event whose prediction failed."""
+    return maintain.retry_prediction_errors(warehouse_copy(spark, data_dir), current_model(spark, data_dir))
+
+
 def remove_replayed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw events, with their facts, that are deleted because their position landed twice."""
     return maintain.remove_replays(warehouse_copy(spark, data_dir, [RAW, FACTS]))

@@ -5,19 +5,19 @@ from ladderflow.plans.audits_sql import TABLE_ROW_COUNTS
 from ladderflow.plans.inputs_sql import (
     AVERAGES,
     CURRENT_PREDICTION,
+    ENVELOPE,
     ERROR_EXTREMES,
     FEATURES,
     OBSERVATION,
     POSITION,
     SCORED,
     SCORES,
+    STORED_AS_MESSAGES,
     VALIDATED,
+    for_each,
 )
 from ladderflow.plans.messages_sql import PUBLISHED_CURATED_VALUES
 
-# Lets other rows pass for the topic, so that the statements about scoring apply to them.
-_ENVELOPE = "'' AS kafka_topic, 0 AS kafka_partition, NULL::TIMESTAMP AS kafka_timestamp"
-
 WAREHOUSE_BOOTSTRAP = f"""
 SELECT table_name AS object_name, 'table' AS object_kind, row_count FROM ({TABLE_ROW_COUNTS})
 UNION ALL SELECT 'dim_raw_event', 'view', count(*) FROM raw_happiness_events
@@ -72,11 +72,8 @@ SELECT (SELECT coalesce(max(prediction_id), 0) FROM fact_predictions) + row_numb
     {FEATURES}, {SCORES}, kafka_timestamp AS prediction_timestamp
 FROM landed WHERE processing_status = 'VALID'"""
 
-FINISH_RECEIVED_EVENTS = f"""
-WITH topic_messages AS (
-    SELECT {_ENVELOPE}, raw_event_id AS kafka_offset, encode(event_payload_text) AS message_value
-    FROM raw_happiness_events WHERE processing_status = 'RECEIVED'
-),
+_JUDGED_AGAIN = f"""
+WITH topic_messages AS ({STORED_AS_MESSAGES} WHERE processing_status = '@'),
 {SCORED},
 stored AS (SELECT DISTINCT ON (raw_event_id) * FROM fact_predictions ORDER BY prediction_id)
 SELECT kafka_offset AS raw_event_id, if(prediction_id IS NULL, processing_status, 'VALID') AS processing_status,
@@ -86,6 +83,10 @@ SELECT kafka_offset AS raw_event_id, if(prediction_id IS NULL, processing_status
     coalesce(stored.prediction_error, scored.prediction_error) AS prediction_error
 FROM scored LEFT JOIN stored ON stored.raw_event_id = kafka_offset"""
 
+FINISH_RECEIVED_EVENTS = for_each("RECEIVED", _JUDGED_AGAIN)
+
+RETRY_PREDICTION_ERRORS = for_each("PREDICTION_ERROR", _JUDGED_AGAIN)
+
 REMOVE_REPLAYED_EVENTS = f"""
 SELECT raw_event_id, processing_status,
     first_value(raw_event_id) OVER (PARTITION BY {POSITION} ORDER BY prediction_id IS NULL, raw_event_id)
@@ -134,11 +135,13 @@ FROM (
 
 POPULATE_DASHBOARD = f"""
 WITH topic_messages AS (
-    SELECT {_ENVELOPE}, 0 AS kafka_offset, encode(to_json(struct_pack({OBSERVATION}))::VARCHAR) AS message_value
+    SELECT {ENVELOPE}, 0 AS kafka_offset, encode(to_json(struct_pack({OBSERVATION}))::VARCHAR) AS message_value
     FROM ({PUBLISHED_CURATED_VALUES})
 ),
 {SCORED},
-kpis AS (SELECT count(*) AS total_predictions, {AVERAGES}, {ERROR_EXTREMES} FROM scored WHERE processing_status = 'VALID')
+kpis AS (
+    SELECT count(*) AS total_predictions, {AVERAGES}, {ERROR_EXTREMES} FROM scored WHERE processing_status = 'VALID'
+)
 SELECT published AS published_events, published AS raw_events, published - total_predictions AS rejected_events,
     * EXCLUDE (published), total_predictions = published AS is_complete, total_predictions AS mirrored_predictions
 FROM (SELECT *, (SELECT count(*) FROM scored) AS published FROM kpis)"""

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from ladderflow.functions.literals import sql_string, sql_strings
 from ladderflow.functions.measures import has_status
+from ladderflow.models.base import Model
 from ladderflow.operators.frames import named, side_by_side, stack
 from ladderflow.operators.payloads import read_fields
+from ladderflow.operators.scoring import score_payloads
 from ladderflow.operators.validation import field_kinds
+from ladderflow.reports.views import leading_rows
 from ladderflow.schema import (
     COUNTRIES,
     DATES,
@@ -79,10 +82,24 @@ def invalid_events(raw: DataFrame) -> DataFrame:
     )
 
 
-def traceability(facts: DataFrame, raw: DataFrame, k: int = 20) -> DataFrame:
+def traceability(star: StarSchema, k: int = 20) -> DataFrame:
     """The ``k`` predictions loaded last, each with the exact text of its message."""
-    traced = facts.join(raw, "raw_event_id").selectExpr("prediction_id", "raw_event_id", "event_payload_text", *SCORES)
-    return traced.orderBy(F.desc("prediction_id")).limit(k)
+
+    def traced(tables: StarSchema) -> DataFrame:
+        joined = tables[FACTS].join(tables[RAW], "raw_event_id")
+        return joined.selectExpr("prediction_id", "raw_event_id", "event_payload_text", *SCORES)
+
+    return leading_rows(star, traced, [F.desc("prediction_id")], k)
+
+
+def status_changes(raw: DataFrame, model: Model) -> DataFrame:
+    """How many events of each stored status would get which verdict from today's rules and model."""
+    stored = raw.selectExpr("processing_status AS stored_status", "event_payload_text")
+    return (
+        score_payloads(stored, model, "event_payload_text")
+        .groupBy("stored_status", F.col("processing_status").alias("current_status"), "error_code")
+        .agg(F.count("*").alias("total_events"))
+    )
 
 
 def integrity_audit(star: StarSchema) -> DataFrame:

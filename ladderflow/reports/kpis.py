@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from ladderflow.functions.measures import AVERAGE_ERROR, AVERAGES, ERROR_EXTREMES, VOLUME
 from ladderflow.operators.frames import named
-from ladderflow.reports.views import event_quality
+from ladderflow.reports.views import event_quality, joined_predictions, leading_rows
 from ladderflow.schema import SCORES
+from ladderflow.sources.warehouse import StarSchema
 
 
 def average_error(facts: DataFrame) -> DataFrame:
@@ -41,9 +42,9 @@ def error_by_year(facts: DataFrame) -> DataFrame:
     return facts.groupBy("source_year").agg(*named(VOLUME | AVERAGE_ERROR | ERROR_EXTREMES)).orderBy("source_year")
 
 
-def top_errors(detail: DataFrame, k: int = 10) -> DataFrame:
+def top_errors(star: StarSchema, k: int = 10) -> DataFrame:
     """The ``k`` predictions with the largest error; ties go to the earlier one."""
-    worst = detail.orderBy(F.desc("prediction_error"), "prediction_id").limit(k)
+    worst = leading_rows(star, joined_predictions, [F.desc("prediction_error"), F.asc("prediction_id")], k)
     return worst.selectExpr(
         "prediction_id", "raw_event_id", "country_name", "source_year", *SCORES, "prediction_timestamp"
     )
@@ -71,9 +72,9 @@ def busiest_countries_with_error(detail: DataFrame, k: int = 20) -> DataFrame:
     return volume_by_country(detail).limit(k).select("country_name", "total_predictions", "avg_prediction_error")
 
 
-def latest_predictions(detail: DataFrame, k: int = 15) -> DataFrame:
+def latest_predictions(star: StarSchema, k: int = 15) -> DataFrame:
     """The ``k`` predictions loaded last, with their raw event's id and status."""
-    latest = detail.orderBy(F.desc("prediction_id")).limit(k)
+    latest = leading_rows(star, joined_predictions, [F.desc("prediction_id")], k)
     return latest.selectExpr(
         "prediction_id", "raw_event_id", "country_name", "source_year", "processing_status", "prediction_error"
     )

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderflow.functions.measures import VOLUME, regression_metrics
+from ladderflow.functions.literals import constant
+from ladderflow.functions.measures import AVERAGES, VOLUME, regression_metrics
 from ladderflow.functions.numbers import ratio, score_sum, varies
 from ladderflow.functions.times import start_of_hour
 from ladderflow.operators.frames import derive, named
-from ladderflow.schema import FEATURES
+from ladderflow.schema import FACTS, FEATURES
+from ladderflow.sources.warehouse import Warehouse
 
 _PERCENTILES = (50, 90, 99)
 
@@ -23,6 +25,16 @@ def served_metrics(facts: DataFrame) -> DataFrame:
     return doubles.rollup("source_year").agg(*named(metrics))
 
 
+def served_by_model(warehouse: Warehouse) -> DataFrame:
+    """Per model version that loaded facts: their number, id range and averages. Null is unknown."""
+    snapshot = warehouse.existing()
+    changes = constant(snapshot.state["model_changes"], "array<struct<version: bigint, after_id: bigint>>")
+    version = f"try_element_at(filter({changes}, change -> change.after_id < prediction_id), -1).version"
+    ids = {"first_prediction_id": "min(prediction_id)", "last_prediction_id": "max(prediction_id)"}
+    by_version = warehouse.table(FACTS, snapshot).groupBy(*named({"model_version": version}))
+    return by_version.agg(*named(VOLUME | ids | AVERAGES))
+
+
 def feature_drift(facts: DataFrame, training_rows: DataFrame) -> DataFrame:
     """Per hour and feature: how far the served mean lies from the training mean, in deviations."""
     described = ", ".join(

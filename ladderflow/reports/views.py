@@ -1,6 +1,9 @@
 """The warehouse's views: the joined predictions and the summaries that dashboards read."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ladderflow.functions.measures import AVERAGES, ERROR_EXTREMES, VOLUME, absolute_error, error_band
 from ladderflow.functions.times import start_of_minute
@@ -9,6 +12,7 @@ from ladderflow.schema import COUNTRIES, DATES, FACTS, POSITION, PREDICTION_LAYO
 from ladderflow.sources.warehouse import StarSchema
 
 _PREDICTION = ("prediction_id", "raw_event_id", "country_name", "full_date", "prediction_year", *PREDICTION_LAYOUT)
+_SPARE_FACTS = 30
 
 
 def raw_event_view(raw: DataFrame) -> DataFrame:
@@ -46,6 +50,25 @@ def predictions_detail(star: StarSchema) -> DataFrame:
     )
 
 
+def leading_rows(
+    star: StarSchema, view: Callable[[StarSchema], DataFrame], order: Sequence[Column], k: int
+) -> DataFrame:
+    """The first ``k`` rows of a view that joins facts to their raw events, in an order of fact columns.
+
+    Only the leading facts are joined, their rows found through Parquet statistics, so neither large
+    table is shuffled. If too many of them lost a partner to fill ``k`` rows, all facts are joined.
+    """
+    wanted = k + _SPARE_FACTS
+    leaders = star[FACTS].orderBy(*order).limit(wanted).select("raw_event_id").collect()
+    if len(leaders) == wanted:
+        is_leader = f"raw_event_id IN ({', '.join(f'{row.raw_event_id}L' for row in leaders)})"
+        facts = star[FACTS].where(is_leader).orderBy(*order).limit(wanted)
+        joined = view({**star, FACTS: F.broadcast(facts), RAW: star[RAW].where(is_leader)})
+        if joined.count() >= k:
+            return joined.orderBy(*order).limit(k)
+    return view(star).orderBy(*order).limit(k)
+
+
 def event_outcomes(star: StarSchema) -> DataFrame:
     """Every raw event with the columns of its fact, country and date, null if it has no fact."""
     predictions = (

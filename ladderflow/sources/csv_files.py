@@ -1,7 +1,6 @@
 """CSV input as numbered lines or as a table, and CSV output."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

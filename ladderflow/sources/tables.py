@@ -3,7 +3,7 @@
 import math
 import posixpath
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,10 +81,10 @@ def replay_for_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
     return _spread(replay_table(spark, data_dir, MESSAGES), table_path(data_dir, MESSAGES))
 
 
-def in_deliveries(rows: DataFrame, together: Sequence[str], deliveries: int) -> Iterator[DataFrame]:
-    """Deal all rows into successive deliveries, keeping rows that agree in ``together`` in one."""
-    delivery = F.pmod(F.xxhash64(*together), F.lit(deliveries))
-    return (rows.where(delivery == number) for number in range(deliveries))
+def in_two_deliveries(rows: DataFrame, together: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """All rows as an early and a late delivery. Rows that agree in ``together`` come in the same."""
+    is_early = F.xxhash64(*together) < 0
+    return rows.where(is_early), rows.where(~is_early)
 
 
 def deliver(rows: DataFrame, folder: str, name: str | None = None) -> int:

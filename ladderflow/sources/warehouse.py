@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from ladderflow.operators.frames import named
 from ladderflow.operators.positions import high_water_marks, offset_ranges
@@ -25,7 +25,8 @@ class Warehouse(TableStore):
     """The four tables at one location.
 
     Besides the folders, each commit records the last id of every table, the highest landed offset
-    of every topic partition, and the generation, which a reset changes.
+    of every topic partition, the fact ids at which the model version changed, and the generation,
+    which a reset changes.
     """
 
     def create_if_absent(self) -> Snapshot:
@@ -97,7 +98,7 @@ class Warehouse(TableStore):
         return self.commit(
             base,
             replace={table: filled.get(table, {}) for table in (*TABLE_IDS, LANDED)},
-            state={"generation": base.version + 1, "last_ids": last_ids, "marks": marks},
+            state={"generation": base.version + 1, "last_ids": last_ids, "marks": marks, "model_changes": []},
         )
 
 

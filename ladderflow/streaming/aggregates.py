@@ -112,4 +112,8 @@ def _keep_current(
 ) -> StreamingQuery:
     table = LiveTable(aggregate.sparkSession, output)
     table.create_if_absent(dict(enrich(aggregate).dtypes), keys)
-    return start_query(aggregate, lambda changed, _: table.upsert(enrich(changed)), f"{output}/_progress", every, "update")
+
+    def upsert(changed: DataFrame, _batch_id: int) -> None:
+        table.upsert(enrich(changed))
+
+    return start_query(aggregate, upsert, f"{output}/_progress", every, "update")

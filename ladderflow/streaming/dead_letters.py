@@ -32,10 +32,9 @@ def route_messages(messages: DataFrame, model: Model, output: str, every: str |
         tasks = tasks_for(store.spark, sum(span.rows for span in ranges))
         with caching() as cache:
             judged = cache(score_payloads(unseen_messages(batch, ranges, marks, routed).coalesce(tasks), model))
-            written = {
-                _ACCEPTED: store.write(_ACCEPTED, judged.where(has_status(VALID)).selectExpr(*_ACCEPTED_LAYOUT)),
-                _REJECTED: store.write(_REJECTED, judged.where(f"NOT {has_status(VALID)}").selectExpr(*_REJECTED_LAYOUT)),
-            }
+            accepted = judged.where(has_status(VALID)).selectExpr(*_ACCEPTED_LAYOUT)
+            rejected = judged.where(f"NOT {has_status(VALID)}").selectExpr(*_REJECTED_LAYOUT)
+            written = {_ACCEPTED: store.write(_ACCEPTED, accepted), _REJECTED: store.write(_REJECTED, rejected)}
         store.commit(base, append=written, state={"marks": high_water_marks(marks, ranges)})
 
     return start_query(messages, route, f"{output}/_progress", every)

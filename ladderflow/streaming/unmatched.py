@@ -17,7 +17,12 @@ from ladderflow.streaming.queries import start_query
 
 _EVENTS = "unserved_events"
 _FACTS = "early_facts"
-_EVENT_LAYOUT = {"raw_event_id": "bigint", "received_at": "timestamp_ntz", **POSITION_LAYOUT, "processing_status": "string"}
+_EVENT_LAYOUT = {
+    "raw_event_id": "bigint",
+    "received_at": "timestamp_ntz",
+    **POSITION_LAYOUT,
+    "processing_status": "string",
+}
 _FACT_LAYOUT = {"raw_event_id": "bigint", "prediction_timestamp": "timestamp_ntz"}
 
 
@@ -39,14 +44,13 @@ def track_unmatched(
         with caching() as cache:
             paired = cache(waiting_facts.join(events.select("raw_event_id", "received_at"), "raw_event_id", "left"))
             served = paired.where(in_time).select("raw_event_id").distinct()
-            still_open = {
-                _FACTS: store.write(_FACTS, paired.where("received_at IS NULL").drop("received_at")),
-                _EVENTS: store.write(_EVENTS, events.where(has_status(VALID)).join(served, "raw_event_id", "left_anti")),
-            }
+            early = paired.where("received_at IS NULL").drop("received_at")
+            unserved = events.where(has_status(VALID)).join(served, "raw_event_id", "left_anti")
+            still_open = {_FACTS: store.write(_FACTS, early), _EVENTS: store.write(_EVENTS, unserved)}
         store.commit(base, replace=still_open, state={"batch_id": batch_id})
 
-    both = stack([raw.selectExpr(*_EVENT_LAYOUT, "true AS is_event"), facts.selectExpr(*_FACT_LAYOUT, "false AS is_event")])
-    return start_query(both, match, f"{output}/_progress", every)
+    tagged = [raw.selectExpr(*_EVENT_LAYOUT, "true AS is_event"), facts.selectExpr(*_FACT_LAYOUT, "false AS is_event")]
+    return start_query(stack(tagged), match, f"{output}/_progress", every)
 
 
 def read_unmatched(spark: SparkSession, output: str) -> DataFrame:

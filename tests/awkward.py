@@ -101,6 +101,8 @@ _LATE_HEADER = (
     "Freedom to make life choices,Generosity,Perceptions of corruption"
 )
 
+_JUNK_NUMBERS = ("inf", "0.5d", '"1,204"', "1e999", "\t1", "0x1p0", "1_0", "-", "\u0663")
+
 FILES = {
     "2015.csv": yearly_file(1, 30),
     "a b+c/2016.csv": yearly_file(2, 30),
@@ -124,7 +126,7 @@ FILES = {
     ],
     "a/2018.csv": [
         _LATE_HEADER,
-        *(f"1,Junk,5,{cell},1,1,1,1,1" for cell in ("inf", "0.5d", '"1,204"', "1e999", "\t1", "0x1p0", "1_0", "-", "\u0663")),
+        *(f"1,Junk,5,{cell},1,1,1,1,1" for cell in _JUNK_NUMBERS),
         "1,N/A,5,1,1,1,1,1,1",
         "1,Short,5,1",
         "1,Short,5,1,,N/A",
@@ -175,12 +177,12 @@ def _messages(generator):
     scattered = [
         message(
             generator.randrange(2**62),
-            event_text(country=f'"Land {row % 5}"', year=2015 + row % 4, **dict(zip(NUMBERS, random_numbers(generator)))),
+            event_text(country=f'"Land {row % 5}"', year=2015 + row % 4, **dict(zip(NUMBERS, numbers))),
             partition=generator.randrange(3),
             topic=generator.choice(["Zeta", "scores", "é"]),
             seconds=generator.choice([0, 0, 1800, -90000]),
         )
-        for row in range(60)
+        for row, numbers in enumerate(random_numbers(generator) for _ in range(60))
     ]
     return [*judged, *scattered, *judged[::3], *[scattered[0]] * 40]
 

@@ -50,6 +50,8 @@ def loaded(run, home):
         ("report warehouse_integrity_audit @warehouse", "violations", 0),
         ("extracts @warehouse @extracts", "covered_rows", 180),
         ("mirror @warehouse @mirror", "mirror_rows", 71),
+        ("models @warehouse", "model_version", 1),
+        ("retry-errors @training/model @warehouse", "fact_added", 0),
         ("refit @warehouse @refitted", "row_count", 30),
         ("rescore @training/model @warehouse", "is_rescored", 30),
         ("finish-received @training/model @warehouse", "fact_added", 0),

@@ -10,7 +10,9 @@ from ladderflow.jobs.load import land_messages, load_messages
 from ladderflow.models.linear import LinearModel
 from ladderflow.models.registry import LatestModel, ModelRegistry
 from ladderflow.plans import consuming, consuming_sql, messages_sql
+from ladderflow.plans.inputs_sql import SCORED
 from ladderflow.reports.audits import integrity_audit, valid_without_prediction
+from ladderflow.reports.monitoring import served_by_model
 from ladderflow.reports.views import event_outcomes
 from ladderflow.schema import COUNTRIES, FACTS, MESSAGES, POSITION, RAW
 from ladderflow.sources.topics import FolderTopic
@@ -127,6 +129,7 @@ def test_a_running_consumer_moves_to_a_newly_saved_model(spark, tmp_path, topic,
         topic.publish(one_message)
         consumer.processAllAvailable()
     assert outcomes(warehouse, "predicted_score") == [(5.25,), (6.25,)]
+    assert dict(rows_of(served_by_model(warehouse), "model_version", "avg_predicted_score")) == {1: 5.25, 2: 6.25}
 
 
 def test_a_forest_scores_every_valid_message_within_its_training_range(spark, awkward_dir):
@@ -149,6 +152,7 @@ def test_dashboard_reads_during_a_load_only_see_whole_batches(spark, awkward_dir
 def test_no_message_is_lost_when_the_forest_is_swapped(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     old, new = consuming.retrain_and_swap_forest(spark, data_dir).orderBy("model_version").collect()
-    ((positions,),) = duck(data_dir, f"SELECT count(DISTINCT ({', '.join(POSITION)})) FROM topic_messages")[1]
-    assert (old.model_version, new.model_version, old.raw_events + new.raw_events) == (1, 2, positions)
-    assert old.train_rows < new.train_rows and old.total_predictions and new.total_predictions
+    storable = "processing_status = 'VALID' OR error_field = 'predicted_score'"
+    ((expected,),) = duck(data_dir, f"WITH {SCORED} SELECT count(*) FROM scored_once WHERE {storable}")[1]
+    assert (old.model_version, new.model_version, old.total_predictions + new.total_predictions) == (1, 2, expected)
+    assert old.last_prediction_id + 1 == new.first_prediction_id

@@ -21,7 +21,8 @@ def csv_dir(tmp_path_factory):
 def test_lines_are_numbered_within_their_file_however_it_is_split(spark, csv_dir, split_bytes):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
-    lines = rows_of(read_lines(session, csv_dir), f"substring_index(file_path, '{csv_dir}/', -1)", "line_no", "line_text")
+    relative_path = f"substring_index(file_path, '{csv_dir}/', -1)"
+    lines = rows_of(read_lines(session, csv_dir), relative_path, "line_no", "line_text")
     assert_same_rows(lines, numbered_lines(FILES))
 
 

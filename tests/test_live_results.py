@@ -88,7 +88,7 @@ def test_unmatched_events(spark, awkward_dir, inbox, output, stream_roughly):
     assert_matches_sql(read_unmatched(spark, output), awkward_dir, live_sql.STREAM_UNMATCHED_EVENTS)
 
 
-def test_every_position_is_routed_once_and_dead_letters_keep_their_bytes(spark, awkward_dir, inbox, output, stream_roughly):
+def test_every_position_is_routed_once_with_its_bytes(spark, awkward_dir, inbox, output, stream_roughly):
     stream_roughly(lambda: route_messages(replay_table(spark, inbox, MESSAGES), MODEL, output), MESSAGES)
     sent = read_table(spark, awkward_dir, MESSAGES).distinct()
     accepted, dead_letters = read_accepted(spark, output), read_dead_letters(spark, output)
@@ -107,7 +107,7 @@ def test_an_alert_is_withdrawn_when_late_facts_clear_it(spark, inbox, output):
 
 
 @pytest.mark.parametrize("broadcast_rows", [200_000, 20])
-def test_arriving_csv_files_add_up_to_the_unified_dataset(spark, awkward_dir, inbox, output, monkeypatch, broadcast_rows):
+def test_arriving_files_add_up_to_the_clean_dataset(spark, awkward_dir, inbox, output, monkeypatch, broadcast_rows):
     monkeypatch.setattr(yearly_files, "BROADCAST_ROWS", broadcast_rows)
     dataset = yearly_files.GrowingDataset(spark, output)
     late = {name: FILES[name] for name in ("Z/2016.csv", "a/2018.csv", "blank header/2015.csv")}

@@ -34,7 +34,8 @@ def test_finishing_changes_only_received_rows_and_leaves_nothing_for_a_second_ru
         else:
             assert new == old
     assert before[FACTS].items() <= after[FACTS].items()
-    assert {key for (key,) in rows_of(joined_predictions(warehouse.tables()).where(is_new), "raw_event_id")} == with_new_fact
+    new_facts = joined_predictions(warehouse.tables()).where(is_new).collect()
+    assert {row.raw_event_id for row in new_facts} == with_new_fact
     assert maintain.finish_received(warehouse, MODEL).isEmpty()
 
 

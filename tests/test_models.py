@@ -101,7 +101,8 @@ def test_the_linear_job_saves_its_dataset_model_and_metrics(spark, sample_dir, t
     report = train_model(spark, table_path(sample_dir, LINES), outputs, "linear").first()
     train, test = matrix(sample_dir, "split_name = 'train'"), matrix(sample_dir, "split_name = 'test'")
     assert (report.mae, report.rmse, report.r2) == pytest.approx(metrics(best_weights(train), test), rel=1e-9)
-    assert (report.model_type, report.row_count, report.features) == ("linear", len(train) + len(test), ",".join(FEATURES))
+    assert (report.model_type, report.row_count) == ("linear", len(train) + len(test))
+    assert report.features == ",".join(FEATURES)
     assert list(load_model(spark, outputs.model).weights.values()) == pytest.approx(best_weights(train), rel=1e-9)
     assert_matches_sql(read_csv(spark, outputs.dataset, OBSERVATION_LAYOUT), sample_dir, files_sql.UNIFY_YEARLY_FILES)
 

@@ -33,11 +33,11 @@ def compare(spark, name, data_dir):
 @pytest.fixture(scope="module")
 def comparisons(request, spark):
     """The selected comparisons, run a few at a time, since a plan on tiny tables leaves most cores idle."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
     yield {
-        (case["name"], case["tables"]): pool.submit(compare, spark, case["name"], request.getfixturevalue(case["tables"]))
-        for case in selected
+        (name, tables): pool.submit(compare, spark, name, request.getfixturevalue(tables))
+        for name, tables in ((case["name"], case["tables"]) for case in cases)
     }
     pool.shutdown(cancel_futures=True)
 

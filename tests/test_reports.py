@@ -7,8 +7,11 @@ import pytest
 
 from ladderflow.plans import audits, inputs, kpis, messages
 from ladderflow.plans.inputs_sql import DETAIL
+from ladderflow.reports.audits import traceability
 from ladderflow.reports.kpis import average_error, score_density
 from ladderflow.reports.measures import Slicers, prediction_measures
+from ladderflow.schema import FACTS, RAW
+from tests.building import fact, frame, raw_row
 from tests.comparing import duck, rows_of
 
 EVERY_FOLDER = pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
@@ -51,6 +54,15 @@ def test_distinct_payload_estimates(spark, request, tables):
     assert {row[0]: row[1:] for row in rows_of(messages.approx_distinct_payloads(spark, data_dir))} == exact
 
 
+@pytest.mark.parametrize("lost", [0, 25, 70])
+def test_a_ranking_is_filled_however_many_leading_facts_lost_their_event(spark, lost):
+    star = {
+        FACTS: frame(spark, FACTS, [fact(number, number) for number in range(100)]),
+        RAW: frame(spark, RAW, [raw_row(number) for number in [*range(99 - lost), 99]]),
+    }
+    assert rows_of(traceability(star, k=3), "prediction_id") == [(99,), (98 - lost,), (97 - lost,)]
+
+
 def test_a_mean_is_rounded_only_once(spark):
     errors = spark.range(10_001).selectExpr("cast(if(id < 500, 0.001, 0) AS decimal(6,3)) AS prediction_error")
     assert rows_of(average_error(errors)) == [(Decimal("0.0000"),)]
