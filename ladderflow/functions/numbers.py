@@ -11,13 +11,18 @@ def is_integer_text(text: str) -> str:
     return f"({text} RLIKE r'{_INTEGER}')"
 
 
+def is_finite(number: str) -> str:
+    """Whether a double is neither infinite nor NaN, which Spark orders above infinity."""
+    return f"(abs({number}) < double('infinity'))"
+
+
 def parse_number(text: str) -> str:
     """The text as a double if it is a finite decimal, else null.
 
     A cast alone would also accept ``inf``, ``NaN``, ``0.5d`` and hexadecimal numbers.
     """
     number = f"try_cast({text} AS double)"
-    return f"if(abs({number}) < double('infinity') AND {text} RLIKE r'{_DECIMAL}', {number}, NULL)"
+    return f"if({is_finite(number)} AND {text} RLIKE r'{_DECIMAL}', {number}, NULL)"
 
 
 def score_sum(score: str) -> str:

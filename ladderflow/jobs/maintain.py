@@ -22,6 +22,8 @@ from ladderflow.session import MAX_ROWS_PER_TASK, materialize_counted, run_toget
 from ladderflow.sources.store import Folders, Snapshot
 from ladderflow.sources.warehouse import LANDED, Warehouse
 
+MAX_SMALL_FOLDERS = 64
+
 _COMPACTION = {"table_name": "string", "row_count": "bigint", "folders_before": "int", "folders_after": "int"}
 
 
@@ -75,8 +77,13 @@ def rescore_history(warehouse: Warehouse, model: Model) -> DataFrame:
     )
 
 
-def compact(warehouse: Warehouse, small_rows: int = MAX_ROWS_PER_TASK) -> DataFrame:
-    """Merge each table's folders of fewer than ``small_rows`` rows, which micro-batches leave behind.
+def is_fragmented(snapshot: Snapshot) -> bool:
+    """Whether micro-batches have left so many small folders that :func:`compact` is due."""
+    return len(_small(snapshot.folders(RAW))) > MAX_SMALL_FOLDERS
+
+
+def compact(warehouse: Warehouse) -> DataFrame:
+    """Merge each table's small folders, changing no row; return their numbers before and after.
 
     The merged rows are sorted by id, so that Parquet statistics keep finding recent ones.
     """
@@ -84,7 +91,7 @@ def compact(warehouse: Warehouse, small_rows: int = MAX_ROWS_PER_TASK) -> DataFr
 
     def merge(table: str) -> Folders:
         folders = base.folders(table)
-        small = {path: rows for path, rows in folders.items() if rows < small_rows}
+        small = _small(folders)
         if len(small) < 2:
             return folders
         files, key = sum(small.values()) // MAX_ROWS_PER_TASK + 1, TABLE_IDS[table]
@@ -151,5 +158,9 @@ def _without_events(
     return dict(zip(tables, run_together(warehouse.spark, *(partial(rewrite, table) for table in tables))))
 
 
+def _small(folders: Folders) -> Folders:
+    return {path: rows for path, rows in folders.items() if rows < MAX_ROWS_PER_TASK}
+
+
 def _excluding(folders: Folders, unwanted: Folders) -> Folders:
     return {path: rows for path, rows in folders.items() if path not in unwanted}

@@ -60,6 +60,8 @@ def open_tables(spark: SparkSession, address: str, properties: dict[str, str] |
 
 def refresh_mirror(source: Warehouse | Database, mirror: Warehouse | Database) -> DataFrame:
     """Replace the mirror's tables with the source's, keeping all keys; return their comparison."""
+    if isinstance(source, Database) and isinstance(mirror, Database) and source.url == mirror.url:
+        raise ValueError("a database can't be its own mirror: emptying the mirror would empty the source")
     tables = source.tables()
     mirror.replace_tables(tables)
     return compare_copies(tables, mirror.tables())

@@ -64,6 +64,8 @@ def fit_forest(observations: DataFrame, row_count: int, depth: int = DEFAULT_DEP
         seed=SEED,
         maxDepth=depth,
         featureSubsetStrategy="all",
+        # From a handful of rows, some trees would draw none and predict zero.
+        bootstrap=row_count >= 2 * _MIN_LEAF_ROWS,
         minInstancesPerNode=_MIN_LEAF_ROWS,
         minWeightFractionPerNode=_MIN_LEAF_SHARE,
     )

@@ -53,7 +53,7 @@ stored AS (
     FROM fact_predictions SEMI JOIN raw_happiness_events USING (raw_event_id)
 )
 SELECT prediction_id, key AS field_name, row_id AS raw_event_id, stored_value::DOUBLE AS stored_value,
-    number AS payload_value
+    if(isfinite(number), number, NULL) AS payload_value
 FROM stored LEFT JOIN member_values USING (row_id, key)
 WHERE number IS NULL OR number < (stored_value - slack)::DOUBLE OR number > (stored_value + slack)::DOUBLE"""
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ladderflow.functions.literals import sql_string, sql_strings
 from ladderflow.functions.measures import has_status
+from ladderflow.functions.numbers import is_finite
 from ladderflow.models.base import Model
 from ladderflow.operators.frames import named, side_by_side, stack
 from ladderflow.operators.payloads import read_fields
@@ -123,10 +124,12 @@ def integrity_audit(star: StarSchema) -> DataFrame:
 def payload_disagreements(facts: DataFrame, raw: DataFrame) -> DataFrame:
     """Each stored value that differs from its event's payload by more than rounding explains.
 
-    Payloads are parsed before the join, so that numbers are shuffled rather than text.
+    ``payload_value`` is null unless the payload has a finite number or a boolean there. Payloads
+    are parsed before the join, so that numbers are shuffled rather than text.
     """
     parsed = read_fields(raw, "event_payload", field_kinds() | {"year": "number"})
-    payloads = parsed.selectExpr("raw_event_id", *(f"payload.{key} AS sent_{key}" for key in _STORED_AS))
+    numbers = (f"if({is_finite(f'payload.{key}')}, payload.{key}, NULL) AS sent_{key}" for key in _STORED_AS)
+    payloads = parsed.selectExpr("raw_event_id", *numbers)
     comparisons = ", ".join(
         f"'{key}', double({column}), sent_{key},"
         f" sent_{key} BETWEEN double({column} - {slack}) AND double({column} + {slack})"

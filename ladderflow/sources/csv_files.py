@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ladderflow.operators.frames import stack
+from ladderflow.operators.lookup import join_lookup
 from ladderflow.schema import LINES, Layout, ddl
-from ladderflow.session import materialize
+from ladderflow.session import materialize, materialize_counted
 from ladderflow.sources.files import SharedPath
 from ladderflow.sources.store import TableStore
 from ladderflow.sources.tables import is_parquet, read_parquet, stream_folder
@@ -69,12 +70,13 @@ def number_lines(lines: DataFrame) -> DataFrame:
     split = ["file_path", "split_start"]
     slotted = materialize(lines.withColumn("slot", F.monotonically_increasing_id()))
     so_far = Window.partitionBy("file_path").orderBy("split_start")
-    shifts = (
+    shifts, split_count = materialize_counted(
         slotted.groupBy(*split)
         .agg(F.count("*").alias("lines"), F.max("slot").alias("last_slot"))
         .select(*split, (F.sum("lines").over(so_far) - F.col("last_slot")).alias("shift"))
     )
-    return slotted.join(shifts, split).selectExpr("file_path", "slot + shift AS line_no", "line_text")
+    shifted = join_lookup(slotted, shifts, split, lookup_rows=split_count, spread_by="slot")
+    return shifted.selectExpr("file_path", "slot + shift AS line_no", "line_text")
 
 
 def write_csv(rows: DataFrame, location: str) -> int:

@@ -43,7 +43,9 @@ class Database:
     def replace_tables(self, tables: StarSchema) -> None:
         """Empty the tables, facts first, and fill them, facts last. Missing tables are created.
 
-        Every task commits on its own, so readers see partial tables until this returns.
+        Every task commits on its own, so readers see partial tables until this returns. Existing
+        tables keep their definition and must not have foreign keys. On MySQL, create them first with
+        ``DATETIME(6)`` columns, as Spark's own choice there drops the microseconds.
         """
         for table in reversed(TABLE_IDS):
             emptying = tables[table].limit(0).write.mode("overwrite").option("truncate", True)

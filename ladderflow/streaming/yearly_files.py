@@ -52,9 +52,11 @@ class GrowingDataset(TableStore):
     def _write_unseen(self, base: Snapshot, arrived: DataFrame) -> Folders:
         stored = self.read(base.folders(_OBSERVATIONS), OBSERVATION_LAYOUT)
         with caching() as cache:
-            # A small delivery is looked up in a scan of a large dataset, which then isn't shuffled.
-            if base.row_count(_OBSERVATIONS) > BROADCAST_ROWS >= cache(arrived).count():
-                stored = stored.join(F.broadcast(arrived), list(OBSERVATION), "left_semi")
+            if base.row_count(_OBSERVATIONS) > BROADCAST_ROWS:
+                arrived = cache(arrived)
+                # A small delivery is looked up while scanning the large dataset, which then isn't shuffled.
+                if arrived.count() <= BROADCAST_ROWS:
+                    stored = stored.join(F.broadcast(arrived), list(OBSERVATION), "left_semi")
             return self.write(_OBSERVATIONS, arrived.join(stored, list(OBSERVATION), "left_anti"))
 
 

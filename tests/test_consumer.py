@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ladderflow.functions.times import message_clock
+from ladderflow.jobs import maintain
 from ladderflow.jobs.load import land_messages, load_messages
 from ladderflow.models.linear import LinearModel
 from ladderflow.models.registry import LatestModel, ModelRegistry
@@ -50,7 +51,8 @@ def outcomes(warehouse, *columns):
     return rows_of(event_outcomes(warehouse.tables()).orderBy("raw_event_id"), *columns)
 
 
-def test_each_position_is_loaded_once_across_batches_with_stable_ids(topic, warehouse):
+def test_each_position_is_loaded_once_across_batches_with_stable_ids(topic, warehouse, monkeypatch):
+    monkeypatch.setattr(maintain, "MAX_SMALL_FOLDERS", 1)
     other = event_text(country='"Brenn"')
     send(topic, "first", message(9), message(5, other), message(7, "{"), message(9))
     consume(topic, warehouse)
@@ -64,6 +66,7 @@ def test_each_position_is_loaded_once_across_batches_with_stable_ids(topic, ware
         (5, 12, "VALID", 3, 1),
     ]
     assert warehouse.table(COUNTRIES).count() == 2
+    assert len(warehouse.snapshot().folders(RAW)) == 1
     assert integrity_audit(warehouse.tables()).where("violations > 0").isEmpty()
 
 

@@ -174,6 +174,11 @@ def test_a_forest_credits_the_feature_that_matters_however_its_rows_are_stored(s
     assert rankings[0] == rankings[1]
 
 
+def test_a_forest_on_a_single_row_predicts_that_row(spark):
+    only_row = observations(spark, np.full((1, 7), 1.5))
+    assert evaluate(fit_forest(only_row, 1), only_row).mae == pytest.approx(0)
+
+
 def test_model_selection_saves_the_best_on_validation_rows(spark, awkward_dir, tmp_path):
     results = select_model(spark, table_path(awkward_dir, LINES), str(tmp_path), depths=[2]).collect()
     train_rows = len(matrix(awkward_dir, "split_name = 'train'"))

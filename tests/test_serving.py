@@ -59,6 +59,11 @@ def test_a_database_mirror_can_be_refreshed_and_copied_back_unchanged(spark, awk
         assert_same_rows(restored.table(table).collect(), rows.collect())
 
 
+def test_a_database_is_not_mirrored_onto_itself(database):
+    with pytest.raises(ValueError, match="own mirror"):
+        serve.refresh_mirror(database, database)
+
+
 def test_the_comparison_notices_lost_and_changed_rows(warehouse):
     source = warehouse.tables()
     moved_null = source[RAW].selectExpr(
