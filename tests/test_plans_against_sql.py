@@ -34,7 +34,7 @@ def compare(spark, name, data_dir):
 def comparisons(request, spark):
     """The selected comparisons, run a few at a time, since a plan on tiny tables leaves most cores idle."""
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         (name, tables): pool.submit(compare, spark, name, request.getfixturevalue(tables))
         for name, tables in ((case["name"], case["tables"]) for case in cases)
