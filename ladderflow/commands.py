@@ -21,16 +21,17 @@ from ladderflow.models.registry import LatestModel, ModelRegistry, load_model
 from ladderflow.models.splitting import TRAIN_FRACTION
 from ladderflow.operators import profiling
 from ladderflow.operators.cleaning import cleaning_report
+from ladderflow.operators.frames import select_required
 from ladderflow.operators.harmonize import HEADER_MAP, CsvFiles
 from ladderflow.plans.catalog import all_plans
 from ladderflow.reports.audits import row_counts
 from ladderflow.reports.monitoring import served_by_model
 from ladderflow.reports.views import register_views
-from ladderflow.schema import COUNTRIES, FACTS, RAW
+from ladderflow.schema import COUNTRIES, FACTS, LAYOUTS, RAW, TABLE_IDS
 from ladderflow.sources.csv_files import read_lines
 from ladderflow.sources.files import SharedPath
 from ladderflow.sources.store import TableStore
-from ladderflow.sources.tables import replay_table
+from ladderflow.sources.tables import replay_table, table_path
 from ladderflow.sources.topics import DEFAULT_TOPIC, FolderTopic, StartPosition, open_topic
 from ladderflow.sources.warehouse import Warehouse
 from ladderflow.streaming import aggregates
@@ -102,6 +103,8 @@ def bootstrap(spark: SparkSession, warehouse: str, *, adopt: str | None = None)
     """Create the warehouse unless it exists, empty or adopting a folder of Parquet tables."""
     target = Warehouse(spark, warehouse)
     if adopt and not target.latest_version():
+        for table in TABLE_IDS:
+            select_required(spark.read.parquet(table_path(adopt, table)), list(LAYOUTS[table]), table)
         target.clone_from(adopt)
     serve.apply_schema(target)
     return row_counts(target.tables())

@@ -11,6 +11,10 @@ _INTEGER = r"-?+(?:0|[1-9][0-9]{0,17}+)"
 _NUMBER = _INTEGER + r"(?:\.[0-9]{1,40}+)?+(?:[eE][+-]?+[0-9]{1,3}+)?+"
 _TOKENS = {"number": _NUMBER, "integer": _INTEGER, "string": _STRING}
 
+_SURROGATE = r"\\u[dD][89a-fA-F]\p{XDigit}{2}"
+_SURROGATE_PAIR = r"\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
+_UP_TO_LONE_SURROGATE = rf"\G((?:[^\\]++|{_SURROGATE_PAIR}|(?!{_SURROGATE})\\.)*+){_SURROGATE}"
+
 
 def encode_object(columns: Sequence[str]) -> str:
     """The columns, in the given order, as the UTF-8 bytes of one JSON object."""
@@ -52,8 +56,12 @@ def parse_sealed(text: str) -> str:
 
     Spark's parser stops after the first value and ignores the rest. The hash comes out as the
     second element only if the text was exactly one value.
+
+    Spark stores an unpaired surrogate as ``?``, and raises later if that made two keys equal.
+    Replacing them beforehand turns this into an ordinary repeated key.
     """
-    return f"try_parse_json('[' || {text} || ',' || string(xxhash64({text})) || ']')"
+    encodable = f"regexp_replace({text}, r'{_UP_TO_LONE_SURROGATE}', '$1?')"
+    return f"try_parse_json('[' || {encodable} || ',' || string(xxhash64({text})) || ']')"
 
 
 def unseal(sealed: str, text: str) -> str:

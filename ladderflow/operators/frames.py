@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderflow.functions.literals import sql_name
+from ladderflow.schema import Layout
 
 
 class MissingColumnsError(ValueError):
@@ -29,6 +30,11 @@ def derive(rows: DataFrame, *steps: Mapping[str, str]) -> DataFrame:
     return rows
 
 
+def conform(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Just the layout's columns, in its order and with its types."""
+    return rows.selectExpr(*(f"cast({name} AS {kind}) AS {name}" for name, kind in layout.items()))
+
+
 def select_required(rows: DataFrame, columns: Sequence[str], source: str) -> DataFrame:
     """Keep just ``columns``, or fail naming every one that ``source`` lacks."""
     missing = [name for name in columns if name not in rows.columns]

@@ -6,14 +6,14 @@ layouts goes through one plan, and a huge file is spread over many tasks.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from ladderflow.functions import cells
 from ladderflow.functions.literals import constant, sql_name, sql_strings
 from ladderflow.operators.frames import compute_once, derive, named
-from ladderflow.operators.lookup import join_lookup
+from ladderflow.operators.lookup import NARROW_ROW_BYTES, join_lookup
 from ladderflow.schema import FIRST_YEAR, LAST_YEAR, NUMBERS, TARGET
 from ladderflow.session import materialize_counted
 
@@ -53,7 +53,8 @@ class CsvFiles:
     """The lines of many CSV files together with one row per file that describes its header.
 
     ``headers`` has ``file_path``, ``year``, ``header_line``, the unquoted ``header`` cells and
-    ``names``, which are those cells after renaming by the header map.
+    ``names``, which are those cells after renaming by the header map. Finding the headers takes one
+    pass over the lines, which runs when the object is created.
     """
 
     def __init__(self, lines: DataFrame, header_map: HeaderMap = HEADER_MAP):
@@ -78,26 +79,36 @@ class CsvFiles:
         names = sql_strings(f"{year}.csv" for year in years or range(FIRST_YEAR, LAST_YEAR + 1))
         return cls(lines.where(f"substring_index(file_path, '/', -1) IN ({names})"), header_map)
 
-    def classified_lines(self, per_file: Mapping[str, str] | None = None, files: str = "true") -> DataFrame:
+    def classified_lines(self, columns: Collection[str] = (), files: str = "true") -> DataFrame:
         """Every line with its unquoted ``cells``, its header's ``width`` and its ``kind``.
 
         The kind is ``header``, ``blank``, ``malformed`` (more cells than the header) or ``data``.
-        ``per_file`` adds columns computed from the header, and ``files`` is a condition on it.
+        ``places`` has the index of each of ``columns`` in the line's file, or -1 if the file lacks
+        it. ``files`` is a condition on ``headers``.
         """
-        layouts = self.headers.where(files).select(
-            "file_path", "year", "header_line", *named({"width": "size(header)", **(per_file or {})})
+        places = f"transform({constant(list(columns), 'array<string>')}, name -> int(array_position(names, name)) - 1)"
+        layouts = self.headers.where(files).selectExpr(
+            "file_path", "year", "header_line", "size(header) AS width", f"{places} AS places"
+        )
+        lines = join_lookup(
+            self.lines,
+            layouts,
+            ["file_path"],
+            lookup_rows=self.file_count,
+            row_bytes=NARROW_ROW_BYTES + 4 * len(columns),
+            spread_by="line_no",
         )
         kind = (
             "CASE WHEN line_no = header_line THEN 'header' WHEN trim(line_text) = '' THEN 'blank'"
             " WHEN size(cells) > width THEN 'malformed' ELSE 'data' END"
         )
-        lines = derive(
-            join_lookup(self.lines, layouts, ["file_path"], lookup_rows=self.file_count, spread_by="line_no"),
+        classified = derive(
+            lines,
             {"line_text": cells.strip_carriage_return("line_text")},
             {"cells": cells.split_cells("line_text")},
             {"kind": kind},
         )
-        return compute_once(lines.drop("line_text", "header_line"), ["cells", "kind"])
+        return compute_once(classified.drop("line_text", "header_line"), ["cells", "kind"])
 
     def select(self, columns: Mapping[str, str], files: str = "true") -> DataFrame:
         """The data lines as ``file_path``, ``line_no``, ``year`` and some of their cells as text.
@@ -105,8 +116,7 @@ class CsvFiles:
         ``columns`` maps output names to renamed headers, of which a file's leftmost counts. A cell
         is null if it is missing or the file has no such column.
         """
-        places = f"transform(array({sql_strings(columns.values())}), name -> int(array_position(names, name)) - 1)"
-        data = self.classified_lines({"places": places}, files).where("kind = 'data'")
+        data = self.classified_lines(columns.values(), files).where("kind = 'data'")
         chosen = (f"get(cells, get(places, {index}))" for index in range(len(columns)))
         texts = (f"{cells.null_if_missing(cell)} AS {sql_name(name)}" for cell, name in zip(chosen, columns))
         return data.selectExpr("file_path", "line_no", "year", *texts)

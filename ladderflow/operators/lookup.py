@@ -7,9 +7,17 @@ from pyspark.sql import functions as F
 
 from ladderflow.session import MAX_ROWS_PER_TASK, materialize
 
-BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 64 * 2**20
 SALTED_KEYS = 10_000
 
+# Room for a file path or a country name and a few numbers.
+NARROW_ROW_BYTES = 400
+
+
+def fits_broadcast(row_count: int, row_bytes: int = NARROW_ROW_BYTES) -> bool:
+    """Whether a table with so many rows is small enough to send to every executor."""
+    return row_count * row_bytes <= BROADCAST_BYTES
+
 
 def join_lookup(
     rows: DataFrame,
@@ -18,16 +26,17 @@ def join_lookup(
     *,
     lookup_rows: int,
     spread_by: str,
+    row_bytes: int = NARROW_ROW_BYTES,
     how: str = "inner",
 ) -> DataFrame:
-    """Join ``lookup``, which has one narrow row per key and at most ``lookup_rows`` rows.
+    """Join ``lookup``, which has one row per key and at most ``lookup_rows`` rows of ``row_bytes``.
 
     A small lookup is broadcast. Otherwise both sides are shuffled, and each of the commonest keys
     is cut into task-sized pieces by ``spread_by``, a column of ``rows`` that varies within a key.
-    Any key that isn't cut holds less than one ``SALTED_KEYS``-th of the rows.
+    Any key that isn't cut fits a task or holds less than one ``SALTED_KEYS``-th of the rows.
     """
     keys = list(keys)
-    if lookup_rows <= BROADCAST_ROWS:
+    if fits_broadcast(lookup_rows, row_bytes):
         return rows.join(F.broadcast(lookup), keys, how)
 
     sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / MAX_ROWS_PER_TASK).alias("_pieces"))

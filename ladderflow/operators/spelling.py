@@ -51,11 +51,12 @@ def _one_edit_links(spellings: DataFrame) -> DataFrame:
     Each spelling is cut in two at every place, once dropping the character there and once dropping
     nothing. Two spellings share such a cut exactly if one replacement or insertion turns one into
     the other, so it is enough to link each to the lowest node of the cut. A cut is shared by at
-    most one spelling per code point.
+    most one spelling per code point, and is shuffled as a digest however long the name is.
     """
+    rest = "left(spelling, place) || substring(spelling, place + dropped + 1)"
     cuts = (
         spellings.selectExpr("*", "explode(sequence(0, length(spelling))) AS place")
         .selectExpr("*", "explode(array(0, 1)) AS dropped")
-        .selectExpr("node", "left(spelling, place) AS head", "substring(spelling, place + dropped + 1) AS tail")
+        .selectExpr("node", "place", f"unhex(sha1({rest})) AS rest")
     )
-    return cuts.select("node", F.min("node").over(Window.partitionBy("head", "tail")).alias("lowest"))
+    return cuts.select("node", F.min("node").over(Window.partitionBy("rest", "place")).alias("lowest"))

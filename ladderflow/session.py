@@ -91,6 +91,17 @@ def caching() -> Iterator[Hold]:
         yield cache
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one of the session's settings until the block ends."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def tasks_for(spark: SparkSession, row_count: int, min_rows_per_task: int = MIN_ROWS_PER_TASK) -> int:
     """A partition count that uses the cluster without making tasks and files tiny or huge."""
     worthwhile = min(spark.sparkContext.defaultParallelism, row_count // min_rows_per_task)

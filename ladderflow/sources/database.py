@@ -1,10 +1,10 @@
 """The warehouse tables in a relational database, through Spark's JDBC connector."""
 
-import math
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from ladderflow.operators.frames import conform
 from ladderflow.schema import DATES, LAYOUTS, TABLE_IDS
 from ladderflow.session import MIN_ROWS_PER_TASK
 from ladderflow.sources.warehouse import StarSchema
@@ -25,16 +25,22 @@ class Database:
     properties: dict[str, str] = field(default_factory=dict, repr=False)
     connections: int = 16
 
+    def query(self, sql: str) -> DataFrame:
+        """The result of a query that the database runs itself, fetched over one connection."""
+        return self._reader().option("query", sql).load()
+
     def table(self, table: str) -> DataFrame:
         """One table in its warehouse layout, read in parallel ranges of its id."""
         key = TABLE_IDS[table]
-        reader = self.spark.read.format("jdbc").options(**self._options(table), preferTimestampNTZ=True)
-        low, high, count = reader.load().selectExpr(f"min({key})", f"max({key})", "count(*)").first()
-        if count:
-            ranges = min(self.connections, math.ceil(count / MIN_ROWS_PER_TASK))
+        dialect = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+        quoted = dialect.quoteIdentifier(key)
+        low, high = self.query(f"SELECT min({quoted}) AS low, max({quoted}) AS high FROM {table}").first()
+        reader = self._reader().option("dbtable", table)
+        if low is not None:
+            ranges = min(self.connections, (high - low) // MIN_ROWS_PER_TASK + 1)
             reader = reader.options(partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=ranges)
         rows = reader.load().withColumnsRenamed(_DATE_PARTS if table == DATES else {})
-        return rows.selectExpr(*(f"cast({name} AS {kind}) AS {name}" for name, kind in LAYOUTS[table].items()))
+        return conform(rows, LAYOUTS[table])
 
     def tables(self) -> StarSchema:
         """All four tables."""
@@ -48,11 +54,14 @@ class Database:
         ``DATETIME(6)`` columns, as Spark's own choice there drops the microseconds.
         """
         for table in reversed(TABLE_IDS):
-            emptying = tables[table].limit(0).write.mode("overwrite").option("truncate", True)
-            emptying.format("jdbc").options(**self._options(table)).save()
+            emptying = tables[table].limit(0).write.format("jdbc").options(**self._options())
+            emptying.save(mode="overwrite", dbtable=table, truncate=True)
         for table in TABLE_IDS:
-            filling = tables[table].write.mode("append").option("numPartitions", self.connections)
-            filling.format("jdbc").options(**self._options(table)).save()
+            filling = tables[table].write.format("jdbc").options(**self._options())
+            filling.save(mode="append", dbtable=table, numPartitions=self.connections)
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format("jdbc").options(**self._options(), preferTimestampNTZ=True)
 
-    def _options(self, table: str) -> dict[str, str]:
-        return {"fetchsize": "10000", "batchsize": "10000", **self.properties, "url": self.url, "dbtable": table}
+    def _options(self) -> dict[str, str]:
+        return {"fetchsize": "10000", "batchsize": "10000", **self.properties, "url": self.url}

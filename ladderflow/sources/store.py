@@ -50,6 +50,14 @@ class Snapshot:
         """The rows of the given tables together."""
         return sum(self.folders(*tables).values())
 
+    def with_paths(self, change: Callable[[str], str]) -> "Snapshot":
+        """The same state with every folder's path changed."""
+
+        def changed(tables: dict[str, Folders]) -> dict[str, Folders]:
+            return {name: {change(path): rows for path, rows in folders.items()} for name, folders in tables.items()}
+
+        return Snapshot(self.version, changed(self.tables), changed(self.appended), self.state)
+
 
 class TableStore:
     """Named tables at one location, with one writer at a time and any number of readers."""
@@ -69,7 +77,10 @@ class TableStore:
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The newest state or an earlier one. Version 0 is the empty state before any commit."""
         version = self.latest_version() if version is None else version
-        return Snapshot(**json.loads(self._commit_file(version).read_text())) if version else Snapshot()
+        if not version:
+            return Snapshot()
+        stored = Snapshot(**json.loads(self._commit_file(version).read_text()))
+        return stored.with_paths(lambda path: path if ":" in path else f"{self.location}/{path}")
 
     def read(self, folders: Folders, layout: Layout | None = None) -> DataFrame:
         """The rows in Parquet folders. Without a ``layout`` there must be at least one folder."""
@@ -119,8 +130,10 @@ class TableStore:
         for table, added in (append or {}).items():
             tables[table] = tables.get(table, {}) | added
         snapshot = Snapshot(base.version + 1, tables, dict(append or {}), {**base.state, **(state or {})})
+        # The store's own folders are listed relative to it, so that it can be moved or copied.
+        portable = snapshot.with_paths(lambda path: path.removeprefix(f"{self.location}/"))
         try:
-            self._commit_file(snapshot.version).create_text(json.dumps(asdict(snapshot), indent=1))
+            self._commit_file(snapshot.version).create_text(json.dumps(asdict(portable), indent=1))
         except FileExistsError as error:
             raise ConcurrentCommitError(f"{self.location} changed after version {base.version}") from error
         if self.after_commit:

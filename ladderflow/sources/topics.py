@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ladderflow.functions.literals import sql_string
 from ladderflow.functions.times import in_utc
 from ladderflow.schema import LAYOUTS, MESSAGES, ddl
-from ladderflow.session import MAX_ROWS_PER_TASK, count_while, small_table
+from ladderflow.session import MAX_ROWS_PER_TASK, small_table
 from ladderflow.sources.files import SharedPath
 from ladderflow.sources.store import TableStore
 from ladderflow.sources.tables import deliver, stream_folder
@@ -35,8 +35,8 @@ class KafkaTopic:
     def publish(self, messages: DataFrame) -> int:
         """Send each ``message_value`` without a key and return how many were sent."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
-        records = messages.selectExpr("message_value AS value")
-        return count_while(records, lambda counted: counted.write.format("kafka").options(**options).save())
+        messages.selectExpr("message_value AS value").write.format("kafka").options(**options).save()
+        return messages.count()
 
     def stream(self, spark: SparkSession, start: StartPosition, progress_folder: str) -> DataFrame:
         """Subscribe. Spark itself remembers a ``latest`` start in the consumer's progress."""

@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from ladderflow.operators.frames import named
+from ladderflow.operators.frames import conform, named
 from ladderflow.operators.positions import high_water_marks, offset_ranges
 from ladderflow.schema import FACTS, LAYOUTS, RAW, TABLE_IDS
 from ladderflow.session import run_together
@@ -60,8 +60,8 @@ class Warehouse(TableStore):
 
     def write_rows(self, table: str, rows: DataFrame) -> Folders:
         """Write rows in the table's layout to a new folder for a later commit; no rows give no folder."""
-        columns = [f"cast({name} AS {kind}) AS {name}" for name, kind in LAYOUTS[table].items()]
-        return {path: count for path, count in self.write(table, rows.selectExpr(*columns)).items() if count}
+        written = self.write(table, conform(rows, LAYOUTS[table]))
+        return {path: count for path, count in written.items() if count}
 
     def table(self, table: str, snapshot: Snapshot | None = None) -> DataFrame:
         """One table, now or as of a snapshot. Raw rows that have only just landed are included."""

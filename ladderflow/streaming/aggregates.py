@@ -20,6 +20,7 @@ from ladderflow.operators.scoring import accepted_messages
 from ladderflow.reports.traffic import quality_by_hour
 from ladderflow.reports.views import prediction_trend
 from ladderflow.schema import POSITION, SCORES
+from ladderflow.session import session_setting
 from ladderflow.streaming.live_tables import WITHDRAWN, LiveTable
 from ladderflow.streaming.queries import start_query
 
@@ -110,10 +111,15 @@ def _keep_current(
     every: str | None,
     enrich: Callable[[DataFrame], DataFrame] = lambda changed: changed,
 ) -> StreamingQuery:
-    table = LiveTable(aggregate.sparkSession, output)
+    spark = aggregate.sparkSession
+    table = LiveTable(spark, output)
     table.create_if_absent(dict(enrich(aggregate).dtypes), keys)
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:
         table.upsert(enrich(changed))
 
-    return start_query(aggregate, upsert, f"{output}/_progress", every, "update")
+    # Each shuffle partition writes state files in every batch, and this state is small.
+    key = "spark.sql.shuffle.partitions"
+    partitions = min(int(spark.conf.get(key)), spark.sparkContext.defaultParallelism)
+    with session_setting(spark, key, str(partitions)):
+        return start_query(aggregate, upsert, f"{output}/_progress", every, "update")

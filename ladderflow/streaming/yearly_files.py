@@ -11,7 +11,7 @@ from ladderflow.models.forest import fit_forest
 from ladderflow.models.registry import ModelRegistry
 from ladderflow.operators.cleaning import distinct_observations
 from ladderflow.operators.harmonize import HEADER_MAP, CsvFiles, HeaderMap
-from ladderflow.operators.lookup import BROADCAST_ROWS
+from ladderflow.operators.lookup import fits_broadcast
 from ladderflow.schema import OBSERVATION, OBSERVATION_LAYOUT
 from ladderflow.session import caching, run_together
 from ladderflow.sources.csv_files import number_lines, stream_lines
@@ -52,10 +52,10 @@ class GrowingDataset(TableStore):
     def _write_unseen(self, base: Snapshot, arrived: DataFrame) -> Folders:
         stored = self.read(base.folders(_OBSERVATIONS), OBSERVATION_LAYOUT)
         with caching() as cache:
-            if base.row_count(_OBSERVATIONS) > BROADCAST_ROWS:
+            if not fits_broadcast(base.row_count(_OBSERVATIONS)):
                 arrived = cache(arrived)
                 # A small delivery is looked up while scanning the large dataset, which then isn't shuffled.
-                if arrived.count() <= BROADCAST_ROWS:
+                if fits_broadcast(arrived.count()):
                     stored = stored.join(F.broadcast(arrived), list(OBSERVATION), "left_semi")
             return self.write(_OBSERVATIONS, arrived.join(stored, list(OBSERVATION), "left_anti"))
 

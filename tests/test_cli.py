@@ -80,6 +80,12 @@ def test_the_current_folder_of_an_export_is_printed(run, capsys):
     assert "training/metrics/csv/" in capsys.readouterr().out
 
 
+def test_adopted_tables_are_kept_when_bootstrapping_again(run, awkward_dir, empty_dir):
+    adopted = run("bootstrap @adopted --adopt", awkward_dir)
+    assert all(row.row_count for row in adopted)
+    assert sorted(run("bootstrap @adopted --adopt", empty_dir)) == sorted(adopted)
+
+
 def test_a_reset_must_be_confirmed(run):
     with pytest.raises(SystemExit, match="--yes"):
         run("reset @warehouse")

@@ -54,13 +54,14 @@ def test_numbering_spreads_a_dominant_key_over_tasks(lopsided, monkeypatch):
         assert max(size for _, size in sizes.collect()) < 20_000
 
 
-def test_numbers_survive_the_loss_of_cached_blocks(spark, lopsided, monkeypatch):
+def test_numbers_survive_the_loss_of_cached_blocks_and_shuffle_files(spark, lopsided, monkeypatch):
     monkeypatch.setattr(session, "MAX_ROWS_PER_TASK", 10_000)
     with caching() as cache:
         numbered = number_rows(lopsided, ["key", "item"], "n", max_rows=60_000, hold=cache)
-        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().master()
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
         for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
-            blocks.removeRdd(rdd_id, True)
+            environment.blockManager().master().removeRdd(rdd_id, True)
         assert [n for *_, n in sorted(rows_of(numbered))] == list(range(1, 60_001))
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from ladderflow.models.linear import fit_linear
 from ladderflow.models.registry import ModelRegistry
+from ladderflow.operators import lookup
 from ladderflow.plans import files_sql, live_sql
 from ladderflow.schema import COUNTRIES, FACTS, LAYOUTS, MESSAGES, POSITION, RAW
 from ladderflow.sources.tables import read_table, replay_table, table_path
@@ -108,7 +109,7 @@ def test_an_alert_is_withdrawn_when_late_facts_clear_it(spark, inbox, output):
 
 @pytest.mark.parametrize("broadcast_rows", [200_000, 20])
 def test_arriving_files_add_up_to_the_clean_dataset(spark, awkward_dir, inbox, output, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(yearly_files, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_rows * lookup.NARROW_ROW_BYTES)
     dataset = yearly_files.GrowingDataset(spark, output)
     late = {name: FILES[name] for name in ("Z/2016.csv", "a/2018.csv", "blank header/2015.csv")}
     write_files(inbox, {name: lines for name, lines in FILES.items() if name not in late})

@@ -1,5 +1,7 @@
 """Commits, and the shared scratch folder."""
 
+import shutil
+
 import pytest
 
 from ladderflow.session import materialize
@@ -31,6 +33,13 @@ def test_a_reader_keeps_its_state_while_the_table_is_replaced(spark, store):
     assert store.superseded_folders() == list(first.folders("numbers"))
 
 
+def test_a_copied_store_reads_its_own_files(spark, store, tmp_path):
+    store.commit(store.snapshot(), append={"numbers": store.write("numbers", spark.range(3))})
+    copy = shutil.copytree(store.location.removeprefix("file:"), tmp_path / "copy")
+    rows = TableStore(spark, str(copy)).current("numbers")
+    assert rows.count() == 3 and all("/copy/" in file for file in rows.inputFiles())
+
+
 def test_the_slower_of_two_writers_fails(store):
     base = store.snapshot()
     store.commit(base, state={"writer": "first"})

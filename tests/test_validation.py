@@ -10,6 +10,7 @@ import pytest
 from ladderflow.models.linear import LinearModel
 from ladderflow.operators.scoring import rescore_facts, score_payloads
 from ladderflow.operators.validation import Field, validate
+from ladderflow.reports.traffic import payload_schema_drift
 from ladderflow.schema import FACTS, FEATURES, MESSAGES, NUMBERS, OBSERVATION, SCORES, TARGET
 from tests.awkward import JUDGED_VALUES
 from tests.building import MODEL, event_text, fact, frame, message
@@ -72,6 +73,31 @@ def test_randomly_damaged_messages_are_judged_like_a_plain_parser_does(spark):
     assert [value for value, verdict in zip(values, verdicts) if verdict != brute_force_verdict(value)] == []
 
 
+def test_no_hostile_value_makes_a_job_fail(spark):
+    tokens = [
+        "[" * 990 + "]" * 990,
+        '{"a":' * 990 + "1" + "}" * 990,
+        "[" * 100_000,
+        '{"\\ud800": 1, "\\ud801": 2, "a": 3}',
+        '[{"a": 1, "A": 0.5}, {"a": "x"}, 1e40, ' + "9" * 38 + ", 0." + "1" * 38 + "]",
+        "{" + ", ".join(f'"key {number}": 0' for number in range(50_000)) + "}",
+        "1" + ', "gdp": 1' * 50_000 + ', "gdp": null',
+        "1e99999999999999999999",
+        "9" * 5000,
+        '"' + "\\n" * 200_000 + '"',
+    ]
+    hostile = messages(spark, [event_text(gdp=token) for token in tokens] + tokens)
+    statuses = rows_of(score_payloads(hostile, MODEL), "processing_status")
+    assert len(statuses) == 2 * len(tokens) and ("VALID",) not in statuses
+    assert payload_schema_drift(hostile).where("field_name = 'gdp'").count() == 5
+
+
+@pytest.mark.parametrize("extra", [{}, {"note": "null"}])
+def test_only_unpaired_surrogates_are_replaced(spark, extra):
+    event = event_text(country=r'"\ud83c\udf0d \\ud800 \udf0d\ud83c"', **extra)
+    assert rows_of(validate(messages(spark, [event])), "error_code", "country") == [(None, "\U0001f30d \\ud800 ??")]
+
+
 def test_fields_and_ranges_are_parameters(spark):
     fields = [Field("it's.odd", "string"), Field("wave", "integer", (1, 3)), Field("share", "number", (0.5, 1))]
     events = [{"it's.odd": "a", "wave": wave, "share": share} for wave, share in [(3, 1), (4, 1), (1, 0.2), (1, -1)]]
