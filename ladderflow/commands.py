@@ -12,7 +12,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from ladderflow.functions.times import message_clock, wall_clock
-from ladderflow.jobs import end_to_end, maintain, prepare, serve
+from ladderflow.jobs import compaction, end_to_end, maintain, prepare, serve
 from ladderflow.jobs import train as training
 from ladderflow.jobs.load import load_messages
 from ladderflow.jobs.publish import publish_observations
@@ -214,9 +214,11 @@ def rescore(spark: SparkSession, model: str, warehouse: str) -> DataFrame:
     return maintain.rescore_history(Warehouse(spark, warehouse), load_model(spark, model))
 
 
-def compact(spark: SparkSession, warehouse: str) -> DataFrame:
+def compact(spark: SparkSession, warehouse: str) -> None:
     """Merge the small folders that micro-batches leave behind."""
-    return maintain.compact(Warehouse(spark, warehouse))
+    target = Warehouse(spark, warehouse)
+    target.existing()
+    compaction.compact(target)
 
 
 def reset(spark: SparkSession, warehouse: str, *, yes: bool = False) -> None:

@@ -1,5 +1,5 @@
-"""Column expressions built from Spark's own functions.
+"""Expressions over Spark's built-in functions, for ``selectExpr``, ``where`` and ``expr``.
 
-Long expressions are written as Spark SQL text. Composing them from ``Column`` operators costs
+Each function takes and returns Spark SQL text. Composing the same from ``Column`` operators costs
 several calls into the JVM per operator, which adds up to seconds in every micro-batch.
 """

@@ -1,4 +1,4 @@
-"""Jobs that correct or tidy stored rows.
+"""Jobs that correct stored rows.
 
 Each rewrites only the folders that it must and switches to them in one commit, so readers see the
 warehouse before or after the job but never in between. Stop the consumer while they run.
@@ -17,15 +17,11 @@ from ladderflow.models.base import Model
 from ladderflow.operators.frames import derive, named
 from ladderflow.operators.lookup import join_lookup
 from ladderflow.operators.scoring import rescore_facts
-from ladderflow.schema import FACTS, LAYOUTS, POSITION, PREDICTION_ERROR, RAW, RECEIVED, TABLE_IDS, VALID
-from ladderflow.session import MAX_ROWS_PER_TASK, materialize_counted, run_together, small_table
+from ladderflow.schema import FACTS, LAYOUTS, POSITION, PREDICTION_ERROR, RAW, RECEIVED, VALID
+from ladderflow.session import materialize, materialize_counted, run_together
 from ladderflow.sources.store import Folders, Snapshot
 from ladderflow.sources.warehouse import LANDED, Warehouse
 
-MAX_SMALL_FOLDERS = 64
-
-_COMPACTION = {"table_name": "string", "row_count": "bigint", "folders_before": "int", "folders_after": "int"}
-
 
 def finish_received(warehouse: Warehouse, model: Model, clock: Clock = wall_clock) -> DataFrame:
     """Move every raw event that a crash left in RECEIVED to its final status; return the outcomes."""
@@ -49,10 +45,10 @@ def remove_replays(warehouse: Warehouse) -> DataFrame:
     at_repeated = partial(join_lookup, keys=POSITION, lookup_rows=count, spread_by="raw_event_id")
 
     predictions = tables[FACTS].groupBy("raw_event_id").agg(F.min("prediction_id").alias("prediction_id"))
-    copies, _ = materialize_counted(at_repeated(landings, repeated).join(predictions, "raw_event_id", "left"))
+    copies = materialize(at_repeated(landings, repeated).join(predictions, "raw_event_id", "left"))
     keeper = "coalesce(min(raw_event_id) FILTER (WHERE prediction_id IS NOT NULL), min(raw_event_id))"
     keepers = copies.groupBy(*POSITION).agg(*named({"kept_raw_event_id": keeper}))
-    replays, _ = materialize_counted(
+    replays = materialize(
         at_repeated(copies, keepers)
         .where("raw_event_id != kept_raw_event_id")
         .selectExpr("raw_event_id", "processing_status", "kept_raw_event_id", "prediction_id AS deleted_prediction_id")
@@ -77,33 +73,6 @@ def rescore_history(warehouse: Warehouse, model: Model) -> DataFrame:
     )
 
 
-def is_fragmented(snapshot: Snapshot) -> bool:
-    """Whether micro-batches have left so many small folders that :func:`compact` is due."""
-    return len(_small(snapshot.folders(RAW))) > MAX_SMALL_FOLDERS
-
-
-def compact(warehouse: Warehouse) -> DataFrame:
-    """Merge each table's small folders, changing no row; return their numbers before and after.
-
-    The merged rows are sorted by id, so that Parquet statistics keep finding recent ones.
-    """
-    base = warehouse.existing()
-
-    def merge(table: str) -> Folders:
-        folders = base.folders(table)
-        small = _small(folders)
-        if len(small) < 2:
-            return folders
-        files, key = sum(small.values()) // MAX_ROWS_PER_TASK + 1, TABLE_IDS[table]
-        merged = warehouse.read(small, LAYOUTS[table]).repartitionByRange(files, key).sortWithinPartitions(key)
-        return _excluding(folders, small) | warehouse.write_rows(table, merged)
-
-    merges = run_together(warehouse.spark, *(partial(merge, table) for table in TABLE_IDS))
-    after = warehouse.commit(base, replace=dict(zip(TABLE_IDS, merges)))
-    sizes = [(name, after.row_count(name), len(base.folders(name)), len(after.folders(name))) for name in TABLE_IDS]
-    return small_table(warehouse.spark, sizes, _COMPACTION)
-
-
 def _judge_again(warehouse: Warehouse, status: str, model: Model, clock: Clock) -> DataFrame:
     """Judge the events of one status by their stored text, as if they were new messages.
 
@@ -153,14 +122,7 @@ def _without_events(
         if not touched:
             return base.folders(table)
         remaining = warehouse.read(touched, LAYOUTS[kind]).join(ids, "raw_event_id", "left_anti")
-        return _excluding(base.folders(table), touched) | warehouse.write_rows(kind, remaining)
+        untouched = {path: rows for path, rows in base.folders(table).items() if path not in touched}
+        return untouched | warehouse.write_rows(kind, remaining)
 
     return dict(zip(tables, run_together(warehouse.spark, *(partial(rewrite, table) for table in tables))))
-
-
-def _small(folders: Folders) -> Folders:
-    return {path: rows for path, rows in folders.items() if rows < MAX_ROWS_PER_TASK}
-
-
-def _excluding(folders: Folders, unwanted: Folders) -> Folders:
-    return {path: rows for path, rows in folders.items() if path not in unwanted}

@@ -1,14 +1,14 @@
 """Exports made from the yearly files: the clean dataset and two for exploration.
 
 ``source`` is anything that :func:`ladderflow.sources.csv_files.read_lines` takes. Each job replaces
-the earlier export at ``output`` and returns what it reads back from there.
+the earlier export at ``output``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ladderflow.functions.literals import constant
 from ladderflow.operators.cleaning import distinct_observations
-from ladderflow.operators.frames import named
+from ladderflow.operators.frames import derive, named
 from ladderflow.operators.harmonize import HEADER_MAP, CsvFiles, HeaderMap, harmonize
 from ladderflow.schema import OBSERVATION_LAYOUT, TARGET
 from ladderflow.sources.csv_files import read_csv, read_lines, write_csv
@@ -21,20 +21,25 @@ _UNIFIED_IN_UNION = {"country": "country", "gdp": "gdp", TARGET: "happiness_scor
 
 
 def unify_files(spark: SparkSession, source: str, output: str, header_map: HeaderMap = HEADER_MAP) -> DataFrame:
-    """Harmonize and clean the yearly files into one dataset of distinct, complete observations."""
-    write_csv(distinct_observations(harmonize(read_lines(spark, source), header_map)), output)
+    """Export the distinct, complete observations of the yearly files, and return them as written."""
+    write_dataset(distinct_observations(harmonize(read_lines(spark, source), header_map)), output)
     return read_csv(spark, output, OBSERVATION_LAYOUT)
 
 
+def write_dataset(observations: DataFrame, output: str) -> None:
+    """Export clean observations in the form that the producer reads."""
+    write_csv(observations.selectExpr(*OBSERVATION_LAYOUT), output, "clean dataset")
+
+
 def export_core_columns(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Export the score, gdp, family and freedom cells of every line, as far as its file has them.
 
-    Cells stay text and no file is refused. Each row carries its year and its source line.
+    Cells stay text, each row gets its file's year, and no file is refused. The returned rows also
+    name their source line.
     """
-    rows = CsvFiles.yearly(read_lines(spark, source)).select(_CORE_COLUMNS)
-    extract = rows.selectExpr("file_path", "line_no", *_CORE_COLUMNS, "string(year) AS year")
-    write_csv(extract, output)
-    return read_csv(spark, output, dict(extract.dtypes))
+    rows = derive(CsvFiles.yearly(read_lines(spark, source)).select(_CORE_COLUMNS), {"year": "string(year)"})
+    write_csv(rows.select(*_CORE_COLUMNS, "year"), output, "core column extract")
+    return rows.select("file_path", "line_no", *_CORE_COLUMNS, "year")
 
 
 def export_wide_union(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -51,7 +56,7 @@ def export_wide_union(spark: SparkSession, source: str, output: str) -> DataFram
 
     # Spark's column names ignore case and headers don't, so columns go by number until written.
     numbered = {f"column_{number}": name for number, name in enumerate(names)}
-    write_csv(files.select(numbered).selectExpr(*numbered, "year").toDF(*names, "year"), output)
+    write_csv(files.select(numbered).selectExpr(*numbered, "year").toDF(*names, "year"), output, "wide union")
 
     written = read_csv(spark, output, dict.fromkeys([*numbered, "year"], "string"))
     counts = ", ".join(f"count({column})" for column in numbered)

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ladderflow.jobs.prepare import write_dataset
 from ladderflow.models.evaluation import evaluate
 from ladderflow.models.forest import DEFAULT_DEPTH, MllibModel, fit_forest
 from ladderflow.models.linear import LinearModel, fit_linear
@@ -13,7 +14,7 @@ from ladderflow.models.registry import ModelRegistry
 from ladderflow.models.robust import fit_huber
 from ladderflow.models.splitting import TRAIN_FRACTION, OrderedSplit, split_in_source_order
 from ladderflow.operators.harmonize import HEADER_MAP, HeaderMap
-from ladderflow.schema import FEATURES, OBSERVATION
+from ladderflow.schema import FEATURES
 from ladderflow.session import run_together, small_table
 from ladderflow.sources.csv_files import read_csv, read_lines, write_csv
 
@@ -86,13 +87,11 @@ def train_model(
     """
     trainer = TRAINERS[kind]
     split = split_in_source_order(read_lines(spark, source), fraction, header_map)
-    model, _ = run_together(
-        spark, partial(trainer, split), partial(write_csv, split.rows.selectExpr(*OBSERVATION), outputs.dataset)
-    )
+    model, _ = run_together(spark, partial(trainer, split), partial(write_dataset, split.rows, outputs.dataset))
     if model:
         ModelRegistry(spark, outputs.model).save(model, split.train_count)
     report = (kind, *evaluate(model, split.test), split.row_count, ",".join(FEATURES))
-    write_csv(small_table(spark, [report], _METRICS), outputs.metrics)
+    write_csv(small_table(spark, [report], _METRICS), outputs.metrics, "training report")
     return read_csv(spark, outputs.metrics, _METRICS)
 
 

@@ -56,7 +56,8 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the lines of each file that arrives in a folder; pass batches to :func:`number_lines`."""
     if is_parquet(folder):
         return stream_folder(spark, folder, LINES)
-    return spark.readStream.options(**_TEXT_FILES).text(folder).selectExpr(*_SPLIT_LINES)
+    # A moved file keeps its old time, and by default Spark skips one that is a week behind the newest.
+    return spark.readStream.options(**_TEXT_FILES, maxFileAge="36500d").text(folder).selectExpr(*_SPLIT_LINES)
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -79,16 +80,18 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return shifted.selectExpr("file_path", "slot + shift AS line_no", "line_text")
 
 
-def write_csv(rows: DataFrame, location: str) -> int:
+def write_csv(rows: DataFrame, location: str, title: str) -> int:
     """Export rows as CSV with a header and return their number.
 
     The export replaces the earlier one at ``location`` once it is complete; if the job fails, the
-    earlier one stays current.
+    earlier one stays current. It never replaces anything but an export with the same ``title``.
     """
     store = TableStore(rows.sparkSession, location)
     base = store.snapshot()
+    if base.version and base.state.get("title") != title:
+        raise FileExistsError(f"{location} holds something else; the {title} needs a location of its own")
     written = store.write(_EXPORT, rows, "csv", lineSep="\n", **_DIALECT)
-    return store.commit(base, replace={_EXPORT: written}).row_count(_EXPORT)
+    return store.commit(base, replace={_EXPORT: written}, state={"title": title}).row_count(_EXPORT)
 
 
 def csv_folder(spark: SparkSession, location: str) -> str | None:

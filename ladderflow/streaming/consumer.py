@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ladderflow.functions.times import Clock, wall_clock
+from ladderflow.jobs.compaction import compact_if_due
 from ladderflow.jobs.load import load_messages
-from ladderflow.jobs.maintain import compact, is_fragmented
 from ladderflow.models.base import Model
 from ladderflow.schema import FACTS, RAW
 from ladderflow.sources.store import Snapshot
@@ -41,8 +41,7 @@ def consume_topic(
     def load(messages: DataFrame, batch_id: int) -> None:
         loaded = load_messages(warehouse, messages, model, clock)
         log.info("after batch %d: %d events, %d predictions", batch_id, loaded.row_count(RAW), loaded.row_count(FACTS))
-        if is_fragmented(loaded):
-            compact(warehouse)
+        compact_if_due(warehouse)
         if after_batch:
             after_batch(loaded)
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ladderflow.functions.measures import has_status
+from ladderflow.jobs.compaction import compact_if_due
 from ladderflow.models.base import Model
 from ladderflow.operators.positions import high_water_marks, offset_ranges, unseen_messages
 from ladderflow.operators.scoring import score_payloads
 from ladderflow.operators.validation import VERDICT
-from ladderflow.schema import LAYOUTS, MESSAGES, POSITION_LAYOUT, PREDICTION_LAYOUT, VALID
+from ladderflow.schema import LAYOUTS, MESSAGES, POSITION, POSITION_LAYOUT, PREDICTION_LAYOUT, VALID
 from ladderflow.session import caching, tasks_for
 from ladderflow.sources.store import TableStore
 from ladderflow.streaming.queries import start_query
@@ -36,6 +37,7 @@ def route_messages(messages: DataFrame, model: Model, output: str, every: str |
             rejected = judged.where(f"NOT {has_status(VALID)}").selectExpr(*_REJECTED_LAYOUT)
             written = {_ACCEPTED: store.write(_ACCEPTED, accepted), _REJECTED: store.write(_REJECTED, rejected)}
         store.commit(base, append=written, state={"marks": high_water_marks(marks, ranges)})
+        compact_if_due(store, dict.fromkeys(written, POSITION))
 
     return start_query(messages, route, f"{output}/_progress", every)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ladderflow.jobs.compaction import compact_if_due
 from ladderflow.models.forest import fit_forest
 from ladderflow.models.registry import ModelRegistry
 from ladderflow.operators.cleaning import distinct_observations
@@ -48,6 +49,7 @@ class GrowingDataset(TableStore):
             partial(self.write, _REFUSED, newly_refused),
         )
         self.commit(base, append={_OBSERVATIONS: added, _REFUSED: refused})
+        compact_if_due(self, {_OBSERVATIONS: OBSERVATION, _REFUSED: ["file_path"]})
 
     def _write_unseen(self, base: Snapshot, arrived: DataFrame) -> Folders:
         stored = self.read(base.folders(_OBSERVATIONS), OBSERVATION_LAYOUT)

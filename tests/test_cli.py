@@ -56,7 +56,6 @@ def loaded(run, home):
         ("rescore @training/model @warehouse", "is_rescored", 30),
         ("finish-received @training/model @warehouse", "fact_added", 0),
         ("remove-replays @warehouse", "raw_event_id", 0),
-        ("compact @warehouse", "folders_after", 4),
         ("watch-topic trend @topic @trend --model @training/model", "total_predictions", 30),
         ("watch-feed countries @feed @countries --warehouse @warehouse", "total_predictions", 30),
         ("watch-feed linear-fit @feed @fit", "train_rows", 7 * 30),
@@ -66,7 +65,8 @@ def test_commands(run, line, column, total):
     assert sum(row[column] for row in run(line)) == total
 
 
-def test_views_can_be_queried_by_name(run):
+def test_views_can_be_queried_by_name_after_compacting(run):
+    run("compact @warehouse")
     years = run("sql @warehouse", "SELECT source_year, total_predictions FROM pbi_year_summary")
     assert dict(years) == {2015: 20, 2016: 10}
 

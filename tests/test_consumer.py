@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ladderflow.functions.times import message_clock
-from ladderflow.jobs import maintain
+from ladderflow.jobs import compaction
 from ladderflow.jobs.load import land_messages, load_messages
 from ladderflow.models.linear import LinearModel
 from ladderflow.models.registry import LatestModel, ModelRegistry
@@ -52,7 +52,7 @@ def outcomes(warehouse, *columns):
 
 
 def test_each_position_is_loaded_once_across_batches_with_stable_ids(topic, warehouse, monkeypatch):
-    monkeypatch.setattr(maintain, "MAX_SMALL_FOLDERS", 1)
+    monkeypatch.setattr(compaction, "MAX_SMALL_FOLDERS", 1)
     other = event_text(country='"Brenn"')
     send(topic, "first", message(9), message(5, other), message(7, "{"), message(9))
     consume(topic, warehouse)

@@ -2,11 +2,13 @@
 
 import pytest
 
-from ladderflow.jobs.prepare import export_wide_union, unify_files
+from ladderflow.jobs.prepare import export_core_columns, export_wide_union, unify_files
 from ladderflow.operators.harmonize import HEADER_MAP, CsvFiles, harmonize
 from ladderflow.plans import files_sql
+from ladderflow.schema import LINES
 from ladderflow.session import small_table
 from ladderflow.sources.csv_files import csv_folder, read_csv, read_lines, write_csv
+from ladderflow.sources.tables import table_path
 from tests.awkward import FILES
 from tests.building import numbered_lines, write_files, yearly_file
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
@@ -64,11 +66,20 @@ def test_an_export_keeps_every_character_and_replaces_the_earlier_one(spark, tmp
     layout = {"text": "string", "number": "double"}
     texts = [" padded ", 'a "b", c', '"', "back\\", '\\"', "#x", "a\rb", "\U0001f30d", "\x00", "\ufeffx", None]
     rows = [(text, 0.1 * 3**-place) for place, text in enumerate(texts)]
-    write_csv(small_table(spark, [("earlier", 1.0)], layout), str(tmp_path))
-    assert write_csv(small_table(spark, rows, layout), str(tmp_path)) == len(rows)
+    write_csv(small_table(spark, [("earlier", 1.0)], layout), str(tmp_path), "sample")
+    assert write_csv(small_table(spark, rows, layout), str(tmp_path), "sample") == len(rows)
     assert sorted(rows_of(read_csv(spark, str(tmp_path), layout)), key=lambda row: -row[1]) == rows
 
 
+def test_the_core_extract_has_five_columns_and_never_replaces_the_clean_dataset(spark, awkward_dir, tmp_path):
+    lines, clean, core = table_path(awkward_dir, LINES), f"{tmp_path}/clean", f"{tmp_path}/core"
+    unify_files(spark, lines, clean)
+    with pytest.raises(FileExistsError):
+        export_core_columns(spark, lines, clean)
+    export_core_columns(spark, lines, core)
+    assert read_csv(spark, core).columns == ["happiness_score", "gdp", "family", "freedom", "year"]
+
+
 def test_the_wide_union_is_headed_by_the_exact_header_texts(spark, csv_dir, tmp_path):
     export_wide_union(spark, csv_dir, str(tmp_path))
     (header,) = CsvFiles(read_lines(spark, csv_folder(spark, str(tmp_path)))).headers.select("header").first()

@@ -1,10 +1,12 @@
 """Each live result equals its batch statement, however the input is cut, ordered and replayed."""
 
+import os
 import random
 from pathlib import Path
 
 import pytest
 
+from ladderflow.jobs import compaction
 from ladderflow.models.linear import fit_linear
 from ladderflow.models.registry import ModelRegistry
 from ladderflow.operators import lookup
@@ -21,6 +23,11 @@ from tests.building import MODEL, fact, write_files, write_parquet
 from tests.comparing import assert_matches_sql, assert_same_rows, duck, rows_of
 
 
+@pytest.fixture(autouse=True)
+def compact_early(monkeypatch):
+    monkeypatch.setattr(compaction, "MAX_SMALL_FOLDERS", 2)
+
+
 @pytest.fixture
 def inbox(tmp_path):
     return str(tmp_path / "inbox")
@@ -116,6 +123,7 @@ def test_arriving_files_add_up_to_the_clean_dataset(spark, awkward_dir, inbox, o
     run_to_end(yearly_files.track_yearly_files(inbox, dataset))
     forget_first_batch(output)
     write_files(inbox, late)
+    os.utime(f"{inbox}/a/2018.csv", (1e9, 1e9))
     run_to_end(yearly_files.track_yearly_files(inbox, dataset))
 
     assert_matches_sql(dataset.observations(), awkward_dir, files_sql.UNIFY_YEARLY_FILES)

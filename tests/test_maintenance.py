@@ -2,7 +2,7 @@
 
 import pytest
 
-from ladderflow.jobs import maintain
+from ladderflow.jobs import compaction, maintain
 from ladderflow.jobs.load import land_messages, load_messages
 from ladderflow.plans.inputs import empty_warehouse, warehouse_copy
 from ladderflow.reports.views import joined_predictions
@@ -82,6 +82,5 @@ def test_rescoring_keeps_everything_but_the_prediction_and_is_repeatable(warehou
 def test_compaction_merges_folders_and_changes_no_row(spark, warehouse):
     load_messages(warehouse, frame(spark, MESSAGES, [message(99)]), MODEL)
     before = contents(warehouse)
-    report = maintain.compact(warehouse).where(f"table_name = '{FACTS}'")
-    assert rows_of(report, "row_count", "folders_before", "folders_after") == [(len(before[FACTS]), 2, 1)]
+    assert (len(warehouse.snapshot().folders(FACTS)), len(compaction.compact(warehouse).folders(FACTS))) == (2, 1)
     assert contents(warehouse) == before

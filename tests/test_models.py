@@ -174,6 +174,13 @@ def test_a_forest_credits_the_feature_that_matters_however_its_rows_are_stored(s
     assert rankings[0] == rankings[1]
 
 
+def test_every_test_row_is_scored_by_the_reloaded_forest(spark, awkward_dir):
+    scores = modeling.forest_holdout_scores(spark, awkward_dir).orderBy("ordinal")
+    actual, predicted, errors = np.array(rows_of(scores, TARGET, "predicted_score", "prediction_error")).T
+    assert list(actual) == list(matrix(awkward_dir, "split_name = 'test' ORDER BY ordinal")[:, -1])
+    assert list(errors) == list(np.abs(actual - predicted))
+
+
 def test_a_forest_on_a_single_row_predicts_that_row(spark):
     only_row = observations(spark, np.full((1, 7), 1.5))
     assert evaluate(fit_forest(only_row, 1), only_row).mae == pytest.approx(0)

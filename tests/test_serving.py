@@ -4,7 +4,7 @@ import uuid
 
 import pytest
 
-from ladderflow.jobs import maintain, serve
+from ladderflow.jobs import compaction, serve
 from ladderflow.jobs.load import land_messages, load_messages
 from ladderflow.plans import kpis_sql, loading_sql
 from ladderflow.plans.inputs import empty_warehouse, warehouse_copy
@@ -82,7 +82,7 @@ def test_the_feed_gets_each_finished_row_once(spark, tmp_path):
     for offset in (1, 2):
         load_messages(warehouse, frame(spark, MESSAGES, [message(offset)]), MODEL)
         serve.export_feed(warehouse, feed)
-    maintain.compact(warehouse)
+    compaction.compact(warehouse)
     land_messages(warehouse, frame(spark, MESSAGES, [message(3)]))
     serve.export_feed(warehouse, feed)
     for table in (RAW, FACTS):
