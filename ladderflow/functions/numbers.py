@@ -1,5 +1,7 @@
 """Strict number parsing and exact arithmetic on stored scores, as Spark SQL text."""
 
+from typing import Literal
+
 AVERAGE_TYPE = "decimal(7,4)"
 
 _INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
@@ -47,6 +49,11 @@ def ratio(numerator: str, denominator: str = "count(*)") -> str:
     return f"double(try_divide({numerator}, {denominator}))"
 
 
+def deviation(value: str, kind: Literal["pop", "samp"]) -> str:
+    """Aggregate: the population or sample standard deviation, exactly zero for equal values."""
+    return f"(stddev_{kind}({value}) * int({varies(value)}))"
+
+
 def varies(value: str) -> str:
     """Aggregate: whether the group holds two different values.
 

@@ -1,5 +1,6 @@
 """Consecutive numbers in a given order, without sorting everything in one task."""
 
+import uuid
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -33,11 +34,14 @@ def number_rows(
     range_count = None if max_rows is None else tasks_for(rows.sparkSession, max_rows)
     ranges = rows.repartitionByRange(range_count, *order) if range_count else rows.repartitionByRange(*order)
     slotted = ranges.sortWithinPartitions(*order).withColumn("_slot", F.monotonically_increasing_id())
-
-    sizes = {}
-    if range_count != 1:
-        slotted = hold(slotted)
-        sizes = dict(slotted.groupBy(F.expr(_RANGE_NO)).count().collect())
-    earlier_sizes = (sizes.get(range_no, 0) for range_no in range(max(sizes, default=0)))
-    starts = constant(list(accumulate(earlier_sizes, initial=after + 1)), "array<bigint>")
-    return slotted.withColumn(name, F.expr(f"{starts}[{_RANGE_NO}] + {_INDEX_IN_RANGE}")).drop("_slot")
+    if range_count == 1:
+        return slotted.withColumn(name, F.expr(f"_slot + {after + 1}")).drop("_slot")
+
+    # Spark shares one cache entry among equal plans. The tag keeps another job from releasing this one.
+    slotted = hold(slotted.withColumn("_tag", F.lit(uuid.uuid4().hex)))
+    sizes = dict(slotted.groupBy(F.expr(_RANGE_NO)).count().collect())
+    in_order = (sizes.get(range_no, 0) for range_no in range(max(sizes, default=0) + 1))
+    starts = constant(list(accumulate(in_order, initial=after + 1)), "array<bigint>")
+    number = f"{starts}[{_RANGE_NO}] + {_INDEX_IN_RANGE}"
+    checked = f"if({number} < {starts}[{_RANGE_NO} + 1], {number}, raise_error('rows moved after they were counted'))"
+    return slotted.withColumn(name, F.expr(checked)).drop("_slot", "_tag")

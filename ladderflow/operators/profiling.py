@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from ladderflow.functions.cells import null_if_missing
 from ladderflow.functions.literals import sql_strings
-from ladderflow.functions.numbers import is_integer_text, parse_number, varies
+from ladderflow.functions.numbers import deviation, is_integer_text, parse_number, varies
 from ladderflow.operators.cleaning import coerce_numbers
 from ladderflow.operators.frames import derive, named
 from ladderflow.operators.harmonize import HEADER_MAP, REQUIRED_COLUMNS, CsvFiles, HeaderMap, harmonize
@@ -69,7 +69,7 @@ def feature_profile(observations: DataFrame) -> DataFrame:
         "min_value": "min(value)",
         "max_value": "max(value)",
         "mean_value": "avg(value)",
-        "stddev_value": "stddev_samp(value)",
+        "stddev_value": deviation("value", "samp"),
         "score_correlation": f"if({varies('value')} AND {varies(TARGET)}, {correlation}, NULL)",
     }
     return values.groupBy("year", "feature_name").agg(*named(profile))

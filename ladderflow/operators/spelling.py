@@ -1,7 +1,6 @@
 """Finding country members that are probably spellings of one name."""
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderflow.operators.components import connected_components
@@ -10,16 +9,13 @@ from ladderflow.operators.lookup import join_lookup
 from ladderflow.session import materialize, materialize_counted
 
 
-def normalized_name(name: str) -> Column:
-    """The name in Unicode NFC and lower case, with ``and`` for ``&`` and single inner spaces."""
+def normalized_name(name: str) -> str:
+    """The name in Unicode NFC and lower case, with ``and`` for ``&`` and single inner spaces.
 
-    # Spark has no built-in for Unicode composition.
-    @F.pandas_udf("string")
-    def compose(names: pd.Series) -> pd.Series:
-        return names.str.normalize("NFC")
-
-    spelled_out = F.replace(F.lower(compose(name)), F.lit("&"), F.lit("and"))
-    return F.trim(F.regexp_replace(spelled_out, " +", " "))
+    Spark has no function for NFC, but ships the ICU library for its collations.
+    """
+    composed = f"reflect('com.ibm.icu.text.Normalizer', 'compose', {name}, false)"
+    return f"trim(regexp_replace(replace(lower({composed}), '&', 'and'), ' +', ' '))"
 
 
 def spelling_groups(countries: DataFrame, facts: DataFrame) -> DataFrame:
@@ -29,7 +25,7 @@ def spelling_groups(countries: DataFrame, facts: DataFrame) -> DataFrame:
     that links connect.
     """
     members, count = materialize_counted(
-        countries.select("country_id", "country_name", normalized_name("country_name").alias("spelling"))
+        countries.selectExpr("country_id", "country_name", f"{normalized_name('country_name')} AS spelling")
     )
 
     def attach(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ladderflow.functions.literals import constant
 from ladderflow.functions.measures import AVERAGES, VOLUME, regression_metrics
-from ladderflow.functions.numbers import ratio, score_sum, varies
+from ladderflow.functions.numbers import deviation, ratio, score_sum
 from ladderflow.functions.times import start_of_hour
 from ladderflow.operators.frames import derive, named
 from ladderflow.schema import FACTS, FEATURES
@@ -38,8 +38,7 @@ def served_by_model(warehouse: Warehouse) -> DataFrame:
 def feature_drift(facts: DataFrame, training_rows: DataFrame) -> DataFrame:
     """Per hour and feature: how far the served mean lies from the training mean, in deviations."""
     described = ", ".join(
-        f"struct('{name}' AS feature_name, avg({name}) AS train_mean,"
-        f" stddev_pop({name}) * int({varies(name)}) AS train_stddev)"
+        f"struct('{name}' AS feature_name, avg({name}) AS train_mean, {deviation(name, 'pop')} AS train_stddev)"
         for name in FEATURES
     )
     one_row_per_feature = training_rows.selectExpr(f"inline(array({described}))")

@@ -4,6 +4,7 @@ import itertools
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 
 from ladderflow import session
 from ladderflow.operators import lookup
@@ -65,6 +66,14 @@ def test_numbers_survive_the_loss_of_cached_blocks_and_shuffle_files(spark, lops
         assert [n for *_, n in sorted(rows_of(numbered))] == list(range(1, 60_001))
 
 
+def test_numbering_fails_rather_than_repeat_a_number_if_the_ranges_are_drawn_again(lopsided, monkeypatch):
+    monkeypatch.setattr(session, "MAX_ROWS_PER_TASK", 10_000)
+    with caching() as cache:
+        numbered = number_rows(lopsided, ["key", "item"], "n", max_rows=60_000, hold=cache)
+    with pytest.raises(PySparkException, match="rows moved"):
+        numbered.collect()
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_lookup_too_large_to_broadcast_gives_the_same_join(spark, lopsided, monkeypatch, how):
     monkeypatch.setattr(lookup, "MAX_ROWS_PER_TASK", 1_000)
