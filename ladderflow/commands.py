@@ -157,12 +157,18 @@ def populate(
     return end_to_end.populate_dashboard(curated, load_model(spark, model), Warehouse(spark, warehouse), copy)
 
 
+def plans(_spark: SparkSession) -> None:
+    """List the plans that the report command can run."""
+    for name, plan in all_plans().items():
+        print(f"{name:32}{plan.__doc__.splitlines()[0]}")
+
+
 def report(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     """Run a named plan, such as kpi_by_country, on a warehouse or a folder of Parquet tables."""
-    plans = all_plans()
-    if name not in plans:
-        raise SystemExit(f"there is no plan {name}; choose from {', '.join(sorted(plans))}")
-    return plans[name](spark, data_dir)
+    plan = all_plans().get(name)
+    if plan is None:
+        raise SystemExit(f"there is no plan {name}; the plans command lists them")
+    return plan(spark, data_dir)
 
 
 def sql(spark: SparkSession, source: str, query: str, *, login: str | None = None) -> DataFrame:

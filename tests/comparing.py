@@ -16,7 +16,7 @@ def duck(data_dir, sql):
         for table in LAYOUTS:
             path = Path(data_dir, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}', hive_partitioning = 0)")
         result = connection.execute(sql)
         types = [(name, str(kind).lower()) for name, kind, *_ in result.description]
         return [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in types], result.fetchall()

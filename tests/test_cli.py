@@ -5,6 +5,7 @@ import json
 import pytest
 
 from ladderflow.cli import main
+from ladderflow.plans.catalog import all_plans
 from tests.building import write_files, yearly_file
 
 
@@ -80,6 +81,11 @@ def test_the_current_folder_of_an_export_is_printed(run, capsys):
     assert "training/metrics/csv/" in capsys.readouterr().out
 
 
+def test_every_plan_is_listed_with_its_purpose(run, capsys):
+    run("plans")
+    assert [line.split(maxsplit=1)[0] for line in capsys.readouterr().out.splitlines()] == list(all_plans())
+
+
 def test_adopted_tables_are_kept_when_bootstrapping_again(run, awkward_dir, empty_dir):
     adopted = run("bootstrap @adopted --adopt", awkward_dir)
     assert all(row.row_count for row in adopted)
