@@ -131,7 +131,8 @@ def live_dashboard_reads(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_and_swap_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each forest version served, as files and messages arrive in two deliveries.
 
-    The consumer keeps running while the second forest is trained, and moves to it between batches.
+    The consumer loads the early messages while the second forest is being trained, and moves to
+    that forest at the first batch after it is saved.
     """
     folder = scratch_folder(spark, "rollout")
     inbox, topic = table_path(folder, LINES), FolderTopic(f"{folder}/topic")
@@ -148,7 +149,6 @@ def retrain_and_swap_forest(spark: SparkSession, data_dir: str) -> DataFrame:
         retrain_on_next_delivery()
     with running(_consume(topic, LatestModel(registry), warehouse, every="200 milliseconds")) as consumer:
         deliver(early_messages, topic.path)
-        consumer.processAllAvailable()
         if file_deliveries:
             retrain_on_next_delivery()
         deliver(late_messages, topic.path)
