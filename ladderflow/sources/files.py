@@ -24,6 +24,15 @@ class SharedPath:
         """The bytes in the file, or in all files under the folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def modified_at(self) -> int:
+        """When the file was last changed, in milliseconds."""
+        return self._system.getFileStatus(self._path).getModificationTime()
+
+    def entries_before(self, time: int) -> list[str]:
+        """The paths in the folder, if it exists, that were last changed before the given time."""
+        entries = self._system.listStatus(self._path) if self.exists() else []
+        return [entry.getPath().toString() for entry in entries if entry.getModificationTime() < time]
+
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._system.open(self._path)

@@ -141,14 +141,17 @@ class TableStore:
         return snapshot
 
     def superseded_folders(self) -> list[str]:
-        """This store's folders that only earlier commits list, for a retention policy to expire."""
+        """The folders that earlier commits and failed jobs left, for a retention policy to expire.
+
+        Anything newer than the last commit may belong to a running job and isn't included.
+        """
         latest = self.snapshot()
-        listed = set()
-        for version in range(1, latest.version):
-            earlier = self.snapshot(version)
-            listed.update(earlier.folders(*earlier.tables))
-        superseded = listed - set(latest.folders(*latest.tables))
-        return sorted(path for path in superseded if path.startswith(f"{self.location}/"))
+        if not latest.version:
+            return []
+        committed_at = self._commit_file(latest.version).modified_at()
+        table_folders = (SharedPath(self.spark, f"{self.location}/{table}") for table in latest.tables)
+        older = {path for folder in table_folders for path in folder.entries_before(committed_at)}
+        return sorted(older - set(latest.folders(*latest.tables)))
 
     def _commit_file(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.location}/_commits/{version:010d}.json")

@@ -33,6 +33,14 @@ def test_a_reader_keeps_its_state_while_the_table_is_replaced(spark, store):
     assert store.superseded_folders() == list(first.folders("numbers"))
 
 
+def test_a_failed_write_is_superseded_only_by_a_later_commit(spark, store):
+    first = store.commit(store.snapshot(), replace={"numbers": {}})
+    abandoned = store.write("numbers", spark.range(3))
+    assert store.superseded_folders() == []
+    store.commit(first, append={"numbers": store.write("numbers", spark.range(3))})
+    assert store.superseded_folders() == list(abandoned)
+
+
 def test_a_copied_store_reads_its_own_files(spark, store, tmp_path):
     store.commit(store.snapshot(), append={"numbers": store.write("numbers", spark.range(3))})
     copy = shutil.copytree(store.location.removeprefix("file:"), tmp_path / "copy")
