@@ -39,9 +39,8 @@ def land_messages(warehouse: Warehouse, messages: DataFrame, clock: Clock = wall
     marks, ranges = base.state["marks"], offset_ranges(messages)
     unseen = unseen_messages(messages, ranges, marks, partial(warehouse.table, RAW, base))
     last_id, delivered = base.state["last_ids"][RAW], sum(span.rows for span in ranges)
-    with caching() as cache:
-        numbered = number_rows(unseen, POSITION, "raw_event_id", after=last_id, max_rows=delivered, hold=cache)
-        landed = warehouse.write_rows(RAW, _as_raw_rows(numbered, clock))
+    numbered = number_rows(unseen, POSITION, "raw_event_id", after=last_id, max_rows=delivered)
+    landed = warehouse.write_rows(RAW, _as_raw_rows(numbered, clock))
     if not landed:
         return base
     state = {"marks": high_water_marks(marks, ranges), **ids_after(base, {RAW: landed})}
@@ -84,17 +83,16 @@ def write_predictions(warehouse: Warehouse, base: Snapshot, judged: DataFrame, m
     values = judged.where(has_status(VALID)).withColumnRenamed("processed_at", time)
     accepted = values.selectExpr(*order, "country", *PREDICTION_LAYOUT, time)
     last_id = base.state["last_ids"][FACTS]
-    with caching() as cache:
-        facts, *members = run_together(
-            warehouse.spark,
-            partial(number_rows, accepted, order, "prediction_id", after=last_id, max_rows=max_rows, hold=cache),
-            *(partial(_write_members, warehouse, base, accepted, order, time, each) for each in DIMENSIONS),
-        )
-        added = {dimension.table: folders for dimension, folders in zip(DIMENSIONS, members)}
-        for dimension in DIMENSIONS:
-            folders = base.folders(dimension.table) | added[dimension.table]
-            facts = dimension.resolve(facts, warehouse.read(folders, LAYOUTS[dimension.table]), sum(folders.values()))
-        return added | {FACTS: warehouse.write_rows(FACTS, facts)}
+    facts, *members = run_together(
+        warehouse.spark,
+        partial(number_rows, accepted, order, "prediction_id", after=last_id, max_rows=max_rows),
+        *(partial(_write_members, warehouse, base, accepted, order, time, each) for each in DIMENSIONS),
+    )
+    added = {dimension.table: folders for dimension, folders in zip(DIMENSIONS, members)}
+    for dimension in DIMENSIONS:
+        folders = base.folders(dimension.table) | added[dimension.table]
+        facts = dimension.resolve(facts, warehouse.read(folders, LAYOUTS[dimension.table]), sum(folders.values()))
+    return added | {FACTS: warehouse.write_rows(FACTS, facts)}
 
 
 def ids_after(base: Snapshot, added: Mapping[str, Folders]) -> dict[str, dict[str, int]]:
@@ -135,5 +133,5 @@ def _write_members(
         if not count:
             return {}
         last_id = base.state["last_ids"][table]
-        members = number_rows(unseen, order, TABLE_IDS[table], after=last_id, max_rows=count, hold=cache)
+        members = number_rows(unseen, order, TABLE_IDS[table], after=last_id, max_rows=count)
         return warehouse.write_rows(table, members)

@@ -1,6 +1,5 @@
 """Consecutive numbers in a given order, without sorting everything in one task."""
 
-import uuid
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderflow.functions.literals import constant
-from ladderflow.session import Hold, materialize, tasks_for
+from ladderflow.session import materialize, tasks_for
 
 # monotonically_increasing_id() keeps a row's index in its 33 low bits and the partition above.
 _RANGE_NO = "int(shiftright(_slot, 33))"
@@ -16,20 +15,14 @@ _INDEX_IN_RANGE = f"(_slot & {2**33 - 1})"
 
 
 def number_rows(
-    rows: DataFrame,
-    order: Sequence[str],
-    name: str,
-    *,
-    after: int = 0,
-    max_rows: int | None = None,
-    hold: Hold = materialize,
+    rows: DataFrame, order: Sequence[str], name: str, *, after: int = 0, max_rows: int | None = None
 ) -> DataFrame:
     """Add column ``name``, counting from ``after + 1`` without gaps. ``order`` must be unique.
 
     The rows are sorted into ranges of about equal size, however lopsided their leading columns
-    are, and each range continues where the earlier ones end. Only one count per range is collected,
-    and ``hold`` pins the ranges between that counting and their use. ``max_rows``, if known, decides
-    how many ranges there are; a batch so small that it makes one range needs no counting.
+    are, and each range continues where the earlier ones end. Only one count per range is collected.
+    ``max_rows``, if known, decides how many ranges there are; a batch so small that it makes one
+    range needs no counting.
     """
     range_count = None if max_rows is None else tasks_for(rows.sparkSession, max_rows)
     ranges = rows.repartitionByRange(range_count, *order) if range_count else rows.repartitionByRange(*order)
@@ -37,11 +30,10 @@ def number_rows(
     if range_count == 1:
         return slotted.withColumn(name, F.expr(f"_slot + {after + 1}")).drop("_slot")
 
-    # Spark shares one cache entry among equal plans. The tag keeps another job from releasing this one.
-    slotted = hold(slotted.withColumn("_tag", F.lit(uuid.uuid4().hex)))
+    # Range bounds come from a sample and differ on every run, so they are pinned in a written table.
+    # A cache won't do: Spark may plan it afresh between the counting and the use of the numbers.
+    slotted = materialize(slotted)
     sizes = dict(slotted.groupBy(F.expr(_RANGE_NO)).count().collect())
-    in_order = (sizes.get(range_no, 0) for range_no in range(max(sizes, default=0) + 1))
-    starts = constant(list(accumulate(in_order, initial=after + 1)), "array<bigint>")
-    number = f"{starts}[{_RANGE_NO}] + {_INDEX_IN_RANGE}"
-    checked = f"if({number} < {starts}[{_RANGE_NO} + 1], {number}, raise_error('rows moved after they were counted'))"
-    return slotted.withColumn(name, F.expr(checked)).drop("_slot", "_tag")
+    earlier_sizes = (sizes.get(range_no, 0) for range_no in range(max(sizes, default=0)))
+    starts = constant(list(accumulate(earlier_sizes, initial=after + 1)), "array<bigint>")
+    return slotted.withColumn(name, F.expr(f"{starts}[{_RANGE_NO}] + {_INDEX_IN_RANGE}")).drop("_slot")

@@ -18,9 +18,6 @@ from ladderflow.schema import Layout, ddl
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 1_000_000
 
-# Something that keeps a DataFrame's rows for repeated use: a cache or a written table.
-Hold = Callable[[DataFrame], DataFrame]
-
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -77,7 +74,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def caching() -> Iterator[Hold]:
+def caching() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that caches a DataFrame until the block ends.
 
     Lineage is kept, so Spark recomputes whatever a lost executor held.

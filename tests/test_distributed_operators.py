@@ -4,7 +4,6 @@ import itertools
 import random
 
 import pytest
-from pyspark.errors import PySparkException
 
 from ladderflow import session
 from ladderflow.operators import lookup
@@ -13,7 +12,7 @@ from ladderflow.operators.numbering import number_rows
 from ladderflow.operators.positions import offset_ranges, unseen_messages
 from ladderflow.operators.spelling import spelling_groups
 from ladderflow.schema import COUNTRIES, FACTS, MESSAGES
-from ladderflow.session import caching, small_table
+from ladderflow.session import small_table
 from tests.building import country, frame, message
 from tests.comparing import assert_same_rows, rows_of
 
@@ -49,29 +48,18 @@ def test_rows_are_numbered_in_order_without_gaps(lopsided, max_rows):
 
 def test_numbering_spreads_a_dominant_key_over_tasks(lopsided, monkeypatch):
     monkeypatch.setattr(session, "MAX_ROWS_PER_TASK", 10_000)
-    with caching() as cache:
-        numbered = number_rows(lopsided, ["key", "item"], "n", max_rows=60_000, hold=cache)
-        sizes = numbered.selectExpr("spark_partition_id() AS task").groupBy("task").count()
-        assert max(size for _, size in sizes.collect()) < 20_000
+    numbered = number_rows(lopsided, ["key", "item"], "n", max_rows=60_000)
+    sizes = numbered.selectExpr("input_file_name() AS task_output").groupBy("task_output").count()
+    assert max(size for _, size in sizes.collect()) < 20_000
 
 
-def test_numbers_survive_the_loss_of_cached_blocks_and_shuffle_files(spark, lopsided, monkeypatch):
+def test_numbers_survive_the_loss_of_all_caches_and_shuffle_files(spark, lopsided, monkeypatch):
     monkeypatch.setattr(session, "MAX_ROWS_PER_TASK", 10_000)
-    with caching() as cache:
-        numbered = number_rows(lopsided, ["key", "item"], "n", max_rows=60_000, hold=cache)
-        environment = spark._jvm.org.apache.spark.SparkEnv.get()
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
-            environment.blockManager().master().removeRdd(rdd_id, True)
-        assert [n for *_, n in sorted(rows_of(numbered))] == list(range(1, 60_001))
-
-
-def test_numbering_fails_rather_than_repeat_a_number_if_the_ranges_are_drawn_again(lopsided, monkeypatch):
-    monkeypatch.setattr(session, "MAX_ROWS_PER_TASK", 10_000)
-    with caching() as cache:
-        numbered = number_rows(lopsided, ["key", "item"], "n", max_rows=60_000, hold=cache)
-    with pytest.raises(PySparkException, match="rows moved"):
-        numbered.collect()
+    numbered = number_rows(lopsided, ["key", "item"], "n", max_rows=60_000)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    spark.catalog.clearCache()
+    assert [n for *_, n in sorted(rows_of(numbered))] == list(range(1, 60_001))
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
