@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderflow.session import MAX_ROWS_PER_TASK, materialize
+from ladderflow.session import MAX_ROWS_PER_TASK
 
 BROADCAST_BYTES = 64 * 2**20
 SALTED_KEYS = 10_000
@@ -29,21 +29,41 @@ def join_lookup(
     row_bytes: int = NARROW_ROW_BYTES,
     how: str = "inner",
 ) -> DataFrame:
-    """Join ``lookup``, which has one row per key and at most ``lookup_rows`` rows of ``row_bytes``.
+    """Join ``lookup``, which has at most ``lookup_rows`` rows of ``row_bytes`` and few per key.
 
-    A small lookup is broadcast. Otherwise both sides are shuffled, and each of the commonest keys
-    is cut into task-sized pieces by ``spread_by``, a column of ``rows`` that varies within a key.
-    Any key that isn't cut fits a task or holds less than one ``SALTED_KEYS``-th of the rows.
+    A small lookup is broadcast, and any other goes through :func:`join_salted`.
     """
-    keys = list(keys)
     if fits_broadcast(lookup_rows, row_bytes):
-        return rows.join(F.broadcast(lookup), keys, how)
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_salted(rows, lookup, keys, spread_by=spread_by, how=how)
+
+
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    *,
+    spread_by: str,
+    how: str = "inner",
+    rows_per_piece: int | None = None,
+) -> DataFrame:
+    """Join ``lookup``, which has few rows per key, by shuffling both sides.
+
+    Each of the commonest keys is cut into pieces by ``spread_by``, SQL over ``rows`` that varies
+    within a key. Any key that isn't cut fits a piece or holds less than one ``SALTED_KEYS``-th of
+    the rows. A piece has as many rows as a task, unless wide rows call for fewer.
+    """
+    keys = list(keys)
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / (rows_per_piece or MAX_ROWS_PER_TASK)).alias("_pieces"))
+    commonest = sizes.where(F.col("_pieces") > 1).orderBy(F.desc("_pieces")).limit(SALTED_KEYS).toArrow()
+    if not commonest.num_rows:
+        return rows.join(lookup.hint("merge"), keys, how)
 
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / MAX_ROWS_PER_TASK).alias("_pieces"))
-    hot = sizes.where(F.col("_pieces") > 1).orderBy(F.desc("_pieces")).limit(SALTED_KEYS)
-    hot = F.broadcast(materialize(hot))
-    pieces = F.coalesce("_pieces", F.lit(1))
-    own_piece = F.pmod(F.xxhash64(spread_by), pieces)
+    hot = F.broadcast(rows.sparkSession.createDataFrame(commonest, sizes.schema))
+    # More pieces than it takes to reach every partition would only copy the lookup rows more often.
+    most_pieces = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = F.least(F.coalesce("_pieces", F.lit(1)), F.lit(most_pieces))
+    own_piece = F.pmod(F.xxhash64(F.expr(spread_by)), pieces)
     every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
     salted = rows.join(hot, keys, "left").withColumn("_piece", own_piece).drop("_pieces")
     copies = lookup.join(hot, keys, "left").withColumn("_piece", every_piece).drop("_pieces")

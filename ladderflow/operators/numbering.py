@@ -1,17 +1,15 @@
 """Consecutive numbers in a given order, without sorting everything in one task."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderflow.functions.literals import constant
-from ladderflow.session import materialize, tasks_for
+from ladderflow.operators.ranges import RANGE, Ranges, cut_ranges
+from ladderflow.session import tasks_for
 
-# monotonically_increasing_id() keeps a row's index in its 33 low bits and the partition above.
-_RANGE_NO = "int(shiftright(_slot, 33))"
-_INDEX_IN_RANGE = f"(_slot & {2**33 - 1})"
+# monotonically_increasing_id() keeps a row's index within its partition in the 33 low bits.
+_INDEX_IN_RANGE = f"(monotonically_increasing_id() & {2**33 - 1})"
 
 
 def number_rows(
@@ -20,20 +18,13 @@ def number_rows(
     """Add column ``name``, counting from ``after + 1`` without gaps. ``order`` must be unique.
 
     The rows are sorted into ranges of about equal size, however lopsided their leading columns
-    are, and each range continues where the earlier ones end. Only one count per range is collected.
-    ``max_rows``, if known, decides how many ranges there are; a batch so small that it makes one
-    range needs no counting.
+    are, and each range continues where the earlier ones end. ``max_rows``, if known, saves a count.
     """
-    range_count = None if max_rows is None else tasks_for(rows.sparkSession, max_rows)
-    ranges = rows.repartitionByRange(range_count, *order) if range_count else rows.repartitionByRange(*order)
-    slotted = ranges.sortWithinPartitions(*order).withColumn("_slot", F.monotonically_increasing_id())
-    if range_count == 1:
-        return slotted.withColumn(name, F.expr(f"_slot + {after + 1}")).drop("_slot")
-
-    # Range bounds come from a sample and differ on every run, so they are pinned in a written table.
-    # A cache won't do: Spark may plan it afresh between the counting and the use of the numbers.
-    slotted = materialize(slotted)
-    sizes = dict(slotted.groupBy(F.expr(_RANGE_NO)).count().collect())
-    earlier_sizes = (sizes.get(range_no, 0) for range_no in range(max(sizes, default=0)))
-    starts = constant(list(accumulate(earlier_sizes, initial=after + 1)), "array<bigint>")
-    return slotted.withColumn(name, F.expr(f"{starts}[{_RANGE_NO}] + {_INDEX_IN_RANGE}")).drop("_slot")
+    total = rows.count() if max_rows is None else max_rows
+    ranges = cut_ranges(rows, order, tasks_for(rows.sparkSession, total), total=total)
+    return number_arranged(ranges.arrange(rows), ranges, name, first=after + 1)
+
+
+def number_arranged(arranged: DataFrame, ranges: Ranges, name: str, *, first: int) -> DataFrame:
+    """Number rows that lie arranged in ``ranges``, whose sizes are their row counts."""
+    return arranged.withColumn(name, F.expr(f"{ranges.start()} + {_INDEX_IN_RANGE} + {first}")).drop(RANGE)

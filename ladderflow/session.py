@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ladderflow.schema import Layout, ddl
+from ladderflow.sources.files import temporary_folder
+
+# Writes rows to a table and returns it with its row count.
+Keep = Callable[[DataFrame], tuple[DataFrame, int]]
 
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 1_000_000
@@ -60,10 +64,10 @@ def count_while(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
     return tally.get["rows"]
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Cut lineage through a table in the scratch folder; return it with its row count."""
+def materialize_counted(rows: DataFrame, folder: str | None = None) -> tuple[DataFrame, int]:
+    """Cut lineage through a table, by default in the scratch folder; return it with its row count."""
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "table")
+    folder = folder or scratch_folder(spark, "table")
     count = count_while(rows, lambda counted: counted.write.parquet(folder))
     return spark.read.schema(rows.schema).parquet(folder), count
 
@@ -73,6 +77,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return materialize_counted(rows)[0]
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Keep]:
+    """Yield a function like :func:`materialize_counted` whose tables are removed when the block ends."""
+    with temporary_folder(spark, scratch_folder(spark, "temporary")) as folder:
+        yield lambda rows: materialize_counted(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
 @contextmanager
 def caching() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that caches a DataFrame until the block ends.

@@ -1,6 +1,8 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can read."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -59,3 +61,14 @@ class SharedPath:
         finally:
             stream.close()
         draft.publish_as(self)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """Make a folder with a new, random name after ``prefix``, and remove it when the block ends."""
+    made = SharedPath(spark, f"{prefix}-{uuid.uuid4().hex}")
+    made._system.mkdirs(made._path)
+    try:
+        yield str(made)
+    finally:
+        made._system.delete(made._path, True)
