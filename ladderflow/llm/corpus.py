@@ -1,15 +1,8 @@
-"""What every corpus operator needs: tidy input, Python tasks and a place for intermediate tables."""
+"""What every corpus operator needs: tidy input and a place for intermediate tables."""
 
-import shutil
-import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import partial
-from pathlib import Path
-from threading import Lock
-from weakref import WeakKeyDictionary
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,14 +10,9 @@ from ladderflow.functions.literals import sql_name
 from ladderflow.operators.lookup import join_lookup
 from ladderflow.session import Keep, materialize_counted, session_setting, temporary_tables
 
-Batches = Iterator[pa.RecordBatch]
-
 # What a row of a few numbers takes in a broadcast table.
 ID_ROW_BYTES = 64
 
-_shipped = WeakKeyDictionary()
-_shipping = Lock()
-
 
 def unique_rows(rows: DataFrame, key: str = "doc_id", smallest: str = "text") -> tuple[DataFrame, int]:
     """One row per non-null key, and their number. Of rows with one key, that with the ``smallest`` value stays.
@@ -56,22 +44,6 @@ def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return kept.select(*map(sql_name, docs.columns))
 
 
-def map_batches(rows: DataFrame, task: Callable[..., Batches], schema: str, **arguments) -> DataFrame:
-    """Run ``task(batches, **arguments)`` on every partition."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(partial(task, **arguments), schema)
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Send the library to the executors once, so that they needn't have it installed."""
-    with _shipping:
-        if spark.sparkContext not in _shipped:
-            package = Path(__file__).resolve().parents[1]
-            folder = _shipped[spark.sparkContext] = tempfile.TemporaryDirectory()
-            archive = shutil.make_archive(f"{folder.name}/{package.name}-tasks", "zip", package.parent, package.name)
-            spark.sparkContext.addPyFile(archive)
-
-
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Keep]:
     """Temporary tables for an operator with several steps.

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderflow.llm.arrays import slices
-from ladderflow.llm.corpus import ID_ROW_BYTES, Batches, map_batches, texts_of, without_documents, workspace
+from ladderflow.llm.corpus import ID_ROW_BYTES, texts_of, without_documents, workspace
 from ladderflow.llm.words import LETTERS_AND_DIGITS, Words
 from ladderflow.operators.frames import named
 from ladderflow.operators.lookup import join_lookup
 from ladderflow.session import Keep, materialize
+from ladderflow.tasks import Batches, map_batches
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 

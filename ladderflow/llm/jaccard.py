@@ -22,12 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderflow.llm.arrays import binary_array, bytes_of, list_array, offsets_of, run_offsets, slices, spread
-from ladderflow.llm.corpus import Batches, map_batches, ship_library, texts_of, workspace
+from ladderflow.llm.corpus import texts_of, workspace
 from ladderflow.llm.words import Words
 from ladderflow.operators.components import connected_components
 from ladderflow.operators.frames import named
 from ladderflow.operators.lookup import join_salted
 from ladderflow.session import Keep, materialize
+from ladderflow.tasks import Batches, map_batches, ship_library
 
 _HASH_BITS = 57
 _SUFFIX_PIVOTS = 15

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from ladderflow.functions.literals import constant, sql_double, sql_string
 from ladderflow.llm.arrays import bytes_of, list_array, padded, slices
-from ladderflow.llm.corpus import Batches, map_batches, unique_rows, without_documents, workspace
+from ladderflow.llm.corpus import unique_rows, without_documents, workspace
 from ladderflow.operators.frames import compute_once, derive
 from ladderflow.operators.lookup import NARROW_ROW_BYTES, join_lookup
 from ladderflow.session import materialize
+from ladderflow.tasks import Batches, map_batches
 
 # The country-code suffixes under which one language clearly prevails.
 SUFFIXES = {

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderflow.llm.arrays import binary_array, bytes_of, list_array, mix, offsets_of, run_offsets, slices, spread
-from ladderflow.llm.corpus import Batches, map_batches, texts_of
+from ladderflow.llm.corpus import texts_of
 from ladderflow.llm.hilbert import hilbert_index
 from ladderflow.llm.tokens import ENCODE_BYTES, END_ID, default_tokenizer_file, encoder_for
 from ladderflow.operators.ranges import cut_ranges
 from ladderflow.session import materialize
+from ladderflow.tasks import Batches, map_batches
 
 HASHED_FEATURES = 1024
 CURVE_DIMENSIONS = 6

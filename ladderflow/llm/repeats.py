@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from ladderflow.functions.literals import sql_string
 from ladderflow.llm.arrays import list_array, run_offsets, slices
-from ladderflow.llm.corpus import ID_ROW_BYTES, Batches, map_batches, texts_of, workspace
+from ladderflow.llm.corpus import ID_ROW_BYTES, texts_of, workspace
 from ladderflow.llm.words import WORD_PATTERN, Words
 from ladderflow.operators.frames import compute_once, derive, named
 from ladderflow.operators.lookup import join_lookup, join_salted
 from ladderflow.session import materialize_counted
+from ladderflow.tasks import Batches, map_batches
 
 _OCCURRENCES = "anchor bigint, doc_id bigint, leads boolean, before int, length int, starts array<int>"
 _ROWS_PER_PIECE = 1024

@@ -12,7 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderflow.llm.corpus import Batches, map_batches, ship_library, texts_of, unique_rows
+from ladderflow.llm.corpus import texts_of, unique_rows
+from ladderflow.tasks import Batches, map_batches, ship_library
 
 Span = tuple[int, int]
 

@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderflow.functions.literals import sql_name
-from ladderflow.llm.corpus import ship_library, unique_rows
+from ladderflow.llm.corpus import unique_rows
 from ladderflow.llm.hilbert import hilbert_index
 from ladderflow.operators.frames import derive
 from ladderflow.operators.numbering import number_arranged
 from ladderflow.operators.ranges import cut_ranges
 from ladderflow.session import run_together, tasks_for
+from ladderflow.tasks import ship_library
 
 
 def write_shards(

@@ -27,12 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderflow.llm.arrays import binary_array, mix, offsets_of, run_offsets, slices
-from ladderflow.llm.corpus import Batches, map_batches, texts_of, workspace
+from ladderflow.llm.corpus import texts_of, workspace
 from ladderflow.llm.perfect_hash import PILOT, bucket_count, buckets_of, find_pilots, slots_of
 from ladderflow.llm.tokens import ENCODE_BYTES, END_ID, default_tokenizer_file, encoder_for
 from ladderflow.operators.ranges import RANGE, cut_ranges
 from ladderflow.session import tasks_for
 from ladderflow.sources.files import SharedPath
+from ladderflow.tasks import Batches, map_batches
 
 SLOT = np.dtype([("fingerprint", "<u8"), ("shard", "<i4"), ("n_tokens", "<i4"), ("offset", "<i8")])
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from ladderflow.functions.literals import sql_double
 from ladderflow.llm.arrays import spread
-from ladderflow.llm.corpus import Batches, map_batches, ship_library, unique_rows, workspace
+from ladderflow.llm.corpus import unique_rows, workspace
 from ladderflow.llm.kd_tree import NO_SCORE, KdTree
 from ladderflow.session import materialize, tasks_for
+from ladderflow.tasks import Batches, map_batches, ship_library
 
 
 def quantize(embeddings: DataFrame, scale: float = 1024) -> DataFrame:
