@@ -4,9 +4,10 @@ import re
 from collections.abc import Mapping, Sequence
 
 from ladderflow.functions.literals import sql_name, sql_string
+from ladderflow.functions.oversized_json import flattened, may_exceed_limits, with_short_tokens
 
 _PLAIN = r'[^"\\\x00-\x1f]*+'
-_STRING = rf'"{_PLAIN}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_PLAIN})*+"'
+_STRING = rf'"{_PLAIN}(?:\\(?:["\\/bfnrt]|u(?![dD][89a-fA-F])[0-9a-fA-F]{{4}}){_PLAIN})*+"'
 _INTEGER = r"-?+(?:0|[1-9][0-9]{0,17}+)"
 _NUMBER = _INTEGER + r"(?:\.[0-9]{1,40}+)?+(?:[eE][+-]?+[0-9]{1,3}+)?+"
 _TOKENS = {"number": _NUMBER, "integer": _INTEGER, "string": _STRING}
@@ -57,11 +58,13 @@ def parse_sealed(text: str) -> str:
     Spark's parser stops after the first value and ignores the rest. The hash comes out as the
     second element only if the text was exactly one value.
 
-    Spark stores an unpaired surrogate as ``?``, and raises later if that made two keys equal.
-    Replacing them beforehand turns this into an ordinary repeated key.
+    An unpaired surrogate has no UTF-8 form and becomes U+FFFD first. Spark would store it as a real
+    ``?``, and raise later if that made two keys equal.
     """
-    encodable = f"regexp_replace({text}, r'{_UP_TO_LONE_SURROGATE}', '$1?')"
-    return f"try_parse_json('[' || {encodable} || ',' || string(xxhash64({text})) || ']')"
+    encodable = f"regexp_replace({text}, r'{_UP_TO_LONE_SURROGATE}', '$1\ufffd')"
+    seal = f"',' || string(xxhash64({text}))"
+    values = f"if({may_exceed_limits(text)}, {flattened(with_short_tokens(encodable), seal)}, {encodable} || {seal})"
+    return f"try_parse_json('[' || {values} || ']')"
 
 
 def unseal(sealed: str, text: str) -> str:

@@ -42,9 +42,8 @@ def brute_force_verdict(value):
     return next(faults, (None, None, tuple(event[name] for name in OBSERVATION)))
 
 
-def mutated(generator):
+def mutated(generator, text=event_text()):
     pieces = [*'{}[]":,.-+eE09 \n\\', "null", "true", "e999", '"year"', ', "gdp": 2', "\\u00e9", "NaN", ""]
-    text = event_text()
     for _ in range(generator.choice([1, 1, 1, 2, 3])):
         place = generator.randrange(len(text) + 1)
         text = text[:place] + generator.choice(pieces) + text[place + generator.choice([0, 1, 3]) :]
@@ -73,6 +72,16 @@ def test_randomly_damaged_messages_are_judged_like_a_plain_parser_does(spark):
     assert [value for value, verdict in zip(values, verdicts) if verdict != brute_force_verdict(value)] == []
 
 
+def test_rewriting_a_long_text_for_the_parser_changes_no_verdict(spark):
+    generator = random.Random(12)
+    nested = '[{"a": [1, "]", {}], "b": {"c": [[], [true]]}}, "\\"[", [null]]'
+    # So much trailing space sends a text down the route for those that may exceed the parser's limits.
+    values = [mutated(generator, event_text(extra=nested, more=nested)) + b" " * 25_000 for _ in range(1500)]
+    judged = validate(messages(spark, values)).orderBy("kafka_offset")
+    verdicts = rows_of(judged, "error_code", "error_field", f"if(error_code IS NULL, struct({', '.join(OBSERVATION)}), NULL)")
+    assert [value.strip() for value, verdict in zip(values, verdicts) if verdict != brute_force_verdict(value)] == []
+
+
 def test_no_hostile_value_makes_a_job_fail(spark):
     tokens = [
         "[" * 990 + "]" * 990,
@@ -95,7 +104,30 @@ def test_no_hostile_value_makes_a_job_fail(spark):
 @pytest.mark.parametrize("extra", [{}, {"note": "null"}])
 def test_only_unpaired_surrogates_are_replaced(spark, extra):
     event = event_text(country=r'"\ud83c\udf0d \\ud800 \udf0d\ud83c"', **extra)
-    assert rows_of(validate(messages(spark, [event])), "error_code", "country") == [(None, "\U0001f30d \\ud800 ??")]
+    assert rows_of(validate(messages(spark, [event])), "error_code", "country") == [
+        (None, "\U0001f30d \\ud800 \ufffd\ufffd")
+    ]
+
+
+def test_valid_json_beyond_the_limits_of_sparks_parser_is_judged_like_any_other(spark):
+    deep = '[{"a": "]", "b": ' * 30_000 + "1" + "}, 2]" * 30_000
+    cases = {
+        event_text(extra="[" * 1001 + "]" * 1001): None,
+        event_text(extra=deep): None,
+        event_text(gdp="0." + "9" * 1100): None,
+        event_text(**{"k" * 50_001: "1"}): None,
+        event_text(extra=deep.replace("1}", "1,}")): "malformed",
+        event_text(extra=deep[:-1]): "malformed",
+        event_text(extra=deep, more="NaN"): "malformed",
+        event_text(extra=deep) + "{}": "malformed",
+        event_text(gdp=deep): "type",
+        event_text(gdp="9" * 1100): "range",
+        event_text(year="2017." + "0" * 1100): "type",
+        deep: "not_object",
+    }
+    judged = validate(messages(spark, cases)).orderBy("kafka_offset").collect()
+    assert [row.error_code for row in judged] == list(cases.values())
+    assert {(row.country, row.year, row.gdp) for row in judged[:4]} == {("Arvel", 2017, 1.0)}
 
 
 def test_fields_and_ranges_are_parameters(spark):
