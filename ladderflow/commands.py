@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ladderflow.functions.times import message_clock, wall_clock
 from ladderflow.jobs import compaction, end_to_end, maintain, prepare, serve
 from ladderflow.jobs import train as training
+from ladderflow.jobs.dashboard import write_dashboard_report
 from ladderflow.jobs.load import load_messages
+from ladderflow.jobs.provision import provision_mirror
 from ladderflow.jobs.publish import publish_observations
 from ladderflow.models.evaluation import saved_weights
 from ladderflow.models.registry import LatestModel, ModelRegistry, load_model
@@ -26,14 +28,16 @@ from ladderflow.operators.harmonize import HEADER_MAP, CsvFiles
 from ladderflow.plans.catalog import all_plans
 from ladderflow.reports.audits import row_counts
 from ladderflow.reports.monitoring import served_by_model
-from ladderflow.reports.views import register_views
+from ladderflow.reports.view_definitions import warehouse_views
 from ladderflow.schema import COUNTRIES, FACTS, LAYOUTS, RAW, TABLE_IDS
 from ladderflow.sources.csv_files import read_lines
+from ladderflow.sources.database import DATE_PARTS, Database, FolderDatabase
+from ladderflow.sources.exports import export_folders, is_export
 from ladderflow.sources.files import SharedPath
 from ladderflow.sources.store import TableStore
 from ladderflow.sources.tables import replay_table, table_path
 from ladderflow.sources.topics import DEFAULT_TOPIC, FolderTopic, StartPosition, open_topic
-from ladderflow.sources.warehouse import Warehouse
+from ladderflow.sources.warehouse import Warehouse, register_views
 from ladderflow.streaming import aggregates
 from ladderflow.streaming.consumer import consume_topic
 from ladderflow.streaming.dead_letters import read_dead_letters, route_messages
@@ -99,14 +103,17 @@ def publish(
     publish_observations(spark, open_topic(topic, topic_name), curated, yearly_files)
 
 
-def bootstrap(spark: SparkSession, warehouse: str, *, adopt: str | None = None) -> DataFrame:
-    """Create the warehouse unless it exists, empty or adopting a folder of Parquet tables."""
+def bootstrap(spark: SparkSession, warehouse: str, *, adopt: str | None = None, database: str | None = None) -> DataFrame:
+    """Create the warehouse unless it exists, empty or adopting a folder of Parquet tables.
+
+    Its views are kept with it, and in the named database of the session's catalog.
+    """
     target = Warehouse(spark, warehouse)
     if adopt and not target.latest_version():
         for table in TABLE_IDS:
             select_required(spark.read.parquet(table_path(adopt, table)), list(LAYOUTS[table]), table)
         target.clone_from(adopt)
-    serve.apply_schema(target)
+    serve.apply_schema(target, database)
     return row_counts(target.tables())
 
 
@@ -173,7 +180,7 @@ def report(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
 
 def sql(spark: SparkSession, source: str, query: str, *, login: str | None = None) -> DataFrame:
     """Run Spark SQL over the four tables and nine views of a warehouse or database."""
-    register_views(serve.open_tables(spark, source, _read_json(spark, login)).tables())
+    register_views(serve.open_tables(spark, source, _read_json(spark, login)).tables(), warehouse_views())
     return spark.sql(query)
 
 
@@ -182,6 +189,30 @@ def extracts(spark: SparkSession, warehouse: str, output: str) -> DataFrame:
     return serve.refresh_extracts(Warehouse(spark, warehouse), output)
 
 
+def dashboard(spark: SparkSession, warehouse: str, output: str) -> DataFrame:
+    """Read the warehouse's views as a client and replace the data behind every visual."""
+    return write_dashboard_report(spark, warehouse, output)
+
+
+def provision(
+    spark: SparkSession,
+    warehouse: str,
+    target: str,
+    refusals: str,
+    *,
+    login: str | None = None,
+    column_names: str | None = None,
+) -> DataFrame:
+    """Set up and refill a SQL client's database, a JDBC URL or a folder, with enforced keys and its views.
+
+    The column names are a JSON file that maps the warehouse's names to the client's.
+    """
+    is_url = target.startswith("jdbc:")
+    client = Database(spark, target, _read_json(spark, login)) if is_url else FolderDatabase(spark, target)
+    names = _read_json(spark, column_names) if column_names else DATE_PARTS
+    return provision_mirror(Warehouse(spark, warehouse), client, refusals, names)
+
+
 def mirror(
     spark: SparkSession, source: str, target: str, *, source_login: str | None = None, target_login: str | None = None
 ) -> DataFrame:
@@ -215,6 +246,11 @@ def remove_replays(spark: SparkSession, warehouse: str) -> DataFrame:
     return maintain.remove_replays(Warehouse(spark, warehouse))
 
 
+def restore(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Restore the facts' lost references and edited values from their original messages."""
+    return maintain.restore_facts(Warehouse(spark, warehouse))
+
+
 def rescore(spark: SparkSession, model: str, warehouse: str) -> DataFrame:
     """Update all stored facts with the model's predictions."""
     return maintain.rescore_history(Warehouse(spark, warehouse), load_model(spark, model))
@@ -238,7 +274,10 @@ def folders(spark: SparkSession, location: str, *, superseded: bool = False) ->
     """Print the current data folders of any output, or the superseded ones that may be expired."""
     store = TableStore(spark, location)
     snapshot = store.snapshot()
-    print("\n".join(store.superseded_folders() if superseded else snapshot.folders(*snapshot.tables)))
+    if is_export(spark, location):
+        print("\n".join(export_folders(spark, location, superseded)))
+    else:
+        print("\n".join(store.superseded_folders() if superseded else snapshot.folders(*snapshot.tables)))
 
 
 def watch_files(
@@ -250,7 +289,7 @@ def watch_files(
     """
     dataset = GrowingDataset(spark, output)
     if retrain:
-        run_to_end(retrain_on_new_files(folder, dataset, ModelRegistry(spark, retrain), every))
+        retrain_on_new_files(folder, dataset, ModelRegistry(spark, retrain), every)
     else:
         run_to_end(track_yearly_files(folder, dataset, every))
     return dataset.refused_files()
@@ -298,9 +337,8 @@ def watch_feed(
     facts = replay_table(spark, feed, FACTS)
     match result:
         case "countries":
-            source = Warehouse(spark, warehouse)
-            run_to_end(aggregates.track_country_summary(facts, lambda: source.table(COUNTRIES), output, every))
-            return aggregates.read_country_summary(spark, output)
+            run_to_end(aggregates.track_country_summary(facts, output, every))
+            return aggregates.read_country_summary(Warehouse(spark, warehouse).table(COUNTRIES), output)
         case "alerts":
             run_to_end(aggregates.track_error_alerts(facts, output, every))
             return LiveTable(spark, output).rows()

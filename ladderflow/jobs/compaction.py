@@ -6,13 +6,16 @@ from functools import partial
 from ladderflow.schema import TABLE_IDS
 from ladderflow.session import MAX_ROWS_PER_TASK, run_together
 from ladderflow.sources.store import Folders, Snapshot, TableStore
+from ladderflow.sources.warehouse import OUTCOMES, PAYLOADS
 
 MAX_SMALL_FOLDERS = 64
 
 # For each table, the columns by which merged rows are sorted, so that Parquet statistics find them.
 SortOrders = Mapping[str, Sequence[str]]
 
-WAREHOUSE_ORDERS = {table: [key] for table, key in TABLE_IDS.items()}
+WAREHOUSE_ORDERS = {table: [key] for table, key in TABLE_IDS.items()} | dict.fromkeys(
+    (OUTCOMES, PAYLOADS), ["raw_event_id"]
+)
 
 
 def compact(store: TableStore, orders: SortOrders = WAREHOUSE_ORDERS) -> Snapshot:

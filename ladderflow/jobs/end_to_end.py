@@ -52,13 +52,13 @@ def populate_dashboard(
 def train_then_serve(source: str, outputs: TrainingOutputs, warehouse: Warehouse, kind: str = "linear") -> DataFrame:
     """Train on the yearly files, stream the clean dataset through the saved model, and sum up by year.
 
-    The warehouse is emptied first. Without training rows there is no model and nothing is served.
+    The warehouse is emptied first. Without training rows nothing is served, not even by an earlier model.
     """
-    spark = warehouse.spark
+    spark, registry = warehouse.spark, ModelRegistry(warehouse.spark, outputs.model)
+    earlier_version = registry.latest_version()
     train_model(spark, source, outputs, kind)
     warehouse.reset()
-    registry = ModelRegistry(spark, outputs.model)
-    if registry.latest_version():
+    if registry.latest_version() > earlier_version:
         topic = FolderTopic(scratch_folder(spark, "topic"))
         publish_observations(spark, topic, [outputs.dataset])
         run_to_end(consume_topic(topic, registry.load(), warehouse, start="earliest"))

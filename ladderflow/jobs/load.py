@@ -2,7 +2,8 @@
 
 A load takes two commits. The first lands the messages verbatim as RECEIVED. The second brings
 their dimension members, facts and final statuses all at once, so no event is ever VALID without
-its fact. A load that dies in between is completed by the next one.
+its fact. A load that dies in between is completed by the next one. A payload is shuffled once and
+written once, at landing; the statuses go to a narrow table of their own.
 """
 
 from collections.abc import Mapping, Sequence
@@ -21,10 +22,10 @@ from ladderflow.operators.payloads import parse_documents
 from ladderflow.operators.positions import high_water_marks, offset_ranges, unseen_messages
 from ladderflow.operators.scoring import accepted_messages, score_payloads
 from ladderflow.operators.validation import MESSAGE_TEXT, field_kinds
-from ladderflow.schema import FACTS, LAYOUTS, POSITION, PREDICTION_LAYOUT, RAW, RECEIVED, TABLE_IDS, VALID
+from ladderflow.schema import FACTS, LAYOUTS, POSITION, POSITION_LAYOUT, PREDICTION_LAYOUT, RAW, TABLE_IDS, VALID
 from ladderflow.session import caching, run_together
 from ladderflow.sources.store import Folders, Snapshot
-from ladderflow.sources.warehouse import LANDED, Warehouse
+from ladderflow.sources.warehouse import LANDED, OUTCOMES, PAYLOADS, RAW_PARTS, Warehouse
 
 
 def load_messages(warehouse: Warehouse, messages: DataFrame, model: Model, clock: Clock = wall_clock) -> Snapshot:
@@ -37,10 +38,14 @@ def land_messages(warehouse: Warehouse, messages: DataFrame, clock: Clock = wall
     """Append each new position to the raw table as RECEIVED, with ids that rise in arrival order."""
     base = warehouse.create_if_absent()
     marks, ranges = base.state["marks"], offset_ranges(messages)
-    unseen = unseen_messages(messages, ranges, marks, partial(warehouse.table, RAW, base))
-    last_id, delivered = base.state["last_ids"][RAW], sum(span.rows for span in ranges)
-    numbered = number_rows(unseen, POSITION, "raw_event_id", after=last_id, max_rows=delivered)
-    landed = warehouse.write_rows(RAW, _as_raw_rows(numbered, clock))
+    stored = partial(warehouse.read, base.folders(*RAW_PARTS), POSITION_LAYOUT)
+    columns = {
+        "raw_event_id": f"arrival_no + {base.state['last_ids'][RAW]}",
+        "event_payload_text": decode_leniently("message_value"),
+        "received_at": clock("kafka_timestamp"),
+    }
+    parsed = parse_documents(unseen_messages(messages, ranges, marks, stored), MESSAGE_TEXT, field_kinds())
+    landed = warehouse.write_rows(LANDED, derive(parsed, columns))
     if not landed:
         return base
     state = {"marks": high_water_marks(marks, ranges), **ids_after(base, {RAW: landed})}
@@ -53,12 +58,13 @@ def finish_landed(warehouse: Warehouse, model: Model, clock: Clock = wall_clock)
     if not base.row_count(LANDED):
         return base
     with caching() as cache:
-        landed = warehouse.read(base.folders(LANDED), LAYOUTS[RAW])
-        judged = cache(judge_raw_rows(landed, "event_payload", model, clock))
-        finished = warehouse.write_rows(RAW, judged)
+        waiting = derive(warehouse.part(LANDED, base), {"event_payload": "if(is_json, event_payload_text, NULL)"})
+        waiting = waiting.drop("event_payload_text", "is_json")
+        judged = cache(judge_raw_rows(waiting, "event_payload", model, clock).drop("event_payload"))
+        finished = {PAYLOADS: base.folders(LANDED), OUTCOMES: warehouse.write_rows(OUTCOMES, judged)}
         added = write_predictions(warehouse, base, judged, base.row_count(LANDED))
     state = ids_after(base, added) | scored_by(base, model)
-    return warehouse.commit(base, replace={LANDED: {}}, append={RAW: finished, **added}, state=state)
+    return warehouse.commit(base, replace={LANDED: {}}, append=finished | added, state=state)
 
 
 def merge_dimension(
@@ -67,7 +73,7 @@ def merge_dimension(
     """Add just one dimension's new members among the accepted messages. Stored members stay."""
     base = warehouse.create_if_absent()
     accepted = accepted_messages(messages, model)
-    added = {dimension.table: _write_members(warehouse, base, accepted, POSITION, clock("kafka_timestamp"), dimension)}
+    added = {dimension.table: write_members(warehouse, base, accepted, POSITION, clock("kafka_timestamp"), dimension)}
     return warehouse.commit(base, append=added, state=ids_after(base, added))
 
 
@@ -86,13 +92,18 @@ def write_predictions(warehouse: Warehouse, base: Snapshot, judged: DataFrame, m
     facts, *members = run_together(
         warehouse.spark,
         partial(number_rows, accepted, order, "prediction_id", after=last_id, max_rows=max_rows),
-        *(partial(_write_members, warehouse, base, accepted, order, time, each) for each in DIMENSIONS),
+        *(partial(write_members, warehouse, base, accepted, order, time, each) for each in DIMENSIONS),
     )
     added = {dimension.table: folders for dimension, folders in zip(DIMENSIONS, members)}
+    return added | {FACTS: warehouse.write_rows(FACTS, with_member_ids(warehouse, base, added, facts))}
+
+
+def with_member_ids(warehouse: Warehouse, base: Snapshot, added: Mapping[str, Folders], events: DataFrame) -> DataFrame:
+    """Add each event's ``country_id`` and ``date_id`` from the stored members and those just ``added``."""
     for dimension in DIMENSIONS:
         folders = base.folders(dimension.table) | added[dimension.table]
-        facts = dimension.resolve(facts, warehouse.read(folders, LAYOUTS[dimension.table]), sum(folders.values()))
-    return added | {FACTS: warehouse.write_rows(FACTS, facts)}
+        events = dimension.resolve(events, warehouse.read(folders, LAYOUTS[dimension.table]), sum(folders.values()))
+    return events
 
 
 def ids_after(base: Snapshot, added: Mapping[str, Folders]) -> dict[str, dict[str, int]]:
@@ -109,20 +120,7 @@ def scored_by(base: Snapshot, model: Model) -> dict[str, list]:
     return {"model_changes": [*changes, {"version": model.version, "after_id": base.state["last_ids"][FACTS]}]}
 
 
-def _as_raw_rows(messages: DataFrame, clock: Clock) -> DataFrame:
-    """Valid JSON is its own payload text, since writing it out again could change its numbers."""
-    columns = {
-        "event_payload_text": decode_leniently("message_value"),
-        "event_payload": "if(is_json, json_text, NULL)",
-        "processing_status": f"'{RECEIVED}'",
-        "error_message": "NULL",
-        "received_at": clock("kafka_timestamp"),
-        "processed_at": "NULL",
-    }
-    return derive(parse_documents(messages, MESSAGE_TEXT, field_kinds()), columns)
-
-
-def _write_members(
+def write_members(
     warehouse: Warehouse, base: Snapshot, events: DataFrame, order: Sequence[str], time: str, dimension: Dimension
 ) -> Folders:
     """Write the members that the dimension lacks, numbered in the order of their first event."""

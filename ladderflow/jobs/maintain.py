@@ -10,17 +10,23 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderflow.functions.measures import has_status
-from ladderflow.functions.times import Clock, wall_clock
-from ladderflow.jobs.load import ids_after, judge_raw_rows, scored_by, write_predictions
+from ladderflow.functions.measures import absolute_error, has_status
+from ladderflow.functions.times import Clock, first_day_of, wall_clock
+from ladderflow.jobs.load import ids_after, judge_raw_rows, scored_by, with_member_ids, write_members, write_predictions
 from ladderflow.models.base import Model
+from ladderflow.models.linear import LinearModel
+from ladderflow.operators.dimensions import DIMENSIONS
 from ladderflow.operators.frames import derive, named
 from ladderflow.operators.lookup import join_lookup
-from ladderflow.operators.scoring import rescore_facts
-from ladderflow.schema import FACTS, LAYOUTS, POSITION, PREDICTION_ERROR, RAW, RECEIVED, VALID
+from ladderflow.operators.scoring import rescore_facts, score_payloads
+from ladderflow.reports.views import with_country_and_date
+from ladderflow.schema import FACTS, FEATURES, MAX_SCORE, POSITION, PREDICTION_ERROR, PREDICTION_LAYOUT, RAW, RECEIVED, VALID
 from ladderflow.session import materialize, materialize_counted, run_together
 from ladderflow.sources.store import Folders, Snapshot
-from ladderflow.sources.warehouse import LANDED, Warehouse
+from ladderflow.sources.warehouse import PAYLOADS, RAW_PARTS, STORED_LAYOUTS, StarSchema, Warehouse
+
+# The values of a fact that come straight from its message.
+_SENT_VALUES = ("source_year", *FEATURES, "actual_score")
 
 
 def finish_received(warehouse: Warehouse, model: Model, clock: Clock = wall_clock) -> DataFrame:
@@ -54,7 +60,7 @@ def remove_replays(warehouse: Warehouse) -> DataFrame:
         .selectExpr("raw_event_id", "processing_status", "kept_raw_event_id", "prediction_id AS deleted_prediction_id")
     )
     if count:
-        warehouse.commit(base, replace=_without_events(warehouse, base, [FACTS, RAW], replays))
+        warehouse.commit(base, replace=_without(warehouse, base, [FACTS, *RAW_PARTS, PAYLOADS], replays))
     return replays
 
 
@@ -73,6 +79,50 @@ def rescore_history(warehouse: Warehouse, model: Model) -> DataFrame:
     )
 
 
+def restore_facts(warehouse: Warehouse, clock: Clock = wall_clock) -> DataFrame:
+    """Correct the facts whose references or values disagree with their message; return them as now stored.
+
+    A fact is checked if its message is valid and, with the stored prediction, fits the table.
+    Missing members are added. Nothing is rescored, but an error follows a corrected actual score.
+    """
+    base = warehouse.existing()
+    wrong, count = materialize_counted(_corrected_facts(warehouse.tables(base)))
+    added = {
+        each.table: write_members(warehouse, base, wrong, ["prediction_id"], clock("prediction_timestamp"), each)
+        for each in DIMENSIONS
+    }
+    ids = {key: f"coalesce(sound_{key}, {key})" for key in ("country_id", "date_id")}
+    corrected = warehouse.write_rows(FACTS, derive(with_member_ids(warehouse, base, added, wrong), ids))
+    if count:
+        facts = _without(warehouse, base, [FACTS], wrong, "prediction_id")[FACTS] | corrected
+        base = warehouse.commit(base, replace={FACTS: facts}, append=added, state=ids_after(base, added))
+    written = with_country_and_date({**warehouse.tables(base), FACTS: warehouse.read(corrected, STORED_LAYOUTS[FACTS])})
+    return written.join(wrong.select("prediction_id", "wrong_columns"), "prediction_id").select(
+        "prediction_id", "raw_event_id", "wrong_columns", "country_name", "full_date", *PREDICTION_LAYOUT
+    )
+
+
+def _corrected_facts(star: StarSchema) -> DataFrame:
+    """The wrong facts with their messages' values, their ``wrong_columns``, and those references that are sound."""
+    # Messages are parsed before the join, so that numbers are shuffled rather than text.
+    judged = score_payloads(star[RAW].select("raw_event_id", "event_payload_text"), LinearModel(0, {}), "event_payload_text")
+    sent = judged.where(has_status(VALID)).select("raw_event_id", F.struct("country", *_SENT_VALUES).alias("sent"))
+    agreements = {
+        "country_id": "country_name <=> sent.country",
+        "date_id": f"full_date <=> {first_day_of('sent.source_year')}",
+        **{name: f"{name} = sent.{name}" for name in _SENT_VALUES},
+    }
+    wrong_columns = ", ".join(f"if({agrees}, NULL, '{name}')" for name, agrees in agreements.items())
+    new_error = absolute_error("sent.actual_score", "predicted_score")
+    checked = with_country_and_date(star).where(f"predicted_score BETWEEN 0 AND {MAX_SCORE}").join(sent, "raw_event_id")
+    return checked.selectExpr(
+        *("prediction_id", "raw_event_id", "predicted_score", "prediction_timestamp", "sent.*"),
+        f"if({agreements['actual_score']}, prediction_error, {new_error}) AS prediction_error",
+        *(f"if({agreements[key]}, {key}, NULL) AS sound_{key}" for key in ("country_id", "date_id")),
+        f"concat_ws(',', {wrong_columns}) AS wrong_columns",
+    ).where("wrong_columns != ''")
+
+
 def _judge_again(warehouse: Warehouse, status: str, model: Model, clock: Clock) -> DataFrame:
     """Judge the events of one status by their stored text, as if they were new messages.
 
@@ -101,7 +151,7 @@ def _judge_again(warehouse: Warehouse, status: str, model: Model, clock: Clock)
             warehouse.spark,
             partial(write_predictions, warehouse, base, outcomes.where("fact_added"), count),
             partial(warehouse.write_rows, RAW, outcomes),
-            partial(_without_events, warehouse, base, [RAW, LANDED], outcomes),
+            partial(_without, warehouse, base, RAW_PARTS, outcomes),
         )
         state = ids_after(base, added) | scored_by(base, model)
         warehouse.commit(base, replace=others, append={RAW: updated, **added}, state=state)
@@ -110,19 +160,18 @@ def _judge_again(warehouse: Warehouse, status: str, model: Model, clock: Clock)
     )
 
 
-def _without_events(
-    warehouse: Warehouse, base: Snapshot, tables: Sequence[str], events: DataFrame
+def _without(
+    warehouse: Warehouse, base: Snapshot, tables: Sequence[str], rows: DataFrame, key: str = "raw_event_id"
 ) -> dict[str, Folders]:
-    """Each table's folders after rewriting those that hold rows of the given raw events."""
-    ids = events.select("raw_event_id")
+    """Each table's folders after rewriting those that hold a ``key`` of the given rows, without it."""
+    ids = rows.select(key)
 
     def rewrite(table: str) -> Folders:
-        kind = RAW if table == LANDED else table
-        touched = warehouse.folders_holding(base.folders(table), LAYOUTS[kind], ids)
+        touched = warehouse.folders_holding(base.folders(table), STORED_LAYOUTS[table], ids)
         if not touched:
             return base.folders(table)
-        remaining = warehouse.read(touched, LAYOUTS[kind]).join(ids, "raw_event_id", "left_anti")
+        remaining = warehouse.read(touched, STORED_LAYOUTS[table]).join(ids, key, "left_anti")
         untouched = {path: rows for path, rows in base.folders(table).items() if path not in touched}
-        return untouched | warehouse.write_rows(kind, remaining)
+        return untouched | warehouse.write_rows(table, remaining)
 
     return dict(zip(tables, run_together(warehouse.spark, *(partial(rewrite, table) for table in tables))))

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ladderflow.functions.literals import constant
 from ladderflow.operators.cleaning import distinct_observations
 from ladderflow.operators.frames import derive, named
-from ladderflow.operators.harmonize import HEADER_MAP, CsvFiles, HeaderMap, harmonize
-from ladderflow.schema import OBSERVATION_LAYOUT, TARGET
+from ladderflow.operators.harmonize import HEADER_MAP, CsvFiles, HeaderMap
+from ladderflow.schema import OBSERVATION_LAYOUT, TARGET, YEARLY_FILE_NAMES
 from ladderflow.sources.csv_files import read_csv, read_lines, write_csv
 
 # The widest file that Spark's CSV reader takes by default.
@@ -20,24 +20,32 @@ _CORE_COLUMNS = {"happiness_score": TARGET, "gdp": "gdp", "family": "family", "f
 _UNIFIED_IN_UNION = {"country": "country", "gdp": "gdp", TARGET: "happiness_score"}
 
 
+def open_yearly_files(spark: SparkSession, source: str, header_map: HeaderMap = HEADER_MAP) -> CsvFiles:
+    """The files of the source that are named after a covered year."""
+    return CsvFiles.yearly(read_lines(spark, source, names=YEARLY_FILE_NAMES), header_map)
+
+
 def unify_files(spark: SparkSession, source: str, output: str, header_map: HeaderMap = HEADER_MAP) -> DataFrame:
     """Export the distinct, complete observations of the yearly files, and return them as written."""
-    write_dataset(distinct_observations(harmonize(read_lines(spark, source), header_map)), output)
+    files = open_yearly_files(spark, source, header_map)
+    write_dataset(distinct_observations(files.harmonized()), files, output)
     return read_csv(spark, output, OBSERVATION_LAYOUT)
 
 
-def write_dataset(observations: DataFrame, output: str) -> None:
-    """Export clean observations in the form that the producer reads."""
-    write_csv(observations.selectExpr(*OBSERVATION_LAYOUT), output, "clean dataset")
+def write_dataset(observations: DataFrame, files: CsvFiles, output: str) -> None:
+    """Export clean observations as the producer reads them, and all refused files in ``_refused_files``."""
+    files.log_refused()
+    write_csv(observations.selectExpr(*OBSERVATION_LAYOUT), output, "clean dataset", refused_files=files.refused())
 
 
 def export_core_columns(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Export the score, gdp, family and freedom cells of every line, as far as its file has them.
 
-    Cells stay text, each row gets its file's year, and no file is refused. The returned rows also
-    name their source line.
+    Cells stay text, each row gets its file's year, and no file is refused. A column may also be
+    headed by its name in this export. The returned rows also name their source line.
     """
-    rows = derive(CsvFiles.yearly(read_lines(spark, source)).select(_CORE_COLUMNS), {"year": "string(year)"})
+    files = open_yearly_files(spark, source, HEADER_MAP | _CORE_COLUMNS)
+    rows = derive(files.select(_CORE_COLUMNS), {"year": "string(year)"})
     write_csv(rows.select(*_CORE_COLUMNS, "year"), output, "core column extract")
     return rows.select("file_path", "line_no", *_CORE_COLUMNS, "year")
 
@@ -48,7 +56,7 @@ def export_wide_union(spark: SparkSession, source: str, output: str) -> DataFram
     Only the country, gdp and score headers are unified, so the drift of the others stays visible.
     """
     renames = {header: _UNIFIED_IN_UNION[name] for header, name in HEADER_MAP.items() if name in _UNIFIED_IN_UNION}
-    files = CsvFiles.yearly(read_lines(spark, source), renames)
+    files = open_yearly_files(spark, source, renames)
     found = files.headers.selectExpr("explode(names) AS name").where("name != 'year'").distinct()
     names = sorted(row.name for row in found.take(MAX_CSV_COLUMNS))
     if len(names) == MAX_CSV_COLUMNS:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ladderflow.functions.json_text import encode_object
 from ladderflow.operators.cleaning import clean_curated, complete_rows
 from ladderflow.operators.harmonize import harmonize
-from ladderflow.schema import OBSERVATION
+from ladderflow.schema import OBSERVATION, YEARLY_FILE_NAMES
 from ladderflow.sources.csv_files import read_csv, read_lines
 from ladderflow.sources.files import SharedPath
 from ladderflow.sources.tables import is_parquet
@@ -27,7 +27,7 @@ def load_observations(spark: SparkSession, curated: Sequence[str], yearly_files:
             return clean_curated(spark.read.parquet(path) if is_parquet(path) else read_csv(spark, path), path)
     if yearly_files is None:
         raise FileNotFoundError(f"none of the curated files {list(curated)} exists, and no yearly files are given")
-    return complete_rows(harmonize(read_lines(spark, yearly_files))).selectExpr(*OBSERVATION)
+    return complete_rows(harmonize(read_lines(spark, yearly_files, names=YEARLY_FILE_NAMES))).selectExpr(*OBSERVATION)
 
 
 def publish_observations(

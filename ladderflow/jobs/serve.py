@@ -1,56 +1,54 @@
 """Making the warehouse available: SQL views, dashboard extracts, a mirror and a feed of new rows."""
 
+import hashlib
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ladderflow.functions.literals import sql_name
 from ladderflow.functions.numbers import AVERAGE_TYPE
 from ladderflow.operators.frames import stack
 from ladderflow.reports.audits import compare_copies
-from ladderflow.reports.views import country_summary, dashboard_views, register_views
-from ladderflow.schema import FACTS, LAYOUTS, RAW
+from ladderflow.reports.view_definitions import warehouse_views
+from ladderflow.reports.views import country_summary, dashboard_views
+from ladderflow.schema import FACTS, RAW, TABLE_IDS
 from ladderflow.session import run_together
 from ladderflow.sources.database import Database
+from ladderflow.sources.exports import Export
 from ladderflow.sources.files import SharedPath
-from ladderflow.sources.store import Snapshot, TableStore
+from ladderflow.sources.store import TableStore
 from ladderflow.sources.tables import deliver, table_path
-from ladderflow.sources.warehouse import LANDED, Warehouse
+from ladderflow.sources.warehouse import LANDED, RAW_PARTS, Warehouse
 
 _DETAIL = "pbi_predictions_detail"
 _COUNTRY_SUMMARY = "pbi_country_summary"
 
 
-def apply_schema(warehouse: Warehouse) -> list[str]:
-    """Create the tables if absent and replace the session's views; return the views' names.
+def apply_schema(warehouse: Warehouse, database: str | None = None) -> list[str]:
+    """Create the tables if absent and replace the views; return the views' names. Stored rows are kept.
 
-    Stored rows are kept, so this is safe to repeat. The views follow every commit made through
-    ``warehouse``; apply the schema again to see those of another process.
+    Any session that shares the catalog finds the tables and views in ``database``, which by default
+    is named after the location. This session also gets them under their bare names.
     """
-
-    def follow(snapshot: Snapshot) -> None:
-        if LANDED not in snapshot.appended:
-            register_views(warehouse.tables(snapshot))
-
-    views = register_views(warehouse.tables(warehouse.create_if_absent()))
-    warehouse.after_commit = follow
-    return views
+    spark, views = warehouse.spark, warehouse_views()
+    database = database or warehouse.database() or f"ladderflow_{hashlib.sha256(warehouse.location.encode()).hexdigest()[:12]}"
+    warehouse.keep_views(views, database)
+    alias = f"CREATE OR REPLACE TEMPORARY VIEW {{0}} AS SELECT * FROM {sql_name(database)}.{{0}}"
+    run_together(spark, *(partial(spark.sql, alias.format(name)) for name in (*TABLE_IDS, *views)))
+    return list(views)
 
 
 def refresh_extracts(warehouse: Warehouse, output: str) -> DataFrame:
-    """Replace the dashboard's six extracts together, from one commit; return a summary of each."""
-    spark, store = warehouse.spark, TableStore(warehouse.spark, output)
-    base = store.snapshot()
-    views = dashboard_views(warehouse.tables())
-    layouts = {name: dict(view.dtypes) for name, view in views.items()}
-
-    writes = {name: partial(store.write, name, view) for name, view in views.items() if name != _COUNTRY_SUMMARY}
-    written = dict(zip(writes, run_together(spark, *writes.values())))
+    """Replace the dashboard's six extracts at ``<output>/<name>``, all from one commit; return a summary of each."""
+    spark, views = warehouse.spark, dashboard_views(warehouse.tables())
+    export = Export(spark, output, "set of dashboard extracts")
+    run_together(spark, *(partial(export.write, name, view) for name, view in views.items() if name != _COUNTRY_SUMMARY))
     # Summarizing the written detail saves running the large join again.
-    detail = store.read(written[_DETAIL], layouts[_DETAIL])
-    written[_COUNTRY_SUMMARY] = store.write(_COUNTRY_SUMMARY, country_summary(detail))
-
-    extracts = store.commit(base, replace=written)
-    return stack(_summarize(name, store.read(extracts.folders(name), layout)) for name, layout in layouts.items())
+    export.write(_COUNTRY_SUMMARY, country_summary(export.written(_DETAIL)))
+    export.publish()
+    return stack(
+        _summarize(name, spark.read.schema(view.schema).parquet(export.path(name))) for name, view in views.items()
+    )
 
 
 def open_tables(spark: SparkSession, address: str, properties: dict[str, str] | None = None) -> Warehouse | Database:
@@ -75,11 +73,11 @@ def export_feed(warehouse: Warehouse, feed_dir: str) -> None:
     spark, progress = warehouse.spark, TableStore(warehouse.spark, f"{feed_dir}/_exported")
     exported, newest = progress.snapshot(), warehouse.latest_version()
     for version in range(exported.state.get("version", 0) + 1, newest + 1):
-        appended, name = warehouse.snapshot(version).appended, f"commit-{version:010d}"
-        for table in (RAW, FACTS):
+        added, name = warehouse.snapshot(version).additions().without(LANDED), f"commit-{version:010d}"
+        for table, parts in ((RAW, RAW_PARTS), (FACTS, [FACTS])):
             folder = table_path(feed_dir, table)
-            if appended.get(table) and not SharedPath(spark, f"{folder}/{name}").exists():
-                deliver(warehouse.read(appended[table], LAYOUTS[table]), folder, name)
+            if added.row_count(*parts) and not SharedPath(spark, f"{folder}/{name}").exists():
+                deliver(warehouse.table(table, added), folder, name)
     progress.commit(exported, state={"version": newest})
 
 

@@ -6,15 +6,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ladderflow.jobs.prepare import write_dataset
+from ladderflow.jobs.prepare import open_yearly_files, write_dataset
 from ladderflow.models.evaluation import evaluate
 from ladderflow.models.forest import DEFAULT_DEPTH, MllibModel, fit_forest
 from ladderflow.models.linear import LinearModel, fit_linear
 from ladderflow.models.registry import ModelRegistry
 from ladderflow.models.robust import fit_huber
-from ladderflow.models.splitting import TRAIN_FRACTION, OrderedSplit, split_in_source_order
+from ladderflow.models.splitting import TRAIN_FRACTION, OrderedSplit, split_harmonized, split_in_source_order
 from ladderflow.operators.harmonize import HEADER_MAP, HeaderMap
-from ladderflow.schema import FEATURES
+from ladderflow.schema import FEATURES, YEARLY_FILE_NAMES
 from ladderflow.session import run_together, small_table
 from ladderflow.sources.csv_files import read_csv, read_lines, write_csv
 
@@ -85,9 +85,9 @@ def train_model(
 
     Without training rows, no model is saved and the metrics are null.
     """
-    trainer = TRAINERS[kind]
-    split = split_in_source_order(read_lines(spark, source), fraction, header_map)
-    model, _ = run_together(spark, partial(trainer, split), partial(write_dataset, split.rows, outputs.dataset))
+    trainer, files = TRAINERS[kind], open_yearly_files(spark, source, header_map)
+    split = split_harmonized(files.harmonized(), fraction)
+    model, _ = run_together(spark, partial(trainer, split), partial(write_dataset, split.rows, files, outputs.dataset))
     if model:
         ModelRegistry(spark, outputs.model).save(model, split.train_count)
     report = (kind, *evaluate(model, split.test), split.row_count, ",".join(FEATURES))
@@ -103,7 +103,7 @@ def select_model(
     The choice is made on the last part of the training rows, so the test rows stay untouched. The
     winner, or the simplest among equals, is then refitted on all training rows.
     """
-    split = split_in_source_order(read_lines(spark, source))
+    split = split_in_source_order(read_lines(spark, source, names=YEARLY_FILE_NAMES))
     trial = split.split_training_rows()
     if not trial.train_count:
         return small_table(spark, [], _SELECTION)

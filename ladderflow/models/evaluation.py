@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ladderflow.functions.measures import absolute_error, regression_metrics
 from ladderflow.models.base import PREDICTION, Model
 from ladderflow.models.forest import MllibModel
-from ladderflow.models.linear import TERMS, LinearModel, least_squares, product_matrix, product_sums
+from ladderflow.models.linear import NO_ROWS, TERMS, LinearModel, factors_by, least_squares, merge_factors, rows_behind
 from ladderflow.models.registry import ModelRegistry, linear_models_in
 from ladderflow.operators.frames import derive, named, stack
 from ladderflow.schema import FEATURES, TARGET
@@ -69,15 +69,15 @@ def ranked_importances(spark: SparkSession, forest: MllibModel | None, train_row
 def backtest(observations: DataFrame) -> DataFrame:
     """For each year but the first, the metrics of a linear model fitted on all earlier years.
 
-    One pass gathers the sums for all fits and a second one scores all years.
+    One pass gathers the factors for all fits and a second one scores all years.
     """
     observations = materialize(observations)
-    sums_by_year = dict(observations.groupBy("year").agg(product_sums(TARGET)).collect())
-    predictions, sizes, earlier = "double(NULL)", "bigint(NULL)", 0
-    for last_train_year, year in pairwise(sorted(sums_by_year)):
-        earlier = earlier + product_matrix(sums_by_year[last_train_year])
+    factors = factors_by(observations, TARGET, "year")
+    predictions, sizes, earlier = "double(NULL)", "bigint(NULL)", NO_ROWS
+    for last_train_year, year in pairwise(sorted(factors)):
+        earlier = merge_factors(earlier, factors[last_train_year])
         predictions = f"if(year = {year}, {least_squares(earlier).formula()}, {predictions})"
-        sizes = f"if(year = {year}, {round(earlier[0, 0])}L, {sizes})"
+        sizes = f"if(year = {year}, {rows_behind(earlier)}L, {sizes})"
     return (
         derive(observations, {"test_year": "year", "train_rows": sizes, "error": f"{predictions} - {TARGET}"})
         .where("train_rows IS NOT NULL")

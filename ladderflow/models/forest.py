@@ -1,15 +1,18 @@
 """The random forest, and scoring with any fitted MLlib regressor."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ladderflow.functions.literals import sql_double
+from ladderflow.models.base import PREDICTION
 from ladderflow.schema import FEATURES, OBSERVATION, TARGET
-from ladderflow.session import tasks_for
 
 TREES = 120
 SEED = 42
@@ -17,10 +20,11 @@ DEFAULT_DEPTH = 7
 
 # Smaller leaves fit noise, and training time and model size grow with the number of nodes.
 _MIN_LEAF_ROWS = 10
-_MIN_LEAF_SHARE = 0.002
 
 # Every row visits every tree at every level, so few rows are already worth a task.
 _MIN_ROWS_PER_TASK = 400
+_MAX_ROWS_PER_TASK = 100_000
+_TASKS_FOR_SMALL_DATA = 8
 
 
 @dataclass(frozen=True)
@@ -36,7 +40,7 @@ class MllibModel:
 
     def feature_importances(self) -> dict[str, float]:
         """Each feature's share of the squared error that a tree model's splits remove."""
-        shares = self.pipeline.stages[-1].featureImportances.toArray()
+        shares = self.pipeline.stages[0].featureImportances.toArray()
         return dict(zip(FEATURES, map(float, shares), strict=True))
 
 
@@ -53,22 +57,27 @@ def assemble_features(rows: DataFrame) -> DataFrame:
 def fit_forest(observations: DataFrame, row_count: int, depth: int = DEFAULT_DEPTH) -> MllibModel | None:
     """Train on bootstrap samples with all features eligible at each split; None without rows.
 
-    MLlib draws the samples per partition. The rows are therefore placed by their own values, so
-    that the same observations give the same forest however they were stored.
+    MLlib draws the samples per partition. The rows are therefore placed by their own values and
+    number, so that the same observations give the same forest on any cluster, however they were
+    stored. The trees learn deviations from the mean score, so one that draws no row predicts the mean.
     """
     if not row_count:
         return None
+    mean, lowest, highest = observations.agg(F.avg(TARGET), F.min(TARGET), F.max(TARGET)).first()
+    # Rounding hides the order in which tasks added up the mean.
+    centre = min(max(float(f"{mean:.6g}"), lowest), highest)
     forest = RandomForestRegressor(
-        labelCol=TARGET,
+        labelCol="deviation",
+        predictionCol="predicted_deviation",
         numTrees=TREES,
         seed=SEED,
         maxDepth=depth,
         featureSubsetStrategy="all",
-        # From a handful of rows, some trees would draw none and predict zero.
-        bootstrap=row_count >= 2 * _MIN_LEAF_ROWS,
         minInstancesPerNode=_MIN_LEAF_ROWS,
-        minWeightFractionPerNode=_MIN_LEAF_SHARE,
     )
-    tasks = tasks_for(observations.sparkSession, row_count, _MIN_ROWS_PER_TASK)
+    tasks = max(min(_TASKS_FOR_SMALL_DATA, row_count // _MIN_ROWS_PER_TASK), math.ceil(row_count / _MAX_ROWS_PER_TASK))
     placed = observations.repartition(tasks, *OBSERVATION).sortWithinPartitions(*OBSERVATION)
-    return MllibModel(PipelineModel([forest.fit(assemble_features(placed))]))
+    trees = forest.fit(assemble_features(placed).withColumn("deviation", F.col(TARGET) - centre))
+    score = f"predicted_deviation + {sql_double(centre)} AS {PREDICTION}"
+    add_centre = SQLTransformer(statement=f"SELECT * EXCEPT (predicted_deviation), {score} FROM __THIS__")
+    return MllibModel(PipelineModel([trees, add_centre]))

@@ -1,24 +1,35 @@
-"""Least squares from sums of products.
+"""Least squares by a tall-and-skinny QR decomposition.
 
-One Spark aggregation reduces any number of rows to an 8 x 8 matrix. Such matrices add up, so
-one pass serves all the years of a backtest and a stream can keep its fit current.
+Each task reduces its rows to the 8 x 8 triangular factor of their QR decomposition, which stands
+in for them in any least-squares problem. Factors merge by being reduced again, so one pass serves
+all the years of a backtest and a stream can keep its fit current. Nothing is ever squared, so a
+wild row neither overflows nor drowns the others.
 """
 
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderflow.functions.literals import sql_double
+from ladderflow.functions.literals import sql_double, sql_name
 from ladderflow.models.base import PREDICTION
 from ladderflow.schema import FEATURES, TARGET
+from ladderflow.tasks import Batches, map_batches
 
 TERMS = ("intercept", *FEATURES)
 
-# A direction with less relative variance than this is float noise, not information.
-_NEGLIGIBLE_VARIANCE = 1e-12
-_UPPER_TRIANGLE = np.triu_indices(len(TERMS) + 1)
+# The factor of no rows. Its columns are the terms and the target.
+NO_ROWS = np.zeros((len(TERMS) + 1, len(TERMS) + 1))
+
+# Factors are kept at this scale, so that the length of a column of the largest doubles is still finite.
+FACTOR_SCALE = 2.0**-32
+
+# A direction this much weaker than the strongest is rounding noise of the decomposition.
+_NOISE = 64 * np.finfo(float).eps
+_MERGING_TASKS = 64
+_COLUMNS = ("part", *TERMS, "target")
 
 
 @dataclass(frozen=True)
@@ -50,52 +61,58 @@ class LinearModel:
         return rows.withColumn(PREDICTION, F.expr(self.formula()))
 
 
-def product_sums(target: str, weight: str | None = None) -> Column:
-    """Aggregate: the sums of all pairwise products of 1, the features and the target.
+def factors_by(rows: DataFrame, target: str, part: str = "0", weight: str = "1D") -> dict[int, np.ndarray]:
+    """The factor of the rows for each of the few integer values of the SQL expression ``part``.
 
-    ``weight`` names a column that scales each row's contribution.
+    ``weight`` scales each row's squared error. However many tasks read the rows, at most
+    ``_MERGING_TASKS`` factors per part are collected.
     """
-    factors = ["1D", *(f"double(`{name}`)" for name in (*FEATURES, target))]
-    scale = f"`{weight}` * " if weight else ""
-    sums = (f"sum({scale}{factors[i]} * {factors[j]})" for i, j in zip(*_UPPER_TRIANGLE))
-    return F.expr(f"array({', '.join(sums)})").alias("product_sums")
+    scale = f"{sql_double(FACTOR_SCALE)} * sqrt({weight})"
+    values = (f"{scale} * double({value})" for value in ("1", *map(sql_name, (*FEATURES, target))))
+    columns = ", ".join(f"{name} double" for name in _COLUMNS)
+    factors = map_batches(rows.selectExpr(f"double({part})", *values).toDF(*_COLUMNS).dropna(), _reduce, columns)
+    merged = map_batches(factors.repartition(F.pmod(F.xxhash64(*_COLUMNS), _MERGING_TASKS)), _reduce, columns)
+    return _merge_by_part({}, np.array(merged.collect()).reshape(-1, len(_COLUMNS)))
+
+
+def merge_factors(*rows_or_factors: np.ndarray) -> np.ndarray:
+    """The factor of all the rows that the arguments are or stand for."""
+    return np.linalg.qr(np.vstack([NO_ROWS, *rows_or_factors]), mode="r")
 
 
-def product_matrix(sums: list[float | None]) -> np.ndarray:
-    """A collected :func:`product_sums` value as a symmetric matrix. Cell (0, 0) counts the rows."""
-    upper = np.zeros((len(TERMS) + 1, len(TERMS) + 1))
-    upper[_UPPER_TRIANGLE] = [value or 0.0 for value in sums]
-    return upper + np.triu(upper, 1).T
+def rows_behind(factor: np.ndarray) -> int:
+    """How many unweighted rows a factor stands for: the squared length of its column of ones."""
+    return round((factor[0, 0] / FACTOR_SCALE) ** 2)
 
 
-def solve_normal_equations(gram: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Weights with ``gram @ weights == right``, where the first term is the intercept.
+def solve(terms: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """The weights that bring ``terms @ weights`` closest to the target.
 
-    Features are centred and scaled first. Where they are constant or collinear, this gives the
-    solution with the smallest scaled coefficients rather than failing.
+    Where terms are constant or collinear, this gives the smallest scaled solution rather than failing.
     """
-    if not (np.isfinite(gram).all() and np.isfinite(right).all()):
-        raise OverflowError("the training values are too large to square")
-    count = gram[0, 0]
-    means = gram[0, 1:] / count
-    sizes = np.sqrt(np.diag(gram)[1:] / count)
+    sizes = np.abs(terms).max(axis=0)
     sizes[sizes == 0] = 1
-    covariance = (gram[1:, 1:] / count - np.outer(means, means)) / np.outer(sizes, sizes)
-    variances, directions = np.linalg.eigh(covariance)
-    informative = variances > _NEGLIGIBLE_VARIANCE
-    variances, directions = variances[informative], directions[:, informative]
-    centred = (right[1:] - means * right[0]) / count / sizes
-    coefficients = directions @ (directions.T @ centred / variances) / sizes
-    return np.array([right[0] / count - means @ coefficients, *coefficients])
+    return np.linalg.lstsq(terms / sizes, target, rcond=_NOISE)[0] / sizes
 
 
-def least_squares(products: np.ndarray) -> LinearModel | None:
-    """The best fit to the rows behind a product matrix; None if there were no rows."""
-    if products[0, 0] == 0:
-        return None
-    return LinearModel.from_weights(solve_normal_equations(products[:-1, :-1], products[:-1, -1]))
+def least_squares(factor: np.ndarray) -> LinearModel | None:
+    """The best fit to the rows behind a factor; None if there were no rows."""
+    return LinearModel.from_weights(solve(factor[:, :-1], factor[:, -1])) if factor[0, 0] else None
 
 
 def fit_linear(rows: DataFrame, target: str = TARGET) -> LinearModel | None:
     """Fit ``target`` on the features, with an intercept and no penalty; None without rows."""
-    return least_squares(product_matrix(rows.agg(product_sums(target)).first()[0]))
+    return least_squares(merge_factors(*factors_by(rows, target).values()))
+
+
+def _reduce(batches: Batches) -> Batches:
+    factors = {}
+    for batch in batches:
+        factors = _merge_by_part(factors, np.column_stack(batch.columns))
+    for part, factor in factors.items():
+        yield pa.record_batch([np.full(len(factor), float(part)), *factor.T], _COLUMNS)
+
+
+def _merge_by_part(factors: dict[int, np.ndarray], rows: np.ndarray) -> dict[int, np.ndarray]:
+    parts = map(int, np.unique(rows[:, 0]))
+    return factors | {part: merge_factors(factors.get(part, NO_ROWS), rows[rows[:, 0] == part, 1:]) for part in parts}

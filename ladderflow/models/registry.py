@@ -1,6 +1,7 @@
 """Saving models as numbered versions, and loading them for scoring."""
 
 from collections.abc import Iterator
+from typing import Any
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -20,8 +21,8 @@ class NoModelError(LookupError):
 class ModelRegistry(TableStore):
     """Model versions at one location. A version becomes current only once it is saved whole."""
 
-    def save(self, model: LinearModel | MllibModel, train_rows: int) -> int:
-        """Make the model the current one and return its version."""
+    def save(self, model: LinearModel | MllibModel, train_rows: int, **notes: Any) -> int:
+        """Make the model the current one and return its version. ``notes`` are committed with it as state."""
         base = self.snapshot()
         if isinstance(model, LinearModel):
             weights, folders = {"intercept": model.intercept, "coefficients": model.coefficients}, {}
@@ -29,7 +30,7 @@ class ModelRegistry(TableStore):
             path = self.new_folder("pipeline")
             model.pipeline.save(path)
             weights, folders = None, {path: 1}
-        state = {"linear": weights, "train_rows": train_rows}
+        state = {"linear": weights, "train_rows": train_rows, **notes}
         return self.commit(base, replace={"pipeline": folders}, state=state).version
 
     def load(self, version: int | None = None) -> LinearModel | MllibModel:

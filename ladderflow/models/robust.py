@@ -4,6 +4,7 @@ MLlib's Huber loss estimates a scale along with the weights, which moves the thr
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 
 from ladderflow.functions.literals import sql_double
 from ladderflow.functions.measures import MEDIUM_LIMIT
-from ladderflow.models.linear import LinearModel, fit_linear, product_matrix, product_sums, solve_normal_equations
+from ladderflow.models.linear import FACTOR_SCALE, NO_ROWS, LinearModel, factors_by, fit_linear, solve
 from ladderflow.operators.frames import derive
 from ladderflow.schema import FEATURES
+from ladderflow.session import run_together
 
 
 @dataclass(frozen=True)
@@ -28,7 +30,7 @@ class RobustFit:
 
 @dataclass(frozen=True)
 class _Pass:
-    """What one pass over the rows tells about some weights."""
+    """What one pass tells about some weights: their loss, and the factors of the reweighted rows."""
 
     weights: np.ndarray
     row_count: int
@@ -39,12 +41,16 @@ class _Pass:
     @property
     def descent(self) -> np.ndarray:
         """The negative gradient of the loss."""
-        products = self.inliers + self.outliers
-        return products[:-1, -1] - products[:-1, :-1] @ self.weights
+        both = np.vstack([self.inliers, self.outliers]) / FACTOR_SCALE
+        return both[:, :-1].T @ self._misses(both)
 
     def step(self, damping: float) -> np.ndarray:
-        """Newton's step for no damping; for 1, that of reweighted least squares, which always descends."""
-        return solve_normal_equations((self.inliers + damping * self.outliers)[:-1, :-1], self.descent)
+        """Newton's step for little damping; for 1, that of reweighted least squares, which always descends."""
+        terms = np.vstack([self.inliers, self.outliers * damping**0.5])[:, :-1]
+        return solve(terms, self._misses(np.vstack([self.inliers, self.outliers / damping**0.5])))
+
+    def _misses(self, factor: np.ndarray) -> np.ndarray:
+        return factor[:, -1] - factor[:, :-1] @ self.weights
 
 
 def fit_huber(
@@ -56,7 +62,7 @@ def fit_huber(
 ) -> RobustFit | None:
     """Minimize a loss that is quadratic up to ``threshold`` and linear beyond; None without rows.
 
-    Starting from least squares, each pass is one aggregation that yields a damped Newton step. The
+    Starting from least squares, each pass over the rows yields a damped Newton step. The
     fit ends once the next step promises to lower the mean loss by less than ``tolerance``.
     """
     values = rows.selectExpr(*(f"double({name}) AS {name}" for name in (*FEATURES, target)))
@@ -88,16 +94,9 @@ def _measure(values: DataFrame, target: str, weights: np.ndarray, threshold: flo
             "loss": f"if(miss > {limit}, {limit} * (miss - {limit} / 2), miss * miss / 2)",
         },
     )
-    groups = weighted.groupBy("is_outlier").agg(
-        F.count("*").alias("row_count"), F.sum("loss").alias("loss"), product_sums(target, "weight")
-    )
-    found = groups.collect()
-    products = {group.is_outlier: product_matrix(group.product_sums) for group in found}
-    nothing = np.zeros((len(weights) + 1, len(weights) + 1))
-    return _Pass(
-        weights,
-        row_count=sum(group.row_count for group in found),
-        loss=sum(group.loss for group in found),
-        inliers=products.get(False, nothing),
-        outliers=products.get(True, nothing),
+    (row_count, loss), factors = run_together(
+        values.sparkSession,
+        weighted.agg(F.count("*"), F.sum("loss")).first,
+        partial(factors_by, weighted, target, "int(is_outlier)", "weight"),
     )
+    return _Pass(weights, row_count, loss, inliers=factors.get(0, NO_ROWS), outliers=factors.get(1, NO_ROWS))

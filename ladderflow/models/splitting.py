@@ -9,6 +9,7 @@ from ladderflow.operators.cleaning import first_occurrences
 from ladderflow.operators.harmonize import HEADER_MAP, HeaderMap, harmonize
 from ladderflow.operators.numbering import number_rows
 from ladderflow.schema import OBSERVATION
+from ladderflow.session import caching, materialize_counted
 
 TRAIN_FRACTION = 0.7
 
@@ -50,8 +51,14 @@ def split_in_source_order(
     lines: DataFrame, fraction: float = TRAIN_FRACTION, header_map: HeaderMap = HEADER_MAP
 ) -> OrderedSplit:
     """Clean the yearly files and order the observations by year, file and line."""
+    return split_harmonized(harmonize(lines, header_map), fraction)
+
+
+def split_harmonized(harmonized: DataFrame, fraction: float = TRAIN_FRACTION) -> OrderedSplit:
+    """The same for lines that are already in canonical columns."""
     if not 0 <= fraction <= 1:
         raise ValueError(f"the training fraction must be between 0 and 1, not {fraction}")
-    observations = first_occurrences(harmonize(lines, header_map))
-    numbered = number_rows(observations, ["year", "file_path", "line_no"], "ordinal")
-    return OrderedSplit(numbered, numbered.count(), fraction)
+    with caching() as cache:
+        observations = cache(first_occurrences(harmonized))
+        numbered = number_rows(observations, ["year", "file_path", "line_no"], "ordinal")
+        return OrderedSplit(*materialize_counted(numbered), fraction)

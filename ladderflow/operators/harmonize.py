@@ -46,22 +46,21 @@ REQUIRED_COLUMNS = ("country", *NUMBERS)
 
 HeaderMap = Mapping[str, str]
 
-_LOGGED_REFUSALS = 100
-
 
 class CsvFiles:
     """The lines of many CSV files together with one row per file that describes its header.
 
     ``headers`` has ``file_path``, ``year``, ``header_line``, the unquoted ``header`` cells and
-    ``names``, which are those cells after renaming by the header map. Finding the headers takes one
-    pass over the lines, which runs when the object is created.
+    ``names``, which are those cells after renaming by the header map. The headers are found when the
+    object is created: the line numbers tell where they are, so hardly any other text is looked at.
     """
 
     def __init__(self, lines: DataFrame, header_map: HeaderMap = HEADER_MAP):
         self.lines = lines
-        first_lines = lines.groupBy("file_path").agg(
-            *named({"header_line": "min(line_no)", "text": "min_by(line_text, line_no)"})
-        )
+        starts = lines.groupBy("file_path").agg(*named({"header_line": "min(line_no)"}))
+        (latest_start,) = starts.selectExpr("coalesce(max(header_line), 0)").first()
+        early_lines = lines.where(f"line_no <= {latest_start}").groupBy("file_path")
+        first_lines = early_lines.agg(*named({"header_line": "min(line_no)", "text": "min_by(line_text, line_no)"}))
         renames = constant(dict(header_map), "map<string, string>")
         headers = derive(
             first_lines,
@@ -130,6 +129,11 @@ class CsvFiles:
         """The files that lack required columns, naming all that each one lacks."""
         return self.missing_columns().where("missing_columns IS NOT NULL")
 
+    def log_refused(self) -> None:
+        """Name every refused file in the log."""
+        for path, missing in self.refused().toLocalIterator():
+            log.warning("refused %s, which lacks the required columns %s", path, missing)
+
     def harmonized(self) -> DataFrame:
         """The required cells of every file that has all required columns.
 
@@ -144,12 +148,8 @@ class CsvFiles:
 def harmonize(lines: DataFrame, header_map: HeaderMap = HEADER_MAP, years: Sequence[int] | None = None) -> DataFrame:
     """The data lines of the yearly files in canonical columns, as uncleaned text.
 
-    A file that lacks required columns gives no rows and is reported in the log.
+    Every file that lacks required columns gives no rows and is named in the log.
     """
     files = CsvFiles.yearly(lines, header_map, years)
-    refused = files.refused().take(_LOGGED_REFUSALS + 1)
-    for path, missing in refused[:_LOGGED_REFUSALS]:
-        log.warning("refused %s, which lacks the required columns %s", path, missing)
-    if len(refused) > _LOGGED_REFUSALS:
-        log.warning("refused more files than are logged here; the cleaning report lists them all")
+    files.log_refused()
     return files.harmonized()

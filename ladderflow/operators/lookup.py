@@ -13,6 +13,9 @@ SALTED_KEYS = 10_000
 # Room for a file path or a country name and a few numbers.
 NARROW_ROW_BYTES = 400
 
+# How many bytes of memory to allow for one byte of a Parquet file.
+_UNPACKING = 16
+
 
 def fits_broadcast(row_count: int, row_bytes: int = NARROW_ROW_BYTES) -> bool:
     """Whether a table with so many rows is small enough to send to every executor."""
@@ -38,6 +41,14 @@ def join_lookup(
     return join_salted(rows, lookup, keys, spread_by=spread_by, how=how)
 
 
+def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a dimension to facts like :func:`join_lookup`, judging its size by its files instead of a count."""
+    stored_bytes = int(str(dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return join_lookup(
+        facts, dimension, [key], lookup_rows=stored_bytes, row_bytes=_UNPACKING, spread_by="prediction_id", how=how
+    )
+
+
 def join_salted(
     rows: DataFrame,
     lookup: DataFrame,

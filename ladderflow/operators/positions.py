@@ -1,16 +1,25 @@
 """Taking each topic position once, across batches and restarts, without unbounded stream state."""
 
-from collections.abc import Callable, Iterable
+import math
+from collections.abc import Callable, Iterable, Sequence
+from itertools import batched
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from ladderflow.operators.frames import named
+from ladderflow.operators.frames import named, stack
+from ladderflow.operators.numbering import number_arranged
+from ladderflow.operators.ranges import RANGE, cut_ranges
 from ladderflow.schema import POSITION
+from ladderflow.session import MIN_ROWS_PER_TASK, caching, small_table, tasks_for
 
 # The highest offset taken so far from each partition, under the key "topic/partition".
 Marks = dict[str, int]
 
+_MAX_FILTER_TERMS = 32
+_SPAN_LAYOUT = {"topic": "string", "partition_no": "int", "first_offset": "bigint", "last_offset": "bigint"}
+
 
 class OffsetRange(NamedTuple):
     """The offsets that some rows span in one partition."""
@@ -28,7 +37,7 @@ class OffsetRange(NamedTuple):
 
 
 def offset_ranges(rows: DataFrame) -> list[OffsetRange]:
-    """One range per topic partition. Their number is a broker setting and doesn't grow with rows."""
+    """One range per topic partition. Their number is a setting of the topic and doesn't grow with rows."""
     spans = named({"first": "min(kafka_offset)", "last": "max(kafka_offset)", "rows": "count(*)"})
     found = rows.dropna(subset=POSITION).groupBy("kafka_topic", "kafka_partition").agg(*spans)
     return [OffsetRange(*row) for row in found.collect()]
@@ -40,20 +49,55 @@ def high_water_marks(marks: Marks, ranges: Iterable[OffsetRange]) -> Marks:
 
 
 def unseen_messages(
-    messages: DataFrame, ranges: Iterable[OffsetRange], marks: Marks, stored: Callable[[], DataFrame]
+    messages: DataFrame, ranges: Sequence[OffsetRange], marks: Marks, stored: Callable[[], DataFrame]
 ) -> DataFrame:
-    """One copy of each message whose position isn't among the ``stored`` rows.
+    """One copy of each message whose position isn't among the ``stored`` rows, with its ``arrival_no`` from 1.
+
+    The positions alone decide sorted ranges of equally many new messages. Payloads are then
+    shuffled once, into those ranges, where repeats lie side by side and are dropped before numbering.
+    """
+    taken = _stored_positions(ranges, marks, stored)
+
+    def with_taken(arrived: DataFrame) -> DataFrame:
+        arrived = arrived.withColumn("is_taken", F.lit(False))
+        return arrived if taken is None else stack([arrived, taken.withColumn("is_taken", F.lit(True))])
+
+    delivered = sum(span.rows for span in ranges)
+    with caching() as cache:
+        positions = with_taken(messages).groupBy(*POSITION).agg(*named({"copies": "count(*)", "old": "any(is_taken)"}))
+        tasks = tasks_for(messages.sparkSession, delivered)
+        if tasks > 1 and cache(positions).agg(F.max("copies")).first()[0] > MIN_ROWS_PER_TASK:
+            # So many copies of one position would swamp its range, so each task first drops its own.
+            messages = messages.dropDuplicates(list(POSITION))
+        cut = cut_ranges(positions.where("NOT old"), POSITION, tasks, total=delivered)
+
+    copies = Window.partitionBy(RANGE, *POSITION).orderBy(F.desc("is_taken"))
+    arranged = cut.arrange(with_taken(messages), F.desc("is_taken")).withColumn("copy_no", F.row_number().over(copies))
+    unseen = arranged.where("copy_no + int(is_taken) = 1").drop("copy_no", "is_taken")
+    return number_arranged(unseen, cut, "arrival_no", first=1)
+
+
+def _stored_positions(ranges: Sequence[OffsetRange], marks: Marks, stored: Callable[[], DataFrame]) -> DataFrame | None:
+    """The stored positions within the ranges.
 
     A batch that lies beyond the marks, as it does unless something is redelivered, never opens the
-    stored rows. Otherwise only the overlapping offsets are read, which Parquet statistics find.
+    stored rows. Otherwise a filter of bounded size lets Parquet statistics find the overlap.
     """
-    distinct = messages.dropDuplicates(list(POSITION))
-    overlaps = [
-        f"kafka_partition = {span.partition}"
-        f" AND kafka_offset >= {span.first} AND kafka_offset <= {min(span.last, marks[span.key])}"
+    overlaps = sorted(
+        (span.partition, span.topic, span.first, min(span.last, marks[span.key]))
         for span in ranges
         if span.key in marks and span.first <= marks[span.key]
-    ]
+    )
     if not overlaps:
-        return distinct
-    return distinct.join(stored().where(" OR ".join(overlaps)).select(*POSITION), list(POSITION), "left_anti")
+        return None
+    terms = []
+    for neighbours in batched(overlaps, math.ceil(len(overlaps) / _MAX_FILTER_TERMS)):
+        partitions, _, firsts, lasts = zip(*neighbours)
+        terms.append(
+            f"kafka_partition >= {partitions[0]} AND kafka_partition <= {partitions[-1]}"
+            f" AND kafka_offset >= {min(firsts)} AND kafka_offset <= {max(lasts)}"
+        )
+    nearby = stored().where(" OR ".join(terms)).select(*POSITION)
+    spans = small_table(nearby.sparkSession, [(topic, number, *ends) for number, topic, *ends in overlaps], _SPAN_LAYOUT)
+    within = "kafka_topic = topic AND kafka_partition = partition_no AND kafka_offset BETWEEN first_offset AND last_offset"
+    return nearby.join(F.broadcast(spans), F.expr(within), "left_semi")

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderflow.functions.literals import constant, sql_double, sql_name
@@ -31,10 +31,10 @@ class Ranges:
     number: str
     sizes: list[int]
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
+    def arrange(self, rows: DataFrame, *tie_breakers: Column) -> DataFrame:
         """The rows with one sorted partition per range, and their range's number in ``RANGE``."""
-        placed = rows.withColumn(RANGE, F.expr(self.number))
-        return placed.repartitionById(len(self.sizes), RANGE).sortWithinPartitions(RANGE, *self.order)
+        placed = rows.withColumn(RANGE, F.expr(self.number)).repartitionById(len(self.sizes), RANGE)
+        return placed.sortWithinPartitions(RANGE, *self.order, *tie_breakers)
 
     def start(self, sizes: Sequence[int] | None = None) -> str:
         """SQL for the total of the sizes of all ranges before that of an arranged row."""

@@ -5,35 +5,25 @@ from functools import partial
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from ladderflow.functions.measures import AVERAGE_ERROR, VOLUME, count_status, has_status
+from ladderflow.functions.measures import has_status
 from ladderflow.functions.numbers import score_sum
 from ladderflow.functions.times import message_clock
 from ladderflow.jobs.train import train_forest
 from ladderflow.models.registry import LatestModel, ModelRegistry
-from ladderflow.operators.frames import named, side_by_side, stack
+from ladderflow.operators.frames import named, stack
 from ladderflow.operators.validation import error_code_of
 from ladderflow.plans.inputs import current_model, empty_warehouse, ordered_split, warehouse_copy
 from ladderflow.reports.monitoring import served_by_model
-from ladderflow.reports.views import event_outcomes, predictions_detail
-from ladderflow.schema import (
-    FACTS,
-    LINES,
-    MESSAGES,
-    POSITION,
-    PREDICTION_ERROR,
-    RAW,
-    RECEIVED,
-    SCORES,
-    TABLE_IDS,
-    VALID,
-)
-from ladderflow.session import materialize, scratch_folder
+from ladderflow.reports.views import event_outcomes
+from ladderflow.schema import FACTS, LINES, MESSAGES, POSITION, PREDICTION_ERROR, RAW, SCORES, TABLE_IDS, VALID
+from ladderflow.session import scratch_folder
 from ladderflow.sources.store import Snapshot
 from ladderflow.sources.tables import cut_into_batches, deliver, in_two_deliveries, read_table, table_path
 from ladderflow.sources.topics import FolderTopic
-from ladderflow.sources.warehouse import LANDED, Warehouse
+from ladderflow.sources.warehouse import Warehouse
 from ladderflow.streaming.consumer import consume_topic, follow_commits
-from ladderflow.streaming.queries import run_to_end, running
+from ladderflow.streaming.live_cards import cards_at_each_commit
+from ladderflow.streaming.queries import catch_up, run_to_end, running
 from ladderflow.streaming.yearly_files import GrowingDataset, retrain_on_new_files
 
 # Plans consume from the beginning with each message's own time as the clock, so that runs agree.
@@ -122,17 +112,16 @@ def live_dashboard_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     events that are unfinished or VALID without a complete prediction, and must always be 0.
     """
     warehouse, topic = warehouse_copy(spark, data_dir), _backlog_in_two_batches(spark, data_dir)
-    first_version, is_new = warehouse.latest_version(), warehouse.added_from_now_on(RAW)
+    first_version = warehouse.latest_version()
     with running(_consume(topic, current_model(spark, data_dir), warehouse)) as consumer:
-        states = follow_commits(warehouse, consumer, first_version)
-        return stack([materialize(_dashboard_cards(warehouse, snapshot, is_new)) for snapshot in states])
+        return cards_at_each_commit(warehouse, follow_commits(warehouse, consumer, first_version))
 
 
 def retrain_and_swap_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each forest version served, as files and messages arrive in two deliveries.
 
-    The consumer loads the early messages while the second forest is being trained, and moves to
-    that forest at the first batch after it is saved.
+    The first forest serves the early messages. The consumer stays up while the second is trained,
+    and moves to it at the first batch after it is saved.
     """
     folder = scratch_folder(spark, "rollout")
     inbox, topic = table_path(folder, LINES), FolderTopic(f"{folder}/topic")
@@ -143,16 +132,17 @@ def retrain_and_swap_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def retrain_on_next_delivery() -> None:
         deliver(file_deliveries.pop(0), inbox)
-        run_to_end(retrain_on_new_files(inbox, dataset, registry))
+        retrain_on_new_files(inbox, dataset, registry)
 
     while file_deliveries and not registry.latest_version():
         retrain_on_next_delivery()
     with running(_consume(topic, LatestModel(registry), warehouse, every="200 milliseconds")) as consumer:
         deliver(early_messages, topic.path)
+        catch_up(consumer)
         if file_deliveries:
             retrain_on_next_delivery()
         deliver(late_messages, topic.path)
-        consumer.processAllAvailable()
+        catch_up(consumer)
     return served_by_model(warehouse)
 
 
@@ -163,20 +153,3 @@ def _backlog(data_dir: str) -> FolderTopic:
 def _backlog_in_two_batches(spark: SparkSession, data_dir: str) -> FolderTopic:
     path, files_per_batch = cut_into_batches(spark, data_dir, MESSAGES, 2)
     return FolderTopic(path, files_per_batch=files_per_batch)
-
-
-def _dashboard_cards(warehouse: Warehouse, snapshot: Snapshot, is_new: str) -> DataFrame:
-    tables = warehouse.tables(snapshot)
-    events = {
-        "total_events": "count(*)",
-        "valid_events": count_status(VALID),
-        "due": f"count_if({is_new} AND processing_status IN ('{VALID}', '{RECEIVED}'))",
-    }
-    predictions = VOLUME | AVERAGE_ERROR | {"served": f"count_if({is_new} AND {has_status(VALID)})"}
-    both = side_by_side(tables[RAW].agg(*named(events)), predictions_detail(tables).agg(*named(predictions)))
-    return both.selectExpr(
-        f"{snapshot.version} AS commit_no",
-        f"{snapshot.row_count(LANDED)}L AS events_in_flight",
-        "* EXCEPT (due, served)",
-        "due - served AS half_loaded_events",
-    )

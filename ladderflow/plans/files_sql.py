@@ -73,7 +73,9 @@ SELECT year::VARCHAR AS year, column_name, total_rows, coalesce(filled_cells, 0)
 FROM grid LEFT JOIN filled USING (year, column_name)"""
 
 EXTRACT_CORE_COLUMNS = f"""WITH {CSV_LINES}
-SELECT file_path, line_no, cells[list_position(names, 'actual_happiness_score')] AS happiness_score,
+SELECT file_path, line_no,
+    cells[least(list_position(names, 'actual_happiness_score'), list_position(headers, 'happiness_score'))]
+        AS happiness_score,
     {for_each("gdp, family, freedom", "cells[list_position(names, '@')] AS @")}, year::VARCHAR AS year
 FROM data_lines WHERE year IS NOT NULL"""
 

@@ -50,8 +50,8 @@ def stream_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-country summary, maintained as facts are appended."""
     output, facts = scratch_folder(spark, "countries"), tables.replay_table(spark, data_dir, FACTS)
-    run_to_end(aggregates.track_country_summary(facts, lambda: tables.read_table(spark, data_dir, COUNTRIES), output))
-    return aggregates.read_country_summary(spark, output)
+    run_to_end(aggregates.track_country_summary(facts, output))
+    return aggregates.read_country_summary(tables.read_table(spark, data_dir, COUNTRIES), output)
 
 
 def stream_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ladderflow.functions.times import message_clock
 from ladderflow.jobs import end_to_end, load, maintain, serve
+from ladderflow.jobs.dashboard import write_dashboard_report
+from ladderflow.jobs.provision import provision_mirror
 from ladderflow.jobs.train import TrainingOutputs
 from ladderflow.operators.dimensions import COUNTRY_DIMENSION, DATE_DIMENSION, Dimension
 from ladderflow.operators.frames import stack
 from ladderflow.plans.inputs import current_model, empty_warehouse, stored_tables, warehouse_copy
 from ladderflow.reports.views import joined_predictions
 from ladderflow.schema import CURATED, FACTS, LINES, MESSAGES, POSITION, RAW, TABLE_IDS
-from ladderflow.session import scratch_folder
+from ladderflow.session import scratch_folder, separate_session
+from ladderflow.sources.database import FolderDatabase
 from ladderflow.sources.tables import read_for_parsing, read_table, table_path
+from ladderflow.sources.warehouse import Warehouse
 
 
 def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +79,11 @@ def rescore_fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintain.rescore_history(warehouse_copy(spark, data_dir, [FACTS]), current_model(spark, data_dir))
 
 
+def restore_facts_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts whose lost references and edited values are restored from their original messages."""
+    return maintain.restore_facts(warehouse_copy(spark, data_dir))
+
+
 def mirror_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse compared with its mirror, after filling the mirror and refreshing it once more."""
     warehouse, mirror = warehouse_copy(spark, data_dir), empty_warehouse(spark)
@@ -82,6 +91,22 @@ def mirror_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return serve.refresh_mirror(warehouse, mirror)
 
 
+def provision_constrained_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a SQL client's tables and views hold, and what its keys refuse, after setting it up twice."""
+    warehouse, folder = warehouse_copy(spark, data_dir), scratch_folder(spark, "client")
+    mirror, refusals = FolderDatabase(spark, f"{folder}/mirror"), f"{folder}/refused"
+    provision_mirror(warehouse, mirror, refusals)
+    return provision_mirror(warehouse, mirror, refusals)
+
+
+def dashboard_client_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data behind every visual, as a client reads it from views that a separate writer has filled."""
+    warehouse = empty_warehouse(separate_session(spark))
+    serve.apply_schema(warehouse)
+    Warehouse(spark, warehouse.location).replace_tables(stored_tables(spark, data_dir))
+    return write_dashboard_report(spark, warehouse.location, scratch_folder(spark, "report"))
+
+
 def dashboard_extract_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and coverage of the six extracts written for the dashboard."""
     return serve.refresh_extracts(warehouse_copy(spark, data_dir), scratch_folder(spark, "extracts"))

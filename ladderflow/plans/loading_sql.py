@@ -145,3 +145,77 @@ kpis AS (
 SELECT published AS published_events, published AS raw_events, published - total_predictions AS rejected_events,
     * EXCLUDE (published), total_predictions = published AS is_complete, total_predictions AS mirrored_predictions
 FROM (SELECT *, (SELECT count(*) FROM scored) AS published FROM kpis)"""
+
+# A model that predicts 0 stands in for the saved ones, so that only a message's own values can misfit.
+RESTORE_FACTS_FROM_RAW = f"""
+WITH topic_messages AS ({STORED_AS_MESSAGES}),
+linear_models AS (SELECT 1 AS model_id, 0 AS intercept, {for_each(FEATURES, "0 AS coef_@")}),
+{SCORED}
+SELECT prediction_id, raw_event_id,
+    concat_ws(',', if(c.country_name IS DISTINCT FROM s.country, 'country_id', NULL),
+        if(d.full_date IS DISTINCT FROM make_date(s.source_year, 1, 1), 'date_id', NULL),
+        {for_each(f"source_year, {FEATURES}, actual_score", "if(f.@ <> s.@, '@', NULL)")}) AS wrong_columns,
+    s.country AS country_name, make_date(s.source_year, 1, 1) AS full_date,
+    {for_each(f"source_year, {FEATURES}, actual_score", "s.@")}, f.predicted_score,
+    if(f.actual_score = s.actual_score, f.prediction_error, abs(s.actual_score - f.predicted_score))::DECIMAL(6, 3)
+        AS prediction_error
+FROM fact_predictions f
+JOIN scored s ON kafka_offset = raw_event_id
+LEFT JOIN dim_country c USING (country_id)
+LEFT JOIN dim_date d USING (date_id)
+WHERE processing_status = 'VALID' AND f.predicted_score BETWEEN 0 AND 10 AND wrong_columns <> ''"""
+
+_DESCRIBED = """SELECT '@' AS object_name,
+    (SELECT string_agg(column_name, ',' ORDER BY column_name) FROM (DESCRIBE FROM mirror_@)) AS column_names,
+    (SELECT count(*) FROM mirror_@) AS row_count"""
+_MIRROR_TABLES = "raw_happiness_events, dim_country, dim_date, fact_predictions"
+_MIRROR_VIEWS = {
+    "dim_raw_event": kpis_sql.RAW_EVENT_VIEW,
+    "vw_prediction_details": kpis_sql.PREDICTION_STAR_JOIN,
+    "pbi_predictions_detail": kpis_sql.PREDICTIONS_DETAIL,
+    "pbi_year_summary": kpis_sql.YEAR_SUMMARY,
+    "pbi_kpi_summary": kpis_sql.KPI_SUMMARY,
+    "pbi_country_summary": f"SELECT * EXCLUDE (min_prediction_error, max_prediction_error) FROM ({kpis_sql.COUNTRY_SUMMARY})",
+}
+_OVER_MIRRORED_FACTS = "mirror_{} AS (WITH fact_predictions AS (FROM mirror_fact_predictions) FROM ({}))"
+
+PROVISION_CONSTRAINED_MIRROR = f"""
+WITH mirror_raw_happiness_events AS (FROM raw_happiness_events),
+mirror_dim_country AS (FROM dim_country),
+mirror_dim_date AS (
+    SELECT DISTINCT ON (full_date) * RENAME ({for_each("year, month, day, quarter", '@_no AS "@"')})
+    FROM dim_date ORDER BY date_id
+),
+mirror_fact_predictions AS (
+    SELECT DISTINCT ON (raw_event_id) * FROM fact_predictions
+    SEMI JOIN raw_happiness_events USING (raw_event_id)
+    SEMI JOIN dim_country USING (country_id)
+    SEMI JOIN mirror_dim_date USING (date_id)
+    ORDER BY prediction_id
+),
+{", ".join(_OVER_MIRRORED_FACTS.format(*view) for view in _MIRROR_VIEWS.items())}
+SELECT object_name, if(source_rows IS NULL, 'view', 'table') AS object_kind, column_names, row_count,
+    source_rows - row_count AS refused_rows
+FROM (
+    {for_each(_MIRROR_TABLES, f"{_DESCRIBED}, (SELECT count(*) FROM @) AS source_rows", " UNION ALL ")}
+    UNION ALL {for_each(", ".join(_MIRROR_VIEWS), f"{_DESCRIBED}, NULL", " UNION ALL ")}
+)"""
+
+_WORST_PREDICTIONS = f"FROM ({kpis_sql.PREDICTIONS_DETAIL}) ORDER BY prediction_error DESC, prediction_id LIMIT 12"
+_VISUALS = [
+    *(("cards", f"'{card}'", card, kpis_sql.KPI_SUMMARY) for card in ["total_predictions", *for_each(SCORES, "avg_@").split(", ")]),
+    ("error_trend", "strftime(prediction_minute, '%Y-%m-%d %H:%M')", "avg_prediction_error", kpis_sql.KPI_PREDICTION_TREND),
+    ("event_quality", "processing_status", "total_events", kpis_sql.KPI_PROCESSING_STATUS),
+    ("top_countries", "country_name", "total_predictions", kpis_sql.TOP_COUNTRIES_BY_VOLUME),
+    ("error_by_year", "source_year", "avg_prediction_error", kpis_sql.YEAR_SUMMARY),
+    ("error_bands", "error_band", "total_predictions", kpis_sql.ERROR_BAND_DISTRIBUTION),
+    ("top_errors", "prediction_id", "prediction_error", _WORST_PREDICTIONS),
+    ("latest", "prediction_id", "prediction_error", kpis_sql.LATEST_PREDICTIONS),
+    ("scatter_actual", "prediction_id", "actual_score", kpis_sql.PREDICTIONS_DETAIL),
+    ("scatter_predicted", "prediction_id", "predicted_score", kpis_sql.PREDICTIONS_DETAIL),
+]
+
+DASHBOARD_CLIENT_REPORT = "\nUNION ALL ".join(
+    f"SELECT '{visual}' AS visual, {label}::VARCHAR AS label, {value}::DECIMAL(23, 4) AS value FROM ({rows})"
+    for visual, label, value, rows in _VISUALS
+)

@@ -8,7 +8,7 @@ from ladderflow.models.registry import ModelRegistry
 from ladderflow.operators.cleaning import clean_curated, distinct_observations
 from ladderflow.plans.inputs import facts, harmonized_lines, ordered_split
 from ladderflow.reports import monitoring
-from ladderflow.schema import CURATED, LINEAR_MODELS, LINES
+from ladderflow.schema import CURATED, LINEAR_MODELS, LINES, MODEL_VERSIONS
 from ladderflow.session import scratch_folder
 from ladderflow.sources.tables import read_table, table_path
 
@@ -78,6 +78,11 @@ def served_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.served_metrics(facts(spark, data_dir))
 
 
+def served_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume and error of the stored facts per model version, to judge a model swap."""
+    return monitoring.compare_model_versions(facts(spark, data_dir), read_table(spark, data_dir, MODEL_VERSIONS))
+
+
 def feature_drift_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each hour's scored features lie from those that the model is trained on."""
     return monitoring.feature_drift(facts(spark, data_dir), ordered_split(spark, data_dir).train)

@@ -1,6 +1,6 @@
 """The results of :mod:`ladderflow.plans.modeling` that need no fitting, stated in DuckDB SQL."""
 
-from ladderflow.plans.inputs_sql import FEATURES, OBSERVATION, OBSERVATIONS, for_each
+from ladderflow.plans.inputs_sql import AVERAGES, FEATURES, OBSERVATION, OBSERVATIONS, for_each
 from ladderflow.plans.messages_sql import PUBLISHED_CURATED_VALUES
 
 _METRICS = """avg(abs(error)) AS mae, sqrt(avg(error * error)) AS rmse,
@@ -39,3 +39,12 @@ served AS (
 )
 SELECT served.*, train_mean, train_stddev, (served_mean - train_mean) / nullif(train_stddev, 0) AS mean_shift
 FROM served LEFT JOIN baseline USING (feature_name)"""
+
+SERVED_BY_MODEL = f"""
+SELECT model_version, count(*) AS total_predictions,
+    count(*) FILTER (prediction_error > 0.75) AS high_error_predictions,
+    min(prediction_timestamp) AS first_prediction_at, max(prediction_timestamp) AS last_prediction_at, {AVERAGES},
+    avg_prediction_error - lag(avg_prediction_error) OVER (PARTITION BY model_version IS NULL ORDER BY model_version)
+        AS error_change
+FROM fact_predictions LEFT JOIN (SELECT DISTINCT * FROM fact_model_versions) USING (prediction_id)
+GROUP BY model_version"""

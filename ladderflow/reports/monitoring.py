@@ -1,10 +1,10 @@
 """How the served model and the consumer behave in production."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderflow.functions.literals import constant
-from ladderflow.functions.measures import AVERAGES, VOLUME, regression_metrics
+from ladderflow.functions.measures import AVERAGES, MEDIUM_LIMIT, VOLUME, regression_metrics
 from ladderflow.functions.numbers import deviation, ratio, score_sum
 from ladderflow.functions.times import start_of_hour
 from ladderflow.operators.frames import derive, named
@@ -35,6 +35,25 @@ def served_by_model(warehouse: Warehouse) -> DataFrame:
     return by_version.agg(*named(VOLUME | ids | AVERAGES))
 
 
+def compare_model_versions(facts: DataFrame, versions: DataFrame) -> DataFrame:
+    """Volume, time span and errors per ``model_version``, which ``versions`` gives by prediction id.
+
+    Facts of no known version form one null group. ``error_change`` is the step in mean error from
+    the next lower version, so a negative one speaks for the swap.
+    """
+    summary = {
+        **VOLUME,
+        "high_error_predictions": f"count_if(prediction_error > {MEDIUM_LIMIT})",
+        "first_prediction_at": "min(prediction_timestamp)",
+        "last_prediction_at": "max(prediction_timestamp)",
+        **AVERAGES,
+    }
+    once = versions.groupBy("prediction_id").agg(F.max("model_version").alias("model_version"))
+    served = facts.join(once, "prediction_id", "left").groupBy("model_version").agg(*named(summary))
+    previous = F.lag("avg_prediction_error").over(Window.partitionBy(F.isnull("model_version")).orderBy("model_version"))
+    return served.withColumn("error_change", F.col("avg_prediction_error") - previous)
+
+
 def feature_drift(facts: DataFrame, training_rows: DataFrame) -> DataFrame:
     """Per hour and feature: how far the served mean lies from the training mean, in deviations."""
     described = ", ".join(

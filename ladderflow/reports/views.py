@@ -8,32 +8,27 @@ from pyspark.sql import functions as F
 from ladderflow.functions.measures import AVERAGES, ERROR_EXTREMES, VOLUME, absolute_error, error_band
 from ladderflow.functions.times import start_of_minute
 from ladderflow.operators.frames import derive, named
-from ladderflow.schema import COUNTRIES, DATES, FACTS, POSITION, PREDICTION_LAYOUT, RAW
+from ladderflow.operators.lookup import join_dimension
+from ladderflow.reports.view_definitions import PREDICTION_COLUMNS, RAW_EVENT_COLUMNS
+from ladderflow.schema import COUNTRIES, DATES, FACTS, RAW
 from ladderflow.sources.warehouse import StarSchema
 
-_PREDICTION = ("prediction_id", "raw_event_id", "country_name", "full_date", "prediction_year", *PREDICTION_LAYOUT)
 _SPARE_FACTS = 30
 
 
 def raw_event_view(raw: DataFrame) -> DataFrame:
     """All raw events, with their outcome first and their bulky payload last."""
-    outcome = ("raw_event_id", "processing_status", "error_message")
-    return raw.selectExpr(*outcome, *POSITION, "received_at", "processed_at", "event_payload_text", "event_payload")
+    return raw.select(*RAW_EVENT_COLUMNS)
 
 
 def joined_predictions(star: StarSchema) -> DataFrame:
     """Each fact with its country, date, raw status and payload. Facts that lost any are left out.
 
-    The one large join comes first, while rows are narrow. The dimensions carry no hint: Spark
-    broadcasts them as long as their files are small, and otherwise splits a skewed country.
+    The one large join comes first, while rows are narrow.
     """
-    return (
-        star[FACTS]
-        .join(star[RAW], "raw_event_id")
-        .join(star[COUNTRIES], "country_id")
-        .join(star[DATES].withColumnRenamed("year_no", "prediction_year"), "date_id")
-        .selectExpr(*_PREDICTION, "prediction_timestamp", "processing_status", "event_payload")
-    )
+    joined = join_dimension(star[FACTS].join(star[RAW], "raw_event_id"), star[COUNTRIES], "country_id")
+    joined = join_dimension(joined, star[DATES].withColumnRenamed("year_no", "prediction_year"), "date_id")
+    return joined.selectExpr(*PREDICTION_COLUMNS, "prediction_timestamp", "processing_status", "event_payload")
 
 
 def predictions_detail(star: StarSchema) -> DataFrame:
@@ -42,7 +37,7 @@ def predictions_detail(star: StarSchema) -> DataFrame:
     That distance can differ by 0.001 from the stored error, which was taken before rounding.
     """
     return joined_predictions(star).selectExpr(
-        *_PREDICTION,
+        *PREDICTION_COLUMNS,
         f"{absolute_error('actual_score', 'predicted_score')} AS absolute_error",
         f"{error_band('prediction_error')} AS error_band",
         "prediction_timestamp",
@@ -55,28 +50,29 @@ def leading_rows(
 ) -> DataFrame:
     """The first ``k`` rows of a view that joins facts to their raw events, in an order of fact columns.
 
-    Only the leading facts are joined, their rows found through Parquet statistics, so neither large
-    table is shuffled. If too many of them lost a partner to fill ``k`` rows, all facts are joined.
+    One scan fetches the few leading facts. Only they are joined, to rows found through Parquet
+    statistics, so neither large table is shuffled. If too many of them lost a partner to fill ``k``
+    rows, all facts are joined.
     """
-    wanted = k + _SPARE_FACTS
-    leaders = star[FACTS].orderBy(*order).limit(wanted).select("raw_event_id").collect()
-    if len(leaders) == wanted:
-        is_leader = f"raw_event_id IN ({', '.join(f'{row.raw_event_id}L' for row in leaders)})"
-        facts = star[FACTS].where(is_leader).orderBy(*order).limit(wanted)
-        joined = view({**star, FACTS: F.broadcast(facts), RAW: star[RAW].where(is_leader)})
-        if joined.count() >= k:
-            return joined.orderBy(*order).limit(k)
+    spark, wanted = star[FACTS].sparkSession, k + _SPARE_FACTS
+    leaders = star[FACTS].orderBy(*order).limit(wanted).toArrow()
+    their_events = star[RAW].where(F.col("raw_event_id").isin(leaders["raw_event_id"].to_pylist()))
+    joined = view({**star, FACTS: F.broadcast(spark.createDataFrame(leaders, star[FACTS].schema)), RAW: their_events})
+    found = joined.orderBy(*order).limit(k).toArrow()
+    if found.num_rows == k or leaders.num_rows < wanted:
+        return spark.createDataFrame(found, joined.schema)
     return view(star).orderBy(*order).limit(k)
 
 
+def with_country_and_date(star: StarSchema) -> DataFrame:
+    """Every fact with its ``country_name`` and ``full_date``, null where its reference is lost."""
+    facts = join_dimension(star[FACTS], star[COUNTRIES].select("country_id", "country_name"), "country_id", "left")
+    return join_dimension(facts, star[DATES].select("date_id", "full_date"), "date_id", "left")
+
+
 def event_outcomes(star: StarSchema) -> DataFrame:
     """Every raw event with the columns of its fact, country and date, null if it has no fact."""
-    predictions = (
-        star[FACTS]
-        .join(star[COUNTRIES].select("country_id", "country_name"), "country_id", "left")
-        .join(star[DATES].select("date_id", "full_date"), "date_id", "left")
-    )
-    return star[RAW].join(predictions, "raw_event_id", "left")
+    return star[RAW].join(with_country_and_date(star), "raw_event_id", "left")
 
 
 def event_quality(raw: DataFrame) -> DataFrame:
@@ -121,14 +117,3 @@ def dashboard_views(star: StarSchema) -> dict[str, DataFrame]:
         "pbi_event_quality": event_quality(star[RAW]),
         "pbi_kpi_summary": kpi_summary(star[FACTS]),
     }
-
-
-def register_views(star: StarSchema) -> list[str]:
-    """Make the four tables and nine views queryable in the session's SQL; return the views' names."""
-    views = dashboard_views(star)
-    views["dim_raw_event"] = raw_event_view(star[RAW])
-    views["vw_prediction_details"] = joined_predictions(star)
-    views["vw_raw_event_quality"] = views["pbi_event_quality"]
-    for name, rows in {**star, **views}.items():
-        rows.createOrReplaceTempView(name)
-    return list(views)

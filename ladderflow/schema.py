@@ -7,6 +7,7 @@ OBSERVATION = ("country", "year", *NUMBERS)
 
 FIRST_YEAR = 2015
 LAST_YEAR = 2019
+YEARLY_FILE_NAMES = tuple(f"{year}.csv" for year in range(FIRST_YEAR, LAST_YEAR + 1))
 MAX_SCORE = 10
 MAX_COUNTRY_LENGTH = 150
 
@@ -33,6 +34,7 @@ RAW = "raw_happiness_events"
 COUNTRIES = "dim_country"
 DATES = "dim_date"
 FACTS = "fact_predictions"
+MODEL_VERSIONS = "fact_model_versions"
 
 # The warehouse tables with their surrogate keys, parents before children.
 TABLE_IDS = {
@@ -91,6 +93,7 @@ LAYOUTS: dict[str, Layout] = {
         **PREDICTION_LAYOUT,
         "prediction_timestamp": "timestamp_ntz",
     },
+    MODEL_VERSIONS: {"prediction_id": "bigint", "model_version": "bigint"},
 }
 
 

@@ -42,6 +42,14 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def separate_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings but temporary views of its own."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path under ``spark.checkpoint.dir``, which every executor can reach.
 

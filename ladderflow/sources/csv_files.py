@@ -1,17 +1,19 @@
 """CSV input as numbered lines or as a table, and CSV output."""
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ladderflow.functions.literals import sql_strings
 from ladderflow.operators.frames import stack
 from ladderflow.operators.lookup import join_lookup
 from ladderflow.schema import LINES, Layout, ddl
 from ladderflow.session import materialize, materialize_counted
-from ladderflow.sources.files import SharedPath
-from ladderflow.sources.store import TableStore
-from ladderflow.sources.tables import is_parquet, read_parquet, stream_folder
+from ladderflow.sources.exports import Export, is_export
+from ladderflow.sources.files import FILE_PATH, SharedPath
+from ladderflow.sources.tables import EVERY_FILE, is_parquet, read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -22,20 +24,16 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_TEXT_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv", "lineSep": "\n"}
-_SPLIT_LINES = (
-    "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path",
-    "_metadata.file_block_start AS split_start",
-    "value AS line_text",
-)
+_TEXT_FILES = {**EVERY_FILE, "pathGlobFilter": "*.csv", "lineSep": "\n"}
 _EXPORT = "csv"
 
 
-def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
+def read_lines(spark: SparkSession, *paths: str, names: Collection[str] = ()) -> DataFrame:
     """The lines of CSV files as ``file_path``, ``line_no`` and ``line_text``.
 
     A path is a CSV file, a folder searched for them at any depth, or a Parquet table that already
     holds such lines. A path that doesn't exist is reported and skipped, as long as one does.
+    With ``names``, text files of other names aren't even opened.
     """
     found = []
     for path in paths:
@@ -47,27 +45,21 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
         raise FileNotFoundError(f"there are no files at {', '.join(paths)}")
     sources = [read_parquet(spark, path, LINES) for path in found if is_parquet(path)]
     if text_paths := [path for path in found if not is_parquet(path)]:
-        splits = spark.read.options(**_TEXT_FILES).text(text_paths).selectExpr(*_SPLIT_LINES)
-        sources.append(number_lines(splits))
+        sources.append(number_lines(_split_lines(spark.read.options(**_TEXT_FILES).text(text_paths), names)))
     return stack(sources)
 
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the lines of each file that arrives in a folder; pass batches to :func:`number_lines`."""
-    if is_parquet(folder):
-        return stream_folder(spark, folder, LINES)
-    # A moved file keeps its old time, and by default Spark skips one that is a week behind the newest.
-    return spark.readStream.options(**_TEXT_FILES, maxFileAge="36500d").text(folder).selectExpr(*_SPLIT_LINES)
+def stream_lines(spark: SparkSession, folder: str, names: Collection[str] = ()) -> DataFrame:
+    """Stream each text file that arrives in a folder, whole; pass the batches to :func:`number_lines`."""
+    return _split_lines(spark.readStream.options(**_TEXT_FILES).text(folder), names)
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Give freshly scanned text its ``line_no``, unless it has one.
+    """Give freshly scanned text its ``line_no``.
 
     A large file is scanned by many tasks. Each numbers the lines of its own split, and a split
     continues where the file's earlier splits end, so no task needs a whole file.
     """
-    if "line_no" in lines.columns:
-        return lines
     split = ["file_path", "split_start"]
     slotted = materialize(lines.withColumn("slot", F.monotonically_increasing_id()))
     so_far = Window.partitionBy("file_path").orderBy("split_start")
@@ -80,23 +72,24 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return shifted.selectExpr("file_path", "slot + shift AS line_no", "line_text")
 
 
-def write_csv(rows: DataFrame, location: str, title: str) -> int:
-    """Export rows as CSV with a header and return their number.
+def write_csv(rows: DataFrame, location: str, title: str, **reports: DataFrame) -> int:
+    """Export rows as CSV with a header to ``<location>/csv`` and return their number.
 
-    The export replaces the earlier one at ``location`` once it is complete; if the job fails, the
-    earlier one stays current. It never replaces anything but an export with the same ``title``.
+    The export replaces the earlier one once it is complete, and never anything but an export with
+    the same ``title``. Each of the ``reports`` goes beside it to ``_<name>``, a name that keeps it
+    out of a recursive read of the location.
     """
-    store = TableStore(rows.sparkSession, location)
-    base = store.snapshot()
-    if base.version and base.state.get("title") != title:
-        raise FileExistsError(f"{location} holds something else; the {title} needs a location of its own")
-    written = store.write(_EXPORT, rows, "csv", lineSep="\n", **_DIALECT)
-    return store.commit(base, replace={_EXPORT: written}, state={"title": title}).row_count(_EXPORT)
+    export = Export(rows.sparkSession, location, title)
+    count = export.write(_EXPORT, rows, "csv", lineSep="\n", **_DIALECT)
+    for name, report in reports.items():
+        export.write(f"_{name}", report, "csv", **_DIALECT)
+    export.publish()
+    return count
 
 
 def csv_folder(spark: SparkSession, location: str) -> str | None:
-    """The folder with the current files of an export; None if ``location`` holds no export."""
-    return next(iter(TableStore(spark, location).snapshot().folders(_EXPORT)), None)
+    """The folder with the files of an export; None if ``location`` holds no export."""
+    return f"{location}/{_EXPORT}" if is_export(spark, location) else None
 
 
 def read_csv(spark: SparkSession, path: str, layout: Layout | None = None) -> DataFrame:
@@ -110,3 +103,8 @@ def read_csv(spark: SparkSession, path: str, layout: Layout | None = None) -> Da
     if export := csv_folder(spark, path):
         return reader.csv(export, lineSep="\n")
     return reader.csv(path)
+
+
+def _split_lines(text: DataFrame, names: Collection[str]) -> DataFrame:
+    wanted = text.where(f"_metadata.file_name IN ({sql_strings(names)})") if names else text
+    return wanted.selectExpr(f"{FILE_PATH} AS file_path", "_metadata.file_block_start AS split_start", "value AS line_text")

@@ -1,16 +1,47 @@
-"""The warehouse tables in a relational database, through Spark's JDBC connector."""
+"""The warehouse tables in a relational database, through JDBC, or in a folder that stands in for one."""
 
+import re
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from ladderflow.operators.frames import conform
-from ladderflow.schema import DATES, LAYOUTS, TABLE_IDS
-from ladderflow.session import MIN_ROWS_PER_TASK
-from ladderflow.sources.warehouse import StarSchema
+from ladderflow.operators.frames import MissingColumnsError, conform
+from ladderflow.schema import DATES, FACTS, LAYOUTS, TABLE_IDS, Layout
+from ladderflow.session import MIN_ROWS_PER_TASK, run_together, separate_session
+from ladderflow.sources.store import TableStore
+from ladderflow.sources.warehouse import StarSchema, register_views
 
 # Other names under which a database may keep the date parts.
-_DATE_PARTS = {"year": "year_no", "month": "month_no", "day": "day_no", "quarter": "quarter_no"}
+DATE_PARTS = {"year_no": "year", "month_no": "month", "day_no": "day", "quarter_no": "quarter"}
+
+# The natural keys that a database with constraints enforces, besides the ids.
+UNIQUE_COLUMNS = {DATES: "full_date", FACTS: "raw_event_id"}
+
+# For each kind of column, the kinds of target that take its values.
+_FITTING_TYPES = {
+    "string": ("string", "varchar", "char"),
+    "int": ("smallint", "int", "bigint", "decimal"),
+    "bigint": ("bigint", "decimal"),
+    "decimal": ("decimal",),
+    "date": ("date",),
+    "timestamp_ntz": ("timestamp_ntz", "timestamp"),
+}
+
+
+def fitting_names(table: str, source: Layout, target: Layout) -> list[str]:
+    """The target's name for each source column. Fails if one has none there, or one of another kind."""
+    by_lower_case = {name.lower(): name for name in target}
+    names = [by_lower_case.get(name.lower()) or by_lower_case.get(DATE_PARTS.get(name)) for name in source]
+    if missing := [column for column, name in zip(source, names) if name is None]:
+        raise MissingColumnsError(f"the mirror's {table}", missing)
+    for kind, name in zip(source.values(), names):
+        if target[name].partition("(")[0] not in _FITTING_TYPES[kind.partition("(")[0]]:
+            raise TypeError(f"the mirror's {table}.{name} is {target[name]} and can't take {kind}")
+    return names
 
 
 @dataclass(frozen=True)
@@ -27,41 +58,152 @@ class Database:
 
     def query(self, sql: str) -> DataFrame:
         """The result of a query that the database runs itself, fetched over one connection."""
-        return self._reader().option("query", sql).load()
+        return self._reader().option("query", self._in_dialect(sql)).load()
 
     def table(self, table: str) -> DataFrame:
         """One table in its warehouse layout, read in parallel ranges of its id."""
         key = TABLE_IDS[table]
-        dialect = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
-        quoted = dialect.quoteIdentifier(key)
-        low, high = self.query(f"SELECT min({quoted}) AS low, max({quoted}) AS high FROM {table}").first()
+        low, high = self.query(f"SELECT min(`{key}`) AS low, max(`{key}`) AS high FROM {table}").first()
         reader = self._reader().option("dbtable", table)
         if low is not None:
             ranges = min(self.connections, (high - low) // MIN_ROWS_PER_TASK + 1)
             reader = reader.options(partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=ranges)
-        rows = reader.load().withColumnsRenamed(_DATE_PARTS if table == DATES else {})
-        return conform(rows, LAYOUTS[table])
+        return conform(reader.load().withColumnsRenamed({own: ours for ours, own in DATE_PARTS.items()}), LAYOUTS[table])
 
     def tables(self) -> StarSchema:
         """All four tables."""
         return {table: self.table(table) for table in TABLE_IDS}
 
+    def apply_schema(self, column_names: Mapping[str, str], views: Mapping[str, str]) -> None:
+        """Create the absent tables with enforced keys and replace the views, unless a stored table doesn't fit."""
+        with self._statements() as run:
+            stored = self._fitting_tables(run, renamed_layouts(column_names))
+            for table in TABLE_IDS:
+                if table not in stored:
+                    run(self._creation(table, column_names, _key_constraints(table, column_names)))
+            if not all(run(f"CREATE OR REPLACE VIEW {name} AS {sql}", may_fail=True) for name, sql in views.items()):
+                for name in reversed(views):
+                    run(f"DROP VIEW {name}", may_fail=True)
+                for name, sql in views.items():
+                    run(f"CREATE VIEW {name} AS {sql}")
+
     def replace_tables(self, tables: StarSchema) -> None:
-        """Empty the tables, facts first, and fill them, facts last. Missing tables are created.
+        """Empty the tables, facts first, and fill them, facts last. Absent ones are created without keys.
 
-        Every task commits on its own, so readers see partial tables until this returns. Existing
-        tables keep their definition and must not have foreign keys. On MySQL, create them first with
-        ``DATETIME(6)`` columns, as Spark's own choice there drops the microseconds.
+        Nothing is touched unless the columns of all stored tables fit. Every task commits on its
+        own, so readers see partial tables until this returns.
         """
-        for table in reversed(TABLE_IDS):
-            emptying = tables[table].limit(0).write.format("jdbc").options(**self._options())
-            emptying.save(mode="overwrite", dbtable=table, truncate=True)
+        with self._statements() as run:
+            stored = self._fitting_tables(run, {table: dict(rows.dtypes) for table, rows in tables.items()})
+            for table in reversed(TABLE_IDS):
+                if table not in stored:
+                    run(self._creation(table, dict(zip(LAYOUTS[table], tables[table].columns)), []))
+                # A table that a foreign key refers to can't be truncated.
+                elif not run(f"TRUNCATE TABLE {table}", may_fail=True):
+                    run(f"DELETE FROM {table}")
         for table in TABLE_IDS:
-            filling = tables[table].write.format("jdbc").options(**self._options())
+            rows = tables[table].toDF(*stored.get(table, tables[table].columns))
+            filling = rows.write.format("jdbc").options(**self._options())
             filling.save(mode="append", dbtable=table, numPartitions=self.connections)
 
+    def _fitting_tables(self, run: Callable[..., bool], layouts: Mapping[str, Layout]) -> dict[str, list[str]]:
+        return {
+            table: fitting_names(table, layout, dict(self._reader().option("dbtable", table).load().dtypes))
+            for table, layout in layouts.items()
+            if run(f"SELECT 1 FROM {table} WHERE 1 = 0", may_fail=True)
+        }
+
+    def _creation(self, table: str, column_names: Mapping[str, str], constraints: list[str]) -> str:
+        spark_sql, columns = self.spark._jvm.org.apache.spark.sql, []
+        for name, kind in LAYOUTS[table].items():
+            mapped = spark_sql.execution.datasources.jdbc.JdbcUtils.getJdbcType(
+                spark_sql.types.DataType.fromDDL(kind), self._dialect()
+            ).databaseTypeDefinition()
+            # Not every database can group by unbounded text, and a bare DATETIME drops the microseconds.
+            own_type = "VARCHAR(4000)" if name == "country_name" else {"DATETIME": "DATETIME(6)"}.get(mapped, mapped)
+            required = " NOT NULL" if name in (TABLE_IDS[table], UNIQUE_COLUMNS.get(table)) else ""
+            columns.append(f"`{column_names.get(name, name)}` {own_type}{required}")
+        return f"CREATE TABLE {table} ({', '.join(columns + constraints)})"
+
+    @contextmanager
+    def _statements(self) -> Iterator[Callable[..., bool]]:
+        """Yield a function that runs one statement on a shared connection and says whether it succeeded."""
+        jvm = self.spark._jvm
+        options = jvm.PythonUtils.toScalaMap(self._options() | {"dbtable": FACTS})
+        factory = self._dialect().createConnectionFactory(
+            jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(options)
+        )
+        with closing(factory.apply(-1)) as connection:
+
+            def run(sql: str, may_fail: bool = False) -> bool:
+                with closing(connection.createStatement()) as statement:
+                    try:
+                        statement.execute(self._in_dialect(sql))
+                    except Py4JJavaError:
+                        if not may_fail:
+                            raise
+                        return False
+                return True
+
+            yield run
+
+    def _dialect(self):
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    def _in_dialect(self, sql: str) -> str:
+        """The statement with the database's own quotes around the names that stand in backticks."""
+        quote = self._dialect().quoteIdentifier
+        return re.sub(r"'[^']*'|`([^`]+)`", lambda token: quote(token[1]) if token[1] else token[0], sql)
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self._options(), preferTimestampNTZ=True)
 
     def _options(self) -> dict[str, str]:
         return {"fetchsize": "10000", "batchsize": "10000", **self.properties, "url": self.url}
+
+
+class FolderDatabase(TableStore):
+    """A location with a SQL client's own tables and views, for runs without a database server."""
+
+    def apply_schema(self, column_names: Mapping[str, str], views: Mapping[str, str]) -> None:
+        """Create the tables if absent and replace the views, unless something that doesn't fit is there."""
+        base, layouts = self.snapshot(), renamed_layouts(column_names)
+        stored = base.state.get("layouts", {}) if base.version else layouts
+        for table, layout in layouts.items():
+            fitting_names(table, layout, stored.get(table, {}))
+        self.commit(base, state={"layouts": stored, "views": dict(views)})
+
+    def replace_tables(self, tables: StarSchema) -> None:
+        """Replace all rows in one commit, so that no reader finds a fact without what it refers to."""
+        base = self.snapshot()
+
+        def write(table: str, rows: DataFrame) -> dict[str, int]:
+            return self.write(table, rows.toDF(*fitting_names(table, dict(rows.dtypes), base.state["layouts"][table])))
+
+        written = run_together(self.spark, *(partial(write, *table) for table in tables.items()))
+        self.commit(base, replace=dict(zip(tables, written)))
+
+    def query(self, sql: str) -> DataFrame:
+        """The result of Spark SQL over the current tables and views."""
+        snapshot, reader = self.snapshot(), TableStore(separate_session(self.spark), self.location)
+        tables = {name: reader.read(snapshot.folders(name), layout) for name, layout in snapshot.state["layouts"].items()}
+        register_views(tables, snapshot.state["views"])
+        return reader.spark.sql(sql)
+
+
+def renamed_layouts(column_names: Mapping[str, str]) -> dict[str, Layout]:
+    """The layouts of the four tables with some columns called by other names."""
+    return {
+        table: {column_names.get(name, name): kind for name, kind in LAYOUTS[table].items()} for table in TABLE_IDS
+    }
+
+
+def _key_constraints(table: str, column_names: Mapping[str, str]) -> list[str]:
+    def column(name: str) -> str:
+        return f"(`{column_names.get(name, name)}`)"
+
+    constraints = [f"PRIMARY KEY {column(TABLE_IDS[table])}"]
+    if table in UNIQUE_COLUMNS:
+        constraints.append(f"UNIQUE {column(UNIQUE_COLUMNS[table])}")
+    parents = {parent: key for parent, key in TABLE_IDS.items() if table == FACTS != parent}
+    return constraints + [f"FOREIGN KEY {column(key)} REFERENCES {parent} {column(key)}" for parent, key in parents.items()]

@@ -1,11 +1,16 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can read."""
 
+import math
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# SQL for the file that a row was read from, spelled as paths are here rather than as a URL.
+FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+
 
 class SharedPath:
     """A path on a Hadoop-compatible file system."""
@@ -30,10 +35,10 @@ class SharedPath:
         """When the file was last changed, in milliseconds."""
         return self._system.getFileStatus(self._path).getModificationTime()
 
-    def entries_before(self, time: int) -> list[str]:
-        """The paths in the folder, if it exists, that were last changed before the given time."""
+    def entries(self, before: float = math.inf) -> list[str]:
+        """The paths in the folder, if it exists, or just those last changed before the given time."""
         entries = self._system.listStatus(self._path) if self.exists() else []
-        return [entry.getPath().toString() for entry in entries if entry.getModificationTime() < time]
+        return [entry.getPath().toString() for entry in entries if entry.getModificationTime() < before]
 
     def read_text(self) -> str:
         """The content of a small file."""
@@ -49,6 +54,7 @@ class SharedPath:
 
     def publish_as(self, target: "SharedPath") -> None:
         """Give a finished draft its real name, which must still be free."""
+        self._system.mkdirs(target._path.getParent())
         if target.exists() or not self._system.rename(self._path, target._path):
             raise FileExistsError(str(target))
 
@@ -63,6 +69,11 @@ class SharedPath:
         draft.publish_as(self)
 
 
+def literal_glob(path: str) -> str:
+    """The pattern that matches just this path, whatever characters it has."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
     """Make a folder with a new, random name after ``prefix``, and remove it when the block ends."""

@@ -11,15 +11,14 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
-from pathlib import PurePosixPath
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ladderflow.schema import Layout, ddl
 from ladderflow.session import count_while, small_table
-from ladderflow.sources.files import SharedPath
+from ladderflow.sources.files import FILE_PATH, SharedPath
 
 # The folders that make up a table, each with its number of rows.
 Folders = dict[str, int]
@@ -50,6 +49,14 @@ class Snapshot:
         """The rows of the given tables together."""
         return sum(self.folders(*tables).values())
 
+    def additions(self) -> "Snapshot":
+        """Just the rows that this commit added."""
+        return Snapshot(self.version, self.appended, self.appended, self.state)
+
+    def without(self, table: str) -> "Snapshot":
+        """The same state as if one table were empty."""
+        return Snapshot(self.version, self.tables | {table: {}}, self.appended, self.state)
+
     def with_paths(self, change: Callable[[str], str]) -> "Snapshot":
         """The same state with every folder's path changed."""
 
@@ -65,7 +72,6 @@ class TableStore:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = str(SharedPath(spark, location))
-        self.after_commit: Callable[[Snapshot], None] | None = None
 
     def latest_version(self) -> int:
         """The number of commits so far. They have no gaps, so a search saves listing them all."""
@@ -98,15 +104,13 @@ class TableStore:
         """Those of the folders that have a row equal to some row of ``keys`` in its columns."""
         if not any(folders.values()):
             return {}
-        located = self.read(folders, layout).select(*keys.columns, "_metadata.file_path")
-        files = located.join(keys, keys.columns, "left_semi").select("file_path").distinct()
-        by_path = {PurePosixPath(path): path for path in folders}
-        holding = {}
-        for row in files.toLocalIterator():
-            file = PurePosixPath(unquote(row.file_path))
-            folder = next(by_path[place] for place in (file, *file.parents) if place in by_path)
-            holding[folder] = folders[folder]
-        return holding
+        located = self.read(folders, layout).selectExpr(*keys.columns, f"{FILE_PATH} AS file")
+        files = located.join(keys, keys.columns, "left_semi").select("file").distinct()
+        steps = "array_remove(split(file, '/'), '')"
+        places = files.selectExpr(f"explode(transform({steps}, (_, i) -> array_join(slice({steps}, 1, i + 1), '/'))) place")
+        by_place = {"/".join(filter(None, path.split("/"))): path for path in folders}
+        holding = places.where(F.col("place").isin(list(by_place))).distinct().collect()
+        return {by_place[row.place]: folders[by_place[row.place]] for row in holding}
 
     def new_folder(self, table: str) -> str:
         """An unused path for data of the table."""
@@ -136,8 +140,6 @@ class TableStore:
             self._commit_file(snapshot.version).create_text(json.dumps(asdict(portable), indent=1))
         except FileExistsError as error:
             raise ConcurrentCommitError(f"{self.location} changed after version {base.version}") from error
-        if self.after_commit:
-            self.after_commit(snapshot)
         return snapshot
 
     def superseded_folders(self) -> list[str]:
@@ -150,7 +152,7 @@ class TableStore:
             return []
         committed_at = self._commit_file(latest.version).modified_at()
         table_folders = (SharedPath(self.spark, f"{self.location}/{table}") for table in latest.tables)
-        older = {path for folder in table_folders for path in folder.entries_before(committed_at)}
+        older = {path for folder in table_folders for path in folder.entries(before=committed_at)}
         return sorted(older - set(latest.folders(*latest.tables)))
 
     def _commit_file(self, version: int) -> SharedPath:

@@ -15,6 +15,9 @@ from ladderflow.sources.files import SharedPath
 # How much input each core gets in one micro-batch.
 BATCH_BYTES_PER_CORE = 256 * 2**20
 
+# A moved file keeps its old time, and by default a stream skips one that is a week behind the newest.
+EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 # Spark gives a scan task at least 4 MiB, but parsing JSON is worth a task for far less.
 _SCAN_TASK_BYTES = 4 * 2**20
 _PARSE_TASK_BYTES = 2**19
@@ -47,14 +50,13 @@ def read_for_parsing(spark: SparkSession, data_dir: str, table: str = MESSAGES)
 
 def stream_folder(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that are or arrive under ``path``, in batches sized to the cluster."""
-    reader = spark.readStream.schema(ddl(LAYOUTS[table])).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE)
-    # As a glob, the path may be a single file, or a folder that doesn't exist yet.
-    parent, name = posixpath.split(path.rstrip("/"))
-    return reader.parquet(posixpath.join(parent, f"{{{name}}}"))
+    return _stream_files(spark, path, "parquet", ddl(LAYOUTS[table]), files_per_batch)
+
+
+def stream_file_names(spark: SparkSession, path: str) -> DataFrame:
+    """Stream just the ``path`` of each file that :func:`stream_folder` would read."""
+    columns = "path string, modificationTime timestamp, length bigint, content binary"
+    return _stream_files(spark, path, "binaryFile", columns).select("path")
 
 
 def replay_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -96,6 +98,19 @@ def deliver(rows: DataFrame, folder: str, name: str | None = None) -> int:
     return count
 
 
+def _stream_files(
+    spark: SparkSession, path: str, file_format: str, columns: str, files_per_batch: int | None = None
+) -> DataFrame:
+    reader = spark.readStream.format(file_format).schema(columns).options(**EVERY_FILE)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE)
+    # As a glob, the path may be a single file, or a folder that doesn't exist yet.
+    parent, name = posixpath.split(path.rstrip("/"))
+    return reader.load(posixpath.join(parent, f"{{{name}}}"))
+
+
 def _spread(rows: DataFrame, path: str) -> DataFrame:
     """Repartition rows read from ``path`` if it is too small for Spark to give every core a split."""
     spark = rows.sparkSession

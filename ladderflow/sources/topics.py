@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ladderflow.functions.literals import sql_string
 from ladderflow.functions.times import in_utc
 from ladderflow.schema import LAYOUTS, MESSAGES, ddl
-from ladderflow.session import MAX_ROWS_PER_TASK, small_table
+from ladderflow.session import MAX_ROWS_PER_TASK, count_while, small_table
 from ladderflow.sources.files import SharedPath
 from ladderflow.sources.store import TableStore
 from ladderflow.sources.tables import deliver, stream_folder
@@ -35,8 +35,8 @@ class KafkaTopic:
     def publish(self, messages: DataFrame) -> int:
         """Send each ``message_value`` without a key and return how many were sent."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
-        messages.selectExpr("message_value AS value").write.format("kafka").options(**options).save()
-        return messages.count()
+        values = messages.selectExpr("message_value AS value")
+        return count_while(values, lambda counted: counted.write.format("kafka").options(**options).save())
 
     def stream(self, spark: SparkSession, start: StartPosition, progress_folder: str) -> DataFrame:
         """Subscribe. Spark itself remembers a ``latest`` start in the consumer's progress."""
@@ -64,11 +64,15 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder of Parquet messages with one publisher at a time, for runs without a broker."""
+    """A folder of Parquet messages with one publisher at a time, for runs without a broker.
+
+    Like a broker's topic, it has a fixed number of ``partitions``, which bounds what consumers remember.
+    """
 
     path: str
     name: str = DEFAULT_TOPIC
     files_per_batch: int | None = None
+    partitions: int = 256
 
     def publish(self, messages: DataFrame) -> int:
         """Append each ``message_value`` at a new position and return how many were sent.
@@ -80,7 +84,7 @@ class FolderTopic:
         last_offset = self.read(spark).agg(F.max("kafka_offset")).first()[0]
         first_offset = 0 if last_offset is None else last_offset + 1
         index_in_task = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33)"
-        enveloped = messages.selectExpr(
+        enveloped = messages.coalesce(self.partitions).selectExpr(
             f"{sql_string(self.name)} AS kafka_topic",
             "spark_partition_id() AS kafka_partition",
             f"{index_in_task} + {first_offset} AS kafka_offset",

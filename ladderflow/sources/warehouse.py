@@ -1,32 +1,61 @@
 """The star schema: raw events, two dimensions and the prediction facts."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from functools import partial
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
+from ladderflow.functions.literals import sql_name, sql_string
 from ladderflow.operators.frames import conform, named
 from ladderflow.operators.positions import high_water_marks, offset_ranges
-from ladderflow.schema import FACTS, LAYOUTS, RAW, TABLE_IDS
+from ladderflow.schema import FACTS, LAYOUTS, POSITION_LAYOUT, RAW, RECEIVED, TABLE_IDS, Layout
 from ladderflow.session import run_together
-from ladderflow.sources.files import SharedPath
+from ladderflow.sources.files import SharedPath, literal_glob
 from ladderflow.sources.store import Folders, Snapshot, TableStore
 from ladderflow.sources.tables import read_parquet, table_path
 
 # The four tables by name. Reports take this, whether it comes from a warehouse or elsewhere.
 StarSchema = Mapping[str, DataFrame]
 
-# Raw rows that have landed and wait to be judged. They are part of the raw table.
+# A message's text is written once, when it lands. Its folder is listed under LANDED while it waits,
+# and under PAYLOADS once a narrow row in OUTCOMES says how it was judged. RAW lists whole raw rows,
+# as they are adopted or corrected.
 LANDED = "landed"
+PAYLOADS = "payloads"
+OUTCOMES = "outcomes"
+RAW_PARTS = (RAW, OUTCOMES, LANDED)
+
+_LANDING = {"event_payload_text": "string", "is_json": "boolean", **POSITION_LAYOUT, "received_at": "timestamp_ntz"}
+STORED_LAYOUTS = {
+    **{table: LAYOUTS[table] for table in TABLE_IDS},
+    **dict.fromkeys((LANDED, PAYLOADS), {"raw_event_id": "bigint", **_LANDING}),
+    OUTCOMES: {name: kind for name, kind in LAYOUTS[RAW].items() if not name.startswith("event_payload")},
+}
+
+
+def _raw_rows_from(source: str, **computed: str) -> str:
+    # Valid JSON is its own payload, since writing it out again could change its numbers.
+    computed["event_payload"] = "if(is_json, event_payload_text, NULL)"
+    return f"SELECT {', '.join(f'{computed.get(name, name)} AS {name}' for name in LAYOUTS[RAW])} FROM {source}"
+
+
+# Grouping tells Spark that an id has one payload, so it drops the join from any query that needs no text.
+_TEXTS = "SELECT raw_event_id, first(event_payload_text) event_payload_text, first(is_json) is_json FROM {payloads}"
+_FURTHER_RAW_ROWS = {
+    OUTCOMES: _raw_rows_from(f"{{outcomes}} LEFT JOIN ({_TEXTS} GROUP BY raw_event_id) USING (raw_event_id)"),
+    LANDED: _raw_rows_from("{landed}", processing_status=f"'{RECEIVED}'", error_message="NULL", processed_at="NULL"),
+}
 
 
 class Warehouse(TableStore):
     """The four tables at one location.
 
     Besides the folders, each commit records the last id of every table, the highest landed offset
-    of every topic partition, the fact ids at which the model version changed, and the generation,
-    which a reset changes.
+    of every topic partition, the fact ids at which the model version changed, the generation, which
+    a reset changes, and the views with the catalog database that holds them.
     """
 
     def create_if_absent(self) -> Snapshot:
@@ -60,18 +89,58 @@ class Warehouse(TableStore):
 
     def write_rows(self, table: str, rows: DataFrame) -> Folders:
         """Write rows in the table's layout to a new folder for a later commit; no rows give no folder."""
-        written = self.write(table, conform(rows, LAYOUTS[table]))
+        written = self.write(table, conform(rows, STORED_LAYOUTS[table]))
         return {path: count for path, count in written.items() if count}
 
+    def part(self, name: str, snapshot: Snapshot) -> DataFrame:
+        """The rows of the folders that a snapshot lists under one name."""
+        return self.read(snapshot.folders(name), STORED_LAYOUTS[name])
+
     def table(self, table: str, snapshot: Snapshot | None = None) -> DataFrame:
-        """One table, now or as of a snapshot. Raw rows that have only just landed are included."""
-        parts = (RAW, LANDED) if table == RAW else (table,)
-        return self.read((snapshot or self.existing()).folders(*parts), LAYOUTS[table])
+        """One table, now or as of a snapshot. Raw rows that have only just landed are included as RECEIVED."""
+        snapshot = snapshot or self.existing()
+        sql, parts = _composition(table, snapshot)
+        frames = {name: self.part(name, snapshot) for name in parts}
+        return frames[table] if len(frames) == 1 else self.spark.sql(sql, **frames)
 
     def tables(self, snapshot: Snapshot | None = None) -> StarSchema:
-        """All tables from one commit, without the batch that a consumer is still loading."""
+        """All tables from one commit."""
         snapshot = snapshot or self.existing()
-        return {table: self.read(snapshot.folders(table), LAYOUTS[table]) for table in TABLE_IDS}
+        return {table: self.table(table, snapshot) for table in TABLE_IDS}
+
+    def commit(self, base: Snapshot, **changes: Any) -> Snapshot:
+        """Commit, and point the catalog's views, if there are any, at the tables that changed."""
+        snapshot = super().commit(base, **changes)
+        if database := self.database(snapshot):
+            changed = [name for name in TABLE_IDS if _catalog_sql(name, snapshot) != _catalog_sql(name, base)]
+            self._replace_in_catalog(database, {name: _catalog_sql(name, snapshot) for name in changed})
+        return snapshot
+
+    def database(self, snapshot: Snapshot | None = None) -> str | None:
+        """The database in this session's catalog that holds the warehouse's views, if any does."""
+        name = (snapshot or self.snapshot()).state.get("database")
+        return name if name and self._owns_database(name) else None
+
+    def keep_views(self, views: Mapping[str, str], database: str) -> None:
+        """Store the views' SQL with the warehouse, and put the tables and views into a catalog database.
+
+        Every later commit at this location re-points them, whichever session or handle makes it, as
+        long as that shares the catalog. Elsewhere, :meth:`open_views` finds them by the location.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(database)} LOCATION {sql_string(self._catalog_folder)}")
+        if not self._owns_database(database):
+            raise FileExistsError(f"the database {database} doesn't belong to the warehouse at {self.location}")
+        snapshot, state = self.create_if_absent(), {"views": dict(views), "database": database}
+        if snapshot.state | state != snapshot.state:
+            snapshot = self.commit(snapshot, state=state)
+        self._replace_in_catalog(database, {table: _catalog_sql(table, snapshot) for table in TABLE_IDS} | dict(views))
+
+    def open_views(self) -> None:
+        """Make the tables and stored views queryable by name in this session, all as of the newest commit."""
+        snapshot = self.existing()
+        if "views" not in snapshot.state:
+            raise LookupError(f"the schema was never applied to the warehouse at {self.location}")
+        register_views(self.tables(snapshot), snapshot.state["views"])
 
     def added_from_now_on(self, table: str) -> str:
         """A SQL condition that holds for just those rows of the table that later loads add."""
@@ -81,6 +150,24 @@ class Warehouse(TableStore):
         """Where a consumer records its progress. After a reset this is a new, empty place."""
         return f"{self.location}/_progress/{self.create_if_absent().state['generation']}/{consumer}"
 
+    @property
+    def _catalog_folder(self) -> str:
+        return f"{self.location}/_catalog"
+
+    def _owns_database(self, database: str) -> bool:
+        catalog, name = self.spark.catalog, sql_name(database)
+        if not catalog.databaseExists(name):
+            return False
+        location = catalog.getDatabase(name).locationUri
+        return self._catalog_folder in (location, unquote(location))
+
+    def _replace_in_catalog(self, database: str, definitions: Mapping[str, str]) -> None:
+        session = self.spark.newSession()
+        session.sql(f"USE {sql_name(database)}")
+        for name, sql in definitions.items():
+            # Unlike replacing a view, altering it leaves no moment in which readers miss it.
+            session.sql(f"{'ALTER' if session.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {sql}")
+
     def _start_over(self, paths: Mapping[str, str]) -> Snapshot:
         stored = {table: read_parquet(self.spark, path, table) for table, path in paths.items()}
         marks, *summaries = run_together(
@@ -97,11 +184,41 @@ class Warehouse(TableStore):
         base = self.snapshot()
         return self.commit(
             base,
-            replace={table: filled.get(table, {}) for table in (*TABLE_IDS, LANDED)},
+            replace={table: filled.get(table, {}) for table in STORED_LAYOUTS},
             state={"generation": base.version + 1, "last_ids": last_ids, "marks": marks, "model_changes": []},
         )
 
 
+def register_views(tables: StarSchema, views: Mapping[str, str]) -> None:
+    """Make tables, and views given as SQL, queryable by name in the tables' session."""
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+    session = tables[FACTS].sparkSession
+    for name, sql in views.items():
+        session.sql(sql).createOrReplaceTempView(name)
+
+
+def _composition(table: str, snapshot: Snapshot) -> tuple[str, list[str]]:
+    """SQL for a table, and the names in braces by which it refers to stored parts."""
+    further = [sql for part, sql in _FURTHER_RAW_ROWS.items() if table == RAW and snapshot.row_count(part)]
+    sql = " UNION ALL ".join([f"SELECT * FROM {{{table}}}", *further])
+    return sql, [part for part in STORED_LAYOUTS if f"{{{part}}}" in sql]
+
+
+def _catalog_sql(table: str, snapshot: Snapshot) -> str:
+    sql, parts = _composition(table, snapshot)
+    return sql.format_map({part: _folders_sql(snapshot.folders(part), STORED_LAYOUTS[part]) for part in parts})
+
+
+def _folders_sql(folders: Folders, layout: Layout) -> str:
+    siblings = defaultdict(list)
+    for parent, _, name in (literal_glob(path).rpartition("/") for path, rows in folders.items() if rows):
+        siblings[parent].append(name)
+    columns = ", ".join(f"cast({name if siblings else 'NULL'} AS {kind}) AS {name}" for name, kind in layout.items())
+    sources = ["FROM parquet." + sql_name(f"{parent}/{{{','.join(names)}}}") for parent, names in siblings.items()]
+    return f"({' UNION ALL '.join(f'SELECT {columns} {source}' for source in sources or ['WHERE false'])})"
+
+
 def _size_and_largest_ids(table: str, rows: DataFrame) -> dict[str, Any]:
     keys = TABLE_IDS.values() if table == FACTS else [TABLE_IDS[table]]
     return rows.agg(*named({"rows": "count(*)", **{key: f"max({key})" for key in keys}})).first().asDict()

@@ -4,22 +4,22 @@ Late rows count however late they are, so there is no watermark. State is one sm
 hour or country, never per event. Read a result with ``LiveTable(spark, output).rows()``.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ladderflow.functions.measures import AVERAGE_ERROR, ERROR_EXTREMES, MEDIUM_LIMIT, VOLUME
 from ladderflow.functions.numbers import rounded_mean, score_sum
 from ladderflow.models.base import Model
-from ladderflow.models.linear import least_squares, product_matrix, product_sums
+from ladderflow.models.linear import NO_ROWS, factors_by, least_squares, merge_factors, rows_behind
 from ladderflow.models.registry import ModelRegistry
 from ladderflow.operators.frames import named
 from ladderflow.operators.scoring import accepted_messages
 from ladderflow.reports.traffic import quality_by_hour
 from ladderflow.reports.views import prediction_trend
-from ladderflow.schema import POSITION, SCORES
+from ladderflow.schema import FEATURES, POSITION, SCORES
 from ladderflow.session import session_setting
 from ladderflow.streaming.live_tables import WITHDRAWN, LiveTable
 from ladderflow.streaming.queries import start_query
@@ -62,61 +62,53 @@ def track_error_alerts(
     return _keep_current(alerts, ["window_start"], output, every)
 
 
-def track_country_summary(
-    facts: DataFrame, countries: Callable[[], DataFrame], output: str, every: str | None = None
-) -> StreamingQuery:
-    """Keep each known country's totals current; read them with :func:`read_country_summary`.
-
-    ``countries`` is called for every batch, so members added since the start are found. Only the
-    changed totals are joined to it, not the facts.
-    """
+def track_country_summary(facts: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+    """Keep the totals of each country id current; read them with :func:`read_country_summary`."""
     sums = {f"sum_{score}": score_sum(score) for score in SCORES}
     totals = facts.groupBy("country_id").agg(*named(VOLUME | sums | ERROR_EXTREMES))
+    return _keep_current(totals, ["country_id"], output, every)
 
-    def with_names(changed: DataFrame) -> DataFrame:
-        return changed.join(countries().select("country_id", "country_name"), "country_id", "left")
-
-    return _keep_current(totals, ["country_id"], output, every, with_names)
 
+def read_country_summary(countries: DataFrame, output: str) -> DataFrame:
+    """The live summary: volume, mean scores and the mean, smallest and largest error per name.
 
-def read_country_summary(spark: SparkSession, output: str) -> DataFrame:
-    """The live summary: volume, mean scores and the mean, smallest and largest error per name."""
+    Names are joined to the totals only now, so a member may arrive after all its facts.
+    """
     summary = {
         "total_predictions": "sum(total_predictions)",
         **{f"avg_{score}": rounded_mean(f"sum(sum_{score})", "sum(total_predictions)") for score in SCORES},
         "min_prediction_error": "min(min_prediction_error)",
         "max_prediction_error": "max(max_prediction_error)",
     }
-    known = LiveTable(spark, output).rows().where("country_name IS NOT NULL")
+    known = LiveTable(countries.sparkSession, output).rows().join(countries, "country_id")
     return known.groupBy("country_name").agg(*named(summary))
 
 
 def track_linear_fit(facts: DataFrame, model_location: str, every: str | None = None) -> StreamingQuery:
-    """After each batch, save the least-squares fit to all facts so far. The state is one row of sums."""
+    """After each batch, save the least-squares fit to all facts so far.
+
+    The only state is the 8 x 8 factor of those facts, which is saved with each model.
+    """
     registry = ModelRegistry(facts.sparkSession, model_location)
 
-    def save(totals: DataFrame, _batch_id: int) -> None:
-        (only_row,) = totals.collect()
-        products = product_matrix(only_row.product_sums)
-        if model := least_squares(products):
-            registry.save(model, round(products[0, 0]))
+    def refit(batch: DataFrame, batch_id: int) -> None:
+        saved = registry.snapshot().state
+        if saved.get("batch_id") == batch_id:
+            return
+        factor = merge_factors(saved.get("factor", NO_ROWS), *factors_by(batch, "actual_score").values())
+        if model := least_squares(factor):
+            registry.save(model, rows_behind(factor), factor=factor.tolist(), batch_id=batch_id)
 
-    return start_query(facts.agg(product_sums("actual_score")), save, f"{model_location}/_progress", every, "complete")
+    return start_query(facts.select(*FEATURES, "actual_score"), refit, f"{model_location}/_progress", every)
 
 
-def _keep_current(
-    aggregate: DataFrame,
-    keys: Sequence[str],
-    output: str,
-    every: str | None,
-    enrich: Callable[[DataFrame], DataFrame] = lambda changed: changed,
-) -> StreamingQuery:
+def _keep_current(aggregate: DataFrame, keys: Sequence[str], output: str, every: str | None) -> StreamingQuery:
     spark = aggregate.sparkSession
     table = LiveTable(spark, output)
-    table.create_if_absent(dict(enrich(aggregate).dtypes), keys)
+    table.create_if_absent(dict(aggregate.dtypes), keys)
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:
-        table.upsert(enrich(changed))
+        table.upsert(changed)
 
     # Each shuffle partition writes state files in every batch, and this state is small.
     key = "spark.sql.shuffle.partitions"

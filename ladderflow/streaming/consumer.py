@@ -10,10 +10,10 @@ from ladderflow.functions.times import Clock, wall_clock
 from ladderflow.jobs.compaction import compact_if_due
 from ladderflow.jobs.load import load_messages
 from ladderflow.models.base import Model
-from ladderflow.schema import FACTS, RAW
+from ladderflow.schema import FACTS
 from ladderflow.sources.store import Snapshot
 from ladderflow.sources.topics import StartPosition, Topic
-from ladderflow.sources.warehouse import Warehouse
+from ladderflow.sources.warehouse import RAW_PARTS, Warehouse
 from ladderflow.streaming.queries import start_query
 
 log = logging.getLogger(__name__)
@@ -40,7 +40,8 @@ def consume_topic(
 
     def load(messages: DataFrame, batch_id: int) -> None:
         loaded = load_messages(warehouse, messages, model, clock)
-        log.info("after batch %d: %d events, %d predictions", batch_id, loaded.row_count(RAW), loaded.row_count(FACTS))
+        events, predictions = loaded.row_count(*RAW_PARTS), loaded.row_count(FACTS)
+        log.info("after batch %d: %d events, %d predictions", batch_id, events, predictions)
         compact_if_due(warehouse)
         if after_batch:
             after_batch(loaded)

@@ -12,7 +12,7 @@ from ladderflow.operators.positions import high_water_marks, offset_ranges, unse
 from ladderflow.operators.scoring import score_payloads
 from ladderflow.operators.validation import VERDICT
 from ladderflow.schema import LAYOUTS, MESSAGES, POSITION, POSITION_LAYOUT, PREDICTION_LAYOUT, VALID
-from ladderflow.session import caching, tasks_for
+from ladderflow.session import caching
 from ladderflow.sources.store import TableStore
 from ladderflow.streaming.queries import start_query
 
@@ -30,9 +30,8 @@ def route_messages(messages: DataFrame, model: Model, output: str, every: str |
         base = store.snapshot()
         marks, ranges = base.state.get("marks", {}), offset_ranges(batch)
         routed = partial(store.read, base.folders(_ACCEPTED, _REJECTED), POSITION_LAYOUT)
-        tasks = tasks_for(store.spark, sum(span.rows for span in ranges))
         with caching() as cache:
-            judged = cache(score_payloads(unseen_messages(batch, ranges, marks, routed).coalesce(tasks), model))
+            judged = cache(score_payloads(unseen_messages(batch, ranges, marks, routed), model))
             accepted = judged.where(has_status(VALID)).selectExpr(*_ACCEPTED_LAYOUT)
             rejected = judged.where(f"NOT {has_status(VALID)}").selectExpr(*_REJECTED_LAYOUT)
             written = {_ACCEPTED: store.write(_ACCEPTED, accepted), _REJECTED: store.write(_REJECTED, rejected)}

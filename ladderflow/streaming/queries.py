@@ -38,6 +38,13 @@ def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
         query.stop()
 
 
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running query has processed all that arrived before this call."""
+    # The first wait may end on a look at the source that began before the call.
+    for _ in range(2):
+        query.processAllAvailable()
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for the query to end and raise its error, if any."""
     with running(query):

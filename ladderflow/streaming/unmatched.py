@@ -1,29 +1,32 @@
 """Watching for VALID events that don't get their prediction in time.
 
 An event and its fact may arrive in either order and any time apart, so a watermarked stream-stream
-join would lose matches and one without a watermark would keep every row forever. Here only the
-rows still waiting for a partner are stored; a matched pair is forgotten.
+join would lose matches and one without a watermark would keep every row forever. Here a row that
+has to wait for its partner is appended once, and a marker is appended when its wait ends. A batch
+reads only the waiting rows in the id range of its arrivals, which Parquet statistics find.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ladderflow.functions.measures import has_status
+from ladderflow.jobs.compaction import compact_if_due
 from ladderflow.operators.frames import stack
 from ladderflow.schema import POSITION_LAYOUT, VALID
-from ladderflow.session import caching
-from ladderflow.sources.store import TableStore
+from ladderflow.session import caching, run_together
+from ladderflow.sources.store import Snapshot, TableStore
 from ladderflow.streaming.queries import start_query
 
-_EVENTS = "unserved_events"
-_FACTS = "early_facts"
-_EVENT_LAYOUT = {
-    "raw_event_id": "bigint",
-    "received_at": "timestamp_ntz",
-    **POSITION_LAYOUT,
-    "processing_status": "string",
-}
-_FACT_LAYOUT = {"raw_event_id": "bigint", "prediction_timestamp": "timestamp_ntz"}
+WAITING = "waiting"
+SETTLED = "settled"
+
+_KEY = {"is_event": "boolean", "raw_event_id": "bigint"}
+_EVENT = {"raw_event_id": "bigint", "received_at": "timestamp_ntz", **POSITION_LAYOUT}
+_FACT = {"raw_event_id": "bigint", "prediction_timestamp": "timestamp_ntz"}
+_WAITING_LAYOUT = _KEY | _EVENT | _FACT
 
 
 def track_unmatched(
@@ -37,22 +40,50 @@ def track_unmatched(
         base = store.snapshot()
         if base.state.get("batch_id") == batch_id:
             return
-        new_events = arrived.where("is_event").selectExpr(*_EVENT_LAYOUT)
-        new_facts = arrived.where("NOT is_event").selectExpr(*_FACT_LAYOUT)
-        events = store.read(base.folders(_EVENTS), _EVENT_LAYOUT).union(new_events)
-        waiting_facts = store.read(base.folders(_FACTS), _FACT_LAYOUT).union(new_facts)
         with caching() as cache:
-            paired = cache(waiting_facts.join(events.select("raw_event_id", "received_at"), "raw_event_id", "left"))
-            served = paired.where(in_time).select("raw_event_id").distinct()
-            early = paired.where("received_at IS NULL").drop("received_at")
-            unserved = events.where(has_status(VALID)).join(served, "raw_event_id", "left_anti")
-            still_open = {_FACTS: store.write(_FACTS, early), _EVENTS: store.write(_EVENTS, unserved)}
-        store.commit(base, replace=still_open, state={"batch_id": batch_id})
+            nearby = _possible_partners(store, base, cache(arrived))
+            both = stack([arrived, nearby])
+            events, predictions = both.where("is_event").select(*_EVENT), both.where("NOT is_event").select(*_FACT)
+            pairs = predictions.join(events, "raw_event_id")
+            # A fact waits until its event is there, and an event until it has a fact in time.
+            ended = f"explode(if({in_time}, array(false, true), array(false))) AS is_event"
+            settled = cache(pairs.selectExpr(ended, "raw_event_id").distinct())
+            changes = {
+                WAITING: arrived.where("may_wait").join(settled, list(_KEY), "left_anti").select(*_WAITING_LAYOUT),
+                SETTLED: nearby.select(*_KEY).join(settled, list(_KEY), "left_semi"),
+            }
+            writes = (partial(store.write, table, rows.sortWithinPartitions(*_KEY)) for table, rows in changes.items())
+            written = dict(zip(changes, run_together(store.spark, *writes)))
+        _forget_settled_if_due(store, store.commit(base, append=written, state={"batch_id": batch_id}))
 
-    tagged = [raw.selectExpr(*_EVENT_LAYOUT, "true AS is_event"), facts.selectExpr(*_FACT_LAYOUT, "false AS is_event")]
-    return start_query(stack(tagged), match, f"{output}/_progress", every)
+    events = raw.selectExpr(*_EVENT, "true AS is_event", f"{has_status(VALID)} AS may_wait")
+    predictions = facts.selectExpr(*_FACT, "false AS is_event", "true AS may_wait")
+    return start_query(stack([events, predictions]), match, f"{output}/_progress", every)
 
 
 def read_unmatched(spark: SparkSession, output: str) -> DataFrame:
     """The VALID events that, by all that has arrived so far, weren't served in time."""
-    return TableStore(spark, output).current(_EVENTS, _EVENT_LAYOUT).drop("processing_status")
+    store = TableStore(spark, output)
+    return _still_waiting(store, store.snapshot()).where("is_event").select(*_EVENT)
+
+
+def _possible_partners(store: TableStore, base: Snapshot, arrived: DataFrame) -> DataFrame:
+    """The waiting facts in the id range of the arrived events, and the other way round."""
+    terms = ["false"]
+    if base.row_count(WAITING):
+        for is_event, low, high in arrived.groupBy("is_event").agg(F.min("raw_event_id"), F.max("raw_event_id")).collect():
+            terms.append(f"is_event != {is_event} AND raw_event_id >= {low} AND raw_event_id <= {high}")
+    return store.read(base.folders(WAITING), _WAITING_LAYOUT).where(" OR ".join(terms))
+
+
+def _still_waiting(store: TableStore, snapshot: Snapshot) -> DataFrame:
+    waiting = store.read(snapshot.folders(WAITING), _WAITING_LAYOUT)
+    return waiting.join(store.read(snapshot.folders(SETTLED), _KEY), list(_KEY), "left_anti")
+
+
+def _forget_settled_if_due(store: TableStore, snapshot: Snapshot) -> None:
+    """Rewrite the waiting rows once most are settled, so a rewrite never writes more rows than it drops."""
+    if 2 * snapshot.row_count(SETTLED) > snapshot.row_count(WAITING):
+        remaining = _still_waiting(store, snapshot).orderBy(*_KEY)
+        store.commit(snapshot, replace={WAITING: store.write(WAITING, remaining), SETTLED: {}})
+    compact_if_due(store, dict.fromkeys((WAITING, SETTLED), list(_KEY)))

@@ -1,6 +1,7 @@
 """Keeping the clean dataset, and a forest trained on it, current as yearly files arrive."""
 
-from collections.abc import Callable
+import posixpath
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,16 +13,22 @@ from ladderflow.models.forest import fit_forest
 from ladderflow.models.registry import ModelRegistry
 from ladderflow.operators.cleaning import distinct_observations
 from ladderflow.operators.harmonize import HEADER_MAP, CsvFiles, HeaderMap
-from ladderflow.operators.lookup import fits_broadcast
-from ladderflow.schema import OBSERVATION, OBSERVATION_LAYOUT
-from ladderflow.session import caching, run_together
+from ladderflow.operators.lookup import NARROW_ROW_BYTES, fits_broadcast
+from ladderflow.schema import LAYOUTS, LINES, OBSERVATION, OBSERVATION_LAYOUT, YEARLY_FILE_NAMES, ddl
+from ladderflow.session import caching, run_together, small_table
 from ladderflow.sources.csv_files import number_lines, stream_lines
+from ladderflow.sources.files import SharedPath, literal_glob
 from ladderflow.sources.store import Folders, Snapshot, TableStore
-from ladderflow.streaming.queries import start_query
+from ladderflow.sources.tables import is_parquet, stream_file_names
+from ladderflow.streaming.queries import running, start_query
+
+_POLL_SECONDS = 1
 
 _OBSERVATIONS = "observations"
 _REFUSED = "refused_files"
 _REFUSED_LAYOUT = {"file_path": "string", "missing_columns": "string"}
+_PARTS = "merged_parts"
+_PARTS_LAYOUT = {"path": "string"}
 
 
 class GrowingDataset(TableStore):
@@ -31,68 +38,79 @@ class GrowingDataset(TableStore):
         """The clean dataset."""
         return self.current(_OBSERVATIONS, OBSERVATION_LAYOUT)
 
-    def observation_count(self) -> int:
-        """The size of the clean dataset."""
-        return self.snapshot().row_count(_OBSERVATIONS)
-
     def refused_files(self) -> DataFrame:
         """The files that added nothing, with the required columns that they lack."""
         return self.current(_REFUSED, _REFUSED_LAYOUT)
 
-    def merge(self, files: CsvFiles) -> None:
+    def merge(self, files: CsvFiles, parts: Sequence[tuple[str]] = ()) -> None:
         """Add the files' observations that aren't stored yet. Merging them again adds nothing."""
         base = self.snapshot()
         newly_refused = files.refused().join(self.refused_files(), "file_path", "left_anti")
-        added, refused = run_together(
-            self.spark,
-            partial(self._write_unseen, base, distinct_observations(files.harmonized())),
-            partial(self.write, _REFUSED, newly_refused),
-        )
-        self.commit(base, append={_OBSERVATIONS: added, _REFUSED: refused})
-        compact_if_due(self, {_OBSERVATIONS: OBSERVATION, _REFUSED: ["file_path"]})
+        writes = {
+            _OBSERVATIONS: partial(self._write_unseen, base, distinct_observations(files.harmonized())),
+            _REFUSED: partial(self.write, _REFUSED, newly_refused),
+            _PARTS: partial(self.write, _PARTS, small_table(self.spark, parts, _PARTS_LAYOUT)),
+        }
+        self.commit(base, append=dict(zip(writes, run_together(self.spark, *writes.values()))))
+        compact_if_due(self, {_OBSERVATIONS: OBSERVATION, _REFUSED: ["file_path"], _PARTS: ["path"]})
+
+    def merge_deliveries(self, inbox: str, announced: DataFrame, header_map: HeaderMap = HEADER_MAP) -> None:
+        """Merge the whole deliveries in ``inbox`` to which the Parquet files in the column ``path`` belong.
+
+        A delivery is a folder of parts, and the lines of one yearly file may lie in any of them.
+        So its first part brings in all the others, which are skipped when their own turn comes.
+        """
+        inbox, merged = str(SharedPath(self.spark, inbox)), self.current(_PARTS, _PARTS_LAYOUT)
+        new = announced.join(merged, "path", "left_anti").collect()
+        if deliveries := {path if path == inbox else posixpath.dirname(path) for (path,) in new}:
+            beside = self.spark.read.load(list(map(literal_glob, deliveries)), "binaryFile").select("path")
+            parts = beside.join(merged, "path", "left_anti").collect()
+            lines = self.spark.read.schema(ddl(LAYOUTS[LINES])).parquet(*(literal_glob(part.path) for part in parts))
+            self.merge(CsvFiles.yearly(lines, header_map), parts)
 
     def _write_unseen(self, base: Snapshot, arrived: DataFrame) -> Folders:
         stored = self.read(base.folders(_OBSERVATIONS), OBSERVATION_LAYOUT)
         with caching() as cache:
             if not fits_broadcast(base.row_count(_OBSERVATIONS)):
-                arrived = cache(arrived)
+                (size,) = cache(arrived).agg(F.sum(F.octet_length("country") + NARROW_ROW_BYTES)).first()
                 # A small delivery is looked up while scanning the large dataset, which then isn't shuffled.
-                if fits_broadcast(arrived.count()):
+                if fits_broadcast(size or 0, row_bytes=1):
                     stored = stored.join(F.broadcast(arrived), list(OBSERVATION), "left_semi")
             return self.write(_OBSERVATIONS, arrived.join(stored, list(OBSERVATION), "left_anti"))
 
 
 def track_yearly_files(
-    folder: str,
-    dataset: GrowingDataset,
-    every: str | None = None,
-    header_map: HeaderMap = HEADER_MAP,
-    after_batch: Callable[[], None] | None = None,
+    folder: str, dataset: GrowingDataset, every: str | None = None, header_map: HeaderMap = HEADER_MAP
 ) -> StreamingQuery:
     """Merge each file that arrives in the folder into the dataset, reading it once.
 
-    A file must appear whole, for example by being moved into the folder.
+    A file must appear whole, for example by being moved into the folder. A folder named
+    ``*.parquet`` gets tables of lines instead, each with whole files, as subfolders that appear at once.
     """
+    spark, progress = dataset.spark, f"{dataset.location}/_progress"
+    if is_parquet(folder):
+        parts = stream_file_names(spark, folder)
+        return start_query(parts, lambda batch, _: dataset.merge_deliveries(folder, batch, header_map), progress, every)
 
     def merge(lines: DataFrame, _batch_id: int) -> None:
         dataset.merge(CsvFiles.yearly(number_lines(lines), header_map))
-        if after_batch:
-            after_batch()
 
-    return start_query(stream_lines(dataset.spark, folder), merge, f"{dataset.location}/_progress", every)
+    return start_query(stream_lines(spark, folder, YEARLY_FILE_NAMES), merge, progress, every)
 
 
-def retrain_on_new_files(
-    folder: str, dataset: GrowingDataset, registry: ModelRegistry, every: str | None = None
-) -> StreamingQuery:
-    """Track the folder and save a new forest whenever the dataset has outgrown the current one.
+def retrain_on_new_files(folder: str, dataset: GrowingDataset, registry: ModelRegistry, every: str | None = None) -> None:
+    """Track the folder, and save a new forest whenever it has caught up and the dataset has grown.
 
-    A consumer that scores with ``LatestModel(registry)`` moves to it at its next batch.
+    Training runs on the caller's thread, so files keep being merged meanwhile. Without ``every``,
+    this returns after catching up once. A consumer that scores with ``LatestModel(registry)`` moves
+    to a new forest at its next batch.
     """
-
-    def retrain() -> None:
-        count = dataset.observation_count()
-        if count > registry.train_rows():
-            registry.save(fit_forest(dataset.observations(), count), count)
-
-    return track_yearly_files(folder, dataset, every, after_batch=retrain)
+    with running(track_yearly_files(folder, dataset, every)) as intake:
+        ended = False
+        while not ended:
+            ended = intake.awaitTermination(_POLL_SECONDS)
+            intake.processAllAvailable()
+            snapshot = dataset.snapshot()
+            if (count := snapshot.row_count(_OBSERVATIONS)) > registry.train_rows():
+                observations = dataset.read(snapshot.folders(_OBSERVATIONS), OBSERVATION_LAYOUT)
+                registry.save(fit_forest(observations, count), count)

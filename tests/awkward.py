@@ -160,6 +160,7 @@ def write_awkward_tables(folder):
         fact_predictions=_facts(generator),
         dim_country=[country(*member) for member in [*enumerate(_COUNTRY_NAMES, 1), *zip(chain_ids, chain)]],
         dim_date=[date_member(1, 2017), date_member(2, 2017), date_member(5, 2016, month_no=13)],
+        fact_model_versions=[(key, [None, 2, 7, 2**40][key % 4]) for key in [*range(70, 104), 71, 72]] + [(-1, 5)],
     )
 
 

@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB's and with expected rows."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -27,6 +29,13 @@ def rows_of(frame, *columns):
     return [tuple(row) for row in (frame.selectExpr(*columns) if columns else frame).collect()]
 
 
+def physical_plan(frame, mode="simple"):
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def assert_same_rows(actual, expected, ordered=False):
     """Rows must be equal, as bags unless ``ordered``, and floats equal up to rounding noise."""
     actual, expected = list(map(tuple, actual)), list(map(tuple, expected))

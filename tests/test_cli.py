@@ -51,6 +51,8 @@ def loaded(run, home):
         ("report warehouse_integrity_audit @warehouse", "violations", 0),
         ("extracts @warehouse @extracts", "covered_rows", 180),
         ("mirror @warehouse @mirror", "mirror_rows", 71),
+        ("provision @warehouse @client @refused", "row_count", 71 + 3 * 30 + 9 + 2 + 1),
+        ("restore @warehouse", "prediction_id", 0),
         ("models @warehouse", "model_version", 1),
         ("retry-errors @training/model @warehouse", "fact_added", 0),
         ("refit @warehouse @refitted", "row_count", 30),
@@ -72,13 +74,18 @@ def test_views_can_be_queried_by_name_after_compacting(run):
     assert dict(years) == {2015: 20, 2016: 10}
 
 
+def test_the_dashboard_reads_the_views_that_bootstrap_left(run):
+    run("bootstrap @warehouse")
+    assert ("cards", "total_predictions", 30) in run("dashboard @warehouse @dashboard")
+
+
 def test_watching_files_shows_the_refused_ones(run):
     assert [row.missing_columns for row in run("watch-files @raw @growing")] == ["gdp"]
 
 
 def test_the_current_folder_of_an_export_is_printed(run, capsys):
     run("folders @training/metrics")
-    assert "training/metrics/csv/" in capsys.readouterr().out
+    assert capsys.readouterr().out.strip().endswith("training/metrics/csv")
 
 
 def test_every_plan_is_listed_with_its_purpose(run, capsys):

@@ -1,7 +1,10 @@
 """The consumer across batches, crashes, restarts, resets and model changes."""
 
+import re
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,17 +14,19 @@ from ladderflow.jobs.load import land_messages, load_messages
 from ladderflow.models.linear import LinearModel
 from ladderflow.models.registry import LatestModel, ModelRegistry
 from ladderflow.plans import consuming, consuming_sql, messages_sql
+from ladderflow.plans.inputs import warehouse_copy
 from ladderflow.plans.inputs_sql import SCORED
 from ladderflow.reports.audits import integrity_audit, valid_without_prediction
 from ladderflow.reports.monitoring import served_by_model
-from ladderflow.reports.views import event_outcomes
+from ladderflow.reports.views import event_outcomes, predictions_detail
 from ladderflow.schema import COUNTRIES, FACTS, MESSAGES, POSITION, RAW
 from ladderflow.sources.topics import FolderTopic
-from ladderflow.sources.warehouse import Warehouse
+from ladderflow.sources.warehouse import LANDED, OUTCOMES, PAYLOADS, Warehouse
+from ladderflow.streaming import live_cards
 from ladderflow.streaming.consumer import consume_topic
 from ladderflow.streaming.queries import run_to_end, running
 from tests.building import MODEL, event_text, frame, message, write_parquet
-from tests.comparing import assert_same_rows, duck, rows_of
+from tests.comparing import assert_same_rows, duck, physical_plan, rows_of
 
 
 class BrokenModel:
@@ -66,7 +71,7 @@ def test_each_position_is_loaded_once_across_batches_with_stable_ids(topic, ware
         (5, 12, "VALID", 3, 1),
     ]
     assert warehouse.table(COUNTRIES).count() == 2
-    assert len(warehouse.snapshot().folders(RAW)) == 1
+    assert [len(warehouse.snapshot().folders(part)) for part in (OUTCOMES, PAYLOADS)] == [1, 1]
     assert integrity_audit(warehouse.tables()).where("violations > 0").isEmpty()
 
 
@@ -75,7 +80,7 @@ def test_a_crash_after_landing_loses_nothing_and_shows_nothing_half_done(topic,
     with pytest.raises(StreamingQueryException, match="made-up failure"):
         consume(topic, warehouse, BrokenModel())
     assert rows_of(warehouse.table(RAW), "processing_status", "processed_at") == [("RECEIVED", None)] * 2
-    assert warehouse.tables()[RAW].isEmpty()
+    assert warehouse.table(RAW, warehouse.snapshot().without(LANDED)).isEmpty()
 
     consume(topic, warehouse)
     assert outcomes(warehouse, "raw_event_id", "processing_status") == [(1, "VALID"), (2, "INVALID_SCHEMA")]
@@ -121,6 +126,32 @@ def test_landing_keeps_the_text_and_only_valid_json_as_payload(spark, warehouse)
     ]
 
 
+def test_a_payload_is_shuffled_once_and_written_once_and_leaves_no_scratch_copy(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    warehouse, plans, write = Warehouse(session, str(tmp_path / "warehouse")), {}, Warehouse.write
+
+    def write_and_note_plan(self, table, rows):
+        plans[table] = physical_plan(rows, "formatted")
+        return write(self, table, rows)
+
+    monkeypatch.setattr(Warehouse, "write", write_and_note_plan)
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch_before = set(scratch.glob("*/*"))
+    for offsets in (range(100), [*range(50, 30_000), *range(2000)]):
+        batch = write_parquet(tmp_path / f"{len(offsets)}.parquet", MESSAGES, list(map(message, offsets)))
+        load_messages(warehouse, session.read.parquet(batch), MODEL)
+
+    shuffled = [columns for plan in plans.values() for columns in re.findall(r"\) Exchange\nInput (.*)", plan)]
+    assert sum(bool(re.search("message_value|event_payload", columns)) for columns in shuffled) == 1
+    files = map(pq.ParquetFile, (tmp_path / "warehouse").rglob("*.parquet"))
+    assert sum(file.metadata.num_rows for file in files for name in file.schema.names if "payload" in name) == 30_000
+    assert set(scratch.glob("*/*")) == scratch_before
+    assert outcomes(warehouse, "raw_event_id - kafka_offset", "prediction_id - kafka_offset") == [(1, 1)] * 30_000
+    assert "is_json" not in physical_plan(predictions_detail(warehouse.tables()))
+    assert physical_plan(predictions_detail(warehouse.tables())).count("Join") == 3
+
+
 def test_a_running_consumer_moves_to_a_newly_saved_model(spark, tmp_path, topic, warehouse):
     registry = ModelRegistry(spark, str(tmp_path / "model"))
     registry.save(MODEL, train_rows=1)
@@ -152,6 +183,20 @@ def test_dashboard_reads_during_a_load_only_see_whole_batches(spark, awkward_dir
     assert readings[-1].total_events == all_events
 
 
+def test_live_cards_join_the_whole_warehouse_only_once(spark, awkward_dir, monkeypatch):
+    warehouse, joined_facts = warehouse_copy(spark, awkward_dir), []
+    for offset in range(100, 110):
+        load_messages(warehouse, frame(spark, MESSAGES, [message(offset), message(-offset, "{")]), MODEL)
+    snapshots = list(map(warehouse.snapshot, range(1, warehouse.latest_version() + 1)))
+    from_scratch = live_cards.cards_at_each_commit(warehouse, snapshots[-1:]).first()
+
+    monkeypatch.setattr(
+        live_cards, "predictions_detail", lambda star: joined_facts.append(star[FACTS].count()) or predictions_detail(star)
+    )
+    assert live_cards.cards_at_each_commit(warehouse, snapshots).collect()[-1] == from_scratch
+    assert joined_facts == [snapshots[0].row_count(FACTS), *[1] * 10]
+
+
 def test_no_message_is_lost_when_the_forest_is_swapped(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     old, new = consuming.retrain_and_swap_forest(spark, data_dir).orderBy("model_version").collect()

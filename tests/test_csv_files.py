@@ -10,7 +10,7 @@ from ladderflow.session import small_table
 from ladderflow.sources.csv_files import csv_folder, read_csv, read_lines, write_csv
 from ladderflow.sources.tables import table_path
 from tests.awkward import FILES
-from tests.building import numbered_lines, write_files, yearly_file
+from tests.building import numbered_lines, write_files, write_parquet, yearly_file
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 
@@ -55,6 +55,22 @@ def test_a_refused_file_is_logged_with_all_that_it_lacks(spark, csv_dir, caplog)
     assert "gdp,health,freedom,generosity,corruption,actual_happiness_score" in caplog.text
 
 
+def test_every_refused_file_is_named_and_a_plain_reader_finds_one_copy(spark, tmp_path, caplog):
+    files = {f"wave {number}/2015.csv": ["Country"] for number in range(150)} | {"2016.csv": yearly_file(1, 5)}
+    source, output = write_parquet(tmp_path / "lines.parquet", LINES, numbered_lines(files)), f"{tmp_path}/clean"
+    for _ in range(2):
+        unify_files(spark, source, output)
+    assert spark.read.csv(f"{output}/csv", header=True).count() == 5
+    assert spark.read.csv(output, header=True, recursiveFileLookup=True).count() == 5
+    refused = {row.file_path for row in read_csv(spark, f"{output}/_refused_files").collect()}
+    assert refused == files.keys() - {"2016.csv"} and all(path in caplog.text for path in refused)
+
+
+def test_the_core_extract_takes_a_column_under_its_own_name(spark, tmp_path):
+    source = write_files(tmp_path / "raw", {"2015.csv": ["happiness_score,Score,gdp", "1,2,3"]})
+    assert rows_of(export_core_columns(spark, source, f"{tmp_path}/core"), "happiness_score", "gdp") == [("1", "3")]
+
+
 def test_the_header_map_is_a_parameter(spark, tmp_path):
     header, *body = yearly_file(1, 3)
     lines = read_lines(spark, write_files(tmp_path, {"2015.csv": [header.replace("gdp", "it's ${BIP}\\"), *body]}))

@@ -2,6 +2,8 @@
 
 import itertools
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -14,7 +16,7 @@ from ladderflow.operators.spelling import spelling_groups
 from ladderflow.schema import COUNTRIES, FACTS, MESSAGES
 from ladderflow.session import small_table
 from tests.building import country, frame, message
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, physical_plan, rows_of
 
 
 def lowest_connected(nodes, links):
@@ -49,13 +51,14 @@ def test_rows_are_numbered_in_order_without_gaps(lopsided, max_rows):
 def test_numbering_spreads_a_dominant_key_over_tasks(lopsided, monkeypatch):
     monkeypatch.setattr(session, "MAX_ROWS_PER_TASK", 10_000)
     numbered = number_rows(lopsided, ["key", "item"], "n", max_rows=60_000)
-    sizes = numbered.selectExpr("input_file_name() AS task_output").groupBy("task_output").count()
+    sizes = numbered.selectExpr("spark_partition_id() AS task_output").groupBy("task_output").count()
     assert max(size for _, size in sizes.collect()) < 20_000
 
 
 def test_numbers_survive_the_loss_of_all_caches_and_shuffle_files(spark, lopsided, monkeypatch):
     monkeypatch.setattr(session, "MAX_ROWS_PER_TASK", 10_000)
     numbered = number_rows(lopsided, ["key", "item"], "n", max_rows=60_000)
+    rows_of(numbered)
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
     spark.catalog.clearCache()
@@ -93,3 +96,25 @@ def test_a_batch_beyond_the_marks_never_opens_the_stored_rows(spark):
     batch = frame(spark, MESSAGES, [message(8), message(8), message(0, partition=1)])
     unseen = unseen_messages(batch, offset_ranges(batch), {"scores/0": 7}, lambda: pytest.fail("stored rows were read"))
     assert unseen.count() == 2
+
+
+def test_one_position_in_most_of_a_batch_is_dropped_before_the_ranges(spark):
+    batch = spark.range(45_000).selectExpr("'t' kafka_topic", "0 kafka_partition", "least(id, 25000) kafka_offset")
+    unseen = unseen_messages(batch, offset_ranges(batch), {}, None)
+    assert "HashAggregate" in physical_plan(unseen)
+    assert sorted(rows_of(unseen, "kafka_offset", "arrival_no")) == [(offset, offset + 1) for offset in range(25_001)]
+
+
+def test_a_replay_over_thousands_of_partitions_keeps_a_small_plan(spark):
+    batch = spark.range(6000).selectExpr("'t' kafka_topic", "int(id % 3000) kafka_partition", "id kafka_offset")
+    marks = {f"t/{partition}": partition for partition in range(3000)}
+    unseen = unseen_messages(batch, offset_ranges(batch), marks, lambda: batch.where("kafka_offset < 3000"))
+    assert physical_plan(unseen).count(" OR ") < 100
+    assert sorted(rows_of(unseen, "kafka_offset")) == [(offset,) for offset in range(3000, 6000)]
+
+
+def test_temporary_tables_are_gone_after_their_block(spark):
+    with session.temporary_tables(spark) as keep:
+        files = [Path(urlparse(file).path) for file in keep(spark.range(3))[0].inputFiles()]
+        assert files and all(map(Path.exists, files))
+    assert not any(map(Path.exists, files))

@@ -11,15 +11,17 @@ from ladderflow.models.linear import fit_linear
 from ladderflow.models.registry import ModelRegistry
 from ladderflow.operators import lookup
 from ladderflow.plans import files_sql, live_sql
-from ladderflow.schema import COUNTRIES, FACTS, LAYOUTS, MESSAGES, POSITION, RAW
-from ladderflow.sources.tables import read_table, replay_table, table_path
+from ladderflow.schema import COUNTRIES, FACTS, LAYOUTS, LINES, MESSAGES, POSITION, RAW
+from ladderflow.sources import tables
+from ladderflow.sources.store import TableStore
+from ladderflow.sources.tables import deliver, read_table, replay_table, stream_folder, table_path
 from ladderflow.streaming import aggregates, yearly_files
 from ladderflow.streaming.dead_letters import read_accepted, read_dead_letters, route_messages
 from ladderflow.streaming.live_tables import LiveTable
 from ladderflow.streaming.queries import run_to_end
 from ladderflow.streaming.unmatched import read_unmatched, track_unmatched
 from tests.awkward import FILES
-from tests.building import MODEL, fact, write_files, write_parquet
+from tests.building import MODEL, country, fact, frame, message, numbered_lines, raw_row, write_files, write_parquet, yearly_file
 from tests.comparing import assert_matches_sql, assert_same_rows, duck, rows_of
 
 
@@ -48,9 +50,9 @@ def forget_first_batch(output):
 def stream_roughly(awkward_dir, inbox, output):
     """Deliver the tables in two shuffled halves, with a restart and a replayed batch in between."""
 
-    def run(start, *tables):
+    def run(start, *names):
         for half in range(2):
-            for table in tables:
+            for table in names:
                 rows = duck(awkward_dir, f"SELECT {', '.join(LAYOUTS[table])} FROM {table}")[1]
                 random.Random(table).shuffle(rows)
                 write_parquet(f"{table_path(inbox, table)}/{half}.parquet", table, rows[half::2])
@@ -79,8 +81,8 @@ def test_live_tables(spark, awkward_dir, inbox, output, stream_roughly, track, t
 def test_country_summary(spark, awkward_dir, inbox, output, stream_roughly):
     countries = read_table(spark, awkward_dir, COUNTRIES)
     facts = replay_table(spark, inbox, FACTS)
-    stream_roughly(lambda: aggregates.track_country_summary(facts, lambda: countries, output), FACTS)
-    assert_matches_sql(aggregates.read_country_summary(spark, output), awkward_dir, live_sql.STREAM_COUNTRY_SUMMARY)
+    stream_roughly(lambda: aggregates.track_country_summary(facts, output), FACTS)
+    assert_matches_sql(aggregates.read_country_summary(countries, output), awkward_dir, live_sql.STREAM_COUNTRY_SUMMARY)
 
 
 def test_linear_fit(spark, awkward_dir, inbox, output, stream_roughly):
@@ -129,3 +131,57 @@ def test_arriving_files_add_up_to_the_clean_dataset(spark, awkward_dir, inbox, o
     assert_matches_sql(dataset.observations(), awkward_dir, files_sql.UNIFY_YEARLY_FILES)
     refused = rows_of(dataset.refused_files(), "substring_index(file_path, '/', -2)")
     assert sorted(refused) == [("blank header/2015.csv",), ("lacking/2019.csv",)]
+
+
+def test_a_delivery_in_many_parts_counts_whole_however_small_the_batches(spark, awkward_dir, inbox, output, monkeypatch):
+    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
+    folder, dataset = table_path(inbox, LINES), yearly_files.GrowingDataset(spark, output)
+    for number, files in enumerate(tables.in_two_deliveries(read_table(spark, awkward_dir, LINES), ["file_path"])):
+        deliver(files.repartition(4), folder, f"delivery [{number}]")
+    run_to_end(intake := yearly_files.track_yearly_files(folder, dataset))
+
+    assert intake.lastProgress.batchId >= 7
+    assert_matches_sql(dataset.observations(), awkward_dir, files_sql.UNIFY_YEARLY_FILES)
+    assert sorted(rows_of(dataset.refused_files(), "file_path")) == [("blank header/2015.csv",), ("lacking/2019.csv",)]
+
+
+def test_the_forest_is_retrained_once_the_stream_has_caught_up(spark, inbox, output, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
+    monkeypatch.setattr(compaction, "MAX_SMALL_FOLDERS", 64)
+    folder, dataset = table_path(inbox, LINES), yearly_files.GrowingDataset(spark, output)
+    registry = ModelRegistry(spark, str(tmp_path / "model"))
+    for wave in range(10):
+        write_parquet(f"{folder}/{wave}/lines.parquet", LINES, numbered_lines({f"{wave}/2015.csv": yearly_file(wave, 3)}))
+    for _ in range(2):
+        yearly_files.retrain_on_new_files(folder, dataset, registry)
+    assert (dataset.latest_version(), registry.latest_version(), registry.train_rows()) == (10, 1, 30)
+
+
+def test_a_late_file_counts_however_old_it_is(spark, inbox, output):
+    for offset, age_in_days in ((1, 0), (3, 0), (2, 8)):
+        file = write_parquet(f"{table_path(inbox, MESSAGES)}/{offset}.parquet", MESSAGES, [message(offset)])
+        os.utime(file, (0, os.path.getmtime(file) - age_in_days * 86_400))
+        run_to_end(route_messages(replay_table(spark, inbox, MESSAGES), MODEL, output))
+    assert sorted(rows_of(read_accepted(spark, output), "kafka_offset")) == [(1,), (2,), (3,)]
+
+
+def test_a_country_that_arrives_after_its_last_fact_is_in_the_summary(spark, inbox, output):
+    write_parquet(f"{table_path(inbox, FACTS)}/early.parquet", FACTS, [fact(1, 1, country_id=7)])
+    run_to_end(aggregates.track_country_summary(replay_table(spark, inbox, FACTS), output))
+    summary = aggregates.read_country_summary(frame(spark, COUNTRIES, [country(7, "Late")]), output)
+    assert rows_of(summary, "country_name", "total_predictions") == [("Late", 1)]
+
+
+def test_facts_far_ahead_of_their_events_are_not_written_again_in_every_batch(spark, inbox, output, monkeypatch):
+    monkeypatch.setattr(compaction, "MAX_SMALL_FOLDERS", 64)
+    write_parquet(f"{inbox}/facts/all.parquet", FACTS, [fact(key, key) for key in range(1, 500)])
+    for batch in range(10):
+        write_parquet(f"{inbox}/raw/{batch}.parquet", RAW, [raw_row(50 * batch + key) for key in range(50)])
+    raw, facts = stream_folder(spark, f"{inbox}/raw", RAW, 1), stream_folder(spark, f"{inbox}/facts", FACTS)
+    run_to_end(track_unmatched(raw, facts, output))
+
+    store, written = TableStore(spark, output), {}
+    for snapshot in map(store.snapshot, range(store.latest_version() + 1)):
+        written |= snapshot.folders(*snapshot.tables)
+    assert rows_of(read_unmatched(spark, output), "raw_event_id") == [(0,)]
+    assert store.snapshot().state["batch_id"] == 9 and sum(written.values()) < 1300

@@ -4,10 +4,12 @@ import pytest
 
 from ladderflow.jobs import compaction, maintain
 from ladderflow.jobs.load import land_messages, load_messages
+from ladderflow.models.linear import LinearModel
 from ladderflow.plans.inputs import empty_warehouse, warehouse_copy
 from ladderflow.reports.views import joined_predictions
 from ladderflow.schema import FACTS, MESSAGES, POSITION, RAW
-from tests.building import MODEL, event_text, frame, message
+from ladderflow.sources.warehouse import RAW_PARTS
+from tests.building import MODEL, event_text, fact, frame, message, raw_row, write_tables
 from tests.comparing import rows_of
 
 
@@ -51,10 +53,41 @@ def test_finishing_takes_over_a_landed_batch_without_rewriting_other_folders(spa
     loaded = load_messages(warehouse, frame(spark, MESSAGES, [message(1)]), MODEL)
     land_messages(warehouse, frame(spark, MESSAGES, [message(2)]))
     assert rows_of(maintain.finish_received(warehouse, MODEL), "raw_event_id", "fact_added") == [(2, True)]
-    assert loaded.folders(RAW).items() < warehouse.snapshot().folders(RAW).items()
+    assert {}.items() < loaded.folders(*RAW_PARTS).items() < warehouse.snapshot().folders(*RAW_PARTS).items()
     assert rows_of(warehouse.table(RAW), "processing_status") == [("VALID",)] * 2
 
 
+def test_a_retry_with_a_better_model_adds_the_fact(spark):
+    warehouse, off_the_scale = empty_warehouse(spark), LinearModel(50.0, MODEL.coefficients)
+    load_messages(warehouse, frame(spark, MESSAGES, [message(1), message(2, event_text(gdp="99")), message(3, "{")]), off_the_scale)
+    assert warehouse.table(FACTS).isEmpty()
+
+    retried = maintain.retry_prediction_errors(warehouse, MODEL)
+    assert sorted(rows_of(retried, "raw_event_id", "fact_added")) == [(1, True), (2, False)]
+    served = rows_of(joined_predictions(warehouse.tables()), "country_name", "predicted_score", "event_payload")
+    assert served == [("Arvel", 5.25, event_text())]
+    statuses = rows_of(warehouse.table(RAW).orderBy("raw_event_id"), "processing_status")
+    assert statuses == [("VALID",), ("PREDICTION_ERROR",), ("INVALID_SCHEMA",)]
+
+
+def test_restoring_changes_only_the_wrong_facts_and_leaves_nothing_for_a_second_run(warehouse):
+    before = contents(warehouse)
+    corrected = {row.prediction_id for row in maintain.restore_facts(warehouse).collect()}
+    after = contents(warehouse)
+
+    assert warehouse.table(FACTS).count() == len(before[FACTS])
+    assert {key for key, row in before[FACTS].items() if after[FACTS][key] != row} == corrected >= {107, 108}
+    assert all(before[table].items() <= after[table].items() for table in before if table != FACTS)
+    assert maintain.restore_facts(warehouse).isEmpty()
+
+
+def test_restoring_adds_missing_members_above_every_reference(spark, tmp_path):
+    folder = write_tables(tmp_path, raw_happiness_events=[raw_row(1)], fact_predictions=[fact(1, 1, 40, 50)])
+    warehouse = warehouse_copy(spark, folder)
+    assert rows_of(maintain.restore_facts(warehouse), "wrong_columns", "country_name") == [("country_id,date_id", "Arvel")]
+    assert rows_of(warehouse.table(FACTS)) == [fact(1, 1, 41, 51)]
+
+
 def test_removing_replays_keeps_each_position_once_and_all_other_rows(warehouse):
     before = contents(warehouse)
     positions = set(rows_of(warehouse.table(RAW).dropna(subset=POSITION), *POSITION))

@@ -2,7 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
+from ladderflow.jobs.end_to_end import train_then_serve
 from ladderflow.jobs.train import TrainingOutputs, select_model, train_model
 from ladderflow.models.evaluation import compare_linear_models, evaluate, holdout_scores, ranked_importances
 from ladderflow.models.forest import fit_forest
@@ -11,7 +13,7 @@ from ladderflow.models.registry import ModelRegistry, NoModelError, load_model
 from ladderflow.models.robust import fit_huber
 from ladderflow.models.splitting import split_in_source_order
 from ladderflow.plans import files_sql, live, loading, modeling, modeling_sql
-from ladderflow.plans.inputs import ordered_split
+from ladderflow.plans.inputs import empty_warehouse, ordered_split
 from ladderflow.schema import FEATURES, LINEAR_MODELS, LINES, NUMBERS, OBSERVATION_LAYOUT, TARGET
 from ladderflow.session import small_table
 from ladderflow.sources.csv_files import read_csv
@@ -84,6 +86,27 @@ def test_the_robust_fit_reaches_the_least_loss(spark, rows):
     assert fit.mean_loss == pytest.approx(least_huber_loss(rows), rel=1e-9, abs=1e-10)
 
 
+def with_one_wild_row(value):
+    rows = np.random.default_rng(4).uniform(0, 2, (1000, 7))
+    rows[:, -1] += rows[:, :-1] @ [1, 0.5, 1, 1.5, 0.5, 0]
+    rows[500, :-1] = value
+    return rows
+
+
+def test_a_wild_row_drowns_no_feature(spark):
+    rows = with_one_wild_row(99_999_999)
+    weights = list(fit_linear(observations(spark, rows).repartition(70)).weights.values())
+    assert design(rows) @ weights == pytest.approx(design(rows) @ best_weights(rows), abs=1e-6)
+
+
+@pytest.mark.parametrize("value", [1e200, 1.7e308])
+def test_a_value_too_large_to_square_does_not_end_the_fit(spark, value):
+    rows = with_one_wild_row(value)
+    rows[501, :-1] = value
+    weights = list(fit_linear(observations(spark, rows)).weights.values())
+    assert metrics(weights, rows)[1] <= rows[:, -1].std()
+
+
 def test_the_robust_refit_reports_the_least_loss_of_the_facts(spark, sample_dir):
     ((count, loss, *weights, _),) = modeling.robust_refit_on_facts(spark, sample_dir).collect()
     rows = fact_matrix(sample_dir)
@@ -139,6 +162,13 @@ def test_serving_the_trained_model_equals_scoring_in_batch(spark, awkward_dir):
         assert found == pytest.approx([len(rows), *means], rel=1e-9)
 
 
+def test_an_earlier_model_serves_nothing_when_this_run_has_no_training_rows(spark, tmp_path):
+    outputs = TrainingOutputs.under(str(tmp_path / "outputs"))
+    ModelRegistry(spark, outputs.model).save(LinearModel(5.0, dict.fromkeys(FEATURES, 0.0)), train_rows=9)
+    only_a_test_row = write_parquet(tmp_path / "lines.parquet", LINES, numbered_lines({"2015.csv": yearly_file(1, 1)}))
+    assert train_then_serve(only_a_test_row, outputs, empty_warehouse(spark)).isEmpty()
+
+
 def test_any_number_of_saved_models_is_compared(spark):
     rows = np.random.default_rng(4).uniform(0, 2, (9, 7))
     weights = np.random.default_rng(6).normal(size=(35, 7))
@@ -183,7 +213,37 @@ def test_every_test_row_is_scored_by_the_reloaded_forest(spark, awkward_dir):
 
 def test_a_forest_on_a_single_row_predicts_that_row(spark):
     only_row = observations(spark, np.full((1, 7), 1.5))
-    assert evaluate(fit_forest(only_row, 1), only_row).mae == pytest.approx(0)
+    forest = fit_forest(only_row, 1)
+    assert evaluate(forest, only_row).mae == pytest.approx(0)
+    trees = forest.pipeline.stages[0]
+    assert trees.getBootstrap() and trees.getMinWeightFractionPerNode() == 0
+
+
+def test_a_forest_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    rows, errors = observations(spark, np.random.default_rng(4).uniform(0, 2, (1700, 7))), set()
+    for cores in (2, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        errors.add(round(evaluate(fit_forest(rows, 1700, depth=2), rows).rmse, 12))
+    assert len(errors) == 1
+
+
+def test_feature_importances_are_ranked_shares(spark, data_root):
+    ranked = modeling.forest_feature_importance(spark, f"{data_root}/sf0.001").orderBy("importance_rank")
+    names, shares, ranks, sizes = zip(*rows_of(ranked))
+    assert (sorted(names), ranks, sum(shares)) == (sorted(FEATURES), (1, 2, 3, 4, 5, 6), pytest.approx(1))
+    assert list(shares) == sorted(shares, reverse=True)
+    assert set(sizes) == {len(matrix(f"{data_root}/sf0.001", "split_name = 'train'"))}
+
+
+def test_the_plan_chooses_among_four_candidates(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    results = modeling.select_best_model(spark, data_dir).collect()
+    assert [row.candidate for row in results] == ["linear", "forest_4", "forest_8", "forest_12"]
+    (chosen,) = [row for row in results if row.is_chosen or row.test_rmse is not None]
+    assert chosen == min(results, key=lambda row: row.validation_rmse) and chosen.test_rmse > 0
+    validation = matrix(data_dir, f"ordinal > {chosen.fit_rows} AND split_name = 'train'")
+    mean_only = np.sqrt(np.mean((validation[:, -1] - matrix(data_dir, f"ordinal <= {chosen.fit_rows}")[:, -1].mean()) ** 2))
+    assert all(row.validation_rows == len(validation) and row.validation_rmse < mean_only for row in results)
 
 
 def test_model_selection_saves_the_best_on_validation_rows(spark, awkward_dir, tmp_path):

@@ -51,6 +51,13 @@ def test_publishing_the_yearly_files_again_takes_new_positions(spark, tmp_path,
     assert topic.read(spark).select(*POSITION).distinct().count() == 8
 
 
+def test_a_folder_topic_keeps_its_number_of_partitions_however_many_tasks_publish(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path), partitions=3)
+    topic.publish(spark.range(40, numPartitions=20).selectExpr("binary('{}') AS message_value"))
+    positions = set(rows_of(topic.read(spark), "kafka_partition", "kafka_offset"))
+    assert len(positions) == 40 and {partition for partition, _ in positions} == {0, 1, 2}
+
+
 def test_kafka_records_become_messages_in_utc(spark):
     records = spark.sql(
         "SELECT binary(NULL) AS key, x'ff' AS value, 't' AS topic, 3 AS partition, 9L AS offset,"

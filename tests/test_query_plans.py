@@ -55,9 +55,12 @@ def test_slicers_reach_the_scans(explain):
     assert "In(source_year" in pushed and "EqualTo(processing_status,VALID)" in pushed
 
 
-def test_the_latest_predictions_are_looked_up_rather_than_joined_in_full(explain):
+def test_the_latest_predictions_are_looked_up_rather_than_joined_in_full(spark, explain, monkeypatch):
+    frame_type = type(spark.range(0))
+    fetch = frame_type.toArrow
+    monkeypatch.setattr(frame_type, "toArrow", lambda rows: rows.explain() or fetch(rows))
     operators = explain(audits.prediction_traceability)
-    assert operators.count("In(raw_event_id") == 2
+    assert (operators.count("FileScan"), operators.count("In(raw_event_id")) == (2, 1)
     assert "hashpartitioning" not in operators
 
 

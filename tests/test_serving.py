@@ -3,18 +3,35 @@
 import uuid
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from ladderflow.jobs import compaction, serve
+from ladderflow.jobs.dashboard import write_dashboard_report
 from ladderflow.jobs.load import land_messages, load_messages
-from ladderflow.plans import kpis_sql, loading_sql
+from ladderflow.jobs.provision import provision_mirror
+from ladderflow.operators.frames import MissingColumnsError
+from ladderflow.plans import audits, kpis, kpis_sql, loading_sql
 from ladderflow.plans.inputs import empty_warehouse, warehouse_copy
 from ladderflow.reports.audits import compare_copies
-from ladderflow.schema import FACTS, MESSAGES, RAW
-from ladderflow.sources.store import TableStore
+from ladderflow.schema import DATES, FACTS, LAYOUTS, MESSAGES, RAW
+from ladderflow.sources.database import DATE_PARTS, FolderDatabase, fitting_names, renamed_layouts
 from ladderflow.sources.tables import table_path
+from ladderflow.sources.warehouse import Warehouse
 from tests.building import MODEL, frame, message
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
+VIEWS = {
+    "dim_raw_event": kpis_sql.RAW_EVENT_VIEW,
+    "vw_prediction_details": kpis_sql.PREDICTION_STAR_JOIN,
+    "vw_raw_event_quality": kpis_sql.KPI_PROCESSING_STATUS,
+    "pbi_predictions_detail": kpis_sql.PREDICTIONS_DETAIL,
+    "pbi_country_summary": kpis_sql.COUNTRY_SUMMARY,
+    "pbi_year_summary": kpis_sql.YEAR_SUMMARY,
+    "pbi_prediction_trend": kpis_sql.KPI_PREDICTION_TREND,
+    "pbi_event_quality": kpis_sql.KPI_PROCESSING_STATUS,
+    "pbi_kpi_summary": kpis_sql.KPI_SUMMARY,
+}
+
 
 @pytest.fixture
 def warehouse(spark, awkward_dir):
@@ -42,12 +59,91 @@ def test_views_show_rows_loaded_after_their_creation_and_outlive_a_reset(spark):
     assert total() == 0
 
 
+def test_catalog_views_show_a_load_made_through_another_handle_and_session(spark, tmp_path):
+    owner, writer, reader = (spark.newSession() for _ in range(3))
+    location, name = str(tmp_path / "a warehouse+%20"), f"scores_{uuid.uuid4().hex}"
+    serve.apply_schema(Warehouse(owner, location), name)
+    for loaded in (1, 2):
+        load_messages(Warehouse(writer, location), frame(writer, MESSAGES, [message(loaded)]), MODEL)
+        assert owner.table("pbi_kpi_summary").first().total_predictions == loaded
+        assert reader.table(f"{name}.vw_prediction_details").dropna().count() == loaded
+    with pytest.raises(FileExistsError):
+        serve.apply_schema(empty_warehouse(owner), name)
+
+
+def test_a_client_finds_every_view_by_the_location_alone(spark, awkward_dir):
+    warehouse, client = warehouse_copy(spark.newSession(), awkward_dir), spark.newSession()
+    assert set(serve.apply_schema(warehouse)) == set(VIEWS)
+    Warehouse(client, warehouse.location).open_views()
+    for name, sql in VIEWS.items():
+        assert_matches_sql(client.table(name), awkward_dir, f"FROM ({sql}\n)")
+
+
+def test_the_dashboard_client_changes_nothing_and_leaves_one_copy(spark, awkward_dir, tmp_path):
+    warehouse = warehouse_copy(spark.newSession(), awkward_dir)
+    with pytest.raises(LookupError):
+        write_dashboard_report(spark, warehouse.location, str(tmp_path))
+    serve.apply_schema(warehouse)
+    before = warehouse.snapshot()
+    (rows,) = {write_dashboard_report(spark, warehouse.location, str(tmp_path)).count() for _ in range(2)}
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == rows
+    assert warehouse.snapshot() == before
+
+
 def test_extracts_are_replaced_with_all_their_columns(spark, awkward_dir, warehouse, tmp_path):
     for _ in range(2):
         serve.refresh_extracts(warehouse, str(tmp_path))
-    extracts = TableStore(spark, str(tmp_path))
-    assert_matches_sql(extracts.current("pbi_predictions_detail"), awkward_dir, kpis_sql.PREDICTIONS_DETAIL)
-    assert_matches_sql(extracts.current("pbi_country_summary"), awkward_dir, kpis_sql.COUNTRY_SUMMARY)
+    for name in ("pbi_predictions_detail", "pbi_country_summary"):
+        assert_matches_sql(spark.read.parquet(f"{tmp_path}/{name}"), awkward_dir, VIEWS[name])
+
+
+def test_landed_rows_reach_the_mirror_and_the_load_checks(spark):
+    warehouse, mirror = empty_warehouse(spark), empty_warehouse(spark)
+    load_messages(warehouse, frame(spark, MESSAGES, [message(1)]), MODEL)
+    land_messages(warehouse, frame(spark, MESSAGES, [message(2), message(3)]))
+    assert dict(rows_of(serve.refresh_mirror(warehouse, mirror), "table_name", "mirror_rows"))[RAW] == 3
+    assert dict(rows_of(audits.table_row_counts(spark, warehouse.location)))[RAW] == 3
+    assert rows_of(audits.invalid_events(spark, warehouse.location), "raw_event_id") == [(3,), (2,)]
+    statuses = kpis.kpi_processing_status(spark, warehouse.location)
+    assert rows_of(statuses, "processing_status", "total_events") == [("RECEIVED", 2), ("VALID", 1)]
+
+
+def test_date_parts_are_mapped_to_the_targets_names():
+    ours, theirs = LAYOUTS[DATES], renamed_layouts(DATE_PARTS)[DATES]
+    assert fitting_names(DATES, ours, dict(reversed(theirs.items()))) == list(theirs)
+    assert fitting_names(DATES, ours, {name.upper(): kind for name, kind in ours.items()})[2] == "YEAR_NO"
+    with pytest.raises(TypeError, match="month"):
+        fitting_names(DATES, ours, theirs | {"month": "string"})
+
+
+def test_a_database_with_enforced_keys_is_provisioned_and_refreshed(spark, awkward_dir, warehouse, database, tmp_path):
+    for _ in range(2):
+        report = provision_mirror(warehouse, database, f"{tmp_path}/refused")
+    assert_matches_sql(report, awkward_dir, loading_sql.PROVISION_CONSTRAINED_MIRROR)
+    assert dict(rows_of(spark.read.parquet(f"{tmp_path}/refused/{FACTS}"), "prediction_id", "refusal_reason")) == {
+        **dict.fromkeys((103, 106), "its raw_event_id repeats"),
+        107: "its country_id is not in the mirror",
+        108: "its date_id is not in the mirror",
+        2**40: "its raw_event_id is not in the mirror",
+    }
+
+    sound = empty_warehouse(spark)
+    load_messages(sound, frame(spark, MESSAGES, [message(1)]), MODEL)
+    assert rows_of(serve.refresh_mirror(sound, database), "mirror_rows", "differing_rows") == [(1, 0)] * 4
+    with pytest.raises(Py4JJavaError, match="foreign key"):
+        database.replace_tables({**sound.tables(), FACTS: warehouse.table(FACTS).where("prediction_id = 107")})
+
+
+@pytest.mark.parametrize("in_folder", [False, True])
+def test_a_mirror_whose_columns_do_not_fit_is_refused_untouched(spark, warehouse, database, tmp_path, in_folder):
+    mirror = FolderDatabase(spark, f"{tmp_path}/mirror") if in_folder else database
+    provision_mirror(warehouse, mirror, f"{tmp_path}/refused", {"year_no": "jahr", "gdp": "bip"})
+    before = mirror.query("SELECT * FROM pbi_predictions_detail").count()
+    with pytest.raises(MissingColumnsError):
+        provision_mirror(warehouse, mirror, f"{tmp_path}/refused")
+    with pytest.raises(MissingColumnsError):
+        mirror.replace_tables(warehouse.tables())
+    assert mirror.query("SELECT * FROM pbi_predictions_detail").count() == before > 0
 
 
 def test_a_database_mirror_can_be_refreshed_and_copied_back_unchanged(spark, awkward_dir, warehouse, database):
