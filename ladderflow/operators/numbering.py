@@ -26,5 +26,5 @@ def number_rows(
 
 
 def number_arranged(arranged: DataFrame, ranges: Ranges, name: str, *, first: int) -> DataFrame:
-    """Number rows that lie arranged in ``ranges``, whose sizes are their row counts."""
+    """Number rows that lie arranged in ``ranges``, which were cut from just those rows."""
     return arranged.withColumn(name, F.expr(f"{ranges.start()} + {_INDEX_IN_RANGE} + {first}")).drop(RANGE)

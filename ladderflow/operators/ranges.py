@@ -25,11 +25,12 @@ SAMPLES_PER_RANGE = 32
 
 @dataclass(frozen=True)
 class Ranges:
-    """Consecutive ranges of an order: SQL for a row's range number, and the weight in each range."""
+    """Consecutive ranges of an order: SQL for a row's range number, and each range's rows and weight."""
 
     order: Sequence[str]
     number: str
     sizes: list[int]
+    weights: list[int]
 
     def arrange(self, rows: DataFrame, *tie_breakers: Column) -> DataFrame:
         """The rows with one sorted partition per range, and their range's number in ``RANGE``."""
@@ -37,7 +38,7 @@ class Ranges:
         return placed.sortWithinPartitions(RANGE, *self.order, *tie_breakers)
 
     def start(self, sizes: Sequence[int] | None = None) -> str:
-        """SQL for the total of the sizes of all ranges before that of an arranged row."""
+        """SQL for the rows, or the total of other sizes, of all ranges before that of an arranged row."""
         starts = list(accumulate(self.sizes if sizes is None else sizes, initial=0))
         return f"{constant(starts, 'array<bigint>')}[{RANGE}]"
 
@@ -45,11 +46,11 @@ class Ranges:
 def cut_ranges(rows: DataFrame, order: Sequence[str], parts: int, *, total: int, weight: str = "1") -> Ranges:
     """Cut rows, unique in ``order``, into up to ``parts`` ranges of about equal ``weight``.
 
-    ``total`` is the weight of all rows, or more. A single range is taken to hold just that much.
+    ``total`` is the weight of all rows, or more. A single range isn't counted, but takes that as its size.
     """
     parts = min(parts, MAX_RANGES)
     if parts <= 1 or not total:
-        return Ranges(order, "0", [total])
+        return Ranges(order, "0", [total], [total])
     key = "struct(" + ", ".join(f"{sql_name(name)} AS c{index}" for index, name in enumerate(order)) + ")"
     draw = f"xxhash64({key}) / {sql_double(2**64)} + 0.5"
     rate = sql_double(parts * SAMPLES_PER_RANGE / total)
@@ -59,8 +60,10 @@ def cut_ranges(rows: DataFrame, order: Sequence[str], parts: int, *, total: int,
     in_order = drawn.orderBy("key").limit(4 * parts * SAMPLES_PER_RANGE)
     bounds = _even_bounds(in_order.selectExpr("to_json(key)", "stands_for").collect(), parts)
     number = _bounds_up_to(key, constant(bounds, f"array<{dict(drawn.dtypes)['key']}>"), len(bounds))
-    sizes = dict(rows.groupBy(F.expr(number)).agg(F.expr(f"sum({weight})")).collect())
-    return Ranges(order, number, [sizes.get(index, 0) for index in range(len(bounds) + 1)])
+    sizes, weights = [0] * (len(bounds) + 1), [0] * (len(bounds) + 1)
+    for index, size, own_weight in rows.groupBy(F.expr(number)).agg(F.count("*"), F.expr(f"sum({weight})")).collect():
+        sizes[index], weights[index] = size, own_weight
+    return Ranges(order, number, sizes, weights)
 
 
 def _even_bounds(sample: Sequence[tuple[str, float]], parts: int) -> list[dict]:
