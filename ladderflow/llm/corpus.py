@@ -1,5 +1,6 @@
 """What every corpus operator needs: tidy input and a place for intermediate tables."""
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -13,6 +14,11 @@ from ladderflow.session import Keep, materialize_counted, session_setting, tempo
 # What a row of a few numbers takes in a broadcast table.
 ID_ROW_BYTES = 64
 
+# SQL for how much a document weighs in a task. Even an empty one costs something.
+DOCUMENT_BYTES = "coalesce(octet_length(text), 0) + 16"
+
+_MIN_TASK_BYTES = 2**19
+
 
 def unique_rows(rows: DataFrame, key: str = "doc_id", smallest: str = "text") -> tuple[DataFrame, int]:
     """One row per non-null key, and their number. Of rows with one key, that with the ``smallest`` value stays.
@@ -34,6 +40,13 @@ def texts_of(rows: DataFrame, key: str = "doc_id") -> tuple[DataFrame, int]:
     return unique.selectExpr(f"bigint({key}) AS {key}", "coalesce(make_valid_utf8(string(text)), '') AS text"), count
 
 
+def parts_by_bytes(docs: DataFrame, part_bytes: int) -> tuple[int, int]:
+    """How many parts of at most ``part_bytes`` keep the cluster busy without being tiny, and the bytes in all."""
+    total = docs.selectExpr(f"sum({DOCUMENT_BYTES})").first()[0] or 0
+    worthwhile = min(docs.sparkSession.sparkContext.defaultParallelism, total // _MIN_TASK_BYTES)
+    return max(1, worthwhile, math.ceil(total / part_bytes)), total
+
+
 def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``doc_id`` isn't in ``dropped``."""
     ids, count = materialize_counted(dropped.select("doc_id").distinct())

@@ -60,7 +60,8 @@ def find_contamination(
     verbatim copy's score, and its ``start_word`` and exclusive ``end_word`` in the document; the
     earliest of equally good ones. A match counts if it reaches ``min_similarity``, or scores as much
     as ``min_matched_words`` verbatim words. It must keep ``seed_words`` words in a row, so null,
-    empty and shorter texts match nothing. Item ids that are null or repeated count like those of documents.
+    empty and shorter texts match nothing; long ones are searched whole. In both tables, rows without
+    an id and other columns are ignored and rows that share an id are one. If either is empty, so is the result.
     """
     with workspace(docs.sparkSession) as keep:
         texts, doc_count = texts_of(docs)
@@ -70,9 +71,9 @@ def find_contamination(
         hits, _ = keep(grams.selectExpr("id AS doc_id", "gram", "place"))
 
         passages = _seeded_passages(hits, seeds, seed_count, max(ALWAYS_RARE_DOCUMENTS, RARE_SHARE * doc_count))
-        longest = item_texts.agg(F.max(F.octet_length("text"))).first()[0] or 0
+        item_bytes = ID_ROW_BYTES + (item_texts.agg(F.max(F.octet_length("text"))).first()[0] or 0)
         with_items = join_lookup(
-            passages, item_texts, ["item_id"], lookup_rows=item_count, row_bytes=longest + ID_ROW_BYTES, spread_by="doc_id"
+            passages, item_texts, ["item_id"], lookup_rows=item_count, row_bytes=item_bytes, spread_by="doc_id"
         )
         suspects = with_items.groupBy("doc_id").agg(
             F.collect_list(F.struct("item_id", "text", "diagonals")).alias("items"),

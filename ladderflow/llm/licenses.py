@@ -55,7 +55,9 @@ def find_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     The entire text, each entire paragraph and each entire line is looked up in the ``catalog`` of
     ``license`` and ``text``; a licence merely mentioned within a line isn't found. ``licenses`` is
     sorted, and ``license`` is the first if several ids have one wording. A null, empty or
-    unlicensed text has null and an empty list. Catalog rows with a null or no wording are ignored.
+    unlicensed text has null and an empty list. Catalog rows with a null or no wording are ignored,
+    as are documents without an id and other columns. Rows that share an id are one document, and an
+    empty table gives no rows.
     """
     texts, _ = texts_of(docs)
     catalog = builtin_catalog(docs.sparkSession) if catalog is None else catalog

@@ -44,7 +44,9 @@ def pack_documents(
     There is one row per sequence: ``sequence_id`` (gapless from 0), ``n_tokens`` without padding,
     ``input_ids`` as little-endian unsigned 32-bit integers, and its ``pieces``. A piece has ``length``
     ids from ``start`` on of a document with ``doc_tokens`` ids, and lies at ``offset``. Every
-    document ends in ``end_id``; a null or empty text is just that.
+    document ends in ``end_id``; a null or empty text is just that, and a long one fills as many
+    sequences as it needs. Rows without an id and other columns are ignored, rows that share an id
+    are one document, and an empty table gives no sequences.
     """
     spark, tokenizer_file = docs.sparkSession, tokenizer_file or default_tokenizer_file()
     texts, _ = texts_of(docs)
@@ -55,7 +57,7 @@ def pack_documents(
     worthwhile = min(spark.sparkContext.defaultParallelism, tokens // (_MIN_SEQUENCES_PER_RANGE * sequence_length))
     parts = max(worthwhile, math.ceil(tokens / tokens_per_range))
     ranges = cut_ranges(encoded, ["curve", "doc_id"], parts, total=tokens, weight="n_tokens")
-    first_sequence = ranges.start([math.ceil(size / sequence_length) for size in ranges.sizes])
+    first_sequence = ranges.start([math.ceil(own / sequence_length) for own in ranges.weights])
     return map_batches(
         ranges.arrange(encoded).selectExpr("doc_id", "n_tokens", "ids", f"{first_sequence} AS first_sequence"),
         _pack_range,

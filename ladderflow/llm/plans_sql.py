@@ -37,7 +37,8 @@ WITH RECURSIVE lowered AS (
 split AS (SELECT doc_id, {_WORDS} AS words FROM lowered),
 shingles AS (
     SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[start:start + 4], ' ') FOR start IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+        unnest([array_to_string(words[start:start + 4], ' ') FOR start IN range(1, greatest(len(words) - 3, 2))])
+            AS shingle
     FROM split WHERE len(words) > 0),
 sizes AS (SELECT doc_id, count(shingle) AS size FROM split LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 shared AS (

@@ -36,7 +36,9 @@ def find_repeats(docs: DataFrame, *, min_words: int = 50, anchor_words: int = 16
 
     A word is repeated if it lies in a window of ``min_words`` words that a document with a smaller
     id has too. Words are runs without ASCII white space and are compared unchanged. Repeats within
-    one document don't count, and a null, empty or shorter text has none.
+    one document don't count, a null, empty or shorter text has none, and a long one is searched
+    whole. Rows without an id and other columns are ignored, rows that share an id are one document,
+    and an empty table gives no rows.
     """
     return _find_repeats(texts_of(docs)[0], min_words, anchor_words)[0]
 

@@ -35,7 +35,7 @@ class CharacterClass(NamedTuple):
 
 
 SHAPES = {
-    "assign": Shape(r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    "assign": Shape(r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     "access": Shape(r"AKIA[A-Z0-9]+", 0, 18),
     "hex": Shape(r"[0-9a-f]{16,}", 0, 16),
 }
@@ -69,7 +69,9 @@ def find_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> Dat
     Spans of the ``SHAPES`` are always reported. A window also slides over every long run of key
     characters, once per character class, and stretches of high entropy are added unless a pattern
     of the ``allow_list`` is found in the run. Spans of different kinds may overlap; they are sorted
-    by start, then by kind in the order above. A null, empty or clean text has an empty list.
+    by start, then by kind in the order above. A null, empty or clean text has an empty list, and
+    a long one is scanned whole. Rows without an id and other columns are ignored, rows that share
+    an id are one document, and an empty table gives no rows.
     """
     columns = "doc_id bigint, spans array<struct<kind: string, start: bigint, `end`: bigint>>"
     return map_batches(texts_of(docs)[0], _scan, columns, allow_list=tuple(allow_list))

@@ -34,11 +34,13 @@ def test_only_canonical_differences_are_forgiven(spark):
 
 
 def test_a_catalog_of_ones_own(spark):
-    entries = [("B", "Use it freely."), ("A", "use IT, freely"), ("A", "Use it freely"), ("C", None), (None, "x"), ("D", "")]
+    entries = [("B", "Use it freely."), ("A", "use IT, freely"), ("A", "Use it freely")]
+    entries += [("C", None), (None, "x"), ("D", "")]
     catalog = spark.createDataFrame(entries, "license string, text string")
     found = find_licenses(documents(spark, [(1, "USE IT\nFREELY!"), (2, "x"), (3, "...")]), catalog)
     assert sorted(rows_of(found)) == [(1, "A", ["A", "B"]), (2, None, []), (3, None, [])]
 
 
 def test_odd_rows(spark, odd_corpus):
-    assert sorted(rows_of(plans.document_licenses(spark, odd_corpus))) == [(key, None, []) for key in texts_by_id(ODD_ROWS)]
+    found = plans.document_licenses(spark, odd_corpus)
+    assert sorted(rows_of(found)) == [(key, None, []) for key in texts_by_id(ODD_ROWS)]

@@ -44,7 +44,7 @@ def test_shapes_equal_brute_force(spark, tmp_path):
 
 def test_random_keys_of_every_class_are_found_whole(spark):
     draw = random.Random(0)
-    alphabets = ["0123456789ABCDEF", string.ascii_uppercase + string.digits, string.ascii_letters + string.digits + "+/"]
+    alphabets = [string.digits + letters for letters in ("ABCDEF", string.ascii_uppercase, string.ascii_letters + "+/")]
     rows = [(key, f"é😀 {''.join(draw.choices(alphabets[key % 3], k=40))}, then prose") for key in range(300)]
     found = find_secrets(documents(spark, rows)).collect()
     assert sum(("entropy", 3, 43) in map(tuple, row.spans) for row in found) >= 294
