@@ -11,18 +11,17 @@ its document frequency above 57 bits of its hash.
 """
 
 import hashlib
-import math
-from itertools import pairwise
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderflow.llm.arrays import binary_array, bytes_of, list_array, offsets_of, run_offsets, slices, spread
-from ladderflow.llm.corpus import texts_of, workspace
+from ladderflow.llm.corpus import parts_by_bytes, texts_of, workspace
 from ladderflow.llm.words import Words
 from ladderflow.operators.components import connected_components
 from ladderflow.operators.frames import named
@@ -34,7 +33,10 @@ _HASH_BITS = 57
 _SUFFIX_PIVOTS = 15
 _POSTINGS_PER_PIECE = 64
 _SETS_PER_PIECE = 64
-_MIN_BLOCK_BYTES = 2**19
+_SIGNATURE = tuple(f"signature_{word}" for word in range(4))
+
+# The full join starts once it would compare each posting with at most this many others on average.
+_AFFORDABLE_COMPARISONS = 64
 
 
 class SimilarPairs(NamedTuple):
@@ -54,8 +56,8 @@ def similar_pairs(
     with workspace(docs.sparkSession) as keep:
         join = _PrefixJoin(docs, keep, shingle_words, min_percent, block_bytes)
         # Of two linked sets, the smaller has their first common shingle in an even shorter prefix.
-        probes = join.postings.where(f"rest * {100 + min_percent} >= size * {2 * min_percent}")
-        pairs = join.verified(keep(join.candidates(probes, join.postings, "doc_id"))[0])
+        probes = join.postings().where(f"rest * {100 + min_percent} >= size * {2 * min_percent}")
+        pairs = join.verified(keep(join.candidates(probes, join.postings()))[0])
         members = join.sets.join(join.copies, "doc_id", "left")
         members = members.selectExpr("doc_id", "coalesce(original, doc_id) AS representative")
         return SimilarPairs(materialize(members), materialize(pairs))
@@ -68,22 +70,27 @@ def near_duplicate_classes(
 
     A document's set has its distinct runs of ``shingle_words`` words, with A-Z in lower case. A
     shorter text is one shingle; a null or blank one has none and links to nothing. Two documents
-    link if their intersection is at least ``min_percent`` percent of their union.
+    link if their intersection is at least ``min_percent`` percent of their union. Texts count whole.
+    Rows without an id and other columns are ignored, rows that share an id are one document, and an
+    empty table gives no rows.
 
     A large group of near copies has quadratically many links, but few are needed to connect it.
-    So each document is first tried against one partner only, the most typical document under its
-    prefix shingles. The full join then runs on just the pairs that this left in different classes.
+    So each document is first tried against one partner only, again and again while that pays. The
+    full join then runs on just the pairs that this left in different classes, so no link is missed.
     """
     with workspace(docs.sparkSession) as keep:
         join = _PrefixJoin(docs, keep, shingle_words, min_percent, block_bytes)
-        tried, _ = keep(join.likeliest_pairs())
-        classes = connected_components(join.verified(tried).drop("jaccard").union(join.copies))
-
-        untried, count = keep(join.pairs_across(classes).join(tried, tried.columns, "left_anti"))
-        if count:
-            links, count = keep(join.verified(untried).drop("jaccard"))
-        if count:
-            classes = connected_components(links.union(classes))
+        classes, comparisons = join.copies.toDF("node", "component"), 0
+        for attempt in count():
+            classes = join.merged(classes, join.one_partner_each(classes, attempt))
+            contested, _ = keep(join.contested_shingles(classes))
+            before = comparisons
+            comparisons, postings = contested.selectExpr("sum(double(outsiders) * postings)", "sum(postings)").first()
+            stalled = attempt and postings and comparisons > before / 2
+            if not postings or stalled or comparisons <= _AFFORDABLE_COMPARISONS * postings:
+                break
+        if postings:
+            classes = join.merged(classes, join.pairs_across(classes, contested))
         labelled = join.sets.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         return materialize(
             labelled.selectExpr("doc_id", "size AS n_shingles", "coalesce(component, doc_id) AS component_id")
@@ -93,12 +100,12 @@ def near_duplicate_classes(
 class _PrefixJoin:
     """The tables of one join.
 
-    ``sets`` has every document, ``copies`` those whose set an ``original`` with a smaller id has too,
-    and ``postings`` the prefix shingles of all others, each with the size of the ``rest`` that begins there.
+    ``sets`` has every document. ``copies`` are those whose set an ``original`` with a smaller id
+    has too; they follow it and take no further part.
     """
 
     def __init__(self, docs: DataFrame, keep: Keep, shingle_words: int, percent: int, block_bytes: int):
-        self._percent = percent
+        self._percent, self._keep, self._tried = percent, keep, []
         self.sets, _ = keep(_ordered_sets(texts_of(docs)[0], shingle_words, percent, block_bytes))
 
         digests = self.sets.select("digest", "doc_id").dropna()
@@ -106,45 +113,71 @@ class _PrefixJoin:
         matched = join_salted(digests, originals, ["digest"], spread_by="doc_id", rows_per_piece=_POSTINGS_PER_PIECE)
         self.copies, _ = keep(matched.where("doc_id > original").select("doc_id", "original"))
 
-        shared_in_prefix = f"int(cardinality(shared) + 1 - (size * {percent} + 99) div 100)"
-        self.postings = (
+        prefix = f"slice(shared, 1, int(cardinality(shared) + 1 - (size * {percent} + 99) div 100))"
+        self._prefixes = (
             self.sets.where("cardinality(shared) > 0")
-            .selectExpr("doc_id", "size", "cardinality(shared) AS n_shared", f"slice(shared, 1, {shared_in_prefix}) p")
+            .selectExpr("doc_id", "size", "size - cardinality(shared) AS n_own", *_SIGNATURE, f"{prefix} AS prefix")
             .join(self.copies, "doc_id", "left_anti")
-            .selectExpr("doc_id", "size", "n_shared", "posexplode(p) AS (place, shingle)")
-            .selectExpr("shingle", "size - n_shared AS n_own", "doc_id", "size", "bigint(n_shared - place) AS rest")
         )
         # A shingle tells how common it is, so its postings are salted without counting them.
         frequency = f"pow(2, shiftright(shingle, {_HASH_BITS}) / 2D)"
         partitions = docs.sparkSession.conf.get("spark.sql.shuffle.partitions")
         self._pieces = f"least({partitions}, ceil({frequency} / {_POSTINGS_PER_PIECE}))"
 
-    def likeliest_pairs(self) -> DataFrame:
-        """Each document with at most one candidate: that with the fewest shingles of its own."""
-        typical = self.postings.groupBy("shingle").agg(F.expr("min(struct(n_own, doc_id, size, rest)) AS best"))
-        met = self._meetings(typical.select("shingle", "best.*"), self.postings, "doc_id")
-        partners = met.groupBy("b.doc_id").agg(F.expr("min(struct(a.n_own, a.doc_id)).doc_id AS partner"))
-        pairs = named({"doc_id": "least(doc_id, partner)", "other_id": "greatest(doc_id, partner)"})
-        return partners.select(*pairs).distinct()
-
-    def pairs_across(self, classes: DataFrame) -> DataFrame:
+    def postings(self, classes: DataFrame | None = None) -> DataFrame:
+        """Each shared shingle of a prefix with the size of the ``rest`` that begins there, and its document's class."""
+        if classes is None:
+            labelled = self._prefixes.withColumn("component", F.col("doc_id"))
+        else:
+            labelled = self._prefixes.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+            labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
+        exploded = labelled.selectExpr("* EXCEPT (prefix)", "posexplode(prefix) AS (place, shingle)")
+        return exploded.selectExpr("* EXCEPT (place)", "size - n_own - place AS rest")
+
+    def one_partner_each(self, classes: DataFrame, attempt: int) -> DataFrame:
+        """Each document with at most one candidate from another class, out of one probe per shingle.
+
+        First comes the likeliest centre of a group, which has the fewest shingles of its own. Later
+        attempts draw at random, and so almost surely hit the bulk of a group that is still apart.
+        """
+        preference = F.xxhash64("doc_id", F.lit(attempt)) if attempt else F.col("n_own")
+        postings = self.postings(classes).withColumn("preference", preference)
+        fields = [name for name in postings.columns if name not in ("shingle", "preference")]
+        probes = postings.groupBy("shingle").agg(F.min(F.struct("preference", *fields)).alias("best"))
+        met = self._meetings(probes.select("shingle", "best.*"), postings)
+        partners = met.groupBy("b.doc_id").agg(F.expr("min(struct(a.preference, a.doc_id)).doc_id AS partner"))
+        return partners.select(*_in_order("doc_id", "partner")).distinct()
+
+    def contested_shingles(self, classes: DataFrame) -> DataFrame:
+        """The shingles with ``postings`` of several classes, the ``largest`` of those, and its ``outsiders``."""
+        members = self.postings(classes).groupBy("shingle", "component").count()
+        counts = {"postings": "sum(count)", "outsiders": "sum(count) - max(count)"}
+        summary = named({"largest": "max(struct(count, component)).component", **counts})
+        return members.groupBy("shingle").agg(*summary).where("outsiders > 0")
+
+    def pairs_across(self, classes: DataFrame, contested: DataFrame) -> DataFrame:
         """All candidates whose documents lie in different classes.
 
-        Under any shingle, at least one of the two is outside the class with the most postings
-        there. Only such postings probe, so pairs within that class are never even enumerated.
+        Under any shingle, at least one of the two is outside the largest class. Only such postings
+        probe, so pairs within that class are never even enumerated.
         """
-        labelled = self.postings.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
-        members = labelled.groupBy("shingle", "component").count()
-        largest = named({"largest": "max(struct(count, component)).component", "classes": "count(*)"})
-        contested = self._in_every_piece(members.groupBy("shingle").agg(*largest).where("classes > 1"))
-        outsiders = self._in_one_piece(labelled).join(contested, ["shingle", "piece"]).where("component != largest")
-        return self.candidates(outsiders.select(*labelled.columns), labelled, "component")
-
-    def candidates(self, probes: DataFrame, postings: DataFrame, differing: str) -> DataFrame:
+        postings, largest = self.postings(classes), self._in_every_piece(contested.select("shingle", "largest"))
+        outsiders = self._in_one_piece(postings).join(largest, ["shingle", "piece"]).where("component != largest")
+        return self.candidates(outsiders.select(*postings.columns), postings)
+
+    def candidates(self, probes: DataFrame, postings: DataFrame) -> DataFrame:
         """Each pair of documents that meets under some shingle, once."""
-        pairs = named({"doc_id": "least(a.doc_id, b.doc_id)", "other_id": "greatest(a.doc_id, b.doc_id)"})
-        return self._meetings(probes, postings, differing).select(*pairs).distinct()
+        return self._meetings(probes, postings).select(*_in_order("a.doc_id", "b.doc_id")).distinct()
+
+    def merged(self, classes: DataFrame, pairs: DataFrame) -> DataFrame:
+        """The classes after verifying those of the pairs that no earlier call has tried."""
+        for tried in self._tried:
+            pairs = pairs.join(tried, tried.columns, "left_anti")
+        pairs, remaining = self._keep(pairs)
+        if remaining:
+            self._tried.append(pairs)
+            pairs, remaining = self._keep(self.verified(pairs).drop("jaccard"))
+        return connected_components(pairs.union(classes)) if remaining else classes
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """Those of the pairs that link, with their ``jaccard``."""
@@ -155,16 +188,20 @@ class _PrefixJoin:
         both = both.agg(F.sum("size").alias("sizes"), F.collect_list("shared").alias("shared"))
         return map_batches(both, _verify, "doc_id bigint, other_id bigint, jaccard double", percent=self._percent)
 
-    def _meetings(self, probes: DataFrame, postings: DataFrame, differing: str) -> DataFrame:
-        """Probes ``a`` and postings ``b`` of one shingle that pass the length and the positional filter.
+    def _meetings(self, probes: DataFrame, postings: DataFrame) -> DataFrame:
+        """Probes ``a`` and postings ``b`` of one shingle and different classes that pass three filters.
 
-        A linked pair passes at its first common shingle, since its whole intersection lies in both rests.
+        Length: the sizes must be close. Position: the whole intersection lies in both rests at the
+        first common shingle, so a linked pair passes there. Signature: each differing bit, like each
+        own shingle, proves a shingle that only one of the two has.
         """
         percent = self._percent
+        differences = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in _SIGNATURE)
         conditions = (
-            f"a.shingle = b.shingle AND a.piece = b.piece AND a.{differing} != b.{differing}",
+            "a.shingle = b.shingle AND a.piece = b.piece AND a.component != b.component",
             f"100 * least(a.size, b.size) >= {percent} * greatest(a.size, b.size)",
             f"{100 + percent} * least(a.rest, b.rest) >= {percent} * (a.size + b.size)",
+            f"{100 + percent} * (a.n_own + b.n_own + {differences}) <= {100 - percent} * (a.size + b.size)",
         )
         probes, postings = self._in_every_piece(probes).alias("a"), self._in_one_piece(postings).alias("b")
         return postings.join(probes, F.expr(" AND ".join(conditions)))
@@ -176,17 +213,19 @@ class _PrefixJoin:
         return rows.withColumn("piece", F.expr(f"explode(sequence(0L, {self._pieces} - 1))"))
 
 
+def _in_order(one: str, other: str) -> list[Column]:
+    return named({"doc_id": f"least({one}, {other})", "other_id": f"greatest({one}, {other})"})
+
+
 def _ordered_sets(texts: DataFrame, shingle_words: int, percent: int, block_bytes: int) -> DataFrame:
-    """``doc_id``, ``size``, the sorted ``shared`` shingles, and a ``digest`` of sets that may have copies.
+    """``doc_id``, ``size``, the sorted ``shared`` shingles, their signature, and a ``digest`` if copies are possible.
 
     Documents are dealt into blocks. Each block counts its shingles and sends the counts, packed,
     to the buckets that own them; each bucket adds them up and answers with the frequencies above
     one. A shingle thus travels once per block however common it is, and no id travels at all.
     """
     spark = texts.sparkSession
-    text_bytes = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
-    worthwhile = min(spark.sparkContext.defaultParallelism, text_bytes // _MIN_BLOCK_BYTES)
-    parts = max(1, worthwhile, math.ceil(text_bytes / block_bytes))
+    parts, _ = parts_by_bytes(texts, block_bytes)
 
     def counter_of(hashes: np.ndarray) -> np.ndarray:
         # A bucket number above 32 bits. Shingles that share a counter only seem commoner, which is harmless.
@@ -236,7 +275,7 @@ def _ordered_sets(texts: DataFrame, shingle_words: int, percent: int, block_byte
     buckets = counts.repartitionById(parts, "bucket").groupBy("bucket")
     answers = buckets.applyInArrow(add_up_bucket, "bucket int, sender int, counters binary, levels binary")
     by_sender = answers.repartitionById(parts, "sender").groupBy("sender")
-    columns = "doc_id bigint, size bigint, shared array<bigint>, digest binary"
+    columns = f"doc_id bigint, size bigint, shared array<bigint>, digest binary, {' bigint, '.join(_SIGNATURE)} bigint"
     return blocks.cogroup(by_sender).applyInArrow(order_block, columns)
 
 
@@ -264,12 +303,17 @@ def _set_rows(
         (own := shared[shared_offsets[row] : shared_offsets[row + 1]]).sort()
         if len(own) == sizes[row]:
             digests[row] = hashlib.blake2b(own, digest_size=16).digest()
+    # Each shared shingle flips one bit of its document's signature.
+    bits = 64 * len(_SIGNATURE)
+    flipped = np.repeat(np.arange(len(sizes)) * bits, np.diff(shared_offsets)) + shared % bits
+    signatures = np.packbits(np.bincount(flipped, minlength=len(sizes) * bits) & 1).view(np.int64)
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"],
             "size": sizes,
             "shared": list_array(shared, shared_offsets),
             "digest": pa.array(digests, pa.binary()),
+            **dict(zip(_SIGNATURE, signatures.reshape(len(sizes), -1).T)),
         }
     )
 

@@ -63,19 +63,43 @@ def test_pairs_and_members_state_every_link(spark):
 def test_exactly_the_threshold_links(spark):
     base = words(0, 14)
     texts = {1: " ".join(base), 2: " ".join(base[:12]), 3: " ".join(base[3:])}
-    assert sorted(rows_of(near_duplicate_classes(documents(spark, texts.items())))) == [(1, 10, 1), (2, 8, 1), (3, 7, 3)]
+    found = near_duplicate_classes(documents(spark, texts.items()))
+    assert sorted(rows_of(found)) == [(1, 10, 1), (2, 8, 1), (3, 7, 3)]
 
 
-def test_a_large_group_of_near_copies_is_verified_in_linear_work(spark, monkeypatch):
-    verified, verify = [], jaccard._PrefixJoin.verified
+@pytest.fixture
+def verified(monkeypatch):
+    """The pairs whose sets are fetched and compared."""
+    seen, verify = [], jaccard._PrefixJoin.verified
     monkeypatch.setattr(
-        jaccard._PrefixJoin, "verified", lambda join, pairs: verified.extend(rows_of(pairs)) or verify(join, pairs)
+        jaccard._PrefixJoin, "verified", lambda join, pairs: seen.extend(rows_of(pairs)) or verify(join, pairs)
     )
+    return seen
+
+
+def test_a_large_group_of_near_copies_is_verified_in_linear_work(spark, verified):
     rows = [(key, " ".join([*words(0, 100), f"own{key % 1500}"])) for key in range(2000)]
     assert {row.component_id for row in near_duplicate_classes(documents(spark, rows)).collect()} == {0}
     assert len(verified) == len(set(verified)) < 1500
 
 
+def test_a_group_is_connected_in_linear_work_even_if_its_likeliest_centre_links_to_nothing(spark, verified):
+    base, commoner = words(0, 100), words(1, 60)
+    rows = [(key, " ".join([*(commoner if key % 3 else base), f"own{key}"])) for key in range(1, 1501)]
+    rows += [(key, " ".join(base + commoner)) for key in (-1, -2)]
+    assert {row.component_id for row in near_duplicate_classes(documents(spark, rows)).collect()} == {-2, 1, 3}
+    assert len(verified) == len(set(verified)) < 2 * len(rows)
+
+
+def test_a_large_group_just_below_the_threshold_is_hardly_verified(spark, verified):
+    base, draw, texts = words(0, 100), random.Random(0), {}
+    for key in range(300):
+        edits = {at: f"variant{draw.randrange(5)}" for at in draw.sample(range(5, 95, 5), 3)}
+        texts[key] = " ".join(edits.get(at, word) for at, word in enumerate(base))
+    assert sorted(rows_of(near_duplicate_classes(documents(spark, texts.items())))) == classes_by_brute_force(texts)
+    assert len(verified) < 5 * len(texts)
+
+
 def test_the_suffix_filter_rejects_only_what_falls_short():
     draw, filtered = np.random.default_rng(0), 0
     for _ in range(2000):
