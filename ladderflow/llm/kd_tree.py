@@ -6,8 +6,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Lower than any score, and safe to negate.
-NO_SCORE = -(2**63 - 1)
+# Scores end where 64 bits do, and leave room for one lower value that is still safe to negate.
+MAX_SCORE = 2**63 - 2
+NO_SCORE = -MAX_SCORE - 1
 
 
 @dataclass(frozen=True)
@@ -64,8 +65,8 @@ class KdTree:
         scores, ids = np.full((len(queries), k), NO_SCORE), np.zeros((len(queries), k), np.int64)
         upward, downward = np.maximum(queries, 0).astype(float), np.minimum(queries, 0).astype(float)
         largest = (upward - downward) @ np.maximum(self.high[0], -self.low[0])
-        # Floating-point products are faster, and exact as long as no sum passes 2 ** 53.
-        exact_type = float if largest.max() < 2**52 else np.int64
+        # Floating-point products are exact as long as no sum passes 2 ** 53; Python's integers always are.
+        exact_type = float if largest.max() < 2**52 else object
         rounding = 0 if exact_type is float else largest.max() * 1e-12
         needed, products = floors.copy(), 0
 
@@ -77,12 +78,13 @@ class KdTree:
             if 2 * node + 1 < len(self.spans):
                 children = [2 * node + 1, 2 * node + 2]
                 reach = self.high[children] @ upward[active].T + self.low[children] @ downward[active].T + rounding
-                for child, bounds in zip(children, reach):
+                for child, bounds in zip(children, np.maximum(reach, NO_SCORE)):
                     heapq.heappush(pending, (-bounds.max(), child, active, bounds))
                 continue
 
             leaf = slice(*self.spans[node])
-            found = (queries[active].astype(exact_type) @ self.points[leaf].T.astype(exact_type)).astype(np.int64)
+            found = queries[active].astype(exact_type) @ self.points[leaf].T.astype(exact_type)
+            found = found.clip(-MAX_SCORE, MAX_SCORE).astype(np.int64)
             products += found.size
             found[(found < needed[active, None]) | (query_ids[active, None] == self.ids[leaf])] = NO_SCORE
             gains = (found > NO_SCORE).any(axis=1)

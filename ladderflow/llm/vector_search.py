@@ -19,13 +19,13 @@ from ladderflow.tasks import Batches, map_batches, ship_library
 def quantize(embeddings: DataFrame, scale: float = 1024) -> DataFrame:
     """``vec_id`` and the integer ``vector`` of floor(scale * x) for each ``embedding``.
 
-    Left out are rows without an id and vectors that are null, hold a null or non-finite component,
-    or are so long that a product could overflow 64 bits. Of rows with one id the smallest vector counts.
+    Left out are rows without an id and vectors that are null or hold a component that is null,
+    non-finite or beyond 62 bits once scaled. Of rows with one id the smallest vector counts, and
+    other columns are ignored.
     """
     unique, _ = unique_rows(embeddings.select("vec_id", "embedding"), "vec_id", "embedding")
     scaled = f"{sql_double(scale)} * double(x)"
-    # The sum is null, infinite or not a number if any component is.
-    usable = f"aggregate(embedding, 0D, (total, x) -> total + pow(abs({scaled}) + 1, 2)) < {sql_double(9e18)}"
+    usable = f"forall(embedding, x -> abs({scaled}) < {sql_double(2**62)})"
     vector = f"transform(embedding, x -> floor({scaled}))"
     return unique.where(usable).selectExpr("bigint(vec_id) AS vec_id", f"{vector} AS vector")
 
@@ -42,7 +42,8 @@ def top_inner_products(
     """Each query's ``k`` highest products, or all if fewer: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both inputs come from :func:`quantize`. A query never finds the vector with its own id, ties go
-    to the smaller id, and a shorter vector counts as filled with zeros.
+    to the smaller id, and a shorter vector counts as filled with zeros. A score beyond 64 bits
+    saturates. If either input is empty, so is the result.
 
     Vectors are dealt into shards and queries into blocks by a hash of the id, so copies of one
     vector spread evenly. Each block first searches one shard. The k-th score found there travels

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from ladderflow.llm.kd_tree import NO_SCORE, KdTree
+from ladderflow.llm.kd_tree import MAX_SCORE, NO_SCORE, KdTree
 from ladderflow.llm.vector_search import quantize, top_inner_products
 from tests.comparing import rows_of
 from tests.llm.building import with_clashing_columns
@@ -48,3 +48,9 @@ def test_odd_vectors(spark):
     assert sorted(rows_of(quantized)) == list(vectors.items())
     assert sorted(rows_of(top_inner_products(quantized, quantized))) == list(best_by_brute_force(vectors, vectors, 10))
     assert top_inner_products(quantized, quantized.limit(0)).isEmpty()
+
+
+def test_scores_beyond_64_bits_saturate_and_the_others_stay_exact(spark):
+    frame = spark.createDataFrame([(0, [2**61 + 1]), (1, [-(2**61)]), (2, [3]), (3, [2**40])], VECTORS)
+    found = top_inner_products(frame, frame.where("vec_id = 0"), leaf_size=2).orderBy("rank")
+    assert rows_of(found, "vec_id", "score") == [(3, MAX_SCORE), (2, 3 * 2**61 + 3), (1, -MAX_SCORE)]
