@@ -17,6 +17,7 @@ from ladderflow.llm.secrets import ENTROPY, SHAPES, find_secrets
 from ladderflow.llm.sharding import write_shards
 from ladderflow.llm.token_store import TokenStore, write_token_store
 from ladderflow.llm.vector_search import quantize, top_inner_products
+from ladderflow.operators.frames import stack
 from ladderflow.session import scratch_folder
 from ladderflow.sources.tables import table_path
 
@@ -72,11 +73,16 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors, vectors.where("vec_id % 100 = 0"))
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every web page, from its markup, its address and a text model fitted to the documents."""
-    model = train_language_model(read_corpus_table(spark, data_dir))
-    pages = page_evidence(read_corpus_table(spark, data_dir, "pages"))
-    return identify_languages(pages, model, key="page_id", declared="declared", host="host")
+def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document (``doc_id``) and every web page (``page_id``); the other id is null.
+
+    The text model is fitted to a sample of the documents' labels. A page adds its markup and its
+    address as evidence, and a document its source.
+    """
+    docs, pages = read_corpus_table(spark, data_dir), page_evidence(read_corpus_table(spark, data_dir, "pages"))
+    model = train_language_model(docs)
+    of_pages = identify_languages(pages, model, key="page_id", declared="declared", host="host")
+    return stack([identify_languages(docs, model, host="source"), of_pages])
 
 
 def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,13 @@ import numpy as np
 import pytest
 
 from ladderflow.llm import plans
-from ladderflow.llm.language import LanguageModel, identify_languages, keep_languages, page_evidence, train_language_model
+from ladderflow.llm.language import (
+    LanguageModel,
+    identify_languages,
+    keep_languages,
+    page_evidence,
+    train_language_model,
+)
 from ladderflow.operators import lookup
 from tests.comparing import rows_of
 from tests.llm.building import SYLLABLES, documents, prose, with_clashing_columns
@@ -11,7 +17,8 @@ from tests.llm.building import SYLLABLES, documents, prose, with_clashing_column
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(key, prose(key, 100, lang), lang) for key, lang in enumerate(list(SYLLABLES) * 10)]
-    fitted = train_language_model(documents(spark, [*rows, *((100 + key, "ok " * 50, row[2]) for key, row in enumerate(rows))]))
+    rows += [(100 + key, "ok " * 50, lang) for key, _, lang in rows]
+    fitted = train_language_model(documents(spark, rows))
     # A trigram that all languages have is made equally likely in them, so that the text "ok" is a tie.
     lowest = fitted.weights.min(axis=0)
     return LanguageModel(fitted.languages, np.where(lowest > 0, lowest, fitted.weights))
@@ -19,17 +26,19 @@ def model(spark):
 
 def test_held_out_accuracy_on_whole_and_short_texts(spark, sample_dir):
     docs = plans.read_corpus_table(spark, sample_dir)
-    fitted, held_out = train_language_model(docs.where("doc_id % 2 = 0"), rows_per_language=40), docs.where("doc_id % 2 = 1")
+    fitted = train_language_model(docs.where("doc_id % 2 = 0"), rows_per_language=40)
+    held_out = docs.where("doc_id % 2 = 1")
     for text, least in (("text", 0.99), ("left(text, 40)", 0.95)):
         found = identify_languages(held_out.selectExpr("doc_id", f"{text} AS text"), fitted).join(held_out, "doc_id")
         assert found.selectExpr("avg(int(language <=> lang))").first()[0] >= least
 
 
 @pytest.mark.parametrize("broadcast_bytes", [lookup.BROADCAST_BYTES, 0])
-def test_each_kind_of_evidence_settles_a_tie_and_none_overrules_a_clear_text(spark, model, monkeypatch, broadcast_bytes):
+def test_any_evidence_settles_a_tie_and_none_overrules_a_clear_text(spark, model, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
     hosts = {"en": "a.large.example", "de": "b.large.example", "fr": "www.petit.example"}
-    background = [(100 + key, prose(key, 30, lang), None, hosts[lang]) for key, lang in enumerate([*hosts, "en", "en"] * 40)]
+    langs = [*hosts, "en", "en"] * 40
+    background = [(100 + key, prose(key, 30, lang), None, hosts[lang]) for key, lang in enumerate(langs)]
     cases = [
         ("ok", "fr-CA", None, "fr"),
         ("ok", None, "new.fr", "fr"),
@@ -48,7 +57,7 @@ def test_each_kind_of_evidence_settles_a_tie_and_none_overrules_a_clear_text(spa
 
 def test_pages_give_visible_text_declared_language_and_host(spark):
     rows = [
-        (1, "https://me@M.site.example:80/a?b", "<HTML class=x LANG='de-AT'><script>a='</p>'</script><p>seen&amp;<!-- no -->"),
+        (1, "//me@M.site.example:80/a?b", "<HTML id=x LANG='de-AT'><script>a='</p>'</script><p>seen&amp;<!-- no -->"),
         (2, "site.example/path", '<meta content="fr" http-equiv="Content-Language"><nav>menu</nav>seen<style>open'),
         (2, "site.example/path", None),
         (3, None, None),
@@ -62,9 +71,11 @@ def test_pages_give_visible_text_declared_language_and_host(spark):
     ]
 
 
-def test_sample_pages_get_the_language_that_their_path_names(spark, sample_dir):
-    found = plans.page_languages(spark, sample_dir).join(plans.read_corpus_table(spark, sample_dir, "pages"), "page_id")
-    assert found.selectExpr("avg(int(language <=> split(url, '/')[3]))").first()[0] >= 0.99
+def test_sample_documents_and_pages_get_the_language_that_their_label_or_path_names(spark, sample_dir):
+    found = plans.corpus_languages(spark, sample_dir)
+    for table, key, truth in (("documents", "doc_id", "lang"), ("pages", "page_id", "split(url, '/')[3]")):
+        judged = plans.read_corpus_table(spark, sample_dir, table).join(found, key, "left")
+        assert judged.selectExpr(f"avg(int(language <=> {truth}))").first()[0] >= 0.99
 
 
 def test_odd_rows(spark, model, odd_corpus):

@@ -27,7 +27,7 @@ def test_plans_equal_their_sql(spark, sample_dir, name):
         plans.deduplicated_passages,
         plans.secret_spans,
         plans.nearest_embeddings,
-        plans.page_languages,
+        plans.corpus_languages,
         plans.hilbert_shards,
         plans.packed_pieces,
         plans.near_duplicates,
