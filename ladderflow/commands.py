@@ -103,7 +103,9 @@ def publish(
     publish_observations(spark, open_topic(topic, topic_name), curated, yearly_files)
 
 
-def bootstrap(spark: SparkSession, warehouse: str, *, adopt: str | None = None, database: str | None = None) -> DataFrame:
+def bootstrap(
+    spark: SparkSession, warehouse: str, *, adopt: str | None = None, database: str | None = None
+) -> DataFrame:
     """Create the warehouse unless it exists, empty or adopting a folder of Parquet tables.
 
     Its views are kept with it, and in the named database of the session's catalog.

@@ -50,13 +50,15 @@ def flattened(text: str, between: str) -> str:
         comma = f"if({is_opening} AND {after} > 2, ',', '')"
         own = f"filter({stretches}, s -> (left(s.text, 1) NOT IN (']', '}}')) = {is_opening})"
         # A nested container's brackets appear both at its own level and, with nothing between, at its parent's.
-        bracket = f"struct(greatest({before}, 2) level, s.i i, if(greatest({before}, {after}) > 2, left(s.text, 1), '') text)"
+        is_nested = f"greatest({before}, {after}) > 2"
+        bracket = f"struct(greatest({before}, 2) level, s.i i, if({is_nested}, left(s.text, 1), '') text)"
         stretch = f"struct(greatest({after}, 2) level, s.i i, {comma} || s.text text)"
         return f"flatten(transform({own}, (s, n) -> array({bracket}, {stretch})))"
 
     def by_level(stretches: str) -> str:
         middle = f"array(struct(3 level, -1 i, {between} text))"
-        return f"array_join(sort_array(concat({pieces(stretches, True)}, {pieces(stretches, False)}, {middle})).text, '')"
+        everything = f"concat({pieces(stretches, True)}, {pieces(stretches, False)}, {middle})"
+        return f"array_join(sort_array({everything}).text, '')"
 
     # A leading space opens level 1, the outside, so the text's own container is level 2.
     found = f"regexp_extract_all(' ' || {text}, r'{_FROM_BRACKET_TO_BRACKET}', 0)"

@@ -20,7 +20,17 @@ from ladderflow.operators.frames import derive, named
 from ladderflow.operators.lookup import join_lookup
 from ladderflow.operators.scoring import rescore_facts, score_payloads
 from ladderflow.reports.views import with_country_and_date
-from ladderflow.schema import FACTS, FEATURES, MAX_SCORE, POSITION, PREDICTION_ERROR, PREDICTION_LAYOUT, RAW, RECEIVED, VALID
+from ladderflow.schema import (
+    FACTS,
+    FEATURES,
+    MAX_SCORE,
+    POSITION,
+    PREDICTION_ERROR,
+    PREDICTION_LAYOUT,
+    RAW,
+    RECEIVED,
+    VALID,
+)
 from ladderflow.session import materialize, materialize_counted, run_together
 from ladderflow.sources.store import Folders, Snapshot
 from ladderflow.sources.warehouse import PAYLOADS, RAW_PARTS, STORED_LAYOUTS, StarSchema, Warehouse
@@ -105,7 +115,8 @@ def restore_facts(warehouse: Warehouse, clock: Clock = wall_clock) -> DataFrame:
 def _corrected_facts(star: StarSchema) -> DataFrame:
     """The wrong facts with their messages' values, their ``wrong_columns``, and those references that are sound."""
     # Messages are parsed before the join, so that numbers are shuffled rather than text.
-    judged = score_payloads(star[RAW].select("raw_event_id", "event_payload_text"), LinearModel(0, {}), "event_payload_text")
+    texts, always_on_scale = star[RAW].select("raw_event_id", "event_payload_text"), LinearModel(0, {})
+    judged = score_payloads(texts, always_on_scale, "event_payload_text")
     sent = judged.where(has_status(VALID)).select("raw_event_id", F.struct("country", *_SENT_VALUES).alias("sent"))
     agreements = {
         "country_id": "country_name <=> sent.country",

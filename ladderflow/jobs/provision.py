@@ -60,7 +60,8 @@ def _judge_by_keys(tables: StarSchema, keep: Keep) -> dict[str, DataFrame]:
     facts = tables[FACTS].join(present(RAW, tables[RAW]), "raw_event_id", "left")
     for table, members in ((COUNTRIES, tables[COUNTRIES]), (DATES, _allowed(dates))):
         facts = join_dimension(facts, present(table, members), TABLE_IDS[table], "left")
-    lost = (f"WHEN in_{table} IS NULL THEN 'its {TABLE_IDS[table]} is not in the mirror'" for table in (RAW, COUNTRIES, DATES))
+    parents = (RAW, COUNTRIES, DATES)
+    lost = (f"WHEN in_{table} IS NULL THEN 'its {TABLE_IDS[table]} is not in the mirror'" for table in parents)
     facts, _ = keep(facts.selectExpr(*LAYOUTS[FACTS], f"CASE {' '.join(lost)} END AS {_REASON}"))
     return {DATES: dates, FACTS: _mark_repeats(facts, FACTS)}
 
@@ -70,7 +71,8 @@ def _mark_repeats(rows: DataFrame, table: str) -> DataFrame:
     key, unique = TABLE_IDS[table], UNIQUE_COLUMNS[table]
     repeated = _allowed(rows).groupBy(unique).agg(F.min(key).alias("kept_id"), F.count("*").alias("rows"))
     marked = rows.join(repeated.where("rows > 1"), unique, "left")
-    return derive(marked, {_REASON: f"coalesce({_REASON}, if({key} > kept_id, 'its {unique} repeats', NULL))"}).select(rows.columns)
+    reason = f"coalesce({_REASON}, if({key} > kept_id, 'its {unique} repeats', NULL))"
+    return derive(marked, {_REASON: reason}).select(rows.columns)
 
 
 def _allowed(judged: DataFrame) -> DataFrame:

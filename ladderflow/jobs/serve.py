@@ -31,7 +31,8 @@ def apply_schema(warehouse: Warehouse, database: str | None = None) -> list[str]
     is named after the location. This session also gets them under their bare names.
     """
     spark, views = warehouse.spark, warehouse_views()
-    database = database or warehouse.database() or f"ladderflow_{hashlib.sha256(warehouse.location.encode()).hexdigest()[:12]}"
+    location_digest = hashlib.sha256(warehouse.location.encode()).hexdigest()[:12]
+    database = database or warehouse.database() or f"ladderflow_{location_digest}"
     warehouse.keep_views(views, database)
     alias = f"CREATE OR REPLACE TEMPORARY VIEW {{0}} AS SELECT * FROM {sql_name(database)}.{{0}}"
     run_together(spark, *(partial(spark.sql, alias.format(name)) for name in (*TABLE_IDS, *views)))
@@ -42,7 +43,8 @@ def refresh_extracts(warehouse: Warehouse, output: str) -> DataFrame:
     """Replace the dashboard's six extracts at ``<output>/<name>``, all from one commit; return a summary of each."""
     spark, views = warehouse.spark, dashboard_views(warehouse.tables())
     export = Export(spark, output, "set of dashboard extracts")
-    run_together(spark, *(partial(export.write, name, view) for name, view in views.items() if name != _COUNTRY_SUMMARY))
+    writes = (partial(export.write, name, view) for name, view in views.items() if name != _COUNTRY_SUMMARY)
+    run_together(spark, *writes)
     # Summarizing the written detail saves running the large join again.
     export.write(_COUNTRY_SUMMARY, country_summary(export.written(_DETAIL)))
     export.publish()

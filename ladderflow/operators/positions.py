@@ -18,7 +18,7 @@ from ladderflow.session import MIN_ROWS_PER_TASK, caching, small_table, tasks_fo
 Marks = dict[str, int]
 
 _MAX_FILTER_TERMS = 32
-_SPAN_LAYOUT = {"topic": "string", "partition_no": "int", "first_offset": "bigint", "last_offset": "bigint"}
+_SPAN_LAYOUT = {"partition_no": "int", "topic": "string", "low": "bigint", "high": "bigint"}
 
 
 class OffsetRange(NamedTuple):
@@ -98,6 +98,6 @@ def _stored_positions(ranges: Sequence[OffsetRange], marks: Marks, stored: Calla
             f" AND kafka_offset >= {min(firsts)} AND kafka_offset <= {max(lasts)}"
         )
     nearby = stored().where(" OR ".join(terms)).select(*POSITION)
-    spans = small_table(nearby.sparkSession, [(topic, number, *ends) for number, topic, *ends in overlaps], _SPAN_LAYOUT)
-    within = "kafka_topic = topic AND kafka_partition = partition_no AND kafka_offset BETWEEN first_offset AND last_offset"
+    spans = small_table(nearby.sparkSession, overlaps, _SPAN_LAYOUT)
+    within = "kafka_topic = topic AND kafka_partition = partition_no AND kafka_offset BETWEEN low AND high"
     return nearby.join(F.broadcast(spans), F.expr(within), "left_semi")

@@ -20,7 +20,6 @@ from ladderflow.session import scratch_folder
 from ladderflow.sources.store import Snapshot
 from ladderflow.sources.tables import cut_into_batches, deliver, in_two_deliveries, read_table, table_path
 from ladderflow.sources.topics import FolderTopic
-from ladderflow.sources.warehouse import Warehouse
 from ladderflow.streaming.consumer import consume_topic, follow_commits
 from ladderflow.streaming.live_cards import cards_at_each_commit
 from ladderflow.streaming.queries import catch_up, run_to_end, running

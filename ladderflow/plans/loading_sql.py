@@ -175,7 +175,7 @@ _MIRROR_VIEWS = {
     "pbi_predictions_detail": kpis_sql.PREDICTIONS_DETAIL,
     "pbi_year_summary": kpis_sql.YEAR_SUMMARY,
     "pbi_kpi_summary": kpis_sql.KPI_SUMMARY,
-    "pbi_country_summary": f"SELECT * EXCLUDE (min_prediction_error, max_prediction_error) FROM ({kpis_sql.COUNTRY_SUMMARY})",
+    "pbi_country_summary": kpis_sql.KPI_BY_COUNTRY,
 }
 _OVER_MIRRORED_FACTS = "mirror_{} AS (WITH fact_predictions AS (FROM mirror_fact_predictions) FROM ({}))"
 
@@ -202,9 +202,11 @@ FROM (
 )"""
 
 _WORST_PREDICTIONS = f"FROM ({kpis_sql.PREDICTIONS_DETAIL}) ORDER BY prediction_error DESC, prediction_id LIMIT 12"
+_CARDS = ["total_predictions", *for_each(SCORES, "avg_@").split(", ")]
+_MINUTE_LABEL = "strftime(prediction_minute, '%Y-%m-%d %H:%M')"
 _VISUALS = [
-    *(("cards", f"'{card}'", card, kpis_sql.KPI_SUMMARY) for card in ["total_predictions", *for_each(SCORES, "avg_@").split(", ")]),
-    ("error_trend", "strftime(prediction_minute, '%Y-%m-%d %H:%M')", "avg_prediction_error", kpis_sql.KPI_PREDICTION_TREND),
+    *(("cards", f"'{card}'", card, kpis_sql.KPI_SUMMARY) for card in _CARDS),
+    ("error_trend", _MINUTE_LABEL, "avg_prediction_error", kpis_sql.KPI_PREDICTION_TREND),
     ("event_quality", "processing_status", "total_events", kpis_sql.KPI_PROCESSING_STATUS),
     ("top_countries", "country_name", "total_predictions", kpis_sql.TOP_COUNTRIES_BY_VOLUME),
     ("error_by_year", "source_year", "avg_prediction_error", kpis_sql.YEAR_SUMMARY),

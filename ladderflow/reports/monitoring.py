@@ -50,7 +50,8 @@ def compare_model_versions(facts: DataFrame, versions: DataFrame) -> DataFrame:
     }
     once = versions.groupBy("prediction_id").agg(F.max("model_version").alias("model_version"))
     served = facts.join(once, "prediction_id", "left").groupBy("model_version").agg(*named(summary))
-    previous = F.lag("avg_prediction_error").over(Window.partitionBy(F.isnull("model_version")).orderBy("model_version"))
+    oldest_first = Window.partitionBy(F.isnull("model_version")).orderBy("model_version")
+    previous = F.lag("avg_prediction_error").over(oldest_first)
     return served.withColumn("error_change", F.col("avg_prediction_error") - previous)
 
 

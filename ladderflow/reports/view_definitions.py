@@ -17,7 +17,10 @@ RAW_EVENT_COLUMNS = (
     *("raw_event_id", "processing_status", "error_message", *POSITION),
     *("received_at", "processed_at", "event_payload_text", "event_payload"),
 )
-PREDICTION_COLUMNS = ("prediction_id", "raw_event_id", "country_name", "full_date", "prediction_year", *PREDICTION_LAYOUT)
+PREDICTION_COLUMNS = (
+    *("prediction_id", "raw_event_id", "country_name", "full_date", "prediction_year"),
+    *PREDICTION_LAYOUT,
+)
 
 _SUMMARY = VOLUME | {
     f"avg_{score}": f"cast({score_sum(score)} / nullif(count(*), 0) AS {AVERAGE_TYPE})" for score in SCORES

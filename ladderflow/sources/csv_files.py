@@ -107,4 +107,5 @@ def read_csv(spark: SparkSession, path: str, layout: Layout | None = None) -> Da
 
 def _split_lines(text: DataFrame, names: Collection[str]) -> DataFrame:
     wanted = text.where(f"_metadata.file_name IN ({sql_strings(names)})") if names else text
-    return wanted.selectExpr(f"{FILE_PATH} AS file_path", "_metadata.file_block_start AS split_start", "value AS line_text")
+    split = (f"{FILE_PATH} AS file_path", "_metadata.file_block_start AS split_start")
+    return wanted.selectExpr(*split, "value AS line_text")

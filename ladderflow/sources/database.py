@@ -68,7 +68,8 @@ class Database:
         if low is not None:
             ranges = min(self.connections, (high - low) // MIN_ROWS_PER_TASK + 1)
             reader = reader.options(partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=ranges)
-        return conform(reader.load().withColumnsRenamed({own: ours for ours, own in DATE_PARTS.items()}), LAYOUTS[table])
+        rows = reader.load().withColumnsRenamed({theirs: ours for ours, theirs in DATE_PARTS.items()})
+        return conform(rows, LAYOUTS[table])
 
     def tables(self) -> StarSchema:
         """All four tables."""
@@ -186,7 +187,8 @@ class FolderDatabase(TableStore):
     def query(self, sql: str) -> DataFrame:
         """The result of Spark SQL over the current tables and views."""
         snapshot, reader = self.snapshot(), TableStore(separate_session(self.spark), self.location)
-        tables = {name: reader.read(snapshot.folders(name), layout) for name, layout in snapshot.state["layouts"].items()}
+        layouts = snapshot.state["layouts"]
+        tables = {name: reader.read(snapshot.folders(name), layout) for name, layout in layouts.items()}
         register_views(tables, snapshot.state["views"])
         return reader.spark.sql(sql)
 
@@ -206,4 +208,5 @@ def _key_constraints(table: str, column_names: Mapping[str, str]) -> list[str]:
     if table in UNIQUE_COLUMNS:
         constraints.append(f"UNIQUE {column(UNIQUE_COLUMNS[table])}")
     parents = {parent: key for parent, key in TABLE_IDS.items() if table == FACTS != parent}
-    return constraints + [f"FOREIGN KEY {column(key)} REFERENCES {parent} {column(key)}" for parent, key in parents.items()]
+    constraints += [f"FOREIGN KEY {column(key)} REFERENCES {parent} {column(key)}" for parent, key in parents.items()]
+    return constraints

@@ -107,7 +107,8 @@ class TableStore:
         located = self.read(folders, layout).selectExpr(*keys.columns, f"{FILE_PATH} AS file")
         files = located.join(keys, keys.columns, "left_semi").select("file").distinct()
         steps = "array_remove(split(file, '/'), '')"
-        places = files.selectExpr(f"explode(transform({steps}, (_, i) -> array_join(slice({steps}, 1, i + 1), '/'))) place")
+        ancestors = f"transform({steps}, (_, depth) -> array_join(slice({steps}, 1, depth + 1), '/'))"
+        places = files.selectExpr(f"explode({ancestors}) AS place")
         by_place = {"/".join(filter(None, path.split("/"))): path for path in folders}
         holding = places.where(F.col("place").isin(list(by_place))).distinct().collect()
         return {by_place[row.place]: folders[by_place[row.place]] for row in holding}

@@ -127,7 +127,8 @@ class Warehouse(TableStore):
         Every later commit at this location re-points them, whichever session or handle makes it, as
         long as that shares the catalog. Elsewhere, :meth:`open_views` finds them by the location.
         """
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(database)} LOCATION {sql_string(self._catalog_folder)}")
+        folder = sql_string(self._catalog_folder)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(database)} LOCATION {folder}")
         if not self._owns_database(database):
             raise FileExistsError(f"the database {database} doesn't belong to the warehouse at {self.location}")
         snapshot, state = self.create_if_absent(), {"views": dict(views), "database": database}

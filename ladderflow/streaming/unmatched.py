@@ -71,7 +71,8 @@ def _possible_partners(store: TableStore, base: Snapshot, arrived: DataFrame) ->
     """The waiting facts in the id range of the arrived events, and the other way round."""
     terms = ["false"]
     if base.row_count(WAITING):
-        for is_event, low, high in arrived.groupBy("is_event").agg(F.min("raw_event_id"), F.max("raw_event_id")).collect():
+        id_ranges = arrived.groupBy("is_event").agg(F.min("raw_event_id"), F.max("raw_event_id"))
+        for is_event, low, high in id_ranges.collect():
             terms.append(f"is_event != {is_event} AND raw_event_id >= {low} AND raw_event_id <= {high}")
     return store.read(base.folders(WAITING), _WAITING_LAYOUT).where(" OR ".join(terms))
 

@@ -190,9 +190,11 @@ def test_live_cards_join_the_whole_warehouse_only_once(spark, awkward_dir, monke
     snapshots = list(map(warehouse.snapshot, range(1, warehouse.latest_version() + 1)))
     from_scratch = live_cards.cards_at_each_commit(warehouse, snapshots[-1:]).first()
 
-    monkeypatch.setattr(
-        live_cards, "predictions_detail", lambda star: joined_facts.append(star[FACTS].count()) or predictions_detail(star)
-    )
+    def counted_detail(star):
+        joined_facts.append(star[FACTS].count())
+        return predictions_detail(star)
+
+    monkeypatch.setattr(live_cards, "predictions_detail", counted_detail)
     assert live_cards.cards_at_each_commit(warehouse, snapshots).collect()[-1] == from_scratch
     assert joined_facts == [snapshots[0].row_count(FACTS), *[1] * 10]
 

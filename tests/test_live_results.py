@@ -21,7 +21,18 @@ from ladderflow.streaming.live_tables import LiveTable
 from ladderflow.streaming.queries import run_to_end
 from ladderflow.streaming.unmatched import read_unmatched, track_unmatched
 from tests.awkward import FILES
-from tests.building import MODEL, country, fact, frame, message, numbered_lines, raw_row, write_files, write_parquet, yearly_file
+from tests.building import (
+    MODEL,
+    country,
+    fact,
+    frame,
+    message,
+    numbered_lines,
+    raw_row,
+    write_files,
+    write_parquet,
+    yearly_file,
+)
 from tests.comparing import assert_matches_sql, assert_same_rows, duck, rows_of
 
 
@@ -133,7 +144,7 @@ def test_arriving_files_add_up_to_the_clean_dataset(spark, awkward_dir, inbox, o
     assert sorted(refused) == [("blank header/2015.csv",), ("lacking/2019.csv",)]
 
 
-def test_a_delivery_in_many_parts_counts_whole_however_small_the_batches(spark, awkward_dir, inbox, output, monkeypatch):
+def test_a_delivery_in_many_parts_counts_whole_in_tiny_batches(spark, awkward_dir, inbox, output, monkeypatch):
     monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
     folder, dataset = table_path(inbox, LINES), yearly_files.GrowingDataset(spark, output)
     for number, files in enumerate(tables.in_two_deliveries(read_table(spark, awkward_dir, LINES), ["file_path"])):
@@ -151,7 +162,8 @@ def test_the_forest_is_retrained_once_the_stream_has_caught_up(spark, inbox, out
     folder, dataset = table_path(inbox, LINES), yearly_files.GrowingDataset(spark, output)
     registry = ModelRegistry(spark, str(tmp_path / "model"))
     for wave in range(10):
-        write_parquet(f"{folder}/{wave}/lines.parquet", LINES, numbered_lines({f"{wave}/2015.csv": yearly_file(wave, 3)}))
+        lines = numbered_lines({f"{wave}/2015.csv": yearly_file(wave, 3)})
+        write_parquet(f"{folder}/{wave}/lines.parquet", LINES, lines)
     for _ in range(2):
         yearly_files.retrain_on_new_files(folder, dataset, registry)
     assert (dataset.latest_version(), registry.latest_version(), registry.train_rows()) == (10, 1, 30)

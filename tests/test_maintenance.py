@@ -59,7 +59,8 @@ def test_finishing_takes_over_a_landed_batch_without_rewriting_other_folders(spa
 
 def test_a_retry_with_a_better_model_adds_the_fact(spark):
     warehouse, off_the_scale = empty_warehouse(spark), LinearModel(50.0, MODEL.coefficients)
-    load_messages(warehouse, frame(spark, MESSAGES, [message(1), message(2, event_text(gdp="99")), message(3, "{")]), off_the_scale)
+    sent = [message(1), message(2, event_text(gdp="99")), message(3, "{")]
+    load_messages(warehouse, frame(spark, MESSAGES, sent), off_the_scale)
     assert warehouse.table(FACTS).isEmpty()
 
     retried = maintain.retry_prediction_errors(warehouse, MODEL)
@@ -84,7 +85,8 @@ def test_restoring_changes_only_the_wrong_facts_and_leaves_nothing_for_a_second_
 def test_restoring_adds_missing_members_above_every_reference(spark, tmp_path):
     folder = write_tables(tmp_path, raw_happiness_events=[raw_row(1)], fact_predictions=[fact(1, 1, 40, 50)])
     warehouse = warehouse_copy(spark, folder)
-    assert rows_of(maintain.restore_facts(warehouse), "wrong_columns", "country_name") == [("country_id,date_id", "Arvel")]
+    restored = maintain.restore_facts(warehouse)
+    assert rows_of(restored, "wrong_columns", "country_name") == [("country_id,date_id", "Arvel")]
     assert rows_of(warehouse.table(FACTS)) == [fact(1, 1, 41, 51)]
 
 

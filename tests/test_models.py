@@ -242,7 +242,8 @@ def test_the_plan_chooses_among_four_candidates(spark, data_root):
     (chosen,) = [row for row in results if row.is_chosen or row.test_rmse is not None]
     assert chosen == min(results, key=lambda row: row.validation_rmse) and chosen.test_rmse > 0
     validation = matrix(data_dir, f"ordinal > {chosen.fit_rows} AND split_name = 'train'")
-    mean_only = np.sqrt(np.mean((validation[:, -1] - matrix(data_dir, f"ordinal <= {chosen.fit_rows}")[:, -1].mean()) ** 2))
+    fitted_mean = matrix(data_dir, f"ordinal <= {chosen.fit_rows}")[:, -1].mean()
+    mean_only = np.sqrt(np.mean((validation[:, -1] - fitted_mean) ** 2))
     assert all(row.validation_rows == len(validation) and row.validation_rmse < mean_only for row in results)
 
 
