@@ -1,20 +1,23 @@
 """Token ids for a batch of texts, from a vocabulary file of the ``tokenizers`` library.
 
 A byte-level BPE tokenizer first splits a text by a fixed pattern and never merges across those
-splits. Texts are therefore cut into fragments at places where that pattern is sure to split, the
-library encodes each distinct fragment once, and the ids are gathered. The result equals that of
-encoding the whole text, several times faster.
+splits, nor between two bytes that no token has side by side. Texts are therefore cut into fragments
+at such places, the library encodes each distinct fragment once, and the ids are gathered. The
+result equals that of encoding the whole text, several times faster.
 """
 
 import json
 import os
+import string
+from collections.abc import Iterable
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from ladderflow.llm.arrays import binary_array, bytes_of, offsets_of, spread
+from ladderflow.llm.arrays import binary_array, bytes_of, offsets_of
 
 END_ID = 0
 
@@ -23,8 +26,12 @@ ENCODE_BYTES = 2**21
 REMEMBERED_FRAGMENTS = 500_000
 _LONGEST_REMEMBERED = 64
 
-# The first bytes of all characters that Unicode counts as white space, and some more.
-_MAYBE_WHITE_SPACE = bytes([*range(33), 0xC2, 0xE1, 0xE2, 0xE3])
+_BEFORE_PAIR, _WITHIN_PAIR = 1, 2
+_WHITE_SPACE = [chr(code).encode() for code in range(0x3001) if chr(code).isspace()]
+_WHITE_SPACE_STARTS = bytes(character[0] for character in _WHITE_SPACE)
+_WHITE_SPACE_ENDS = bytes(character[-1] for character in _WHITE_SPACE)
+# The endings of several letters that the pattern takes as one piece.
+_CONTRACTIONS = ("'ll", "'re", "'ve")
 
 
 def default_tokenizer_file() -> str:
@@ -54,8 +61,7 @@ class Encoder:
 
         settings = json.loads(tokenizer.to_str())
         self._by_fragments = _splits_predictably(settings)
-        unsure = _MAYBE_WHITE_SPACE + b"".join(token["content"].encode()[:1] for token in settings["added_tokens"])
-        self._byte_flags = bytes(_flags(bytes([byte]), unsure) for byte in range(256))
+        self._cut_rules = _cut_rules(vocabulary, settings["added_tokens"]) if self._by_fragments else None
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array, end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
@@ -77,16 +83,13 @@ class Encoder:
         return id_bytes.view(self.id_type), offsets[np.searchsorted(cuts, text_offsets)] // self.id_type.itemsize
 
     def _sure_splits(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-        """Byte offsets at which the tokenizer's pattern splits, whatever surrounds them."""
-        flags = np.frombuffer(data.tobytes().translate(self._byte_flags), np.uint8)
-        this, following = flags[:-1], flags[1:]
+        """Byte offsets at which a token begins, whatever surrounds them."""
         cut = np.zeros(len(data) + 1, bool)
         cut[text_offsets] = True
-        last_blank = (this & _BLANK > 0) & (following & _SOLID > 0) & ~cut[1:-1]
-        # The last blank before a word begins a fragment; only a space stays with that word.
-        cut[:-2] |= last_blank
-        cut[1:-1] |= last_blank & (data[:-1] != ord(" "))
-        cut[1:-1] |= (this & _ALPHANUMERIC > 0) & (following & _PUNCTUATION > 0)
+        rules = self._cut_rules.take(np.ndarray(max(len(data) - 1, 0), ">u2", data, strides=1))
+        rules[cut[1:-1]] = 0
+        cut[:-2] |= rules & _BEFORE_PAIR > 0
+        cut[1:-1] |= rules & _WITHIN_PAIR > 0
         return np.flatnonzero(cut)
 
     def _ids_of(self, fragments: list[bytes]) -> list[bytes]:
@@ -116,32 +119,44 @@ class Encoder:
         return binary_array(ids, offsets).to_numpy(zero_copy_only=False).tolist()
 
 
-_BLANK, _SOLID, _ALPHANUMERIC, _PUNCTUATION = 1, 2, 4, 8
-_SENTENCE_MARKS = ".,;:!?"
+def _cut_rules(vocabulary: Iterable[str], added_tokens: list[dict]) -> np.ndarray:
+    """For every pair of bytes, whether a text may be cut before it and whether within it."""
 
+    def among(members: bytes) -> np.ndarray:
+        return np.isin(np.arange(256), list(members))
 
-def _flags(byte: bytes, unsure: bytes) -> int:
-    return (
-        _BLANK * byte.isspace()
-        + _SOLID * (byte not in unsure)
-        + _ALPHANUMERIC * byte.isalnum()
-        + _PUNCTUATION * (byte in _SENTENCE_MARKS.encode())
-    )
+    # A vocabulary writes printable bytes as themselves, and the others as the characters from U+0100 on.
+    printable = [byte for byte in range(33, 256) if chr(byte).isprintable()]
+    others = (byte for byte in range(256) if byte not in printable)
+    byte_of = {chr(byte): byte for byte in printable} | {chr(code): byte for code, byte in enumerate(others, 256)}
+    joinable = np.zeros((256, 256), bool)
+    for first, second in {pair for token in (*vocabulary, *_CONTRACTIONS) for pair in pairwise(token)}:
+        joinable[byte_of[first], byte_of[second]] = True
+
+    # An added token is taken out before the pattern applies, so what precedes it sees the end of a text.
+    starts_solid = ~among(_WHITE_SPACE_STARTS + b"".join(token["content"].encode()[:1] for token in added_tokens))
+    starts_plain = starts_solid & ~among(b"'" + bytes(range(0x80, 0xC0)))
+    ends_plain = ~among(b"'" + _WHITE_SPACE_ENDS)
+    last_blank = np.outer(among(string.whitespace.encode()), starts_solid)
+    within = np.outer(ends_plain, starts_plain) & ~joinable
+    # The last blank before a word begins a fragment, and only a space stays with that word.
+    within |= last_blank & ~among(b" ")[:, None]
+    return (_BEFORE_PAIR * last_blank + _WITHIN_PAIR * within).astype(np.uint8).ravel()
 
 
 def _splits_predictably(settings: dict) -> bool:
-    """Whether a tokenizer is plain byte-level BPE, with no added token that a cut could fall into."""
+    """Whether a tokenizer is plain byte-level BPE, whose added tokens are plain ASCII words."""
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     return (
         settings["normalizer"] is None
         and (splitter.get("type"), model["type"]) == ("ByteLevel", "BPE")
         and splitter["use_regex"]
         and not splitter["add_prefix_space"]
-        and not any(model[option] for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and not any(map(model.get, ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and all(
             not (token["lstrip"] or token["rstrip"] or token["single_word"])
-            and all("!" <= character <= "~" and character not in _SENTENCE_MARKS for character in token["content"])
+            and all("!" <= character <= "~" for character in token["content"])
             for token in settings["added_tokens"]
         )
     )
