@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 _MAX_DEPTH = 990
 _MAX_DIGITS = 990
-_MAX_KEY_LENGTH = 24_000
+_MAX_KEY_BYTES = 50_000
 
 _QUOTED = r'"(?:[^"\\]++|\\.?)*+"?'
 _TOKEN = rf'(?s){_QUOTED}(?:\s*+:)?|[-+.0-9eE]++|[^-+.0-9eE"]++'
@@ -23,13 +23,13 @@ def may_exceed_limits(text: str) -> str:
     size = f"octet_length({text})"
     openers = f"{size} - octet_length(replace(replace({text}, '['), '{{'))"
     long_number = f"{text} RLIKE '(?<![-+.0-9eE])[-+.0-9eE]{{{_MAX_DIGITS}}}'"
-    return f"({size} >= {_MAX_DIGITS} AND ({size} > {_MAX_KEY_LENGTH} OR {openers} > {_MAX_DEPTH} OR {long_number}))"
+    return f"({size} >= {_MAX_DIGITS} AND ({size} > {_MAX_KEY_BYTES} OR {openers} > {_MAX_DEPTH} OR {long_number}))"
 
 
 def with_short_tokens(text: str) -> str:
     """The text with each overlong number as the nearest double, and each overlong key as its digest."""
     number = f"octet_length(token) >= {_MAX_DIGITS} AND token RLIKE r'{_STRICT_NUMBER}'"
-    key = f"length(token) > {_MAX_KEY_LENGTH} AND token RLIKE r'{_STRICT_KEY}'"
+    key = f"octet_length(token) > {_MAX_KEY_BYTES} AND token RLIKE r'{_STRICT_KEY}'"
     short = (
         f"CASE WHEN {number} THEN replace(string(double(token)), 'Infinity', '1e999')"
         f""" WHEN {key} THEN '"overlong key ' || sha2(token, 256) || '":' ELSE token END"""

@@ -81,5 +81,5 @@ def _even_bounds(sample: Sequence[tuple[str, float]], parts: int) -> list[dict]:
 def _bounds_up_to(key: str, bounds: str, count: int) -> str:
     """SQL for how many of the sorted bounds are at most the key, by binary search."""
     steps = ", ".join(str(2**bit) for bit in reversed(range(max(count, 1).bit_length())))
-    reached = f"passed + step <= {count} AND get({bounds}, passed + step - 1) <= {key}"
-    return f"aggregate(array({steps}), 0, (passed, step) -> if({reached}, passed + step, passed))"
+    reached = f"_passed + _step <= {count} AND get({bounds}, _passed + _step - 1) <= {key}"
+    return f"aggregate(array({steps}), 0, (_passed, _step) -> if({reached}, _passed + _step, _passed))"

@@ -45,7 +45,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_for_parsing(spark: SparkSession, data_dir: str, table: str = MESSAGES) -> DataFrame:
     """A table of JSON payloads, spread over the cores even if it is small."""
-    return _spread(read_table(spark, data_dir, table), table_path(data_dir, table))
+    return spread_over_cores(read_table(spark, data_dir, table), table_path(data_dir, table))
 
 
 def stream_folder(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -80,7 +80,7 @@ def cut_into_batches(spark: SparkSession, data_dir: str, table: str, batches: in
 
 def replay_for_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the table of messages, spread over the cores even if it is small."""
-    return _spread(replay_table(spark, data_dir, MESSAGES), table_path(data_dir, MESSAGES))
+    return spread_over_cores(replay_table(spark, data_dir, MESSAGES), table_path(data_dir, MESSAGES))
 
 
 def in_two_deliveries(rows: DataFrame, together: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -98,6 +98,14 @@ def deliver(rows: DataFrame, folder: str, name: str | None = None) -> int:
     return count
 
 
+def spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
+    """Repartition rows read from ``path`` if it is too small for Spark to give every core a split."""
+    spark = rows.sparkSession
+    cores, size = spark.sparkContext.defaultParallelism, SharedPath(spark, path).size()
+    wanted = min(cores, size // _PARSE_TASK_BYTES)
+    return rows.repartition(wanted) if wanted > math.ceil(size / _SCAN_TASK_BYTES) else rows
+
+
 def _stream_files(
     spark: SparkSession, path: str, file_format: str, columns: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -109,11 +117,3 @@ def _stream_files(
     # As a glob, the path may be a single file, or a folder that doesn't exist yet.
     parent, name = posixpath.split(path.rstrip("/"))
     return reader.load(posixpath.join(parent, f"{{{name}}}"))
-
-
-def _spread(rows: DataFrame, path: str) -> DataFrame:
-    """Repartition rows read from ``path`` if it is too small for Spark to give every core a split."""
-    spark = rows.sparkSession
-    cores, size = spark.sparkContext.defaultParallelism, SharedPath(spark, path).size()
-    wanted = min(cores, size // _PARSE_TASK_BYTES)
-    return rows.repartition(wanted) if wanted > math.ceil(size / _SCAN_TASK_BYTES) else rows

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from ladderflow.functions.literals import sql_name, sql_string
 from ladderflow.operators.frames import conform, named
 from ladderflow.operators.positions import high_water_marks, offset_ranges
-from ladderflow.schema import FACTS, LAYOUTS, POSITION_LAYOUT, RAW, RECEIVED, TABLE_IDS, Layout
+from ladderflow.schema import COUNTRIES, DATES, FACTS, LAYOUTS, POSITION_LAYOUT, RAW, RECEIVED, TABLE_IDS, Layout
 from ladderflow.session import run_together
 from ladderflow.sources.files import SharedPath, literal_glob
 from ladderflow.sources.store import Folders, Snapshot, TableStore
@@ -112,8 +112,10 @@ class Warehouse(TableStore):
         """Commit, and point the catalog's views, if there are any, at the tables that changed."""
         snapshot = super().commit(base, **changes)
         if database := self.database(snapshot):
-            changed = [name for name in TABLE_IDS if _catalog_sql(name, snapshot) != _catalog_sql(name, base)]
-            self._replace_in_catalog(database, {name: _catalog_sql(name, snapshot) for name in changed})
+            # In this order, a reader in between finds no fact without members and no VALID event without its fact.
+            new = {table: _catalog_sql(table, snapshot) for table in (COUNTRIES, DATES, FACTS, RAW)}
+            changed = {table: sql for table, sql in new.items() if sql != _catalog_sql(table, base)}
+            self._replace_in_catalog(database, changed)
         return snapshot
 
     def database(self, snapshot: Snapshot | None = None) -> str | None:

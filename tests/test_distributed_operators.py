@@ -55,16 +55,28 @@ def test_numbering_spreads_a_dominant_key_over_tasks(lopsided, monkeypatch):
     assert max(size for _, size in sizes.collect()) < 20_000
 
 
+def lose_all_caches_and_shuffle_files(spark):
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    spark.catalog.clearCache()
+
+
 def test_numbers_survive_the_loss_of_all_caches_and_shuffle_files(spark, lopsided, monkeypatch):
     monkeypatch.setattr(session, "MAX_ROWS_PER_TASK", 10_000)
     numbered = number_rows(lopsided, ["key", "item"], "n", max_rows=60_000)
     rows_of(numbered)
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    spark.catalog.clearCache()
+    lose_all_caches_and_shuffle_files(spark)
     assert [n for *_, n in sorted(rows_of(numbered))] == list(range(1, 60_001))
 
 
+def test_arrival_numbers_survive_that_loss_too(spark):
+    batch = spark.range(45_000).selectExpr("'t' kafka_topic", "0 kafka_partition", "id * 7919 % 40000 kafka_offset")
+    unseen = unseen_messages(batch, offset_ranges(batch), {}, None)
+    rows_of(unseen)
+    lose_all_caches_and_shuffle_files(spark)
+    assert sorted(rows_of(unseen)) == [("t", 0, offset, offset + 1) for offset in range(40_000)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_lookup_too_large_to_broadcast_gives_the_same_join(spark, lopsided, monkeypatch, how):
     monkeypatch.setattr(lookup, "MAX_ROWS_PER_TASK", 1_000)

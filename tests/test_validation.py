@@ -76,7 +76,7 @@ def test_rewriting_a_long_text_for_the_parser_changes_no_verdict(spark):
     generator = random.Random(12)
     nested = '[{"a": [1, "]", {}], "b": {"c": [[], [true]]}}, "\\"[", [null]]'
     # So much trailing space sends a text down the route for those that may exceed the parser's limits.
-    values = [mutated(generator, event_text(extra=nested, more=nested)) + b" " * 25_000 for _ in range(1500)]
+    values = [mutated(generator, event_text(extra=nested, more=nested)) + b" " * 50_000 for _ in range(1500)]
     judged = validate(messages(spark, values)).orderBy("kafka_offset")
     accepted_values = f"if(error_code IS NULL, struct({', '.join(OBSERVATION)}), NULL)"
     verdicts = rows_of(judged, "error_code", "error_field", accepted_values)
