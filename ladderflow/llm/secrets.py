@@ -1,5 +1,6 @@
 """Finding credentials in text, by their shape and by their entropy, and blanking them out."""
 
+import heapq
 import math
 import re
 from collections import Counter
@@ -130,7 +131,7 @@ def _spans_by_row(texts: pa.Array, allow_list: Sequence[str]) -> list[list[tuple
     allowed = [re.compile(pattern) for pattern in allow_list]
     for row, match in _matches(texts, _CANDIDATE):
         if not any(pattern.search(match[0]) for pattern in allowed):
-            stretches = _merged(_random_windows(match[0]))
+            stretches = _merged(heapq.merge(*(_random_stretches(match[0], *each) for each in CHARACTER_CLASSES)))
             found[row] += [(ENTROPY, match.start() + start, match.start() + end) for start, end in stretches]
     return [sorted(spans, key=lambda span: (span[1], _KINDS.index(span[0]))) for spans in found]
 
@@ -144,20 +145,20 @@ def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
             yield row, match
 
 
-def _random_windows(candidate: str) -> Iterator[Span]:
-    """The suspect windows of all classes. An end of a run too short to judge goes with its neighbour."""
-    for alphabet, window, min_entropy in CHARACTER_CLASSES:
-        for run in re.finditer(f"[{alphabet}]{{{window},}}", candidate):
-            for start, entropy in enumerate(window_entropies(run[0], window), run.start()):
-                if entropy >= min_entropy:
-                    end = start + window
-                    near_start, near_end = start - run.start() < window, run.end() - end < window
-                    yield run.start() if near_start else start, run.end() if near_end else end
+def _random_stretches(candidate: str, alphabet: str, window: int, min_entropy: float) -> Iterator[Span]:
+    """The suspect windows of one class, in order. What they leave of a run goes with them if too short to judge."""
+    for run in re.finditer(f"[{alphabet}]{{{window},}}", candidate):
+        covered = run.start()
+        for start, entropy in enumerate(window_entropies(run[0], window), run.start()):
+            if entropy >= min_entropy:
+                first = min(covered, start) if start - covered < window else start
+                covered = run.end() if run.end() - start < 2 * window else start + window
+                yield first, covered
 
 
-def _merged(spans: Iterable[Span]) -> list[Span]:
+def _merged(sorted_spans: Iterable[Span]) -> list[Span]:
     merged = []
-    for start, end in sorted(spans):
+    for start, end in sorted_spans:
         if merged and start <= merged[-1][1]:
             merged[-1] = merged[-1][0], max(end, merged[-1][1])
         else:

@@ -70,6 +70,11 @@ def test_the_window_finds_a_key_inside_a_long_dull_run(spark):
     assert 380 < span.start <= 400 and 432 <= span.end < 452
 
 
+def test_a_very_long_key_is_one_span(spark):
+    blob = "".join(random.Random(0).choices(string.ascii_letters + string.digits, k=300_000))
+    assert rows_of(find_secrets(documents(spark, [(1, blob)])), "inline(spans)") == [("entropy", 0, len(blob))]
+
+
 def test_redaction_masks_overlapping_spans_once_and_leaves_the_rest(spark):
     rows = [(1, f"é password=0a1b2c3d4e5f6a7b8c, {KEY}."), (2, prose(0, 50)), (3, None), (4, "")]
     redacted = redact_secrets(documents(spark, rows), length_column="n_chars")
