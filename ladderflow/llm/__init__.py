@@ -8,5 +8,6 @@ Operators take a DataFrame with an integer ``doc_id`` and a ``text``. Unless one
 * other columns are ignored, whatever their names;
 * an empty table gives an empty result with the usual columns.
 
-Nothing else in the library depends on this package.
+Most operators read their input more than once, so give them a table rather than a costly or
+random plan. Nothing else in the library depends on this package.
 """

@@ -4,6 +4,8 @@ The canonical form follows the SPDX matching guidelines: case, white space, punc
 numbering, copyright lines and equivalent spellings make no difference, and any other change does.
 """
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from ladderflow.llm.corpus import ID_ROW_BYTES, texts_of
 from ladderflow.llm.license_texts import known_texts
 from ladderflow.operators.frames import compute_once
 from ladderflow.operators.lookup import join_lookup
-from ladderflow.session import materialize_counted, small_table
+from ladderflow.session import materialize_counted
 
 # Equivalent spellings, as they are once case, spaces and punctuation are gone.
 SPELLINGS = {
@@ -46,7 +48,8 @@ _IGNORED_CHARACTERS = r"[^\n\p{L}\p{N}]+"
 
 def builtin_catalog(spark: SparkSession) -> DataFrame:
     """``license`` and ``text`` of common licences, their standard headers and one-line notices."""
-    return small_table(spark, list(known_texts()), {"license": "string", "text": "string"})
+    entries = json.dumps([{"license": license_id, "text": text} for license_id, text in known_texts()])
+    return spark.range(1).select(F.inline(F.from_json(F.lit(entries), "array<struct<license: string, text: string>>")))
 
 
 def find_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFrame:

@@ -19,12 +19,13 @@ from ladderflow.llm.token_store import TokenStore, write_token_store
 from ladderflow.llm.vector_search import quantize, top_inner_products
 from ladderflow.operators.frames import stack
 from ladderflow.session import scratch_folder
-from ladderflow.sources.tables import table_path
+from ladderflow.sources.tables import spread_over_cores, table_path
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """One table of a corpus folder: ``documents``, ``benchmark``, ``pages`` or ``embeddings``."""
-    return spark.read.parquet(table_path(data_dir, table))
+    path = table_path(data_dir, table)
+    return spread_over_cores(spark.read.parquet(path), path)
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,3 +67,7 @@ def test_the_wording_of_a_template_seeds_nothing(spark):
 def test_odd_rows(spark, odd_corpus):
     found = sorted(rows_of(plans.benchmark_contamination(spark, odd_corpus)))
     assert found == [(key, 1, 40, 1.0, 0, 20) for key in (-(2**63), 2**63 - 1)]
+
+
+def test_an_empty_benchmark_removes_nothing(spark):
+    assert remove_contaminated(documents(spark, [(1, prose(1, 50))]), items_of(spark, [])).count() == 1
