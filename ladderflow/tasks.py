@@ -1,19 +1,21 @@
 """Running the library's own Python code in Spark tasks, on Arrow batches."""
 
 import shutil
-import tempfile
 from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
 from threading import Lock
-from weakref import WeakKeyDictionary
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 Batches = Iterator[pa.RecordBatch]
 
-_shipped = WeakKeyDictionary()
+# A batch exists several times over outside the heap, so Spark's default of 64 MiB is a lot for long texts.
+_BATCH_BYTES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
+_shipped = WeakSet()
 _shipping = Lock()
 
 
@@ -24,11 +26,13 @@ def map_batches(rows: DataFrame, task: Callable[..., Batches], schema: str, **ar
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Send the library's code to the executors once, so that they needn't have it installed."""
+    """Send the library's code to the executors once, and keep its batches small unless the session sets their size."""
+    for key, size in _BATCH_BYTES.items():
+        spark.conf.set(key, spark.conf.get(key, size))
     with _shipping:
-        if spark.sparkContext not in _shipped:
+        if (context := spark.sparkContext) not in _shipped:
             package = Path(__file__).resolve().parent
-            # Spark serves the archive from this process, so no other machine needs to see the folder.
-            folder = _shipped[spark.sparkContext] = tempfile.TemporaryDirectory()
-            archive = shutil.make_archive(f"{folder.name}/{package.name}-tasks", "zip", package.parent, package.name)
-            spark.sparkContext.addPyFile(archive)
+            # Spark serves the archive from its own staging folder, which no other machine needs to see.
+            staged = f"{context._temp_dir}/{package.name}-tasks"
+            context.addPyFile(shutil.make_archive(staged, "zip", package.parent, package.name))
+            _shipped.add(context)
