@@ -15,7 +15,6 @@ Tasks write through PyArrow, so the folder must be on a file system that both it
 """
 
 import json
-import math
 import uuid
 from dataclasses import asdict, dataclass
 from itertools import accumulate, chain, pairwise
@@ -23,11 +22,11 @@ from itertools import accumulate, chain, pairwise
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderflow.llm.arrays import binary_array, mix, offsets_of, run_offsets, slices
-from ladderflow.llm.corpus import texts_of, workspace
+from ladderflow.llm.corpus import DOCUMENT_BYTES, parts_by_bytes, texts_of, workspace
 from ladderflow.llm.perfect_hash import PILOT, bucket_count, buckets_of, find_pilots, slots_of
 from ladderflow.llm.tokens import ENCODE_BYTES, END_ID, default_tokenizer_file, encoder_for
 from ladderflow.operators.ranges import RANGE, cut_ranges
@@ -94,12 +93,13 @@ def write_token_store(
     tokenizer_file: str | None = None,
     *,
     end_id: int = END_ID,
-    documents_per_shard: int = 16_384,
+    shard_bytes: int = 2**25,
 ) -> TokenStore:
     """Encode every text, append ``end_id``, and write the ids and their index to an unused ``location``.
 
-    A null or empty text is stored as just the end id, and an empty table gives a store without
-    documents. Ids that are null or repeated count as the package describes.
+    A shard takes about ``shard_bytes`` of text; a longer document is stored whole. A null or empty
+    text is just the end id. Rows without an id and other columns are ignored, rows that share an id
+    are one document, and an empty table gives a store without documents.
     """
     spark, tokenizer_file = docs.sparkSession, tokenizer_file or default_tokenizer_file()
     target = SharedPath(spark, location)
@@ -109,7 +109,8 @@ def write_token_store(
 
     with workspace(spark) as keep:
         texts, count = texts_of(docs)
-        ranges = cut_ranges(texts, ["doc_id"], _shard_count(spark, count, documents_per_shard), total=count)
+        shard_count, total = parts_by_bytes(texts, shard_bytes)
+        ranges = cut_ranges(texts, ["doc_id"], shard_count, total=total, weight=DOCUMENT_BYTES)
         parts = tasks_for(spark, count)
         written = map_batches(
             ranges.arrange(texts),
@@ -135,10 +136,6 @@ def write_token_store(
     return store
 
 
-def _shard_count(spark: SparkSession, documents: int, documents_per_shard: int) -> int:
-    return max(tasks_for(spark, documents, min_rows_per_task=256), math.ceil(documents / documents_per_shard))
-
-
 def _files_and_sizes(numbered: DataFrame, count: int) -> tuple[list[str | None], list[int]]:
     """Collect at most one row of number, file and size for each of ``count`` numbers."""
     files, sizes = [None] * count, [0] * count

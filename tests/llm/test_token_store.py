@@ -14,7 +14,7 @@ from ladderflow.llm.token_store import TokenStore, write_token_store
 from tests.comparing import rows_of
 from tests.llm.building import ODD_ROWS, documents, prose, texts_by_id
 
-TRICKY = [*" \n\t\r\x0b\x1c\x85  　.,!?:;<|>'saZ19é漢😀", "'ll", "  ", "\n\n", "<|endoftext|>", " the"]
+TRICKY = [*" \n\t\r\x0b\x1c\x85  　.,!?:;<|>'saZ19éñqlrev漢😀", "'ll", "  ", "\n\n", "<|endoftext|>", " the"]
 
 
 def ids_per_text(encoder, texts):
@@ -53,7 +53,7 @@ def test_the_hash_function_is_minimal_and_perfect(count):
 
 def test_shards_hold_raw_ids_in_id_order_and_every_key_finds_its_own(spark, encode, tmp_path):
     texts = {key * 7919 % 10_007 - 5000: prose(key, key % 9) for key in range(700)}
-    write_token_store(documents(spark, texts.items()), str(tmp_path / "written"), documents_per_shard=100)
+    write_token_store(documents(spark, texts.items()), str(tmp_path / "written"), shard_bytes=5000)
     folder = shutil.copytree(tmp_path / "written", tmp_path / "a copy")
     (folder / "shard-00000-of-a-lost-task.ids").write_bytes(b"\xff" * 64)
     store = TokenStore.open(str(folder))
