@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderflow.functions.literals import constant, sql_double, sql_string
@@ -43,6 +43,7 @@ SUFFIXES = {
 
 _FEATURE_BITS = 16
 _SMOOTHING = 0.1
+_DRAWS_PER_PLACE = 2
 # Each byte lies in three trigrams, which aren't independent evidence.
 _TEXT_WEIGHT = 1 / 3
 _LETTERS = bytes(byte if byte > 127 or bytes([byte]).isalpha() else 0 for byte in range(256))
@@ -86,12 +87,13 @@ def train_language_model(
     languages = tuple(sorted(sizes))
     counts = np.zeros((len(languages), 2**_FEATURE_BITS))
     if languages:
-        rates = constant([rows_per_language / sizes[language] for language in languages], "array<double>")
+        rates = constant([_DRAWS_PER_PLACE * rows_per_language / sizes[name] for name in languages], "array<double>")
         label = f"int(array_position({constant(languages, 'array<string>')}, lang)) - 1"
         drawn = derive(rows.dropna(), {"label": label, "draw": f"xxhash64(doc_id) / {sql_double(2**64)} + 0.5"})
-        place = F.row_number().over(Window.partitionBy("label").orderBy("draw", "text"))
-        sample = drawn.where(f"draw < get({rates}, label)").withColumn("place", place)
-        sample = sample.where(f"place <= {rows_per_language}").select("label", F.make_valid_utf8("text").alias("text"))
+        # Drawn rows compete for a fixed number of places, which bounds the sample without gathering a language.
+        place = F.pmod(F.xxhash64("doc_id"), rows_per_language)
+        places = drawn.where(f"draw < get({rates}, label)").groupBy("label", place)
+        sample = places.agg(F.expr("make_valid_utf8(min(struct(draw, text)).text) AS text")).select("label", "text")
         tallies = map_batches(sample, _count_trigrams, "cell bigint, count bigint")
         totals = tallies.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
         counts.flat[totals["cell"].to_numpy()] = totals["count"].to_numpy()
@@ -140,7 +142,8 @@ def identify_languages(
     Null or unknown declarations and hosts are no evidence, and a tie goes to the first language
     of the model. A row is rejected, with a null ``language``, if its confidence stays below
     ``min_confidence``, or if its text is null, has no letters or is no likelier in any language than
-    at random; the last three have confidence 0.
+    at random; the last three have confidence 0. Texts count whole. Rows without a key and other
+    columns are ignored, rows that share a key are one, and an empty table gives no rows.
     """
     if not model.languages:
         keys = rows.select(F.col(key).cast("bigint")).dropna().distinct()
@@ -204,9 +207,11 @@ def _host_priors(hosts: DataFrame, host_count: int, width: int, strength: float)
         votes = _add_votes(hosts, level, width).withColumnRenamed("vote", f"{level}_votes")
         levels = _look_up(levels, votes, level, host_count, width, spread_by="host")
 
-    levels = derive(levels, {"all_votes": constant(total, "array<double>"), "prior": f"array_repeat(1D / {width}, {width})"})
+    uniform = f"array_repeat(1D / {width}, {width})"
+    levels = derive(levels, {"all_votes": constant(total, "array<double>"), "prior": uniform})
     for wider, narrower in (("all", "suffix"), ("suffix", "domain"), ("domain", "host")):
-        mass = f"transform(prior, (share, i) -> greatest({wider}_votes[i] - {narrower}_votes[i], 0) + {strength} * share)"
+        siblings = f"greatest({wider}_votes[i] - {narrower}_votes[i], 0)"
+        mass = f"transform(prior, (share, i) -> {siblings} + {strength} * share)"
         levels = compute_once(derive(levels, {"mass": mass}), ["mass"])
         levels = derive(levels, {"prior": "transform(mass, own -> own / aggregate(mass, 0D, (sum, m) -> sum + m))"})
     return levels.selectExpr("host", "host_votes", "prior AS domain_prior")
