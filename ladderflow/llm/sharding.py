@@ -1,6 +1,5 @@
 """Shards that follow a Hilbert curve through several metadata columns, so a filter on any of them skips files."""
 
-import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -10,12 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderflow.functions.literals import sql_name
-from ladderflow.llm.corpus import unique_rows
+from ladderflow.llm.corpus import DOCUMENT_BYTES, parts_by_bytes, unique_rows
 from ladderflow.llm.hilbert import hilbert_index
 from ladderflow.operators.frames import derive
 from ladderflow.operators.numbering import number_arranged
 from ladderflow.operators.ranges import cut_ranges
-from ladderflow.session import run_together, tasks_for
+from ladderflow.session import caching, run_together
 from ladderflow.tasks import ship_library
 
 
@@ -26,26 +25,29 @@ def write_shards(
     *,
     shards: int = 8,
     bits: int = 8,
-    rows_per_file: int = 8192,
+    file_bytes: int = 2**25,
 ) -> DataFrame:
     """Write the documents to an unused ``location`` as Parquet folders ``shard=N``, and return what is there.
 
     Each dimension is quantized by rank into up to ``2 ** bits`` cells, with null lowest. Rows are
     sorted by the curve index of their cell, ties by ``doc_id``, and cut into ``shards`` runs whose
     row counts differ by at most one. A value or a text that a large share of the rows have is
-    thereby split like any other. Many tasks write each shard, one compact stretch of the curve each.
+    thereby split like any other. Each file is one stretch of the curve with about ``file_bytes`` of text.
 
-    All columns are kept as they are, nulls included. ``shard`` and ``slot``, the gapless position
-    in the shard, are added and replace columns of those names.
+    All columns are kept as they are, null, empty and long texts included. ``shard`` and ``slot``,
+    the gapless position in the shard, are added and replace columns of those names. Rows without an
+    id are ignored, rows that share an id are one document, and an empty table gives no files.
     """
     spark = docs.sparkSession
     unique, count = unique_rows(docs)
     kept = [sql_name(name) for name in docs.columns if name.lower() not in ("shard", "slot")]
     curve = _curve_index(unique, dimensions, bits, count)
-    keyed = unique.select(curve.alias("curve"), "doc_id", F.struct(*kept).alias("row"))
+    size, row = F.expr(DOCUMENT_BYTES), F.struct(*kept)
+    keyed = unique.select(curve.alias("curve"), "doc_id", size.alias("bytes"), row.alias("row"))
 
-    files = max(tasks_for(spark, count, min_rows_per_task=1024), math.ceil(count / rows_per_file))
-    ranges = cut_ranges(keyed, ["curve", "doc_id"], files, total=count)
+    files, total = parts_by_bytes(unique, file_bytes)
+    with caching() as cache:
+        ranges = cut_ranges(cache(keyed.drop("row")), ["curve", "doc_id"], files, total=total, weight="bytes")
     placed = derive(
         number_arranged(ranges.arrange(keyed), ranges, "place", first=0),
         {"shard": f"int(place * {shards} div {max(count, 1)})"},

@@ -34,9 +34,9 @@ def assert_even_and_gapless(rows, shards=8):
 
 def test_a_filter_on_any_dimension_skips_most_files(spark, tmp_path):
     docs = spark.range(8003).selectExpr(
-        "id AS doc_id", "'text' AS text", "pmod(hash(id), 1000) AS x", "format_string('%03d', pmod(hash(-id), 1000)) AS y"
+        "id AS doc_id", "'text' AS text", "pmod(hash(id), 1000) AS x", "lpad(pmod(hash(-id), 1000), 3, '0') AS y"
     )
-    sharded = write_shards(docs, str(tmp_path / "shards"), ["x", "y"], rows_per_file=125)
+    sharded = write_shards(docs, str(tmp_path / "shards"), ["x", "y"], file_bytes=2500)
     assert_even_and_gapless(sharded.collect())
     assert sharded.select(*docs.columns).exceptAll(docs).isEmpty()
 
@@ -46,10 +46,11 @@ def test_a_filter_on_any_dimension_skips_most_files(spark, tmp_path):
 
 
 def test_a_dominant_source_and_text_are_split_like_any_other(spark, tmp_path):
-    rows = [(key, "same", "en", "hot") if key % 2 else (key, prose(key, key % 30), "de", f"s{key}") for key in range(999)]
-    sharded = write_shards(documents(spark, rows), str(tmp_path / "s"), ["lang", "source", "n_chars"], rows_per_file=100)
+    rows = [(key, "same", "en", "hot") for key in range(1, 999, 2)]
+    rows += [(key, prose(key, key % 30), "de", f"s{key}") for key in range(0, 999, 2)]
+    sharded = write_shards(documents(spark, rows), str(tmp_path / "s"), ["lang", "source", "n_chars"], file_bytes=2000)
     assert_even_and_gapless(sharded.collect())
-    assert max(row.rows for row in file_bounds(sharded, ["lang"]).collect()) <= 125
+    assert max(row.rows for row in file_bounds(sharded, ["lang"]).collect()) <= 150
 
 
 def test_odd_rows_are_sharded(spark, odd_corpus):
