@@ -22,8 +22,8 @@ from ladderflow.llm.arrays import binary_array, bytes_of, offsets_of
 END_ID = 0
 
 # The larger a batch, the more often its fragments repeat.
-ENCODE_BYTES = 2**21
-REMEMBERED_FRAGMENTS = 500_000
+ENCODE_BYTES = 2**20
+REMEMBERED_FRAGMENTS = 400_000
 _LONGEST_REMEMBERED = 64
 
 _BEFORE_PAIR, _WITHIN_PAIR = 1, 2
