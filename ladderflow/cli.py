@@ -1,9 +1,11 @@
-"""The command line. Each public function of :mod:`ladderflow.commands` is one command."""
+"""The command line. Each public function of a module, by default :mod:`ladderflow.commands`, is one command."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from importlib import import_module
+from types import ModuleType
 from typing import Any, Literal, get_args, get_origin
 
 from pyspark.sql import SparkSession
@@ -13,9 +15,9 @@ from ladderflow import commands
 from ladderflow.session import build_session
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None, module: ModuleType = commands) -> None:
     """Run one command, and show or save the table that it returns."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(module).parse_args(argv))
     command, master, rows, save = (arguments.pop(name) for name in ("command", "master", "rows", "save"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(ladderflow.__name__).setLevel(logging.INFO)
@@ -27,15 +29,16 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result.show(rows, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(module: ModuleType = commands) -> argparse.ArgumentParser:
     """A parser in which a command's positional parameters are arguments and the rest are options."""
-    parser = argparse.ArgumentParser(prog=ladderflow.__name__, description=ladderflow.__doc__)
+    package = import_module(module.__package__)
+    parser = argparse.ArgumentParser(prog=package.__name__, description=package.__doc__.splitlines()[0])
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument("--rows", type=int, default=50, help="how many rows of the result to show")
     parser.add_argument("--save", help="write the whole result to this new Parquet folder instead")
     choices = parser.add_subparsers(required=True, metavar="command")
-    for name, command in vars(commands).items():
-        if inspect.isfunction(command) and command.__module__ == commands.__name__ and not name.startswith("_"):
+    for name, command in vars(module).items():
+        if inspect.isfunction(command) and command.__module__ == module.__name__ and not name.startswith("_"):
             about = inspect.getdoc(command)
             choice = choices.add_parser(name.replace("_", "-"), help=about.splitlines()[0], description=about)
             choice.set_defaults(command=command)
