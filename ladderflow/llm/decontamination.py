@@ -2,6 +2,10 @@
 
 Rare runs of a few words seed a match between a passage and an item, and a local alignment of
 their words (Smith and Waterman, 1981) scores it. Case and punctuation are ignored.
+
+A run may skip one word before its last, in the item or the document or both, so a seed reaches
+across a deletion, an insertion or a replacement. Clauses that a paraphrase has moved are aligned
+one after the other, each on the words that are still free (Waterman and Eggert, 1987).
 """
 
 from typing import NamedTuple
@@ -12,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ladderflow.llm.arrays import slices
+from ladderflow.llm.arrays import mix, slices
 from ladderflow.llm.corpus import ID_ROW_BYTES, texts_of, without_documents, workspace
 from ladderflow.llm.words import LETTERS_AND_DIGITS, Words
 from ladderflow.operators.frames import named
@@ -20,7 +24,10 @@ from ladderflow.operators.lookup import join_lookup
 from ladderflow.session import Keep, materialize
 from ladderflow.tasks import Batches, map_batches
 
-MATCH, MISMATCH, GAP = 2, -1, -1
+MATCH, MISMATCH, GAP, MOVE = 2, -1, -1, -3
+
+# A moved clause must score as much as this many verbatim words; shorter ones occur by chance.
+MIN_CLAUSE_WORDS = 4
 
 # A run of words is rare in at most this share of the documents, or in very few.
 RARE_SHARE = 1e-4
@@ -33,6 +40,8 @@ MAX_ITEMS_PER_SEED = 8
 # How many words the seeds of one match may drift apart through insertions and deletions.
 _BAND = 32
 _SIEVE_BITS = 2**27
+# These stand in for the hashes of words that are already aligned, and match nothing on the other side.
+_TAKEN_IN_ITEM, _TAKEN_IN_PASSAGE = 2**62, 2**62 + 1
 _GRAMS = "id bigint, gram bigint, place int"
 # Spaces and punctuation of the Latin-1, General Punctuation and CJK Symbols blocks.
 _UNICODE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
@@ -59,9 +68,10 @@ def find_contamination(
     Returns ``doc_id``, ``item_id``, the alignment's ``score``, its ``similarity`` as a share of a
     verbatim copy's score, and its ``start_word`` and exclusive ``end_word`` in the document; the
     earliest of equally good ones. A match counts if it reaches ``min_similarity``, or scores as much
-    as ``min_matched_words`` verbatim words. It must keep ``seed_words`` words in a row, so null,
-    empty and shorter texts match nothing; long ones are searched whole. In both tables, rows without
-    an id and other columns are ignored and rows that share an id are one. If either is empty, so is the result.
+    as ``min_matched_words`` verbatim words. It must keep ``seed_words`` words in a row, but for one
+    edit before the last, so null, empty and shorter texts match nothing; long ones are searched
+    whole. In both tables, rows without an id and other columns are ignored and rows that share an
+    id are one. If either is empty, so is the result.
     """
     with workspace(docs.sparkSession) as keep:
         texts, doc_count = texts_of(docs)
@@ -113,6 +123,25 @@ def align(item: np.ndarray, passage: np.ndarray) -> Alignment:
     return Alignment(*divmod(int(best[end]), unit), end)
 
 
+def align_clauses(item: np.ndarray, passage: np.ndarray) -> Alignment:
+    """The best local alignment, joined by the item's other clauses that lie near it in any order.
+
+    Each further clause costs ``MOVE``, and no word of the item or the passage is matched twice.
+    """
+    whole = clause = align(item, passage)
+    shift = max(whole.start - len(item), 0)
+    item, nearby = item.copy(), passage[shift : whole.end + len(item)].copy()
+    start, end = whole.start - shift, whole.end - shift
+    while clause.score >= MATCH * MIN_CLAUSE_WORDS and whole.score < MATCH * len(item):
+        taken = align(nearby[start:end], item)
+        item[taken.start : taken.end], nearby[start:end] = _TAKEN_IN_ITEM, _TAKEN_IN_PASSAGE
+        _, start, end = clause = align(item, nearby)
+        if clause.score >= MATCH * MIN_CLAUSE_WORDS:
+            span = min(whole.start, shift + start), max(whole.end, shift + end)
+            whole = Alignment(whole.score + clause.score + MOVE, *span)
+    return whole
+
+
 def _seeds(item_texts: DataFrame, seed_words: int, keep: Keep) -> DataFrame:
     """The items' runs of words, without template wording, and how many common ones an item ``needs``."""
     grams, count = keep(map_batches(item_texts, _grams, _GRAMS, length=seed_words))
@@ -158,13 +187,15 @@ def _grams(batches: Batches, length: int, sieve: np.ndarray | None = None) -> Ba
     """The runs of words, or those that pass a sieve, of texts whose id is the first column."""
     for batch in slices(batches):
         words = _plain_words(batch["text"])
-        texts, starts = words.runs(length)
-        grams = words.run_hashes(starts, length).view(np.int64)
-        if sieve is not None:
-            passed = np.flatnonzero(sieve[grams >> 6 & len(sieve) - 1] >> (grams & 63) & 1)
-            texts, starts, grams = texts[passed], starts[passed], grams[passed]
-        places = (starts - words.first[texts]).astype(np.int32)
-        yield pa.record_batch({"id": batch[0].take(texts), "gram": grams, "place": places})
+        for skipped in (0, 1):
+            texts, starts = words.runs(length + skipped)
+            last_words = words.hashes[starts + length - 1 + skipped]
+            grams = mix(words.run_hashes(starts, length - 1) + last_words).view(np.int64)
+            if sieve is not None:
+                passed = np.flatnonzero(sieve[grams >> 6 & len(sieve) - 1] >> (grams & 63) & 1)
+                texts, starts, grams = texts[passed], starts[passed], grams[passed]
+            places = (starts - words.first[texts]).astype(np.int32)
+            yield pa.record_batch({"id": batch[0].take(texts), "gram": grams, "place": places})
 
 
 def _align_suspects(batches: Batches) -> Batches:
@@ -197,6 +228,6 @@ def _best_alignment(item: np.ndarray, document: np.ndarray, diagonals: list[int]
         if passages and start <= passages[-1][1]:
             start = passages.pop()[0]
         passages.append((start, end))
-    aligned = [(align(item, document[start:end]), start) for start, end in passages]
+    aligned = [(align_clauses(item, document[start:end]), start) for start, end in passages]
     best, shift = max(aligned, key=lambda pair: pair[0].score)
     return Alignment(best.score, shift + best.start, shift + best.end)

@@ -3,7 +3,16 @@ import itertools
 import numpy as np
 
 from ladderflow.llm import plans
-from ladderflow.llm.decontamination import GAP, MATCH, MISMATCH, align, find_contamination, remove_contaminated
+from ladderflow.llm.decontamination import (
+    GAP,
+    MATCH,
+    MISMATCH,
+    MOVE,
+    align,
+    align_clauses,
+    find_contamination,
+    remove_contaminated,
+)
 from ladderflow.operators import lookup
 from tests.comparing import rows_of
 from tests.llm.building import documents, prose, words
@@ -50,6 +59,37 @@ def test_verbatim_and_edited_copies_are_found_and_clean_texts_are_not(spark, mon
     assert sorted(rows_of(remove_contaminated(docs, items))) == sorted(rows_of(docs.where("doc_id > 4")))
 
 
+def test_moved_clauses_add_up_and_no_word_counts_twice():
+    item, filler = np.arange(18), np.arange(100, 140)
+    first, second, third = np.split(item, 3)
+
+    def aligned(*parts):
+        return align_clauses(item, np.concatenate([filler, *parts, filler]))
+
+    assert aligned(item) == (18 * MATCH, 40, 58)
+    assert aligned(third, second, first) == (18 * MATCH + 2 * MOVE, 40, 58)
+    assert aligned(first, first, first) == (6 * MATCH, 40, 46)
+    assert aligned(third, filler, first) == (6 * MATCH, 40, 46)
+    assert aligned(third, first[:3]) == (6 * MATCH, 40, 46)
+    assert align_clauses(np.tile(first, 3), first) == (6 * MATCH, 0, 6)
+
+
+def test_copies_with_moved_clauses_or_without_three_words_in_a_row_are_found(spark):
+    item = words(1000, 32)
+    copies = [
+        item[22:] + item[11:22] + item[:11],
+        ["other" if at % 3 == 2 else word for at, word in enumerate(item)],
+        [f"{word} other" if at % 2 else word for at, word in enumerate(item)],
+    ]
+    rows = [(key, f"{prose(key, 100)} {' '.join(copy)} {prose(50 + key, 9)}") for key, copy in enumerate(copies)]
+    found = find_contamination(documents(spark, rows), items_of(spark, [" ".join(item)]))
+    assert sorted(rows_of(found, "doc_id", "score", "start_word", "end_word")) == [
+        (0, 32 * MATCH + 2 * MOVE, 100, 132),
+        (1, 22 * MATCH + 10 * MISMATCH, 100, 132),
+        (2, 32 * MATCH + 15 * GAP, 100, 147),
+    ]
+
+
 def test_an_item_in_most_documents_is_found_although_none_of_its_runs_is_rare(spark):
     item = prose(1000, 20)
     docs = documents(spark, [(key, f"{prose(key, 20)} {item if key % 4 else ''}") for key in range(200)])
