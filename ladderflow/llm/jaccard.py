@@ -33,6 +33,7 @@ _HASH_BITS = 57
 _SUFFIX_PIVOTS = 15
 _POSTINGS_PER_PIECE = 64
 _SETS_PER_PIECE = 64
+_MAX_COUNTING_TASKS = 50_000
 _SIGNATURE = tuple(f"signature_{word}" for word in range(4))
 
 # The full join starts once it would compare each posting with at most this many others on average.
@@ -223,9 +224,13 @@ def _ordered_sets(texts: DataFrame, shingle_words: int, percent: int, block_byte
     Documents are dealt into blocks. Each block counts its shingles and sends the counts, packed,
     to the buckets that own them; each bucket adds them up and answers with the frequencies above
     one. A shingle thus travels once per block however common it is, and no id travels at all.
+
+    Where there are more blocks than a stage should have tasks, a task takes several in turn, so
+    neither the blocks nor the number of partitions grow with the corpus.
     """
     spark = texts.sparkSession
     parts, _ = parts_by_bytes(texts, block_bytes)
+    tasks = min(parts, _MAX_COUNTING_TASKS)
 
     def counter_of(hashes: np.ndarray) -> np.ndarray:
         # A bucket number above 32 bits. Shingles that share a counter only seem commoner, which is harmless.
@@ -270,11 +275,11 @@ def _ordered_sets(texts: DataFrame, shingle_words: int, percent: int, block_byte
 
     ship_library(spark)
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), parts).cast("int"))
-    blocks = dealt.repartitionById(parts, "block").groupBy("block")
+    blocks = dealt.repartitionById(tasks, "block").groupBy("block")
     counts = blocks.applyInArrow(count_block, "bucket int, sender int, counters binary, counts binary")
-    buckets = counts.repartitionById(parts, "bucket").groupBy("bucket")
+    buckets = counts.repartitionById(tasks, "bucket").groupBy("bucket")
     answers = buckets.applyInArrow(add_up_bucket, "bucket int, sender int, counters binary, levels binary")
-    by_sender = answers.repartitionById(parts, "sender").groupBy("sender")
+    by_sender = answers.repartitionById(tasks, "sender").groupBy("sender")
     columns = f"doc_id bigint, size bigint, shared array<bigint>, digest binary, {' bigint, '.join(_SIGNATURE)} bigint"
     return blocks.cogroup(by_sender).applyInArrow(order_block, columns)
 

@@ -49,6 +49,14 @@ def test_classes_equal_brute_force(spark, seed, length, percent):
     assert sorted(rows_of(found)) == classes_by_brute_force(texts, length, percent)
 
 
+def test_many_blocks_share_few_tasks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_MAX_COUNTING_TASKS", 3)
+    texts = edited_families(3)
+    docs = documents(spark, texts.items())
+    assert jaccard._ordered_sets(docs, 5, 80, block_bytes=2000).rdd.getNumPartitions() <= 8
+    assert sorted(rows_of(near_duplicate_classes(docs, block_bytes=2000))) == classes_by_brute_force(texts)
+
+
 def test_pairs_and_members_state_every_link(spark):
     texts = edited_families(2)
     sets = {key: shingles(text) for key, text in texts.items()}
