@@ -53,6 +53,9 @@ _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?\s*([a-z]+)""",
     r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*["']?\s*([a-z]+)""",
 )
+# The labels under which many countries' registries hand out domains, as in "co.uk" or "com.br".
+_REGISTRY_ENDING = r"\.(ac|co|com|edu|go|gob|gouv|gov|ne|net|or|org)\.[a-z]{2}$"
+_NUMERIC_HOST = r"^[0-9.]+$"
 _HOST = r"^\s*(?:[a-zA-Z][\w+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 
 
@@ -138,6 +141,7 @@ def identify_languages(
     language ``declared_odds`` times likelier, and a country suffix ``suffix_odds`` times. The host's
     prior counts the text posteriors of its other rows, plus ``prior_strength`` rows' worth of the
     prior of its domain, which leans on its suffix and that on the whole table in the same way.
+    A domain is the name before the suffix or before an ending such as ``co.uk``; a numeric address is its own.
 
     Null or unknown declarations and hosts are no evidence, and a tie goes to the first language
     of the model. A row is rejected, with a null ``language``, if its confidence stays below
@@ -200,7 +204,12 @@ def keep_languages(docs: DataFrame, model: LanguageModel, wanted: Sequence[str]
 
 def _host_priors(hosts: DataFrame, host_count: int, width: int, strength: float) -> DataFrame:
     """Each host's votes, and the prior that all other hosts give it through domain, suffix and whole table."""
-    hosts = derive(hosts, {"domain": "substring_index(host, '.', -2)", "suffix": "substring_index(host, '.', -1)"})
+    numeric, under_registry = (f"host RLIKE {sql_string(pattern)}" for pattern in (_NUMERIC_HOST, _REGISTRY_ENDING))
+    ancestors = {
+        "domain": f"if({numeric}, host, substring_index(host, '.', if({under_registry}, -3, -2)))",
+        "suffix": f"if({numeric}, '', substring_index(host, '.', -1))",
+    }
+    hosts = derive(hosts, ancestors)
     total = hosts.agg(*(F.coalesce(F.sum(F.col("vote")[index]), F.lit(0.0)) for index in range(width))).first()
     levels = hosts.withColumnRenamed("vote", "host_votes")
     for level in ("domain", "suffix"):

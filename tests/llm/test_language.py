@@ -55,6 +55,16 @@ def test_any_evidence_settles_a_tie_and_none_overrules_a_clear_text(spark, model
     assert [found[key].confidence for key in (0, 6, 7)] == pytest.approx([20 / 22, 1 / 3, 0])
 
 
+def test_a_new_host_leans_on_its_own_domain_and_not_on_strangers_with_the_same_ending(spark, model):
+    # These hosts are made up.
+    crowd = [("de", "www.gross.co.zz")] * 60 + [("fr", "www.petit.co.zz")] * 30
+    crowd += [("en", "192.0.2.1")] * 90 + [("fr", "10.1.7.7")] * 30
+    rows = [(100 + key, prose(key, 30, lang), None, host) for key, (lang, host) in enumerate(crowd)]
+    rows += [(0, "ok", None, "new.petit.co.zz"), (1, "ok", None, "new.org.zz"), (2, "ok", None, "10.2.7.7")]
+    found = identify_languages(documents(spark, rows), model, host="source").orderBy("doc_id").take(3)
+    assert [row.language for row in found] == ["fr", "de", "en"]
+
+
 def test_pages_give_visible_text_declared_language_and_host(spark):
     rows = [
         (1, "//me@M.site.example:80/a?b", "<HTML id=x LANG='de-AT'><script>a='</p>'</script><p>seen&amp;<!-- no -->"),
