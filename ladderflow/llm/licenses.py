@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from ladderflow.functions.literals import sql_string
 from ladderflow.llm.corpus import ID_ROW_BYTES, texts_of
-from ladderflow.llm.license_texts import known_texts
+from ladderflow.llm.license_texts import DIGESTS, known_texts
 from ladderflow.operators.frames import compute_once
 from ladderflow.operators.lookup import join_lookup
 from ladderflow.session import materialize_counted
+from ladderflow.sources.files import FILE_PATH
 
 # Equivalent spellings, as they are once case, spaces and punctuation are gone.
 SPELLINGS = {
@@ -44,30 +45,44 @@ _COPYRIGHT = r"(?:copyright\W*?(?:©|\(c\)|\d{4}|[<\[{]y)|©|\(c\) *\d{4})[^\n]*
 _LIST_NUMBER = r"(?:\d{1,2}|[a-z])[.)](?= +\D)"
 _IGNORED_OPENING = rf"\n[^\n\p{{L}}\p{{N}}]*?(?:{_COPYRIGHT}|{_LIST_NUMBER})"
 _IGNORED_CHARACTERS = r"[^\n\p{L}\p{N}]+"
+_FILE_STEM = r"/([^/]+?)(\.txt)?$"
 
 
 def builtin_catalog(spark: SparkSession) -> DataFrame:
-    """``license`` and ``text`` of common licences, their standard headers and one-line notices."""
-    entries = json.dumps([{"license": license_id, "text": text} for license_id, text in known_texts()])
-    return spark.range(1).select(F.inline(F.from_json(F.lit(entries), "array<struct<license: string, text: string>>")))
+    """Common licences: the ``text`` of short ones, of headers and of notices, and the ``digest`` of long ones."""
+    entries = [{"license": license_id, "text": text} for license_id, text in known_texts()]
+    entries += [{"license": license_id, "digest": digest} for license_id, digest in DIGESTS]
+    layout = "array<struct<license: string, text: string, digest: string>>"
+    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(entries)), layout)))
+
+
+def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """A catalog from a folder with one licence per file, named by its id with or without ``.txt``."""
+    license_id = f"regexp_extract({FILE_PATH}, {sql_string(_FILE_STEM)}, 1)"
+    return spark.read.text(folder, wholetext=True).selectExpr(f"{license_id} AS license", "value AS text")
+
+
+def catalog_digests(catalog: DataFrame) -> DataFrame:
+    """Each distinct ``license`` and ``digest`` of a catalog, whose rows give a ``text``, a ``digest`` or both."""
+    text, digest = (name if name in catalog.columns else "string(NULL)" for name in ("text", "digest"))
+    wording = f"nullif(replace({_canonical_lines(text)}, '\\n'), '')"
+    wordings = catalog.selectExpr("license", f"{wording} AS wording", f"lower({digest}) AS given")
+    return wordings.selectExpr("license", f"explode(array({_digest('wording')}, given)) AS digest").dropna().distinct()
 
 
 def find_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     """Every ``doc_id`` with the ``license`` that its entire text is, and all ``licenses`` that it carries.
 
-    The entire text, each entire paragraph and each entire line is looked up in the ``catalog`` of
-    ``license`` and ``text``; a licence merely mentioned within a line isn't found. ``licenses`` is
+    The entire text, each entire paragraph and each entire line is looked up among the
+    :func:`catalog_digests`; a licence merely mentioned within a line isn't found. ``licenses`` is
     sorted, and ``license`` is the first if several ids have one wording. A null, empty or
-    unlicensed text has null and an empty list. Catalog rows with a null or no wording are ignored,
+    unlicensed text has null and an empty list. Catalog rows without id or content are ignored,
     as are documents without an id and other columns. Rows that share an id are one document, and an
     empty table gives no rows.
     """
     texts, _ = texts_of(docs)
     catalog = builtin_catalog(docs.sparkSession) if catalog is None else catalog
-    wordings = catalog.select("license", "text").dropna()
-    wordings = wordings.selectExpr("license", f"replace({_canonical_lines('text')}, '\\n') AS wording")
-    known = wordings.where("wording != ''").selectExpr(f"{_digest('wording')} AS digest", "license").distinct()
-    known, count = materialize_counted(known)
+    known, count = materialize_counted(catalog_digests(catalog))
     row_bytes = 2 * ID_ROW_BYTES + (known.agg(F.max(F.octet_length("license"))).first()[0] or 0)
 
     units = _units(texts).selectExpr("doc_id", "place = 0 AS entire", f"{_digest('wording')} AS digest")

@@ -1,14 +1,18 @@
 import re
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from ladderflow.llm import plans
-from ladderflow.llm.license_texts import ALL_RIGHTS_RESERVED, FULL_TEXTS, HEADERS
-from ladderflow.llm.licenses import find_licenses
+from ladderflow.llm.license_texts import ALL_RIGHTS_RESERVED, DIGESTS, FULL_TEXTS, HEADERS
+from ladderflow.llm.licenses import catalog_digests, find_licenses, read_catalog
 from tests.comparing import rows_of
 from tests.llm.building import ODD_ROWS, documents, prose, texts_by_id
 
 MIT, BSD = FULL_TEXTS["MIT"][0], FULL_TEXTS["BSD-3-Clause"][0]
 GPL_HEADER = dict(HEADERS)["GPL-3.0"]
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 # Made-up holders and edits. Each text, the licence that it is, and all that it carries.
 CASES = [
@@ -41,6 +45,35 @@ def test_a_catalog_of_ones_own(spark):
     assert sorted(rows_of(found)) == [(1, "A", ["A", "B"]), (2, None, []), (3, None, [])]
 
 
+def test_a_folder_of_texts_and_its_bare_digests_are_the_same_catalog(spark, tmp_path):
+    # These licences are made up.
+    (tmp_path / "Free-1.0+.txt").write_text("Use it\nfreely.")
+    (tmp_path / "Closed 2.0").write_text("Copyright 2031 Nobody\nHands off.")
+    docs = documents(spark, [(1, "use it freely"), (2, "HANDS OFF"), (3, "hands on")])
+    catalog = read_catalog(spark, str(tmp_path))
+    for given in (catalog, catalog_digests(catalog)):
+        found = dict(rows_of(find_licenses(docs, given), "doc_id", "license"))
+        assert found == {1: "Free-1.0+", 2: "Closed 2.0", 3: None}
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the system's copies of the long licences")
+def test_long_licences_are_known_by_their_digests(spark):
+    texts = {path.name: path.read_text() for path in SYSTEM_LICENSES.iterdir()}
+    apache, gpl = texts["Apache-2.0"], texts["GPL-3"]
+    # The holder and the edits are made up.
+    texts |= {
+        "filled in": apache.replace("[yyyy] [name of copyright owner]", "2031 Nobody"),
+        "no appendix": apache[: apache.index("APPENDIX")],
+        "as a comment": textwrap.indent(gpl.upper().replace("LICENSE", "LICENCE"), "# "),
+        "altered": apache.replace("royalty-free", "paid"),
+    }
+    found = dict(rows_of(find_licenses(documents(spark, enumerate(texts.values()))), "doc_id", "license"))
+    by_name = {name: found[key] for key, name in enumerate(texts)}
+    assert list(by_name.values())[-4:] == ["Apache-2.0", "Apache-2.0", "GPL-3.0", None]
+    assert [by_name[name] for name in ("GPL-3", "LGPL-3", "MPL-2.0")] == ["GPL-3.0", "LGPL-3.0", "MPL-2.0"]
+    assert set(by_name.values()) >= set(dict(DIGESTS))
+
+
 def test_odd_rows(spark, odd_corpus):
     found = plans.document_licenses(spark, odd_corpus)
     assert sorted(rows_of(found)) == [(key, None, []) for key in texts_by_id(ODD_ROWS)]
