@@ -1,6 +1,5 @@
 """Keeping the clean dataset, and a forest trained on it, current as yearly files arrive."""
 
-import posixpath
 from collections.abc import Sequence
 from functools import partial
 
@@ -57,14 +56,14 @@ class GrowingDataset(TableStore):
     def merge_deliveries(self, inbox: str, announced: DataFrame, header_map: HeaderMap = HEADER_MAP) -> None:
         """Merge the whole deliveries in ``inbox`` to which the Parquet files in the column ``path`` belong.
 
-        A delivery is a folder of parts, and the lines of one yearly file may lie in any of them.
-        So its first part brings in all the others, which are skipped when their own turn comes.
+        A delivery is a folder with parts at any depth, and the lines of one yearly file may lie in any
+        of them. So its first part brings in all the others, which are skipped when their own turn comes.
         """
         inbox, merged = str(SharedPath(self.spark, inbox)), self.current(_PARTS, _PARTS_LAYOUT)
         new = announced.join(merged, "path", "left_anti").collect()
-        if deliveries := {path if path == inbox else posixpath.dirname(path) for (path,) in new}:
-            beside = self.spark.read.load(list(map(literal_glob, deliveries)), "binaryFile").select("path")
-            parts = beside.join(merged, "path", "left_anti").collect()
+        if deliveries := {_delivery_of(path, inbox) for (path,) in new}:
+            beside = self.spark.read.load(list(map(literal_glob, deliveries)), "binaryFile", recursiveFileLookup=True)
+            parts = beside.select("path").subtract(merged).collect()
             lines = self.spark.read.schema(ddl(LAYOUTS[LINES])).parquet(*(literal_glob(part.path) for part in parts))
             self.merge(CsvFiles.yearly(lines, header_map), parts)
 
@@ -116,3 +115,9 @@ def retrain_on_new_files(
             if (count := snapshot.row_count(_OBSERVATIONS)) > registry.train_rows():
                 observations = dataset.read(snapshot.folders(_OBSERVATIONS), OBSERVATION_LAYOUT)
                 registry.save(fit_forest(observations, count), count)
+
+
+def _delivery_of(part: str, inbox: str) -> str:
+    """The folder right under the inbox that holds a part, or the inbox itself for a part outside any."""
+    folder, _, below = part[len(inbox) + 1 :].partition("/")
+    return f"{inbox}/{folder}" if below else inbox

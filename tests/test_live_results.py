@@ -156,6 +156,20 @@ def test_a_delivery_in_many_parts_counts_whole_in_tiny_batches(spark, awkward_di
     assert sorted(rows_of(dataset.refused_files(), "file_path")) == [("blank header/2015.csv",), ("lacking/2019.csv",)]
 
 
+def test_a_delivery_with_subfolders_counts_whole_in_tiny_batches(spark, inbox, output, monkeypatch):
+    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
+    folder, dataset = table_path(inbox, LINES), yearly_files.GrowingDataset(spark, output)
+    lines = numbered_lines({"nested/2015.csv": yearly_file(0, 9)})
+    for number, subfolder in enumerate(["bucket=0", "bucket=1", "more/parts"]):
+        write_parquet(f"{folder}/delivery/{subfolder}/lines.parquet", LINES, lines[number::3])
+    run_to_end(yearly_files.track_yearly_files(folder, dataset))
+    assert (dataset.observations().count(), dataset.refused_files().count()) == (9, 0)
+
+    write_parquet(f"{folder}/loose.parquet", LINES, numbered_lines({"loose/2016.csv": yearly_file(1, 4)}))
+    run_to_end(yearly_files.track_yearly_files(folder, dataset))
+    assert (dataset.observations().count(), dataset.refused_files().count()) == (13, 0)
+
+
 def test_the_forest_is_retrained_once_the_stream_has_caught_up(spark, inbox, output, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
     monkeypatch.setattr(compaction, "MAX_SMALL_FOLDERS", 64)
