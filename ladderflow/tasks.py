@@ -1,8 +1,10 @@
 """Running the library's own Python code in Spark tasks, on Arrow batches."""
 
+import ctypes
+import platform
 import shutil
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import cache, lru_cache, partial
 from pathlib import Path
 from threading import Lock
 from weakref import WeakSet
@@ -17,12 +19,29 @@ _BATCH_BYTES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 _shipped = WeakSet()
 _shipping = Lock()
+_worker_caches = []
 
 
 def map_batches(rows: DataFrame, task: Callable[..., Batches], schema: str, **arguments) -> DataFrame:
     """Run ``task(batches, **arguments)`` on every partition."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(partial(task, **arguments), schema)
+    return rows.mapInArrow(partial(run_task, task, **arguments), schema)
+
+
+def run_task(task: Callable[..., Batches], batches: Batches, **arguments) -> Batches:
+    """Run a task in this process, after freeing what tasks of another function have left in it."""
+    _turn_to(task)
+    return task(batches, **arguments)
+
+
+def kept_between_tasks(load: Callable) -> Callable:
+    """Remember the results of ``load`` for as long as a Python worker runs tasks of one function.
+
+    Spark reuses its workers until the application ends, so with a plain cache every later job
+    would have to fit beside whatever any earlier one has loaded.
+    """
+    _worker_caches.append(cached := cache(load))
+    return cached
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -36,3 +55,13 @@ def ship_library(spark: SparkSession) -> None:
             staged = f"{context._temp_dir}/{package.name}-tasks"
             context.addPyFile(shutil.make_archive(staged, "zip", package.parent, package.name))
             _shipped.add(context)
+
+
+@lru_cache(maxsize=1)
+def _turn_to(task: Callable) -> None:
+    """Runs only when ``task`` differs from the one before. Allocators keep freed pages unless asked for them."""
+    for cached in _worker_caches:
+        cached.cache_clear()
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
