@@ -10,7 +10,6 @@ import json
 import os
 import string
 from collections.abc import Iterable
-from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -18,6 +17,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from ladderflow.llm.arrays import binary_array, bytes_of, offsets_of
+from ladderflow.tasks import kept_between_tasks
 
 END_ID = 0
 
@@ -39,7 +39,7 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-@cache
+@kept_between_tasks
 def encoder_for(tokenizer_file: str) -> "Encoder":
     """This process's encoder for a vocabulary file, which every machine must have at that path."""
     # Spark already runs one task per core.
@@ -63,6 +63,9 @@ class Encoder:
         self._by_fragments = _splits_predictably(settings)
         self._cut_rules = _cut_rules(vocabulary, settings["added_tokens"]) if self._by_fragments else None
         self._known: dict[bytes, bytes] = {}
+        if self._by_fragments:
+            # The library's own word cache would repeat ours, and it outlives its tokenizer.
+            tokenizer.model._resize_cache(0)
 
     def encode(self, texts: pa.Array, end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the offsets of the texts in them."""
