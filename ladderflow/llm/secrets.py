@@ -20,7 +20,7 @@ Span = tuple[int, int]
 
 
 class Shape(NamedTuple):
-    """A kind of secret that a pattern finds: its ``group`` is the secret, if it is long enough."""
+    """A kind of secret that a pattern finds. A match counts if its ``group``, the secret value, is long enough."""
 
     pattern: str
     group: int
@@ -67,12 +67,13 @@ _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end
 def find_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> DataFrame:
     """Every document's ``spans`` of ``kind``, ``start`` and ``end``: code points, end exclusive.
 
-    Spans of the ``SHAPES`` are always reported. A window also slides over every long run of key
-    characters, once per character class, and stretches of high entropy are added unless a pattern
-    of the ``allow_list`` is found in the run. Spans of different kinds may overlap; they are sorted
-    by start, then by kind in the order above. A null, empty or clean text has an empty list, and
-    a long one is scanned whole. Rows without an id and other columns are ignored, rows that share
-    an id are one document, and an empty table gives no rows.
+    Matches of the ``SHAPES`` are always reported, and whole: the span of an assignment begins at its
+    keyword, such as ``token``. A window also slides over every long run of key characters, once per
+    character class, and stretches of high entropy are added unless a pattern of the ``allow_list`` is
+    found in the run. Spans of different kinds may overlap; they are sorted by start, then by kind in
+    the order above. A null, empty or clean text has an empty list, and a long one is scanned whole.
+    Rows without an id and other columns are ignored, rows that share an id are one document, and an
+    empty table gives no rows.
     """
     columns = "doc_id bigint, spans array<struct<kind: string, start: bigint, `end`: bigint>>"
     return map_batches(texts_of(docs)[0], _scan, columns, allow_list=tuple(allow_list))
@@ -83,12 +84,13 @@ def redact_secrets(
 ) -> DataFrame:
     """The documents with all their columns, and ``mask`` in place of each span. A null text stays null.
 
+    Of an assignment only the value is masked, so its keyword, sign and quotes stay readable.
     ``length_column`` names a count of characters, which is corrected wherever a text changes.
     """
 
     @F.arrow_udf("string")
     def changed_text(texts: pa.Array) -> pa.Array:
-        found = zip(texts, _spans_by_row(texts, allow_list))
+        found = zip(texts, _spans_by_row(texts, allow_list, values_only=True))
         return pa.array([_blank_out(text.as_py(), spans, mask) if spans else None for text, spans in found], texts.type)
 
     ship_library(docs.sparkSession)
@@ -122,12 +124,14 @@ def _scan(batches: Batches, allow_list: Sequence[str]) -> Batches:
         yield pa.record_batch({"doc_id": batch["doc_id"], "spans": spans})
 
 
-def _spans_by_row(texts: pa.Array, allow_list: Sequence[str]) -> list[list[tuple[str, int, int]]]:
+def _spans_by_row(
+    texts: pa.Array, allow_list: Sequence[str], *, values_only: bool = False
+) -> list[list[tuple[str, int, int]]]:
     found = [[] for _ in range(len(texts))]
     for kind, shape in SHAPES.items():
         for row, match in _matches(texts, shape.pattern):
             if len(match[shape.group]) >= shape.min_length:
-                found[row].append((kind, *match.span(shape.group)))
+                found[row].append((kind, *match.span(shape.group if values_only else 0)))
     allowed = [re.compile(pattern) for pattern in allow_list]
     for row, match in _matches(texts, _CANDIDATE):
         if not any(pattern.search(match[0]) for pattern in allowed):

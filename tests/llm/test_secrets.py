@@ -19,7 +19,7 @@ KEY = "q7Zp2LwX9vRb4TnK8sYd3HfJ6gMc1AeU"
 
 def shapes_by_brute_force(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *match.span(2)) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 12]
+    spans = [("assign", *match.span()) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 12]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 18]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 16]
     listed = ",".join(":".join(map(str, span)) for span in sorted(spans, key=lambda span: span[1]))
@@ -42,6 +42,12 @@ def test_shapes_equal_brute_force(spark, tmp_path):
     assert all(sum(row[column] for row in found) > 30 for column in (1, 2, 3))
 
 
+def test_an_assignment_is_reported_from_its_keyword_but_only_its_value_is_masked(spark):
+    docs = documents(spark, [(1, '😀 Token = "0a0a0a0a0a0a0a0a" token=tooshort')])
+    assert rows_of(find_secrets(docs), "inline(spans)") == [("assign", 2, 27), ("hex", 11, 27)]
+    assert redact_secrets(docs).first().text == '😀 Token = "<SECRET>" token=tooshort'
+
+
 def test_random_keys_of_every_class_are_found_whole(spark):
     draw = random.Random(0)
     alphabets = [string.digits + letters for letters in ("ABCDEF", string.ascii_uppercase, string.ascii_letters + "+/")]
@@ -62,7 +68,7 @@ def test_the_allow_list_suppresses_entropy_but_no_shape(spark):
     assert [len(row.spans) for row in find_secrets(docs).orderBy("doc_id").collect()] == [0, 3, 0]
     assert len(find_secrets(docs, []).where("doc_id = 0").first().spans) >= 3
     allowed = find_secrets(docs, [*ALLOW_LIST, f"^{KEY}$"]).where("doc_id = 1").first()
-    assert list(map(tuple, allowed.spans)) == [("assign", 39, 71)]
+    assert list(map(tuple, allowed.spans)) == [("assign", 33, 71)]
 
 
 def test_the_window_finds_a_key_inside_a_long_dull_run(spark):
