@@ -22,6 +22,9 @@ RANGE = "_range"
 MAX_RANGES = 50_000
 SAMPLES_PER_RANGE = 32
 
+# A fair sample hardly ever gives a range more shares than this, apart from one heavy row.
+_MAX_SHARES = 2
+
 
 @dataclass(frozen=True)
 class Ranges:
@@ -47,23 +50,37 @@ def cut_ranges(rows: DataFrame, order: Sequence[str], parts: int, *, total: int,
     """Cut rows, unique in ``order``, into up to ``parts`` ranges of about equal ``weight``.
 
     ``total`` is the weight of all rows, or more. A single range isn't counted, but takes that as its size.
+
+    The bounds come from a sample by the hash of the key. Rows that were themselves picked by that
+    hash may all miss it and end up in one range, so a lopsided cut is made again with a salted hash.
     """
     parts = min(parts, MAX_RANGES)
     if parts <= 1 or not total:
         return Ranges(order, "0", [total], [total])
     key = "struct(" + ", ".join(f"{sql_name(name)} AS c{index}" for index, name in enumerate(order)) + ")"
-    draw = f"xxhash64({key}) / {sql_double(2**64)} + 0.5"
-    rate = sql_double(parts * SAMPLES_PER_RANGE / total)
-    drawn = rows.where(f"{draw} < ({weight}) * {rate}").selectExpr(
-        f"{key} AS key", f"greatest(({weight}) * {rate}, 1) AS stands_for"
-    )
-    in_order = drawn.orderBy("key").limit(4 * parts * SAMPLES_PER_RANGE)
-    bounds = _even_bounds(in_order.selectExpr("to_json(key)", "stands_for").collect(), parts)
-    number = _bounds_up_to(key, constant(bounds, f"array<{dict(drawn.dtypes)['key']}>"), len(bounds))
-    sizes, weights = [0] * (len(bounds) + 1), [0] * (len(bounds) + 1)
+    rate = parts * SAMPLES_PER_RANGE / total
+    chance = f"({weight}) * {sql_double(rate)}"
+    for key_hash in (f"xxhash64({key})", f"xxhash64('range bounds', {key})"):
+        drawn = rows.where(f"{key_hash} / {sql_double(2**64)} + 0.5 < {chance}").selectExpr(
+            f"{key} AS key", f"greatest({chance}, 1) AS stands_for"
+        )
+        in_order = drawn.orderBy("key").limit(4 * parts * SAMPLES_PER_RANGE)
+        sample = in_order.selectExpr("to_json(key)", "stands_for").collect()
+        bounds = _even_bounds(sample, parts)
+        number = _bounds_up_to(key, constant(bounds, f"array<{dict(drawn.dtypes)['key']}>"), len(bounds))
+        sizes, weights = _measure(rows, number, len(bounds) + 1, weight)
+        heaviest_row = max((row.stands_for for row in sample), default=0)
+        if max(filter(None, weights), default=0) * rate <= _MAX_SHARES * SAMPLES_PER_RANGE + heaviest_row:
+            break
+    return Ranges(order, number, sizes, weights)
+
+
+def _measure(rows: DataFrame, number: str, count: int, weight: str) -> tuple[list[int], list[int]]:
+    """The rows and the weight in each of ``count`` ranges."""
+    sizes, weights = [0] * count, [0] * count
     for index, size, own_weight in rows.groupBy(F.expr(number)).agg(F.count("*"), F.expr(f"sum({weight})")).collect():
         sizes[index], weights[index] = size, own_weight
-    return Ranges(order, number, sizes, weights)
+    return sizes, weights
 
 
 def _even_bounds(sample: Sequence[tuple[str, float]], parts: int) -> list[dict]:

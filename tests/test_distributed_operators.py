@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -13,8 +14,9 @@ from ladderflow.operators.components import connected_components
 from ladderflow.operators.numbering import number_rows
 from ladderflow.operators.positions import offset_ranges, unseen_messages
 from ladderflow.operators.spelling import spelling_groups
-from ladderflow.schema import COUNTRIES, FACTS, MESSAGES
+from ladderflow.schema import COUNTRIES, FACTS, MESSAGES, POSITION
 from ladderflow.session import small_table
+from ladderflow.sources.tables import in_two_deliveries
 from tests.building import country, frame, message
 from tests.comparing import assert_same_rows, physical_plan, rows_of
 
@@ -55,6 +57,17 @@ def test_numbering_spreads_a_dominant_key_over_tasks(lopsided, monkeypatch):
     assert max(size for _, size in sizes.collect()) < 20_000
 
 
+@pytest.mark.parametrize("delivery", [0, 1])
+def test_messages_picked_by_their_hash_are_spread_over_tasks(spark, monkeypatch, delivery):
+    monkeypatch.setattr(session, "MAX_ROWS_PER_TASK", 5_000)
+    topic = spark.range(60_000).selectExpr("'t' kafka_topic", "0 kafka_partition", "id kafka_offset")
+    batch = in_two_deliveries(topic, POSITION)[delivery]
+    unseen = unseen_messages(batch, offset_ranges(batch), {}, None)
+    _, numbers, tasks = zip(*sorted(rows_of(unseen, "kafka_offset", "arrival_no", "spark_partition_id()")))
+    assert list(numbers) == list(range(1, batch.count() + 1))
+    assert max(Counter(tasks).values()) < 10_000
+
+
 def lose_all_caches_and_shuffle_files(spark):
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
