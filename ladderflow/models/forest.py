@@ -26,6 +26,10 @@ _MIN_ROWS_PER_TASK = 400
 _MAX_ROWS_PER_TASK = 100_000
 _TASKS_FOR_SMALL_DATA = 8
 
+# The node histograms that a task fills in one pass over its rows. With MLlib's 256 MB, nearly every
+# step of a row through a deep tree misses the processor's caches. The trees don't depend on this.
+_HISTOGRAM_MB_PER_PASS = 32
+
 
 @dataclass(frozen=True)
 class MllibModel:
@@ -74,6 +78,7 @@ def fit_forest(observations: DataFrame, row_count: int, depth: int = DEFAULT_DEP
         maxDepth=depth,
         featureSubsetStrategy="all",
         minInstancesPerNode=_MIN_LEAF_ROWS,
+        maxMemoryInMB=_HISTOGRAM_MB_PER_PASS,
     )
     tasks = max(min(_TASKS_FOR_SMALL_DATA, row_count // _MIN_ROWS_PER_TASK), math.ceil(row_count / _MAX_ROWS_PER_TASK))
     placed = observations.repartition(tasks, *OBSERVATION).sortWithinPartitions(*OBSERVATION)

@@ -227,6 +227,16 @@ def test_a_forest_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
     assert len(errors) == 1
 
 
+def test_a_forest_grows_in_small_passes_that_do_not_change_it(spark, monkeypatch):
+    rows = observations(spark, np.random.default_rng(4).uniform(0, 2, (200, 7)))
+    usual = fit_forest(rows, 200, depth=3)
+    assert usual.pipeline.stages[0].getMaxMemoryInMB() <= 32
+    monkeypatch.setattr("ladderflow.models.forest._HISTOGRAM_MB_PER_PASS", 1)
+    in_more_passes = fit_forest(rows, 200, depth=3)
+    assert in_more_passes.pipeline.stages[0].getMaxMemoryInMB() == 1
+    assert rows_of(in_more_passes.predict(rows)) == rows_of(usual.predict(rows))
+
+
 def test_feature_importances_are_ranked_shares(spark, data_root):
     ranked = modeling.forest_feature_importance(spark, f"{data_root}/sf0.001").orderBy("importance_rank")
     names, shares, ranks, sizes = zip(*rows_of(ranked))
